@@ -13,7 +13,7 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def period_number(time: Column, length: timedelta) -> Column:
+def period_number(time: Column, length: timedelta | Column) -> Column:
     """The number of whole periods since the year 1, so that all periods are equally long."""
     return F.call_function("div", time - moment(datetime.min), F.lit(length))
 

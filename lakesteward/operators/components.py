@@ -21,19 +21,13 @@ TRIM_WORTH_SHARE = 0.75
 def weak_components(edges: DataFrame) -> DataFrame:
     """The nodes of the edges, grouped by chains of edges in either direction.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    first of its neighbours in a fresh pseudo-random order. The graph shrinks by a constant factor
-    in each pass, so the number of passes is logarithmic however long the chains are.
+    This is randomised contraction (after Bögeholz, Brand and Todor, 2020): in each pass nodes
+    merge into neighbours that come early in a fresh pseudo-random order. The graph shrinks by a
+    constant factor each time, so the number of passes is logarithmic however long the chains are.
     """
     mergers = []
     while not edges.isEmpty():
-        seed = len(mergers)
-        first = F.least(_shuffled("source", seed), _shuffled("target", seed)).alias("first")
-        leaders = materialize(
-            edges.select(F.explode(F.array("source", "target")).alias("node"), first)
-            .groupBy("node")
-            .agg(F.min("first").node.alias("component"))
-        )
+        leaders = _leaders(edges, seed=len(mergers))
         mergers.append(leaders)
         ends = ("source_component", "target_component")
         edges = simple_edges(
@@ -71,6 +65,22 @@ def _shuffled(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's first neighbour or that one's first neighbour, whichever comes earlier.
+
+    Two nodes that pick each other agree on a leader, and all who pick either of them follow. So a
+    hub swallows its leaves in one pass, wherever it falls in the order.
+    """
+    picks = materialize(
+        edges.unionByName(reversed_edges(edges))
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min(_shuffled("target", seed)).node.alias("pick"))
+    )
+    twice = picks.join(picks.toDF("pick", "next_pick"), "pick")
+    earlier = F.least(_shuffled("pick", seed), _shuffled("next_pick", seed))
+    return materialize(twice.select("node", earlier.node.alias("component")))
+
+
 def _no_components(edges: DataFrame) -> DataFrame:
     return edges.limit(0).toDF("node", "component")
 

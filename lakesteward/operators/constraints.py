@@ -1,13 +1,16 @@
 """Checks for constraints that are declared but that no store enforces."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.operators.combine import union_all
+from lakesteward.sources.dataset import literal_rows
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -64,18 +67,44 @@ def with_distinct_rows(broken: DataFrame, rows: DataFrame, key: Sequence[str]) -
     )
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, link: ForeignKey) -> DataFrame:
-    """Each ``orphan_key`` that the parent lacks, with its ``row_count``. A null is no orphan.
+def link_census(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) -> DataFrame:
+    """Per link, the ``row_count`` of each ``orphan_key``, the non-null keys that the parent lacks.
 
-    Counting first means that a key held by a third of the rows reaches the join as one row.
+    Rows without an orphan key count all other child rows, and the ``null_rows`` among them. Child
+    and parent keys of all links meet in one aggregation instead of joins, so a key held by a third
+    of the rows is combined before it is shuffled. The keys need a common type.
     """
-    parent_keys = parent.select(F.col(link.parent_column).alias("orphan_key"))
-    return (
-        child.groupBy(F.col(link.child_column).alias("orphan_key"))
-        .agg(F.count("*").alias("row_count"))
-        .where(F.col("orphan_key").isNotNull())
-        .join(parent_keys, "orphan_key", "left_anti")
+
+    def keys(number: int, table: str, column: str, is_parent: bool) -> DataFrame:
+        return tables[table].select(F.lit(number), column, F.lit(is_parent))
+
+    sides = (
+        keys(number, *side).toDF("link", "key", "is_parent")
+        for number, link in enumerate(links)
+        for side in (
+            (link.child_table, link.child_column, False),
+            (link.parent_table, link.parent_column, True),
+        )
+    )
+    key, is_parent = F.col("key"), F.col("is_parent")
+    counts = (
+        union_all(sides)
+        .groupBy("link", "key")
+        .agg(F.count_if(~is_parent).alias("rows"), F.bool_or(is_parent).alias("is_known"))
+        .groupBy("link", F.when(~F.col("is_known"), key).alias("orphan_key"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(key.isNull(), F.col("rows"))).alias("null_rows"),
+        )
+    )
+    labels = literal_rows(
+        counts.sparkSession,
+        [(number, *astuple(link)[:3]) for number, link in enumerate(links)],
+        "link int, child_table string, child_column string, parent_table string",
     )
+    # The zero rows make a link between empty tables count too.
+    zeros = labels.select("link", F.lit(0).alias("row_count"), F.lit(0).alias("null_rows"))
+    return F.broadcast(labels).join(union_all([counts, zeros]), "link").drop("link")
 
 
 def _count_breaches(

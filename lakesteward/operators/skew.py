@@ -2,7 +2,11 @@
 
 Adaptive execution splits an oversized join partition by itself, but only when both sides come
 straight from a shuffle, and it judges by input bytes. It misses a join to freshly aggregated
-totals, and a join whose output explodes. Those joins are salted here.
+totals, and a join whose output explodes. Those joins are salted here: one side's rows of a heavy
+key are dealt out over several salts, and the other side's are repeated once per salt.
+
+A row's salt is a hash of the whole row, so that a retried task repeats it. Copies therefore stay
+together, and the rows should be distinct. Finding the heavy keys reads the rows a second time.
 """
 
 from collections.abc import Sequence
@@ -10,53 +14,85 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.operators.combine import union_all
 from lakesteward.sources.dataset import literal_rows
 
-ROWS_PER_SALT = 20_000
+HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 10_000
 
+# A few salts per task already even out the load; more would only repeat the other side.
+SALTS_PER_TASK = 4
 
-class SaltedTable:
-    """A table prepared for joins on given keys, with its heavy keys spread over many tasks.
 
-    A key gets one salt per ``rows_per_salt`` rows, and the other side's rows of that key are
-    repeated once per salt. At most ``MAX_HEAVY_KEYS`` keys are salted, which bounds what is
-    broadcast; any further key holds under a ten-thousandth of the rows and joins as usual. Salts
-    are hashes of whole rows, so that a retried task repeats them; the rows should be distinct.
+def heavy_keys(loads: DataFrame) -> DataFrame | None:
+    """Of rows with a key and its ``_load``, the heavy ones as a broadcast table; None if none is.
+
+    Only the ``MAX_HEAVY_KEYS`` heaviest are taken, which bounds the broadcast. Any further key
+    carries under a ten-thousandth of the load and needs no special care.
     """
+    heaviest = loads.where(F.col("_load") > HEAVY_KEY_ROWS).orderBy(F.desc("_load"))
+    if found := heaviest.take(MAX_HEAVY_KEYS):
+        return F.broadcast(literal_rows(loads.sparkSession, found, loads.schema.toDDL()))
+    return None
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None):
-        self.rows = rows
-        self.keys = list(keys)
-        self._tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = F.ceil(F.count("*") / (rows_per_salt or ROWS_PER_SALT))
-        # A few salts per task already even out the load; more would only repeat the other side.
-        salts = rows.groupBy(*keys).agg(F.least(wanted, F.lit(4 * self._tasks)).alias("_salts"))
-        heaviest = salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).take(MAX_HEAVY_KEYS)
-        self._heavy_keys = (
-            literal_rows(rows.sparkSession, heaviest, salts.schema.toDDL()) if heaviest else None
-        )
 
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """The same rows as ``rows.join(other, keys, how)``, for an inner or left join."""
-        if self._heavy_keys is None:
-            return self.rows.join(other, self.keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        salted_keys = [*self.keys, "_salt"]
-        sides = (
-            (self.rows, F.pmod(F.xxhash64(*self.rows.columns), salts)),
-            (other, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
-        # A fixed number of partitions keeps Spark from merging small inputs with a large output.
-        spread, repeated = (
-            side.join(F.broadcast(self._heavy_keys), self.keys, "left")
-            .withColumn("_salt", salt)
-            .repartition(self._tasks, *salted_keys)
-            for side, salt in sides
+def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its number of rows as ``_load``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_load"))
+
+
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two tables that may both have many rows per key.
+
+    A key weighs as much as the rows that it puts out, and its larger side is the one dealt out.
+    """
+    is_left = F.col("_is_left")
+    lefts, rights = F.count_if(is_left), F.count_if(~is_left)
+    loads = (
+        union_all(
+            side.select(*keys, F.lit(flag).alias("_is_left"))
+            for side, flag in ((left, True), (right, False))
         )
-        return spread.join(repeated, salted_keys, how).drop("_salt", "_salts")
+        .groupBy(*keys)
+        .agg((lefts.cast("double") * rights).alias("_load"), (lefts >= rights).alias("_deal_left"))
+    )
+    return _salted_join(left, right, list(keys), heavy_keys(loads))
+
+
+class SaltedTable:
+    """A table whose heavy keys are found once, for any number of joins on those keys."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = list(keys)
+        self._heavy = heavy_keys(key_loads(rows, keys).withColumn("_deal_left", F.lit(True)))
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """The inner join with a table that has fewer rows per key."""
+        return _salted_join(self._rows, other, self._keys, self._heavy)
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Add aggregates over the rows that share each row's key, without a window's single task."""
     return SaltedTable(rows, [key]).join(rows.groupBy(key).agg(*totals))
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: list[str], heavy: DataFrame | None
+) -> DataFrame:
+    if heavy is None:
+        return left.join(right, keys)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.ceil(F.coalesce("_load", F.lit(1)) / HEAVY_KEY_ROWS)
+    salts = F.least(wanted, F.lit(SALTS_PER_TASK * tasks))
+
+    def salted(side: DataFrame, is_dealt: Column) -> DataFrame:
+        one = F.array(F.pmod(F.xxhash64(*side.columns), salts))
+        every = F.sequence(F.lit(0), salts - 1)
+        salt = F.explode(F.when(is_dealt, one).otherwise(every)).alias("_salt")
+        # A fixed number of partitions keeps Spark from merging small inputs with a large output.
+        with_salt = side.join(heavy, keys, "left").select(*side.columns, salt)
+        return with_salt.repartition(tasks, *keys, "_salt")
+
+    deal_left = F.col("_deal_left")
+    return salted(left, deal_left).join(salted(right, ~deal_left), [*keys, "_salt"]).drop("_salt")

@@ -1,11 +1,11 @@
-"""Looking back along each key's history without sorting that history in one task.
+"""Looking back along each key's history without sorting a long history in one task.
 
-A window partitioned by machine or user sends the busiest one to a single task. Here each history
-is cut into time slices that are scanned in parallel, and only one total per slice is carried
-forward. The cost is linear in the rows: no moment is ever paired with the rows before it.
+A window partitioned by machine or user sends the busiest one to a single task. Here the history of
+a heavy key is cut into time slices that are scanned in parallel, and only one total per slice is
+carried forward. The cost is linear in the rows: no moment is ever paired with the rows before it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,52 +13,12 @@ from pyspark.sql import functions as F
 
 from lakesteward.functions.times import period_number
 from lakesteward.operators.combine import union_all
+from lakesteward.operators.skew import heavy_keys, key_loads
 
-SLICE = timedelta(hours=1)
+Aggregates = Mapping[str, Callable[[str], Column]]
 
-
-def with_history(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sums: Sequence[str] = (),
-    peaks: Sequence[str] = (),
-    keep: Column | None = None,
-    slice_length: timedelta = SLICE,
-) -> DataFrame:
-    """Add ``prior_<name>``: the sum or greatest value of a column over the key's earlier rows.
-
-    ``order`` starts with a timestamp column; neither it nor the keys may be null. With nothing
-    earlier a sum is 0 and a peak is null. All rows count, but only those that meet ``keep`` are
-    returned.
-    """
-    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(peaks, F.max)
-    sliced = rows.withColumn("_slice", period_number(F.col(order[0]), slice_length))
-    slice_key = [*keys, "_slice"]
-
-    def earlier(partition: Sequence[str], by: Sequence[str], prefix: str) -> list[Column]:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-        return [total(name).over(frame).alias(prefix + name) for name, total in aggregates.items()]
-
-    carried = (
-        sliced.groupBy(*slice_key)
-        .agg(*(total(name).alias(name) for name, total in aggregates.items()))
-        .select(*slice_key, *earlier(keys, ["_slice"], "_carried_"))
-    )
-    local = sliced.select("*", *earlier(slice_key, order, "_local_"))
-    if keep is not None:
-        local = local.where(keep)
-
-    def prior(name: str) -> Column:
-        before, within = F.col(f"_carried_{name}"), F.col(f"_local_{name}")
-        if name in sums:
-            return F.zeroifnull(before) + F.zeroifnull(within)
-        return F.greatest(before, within)
-
-    return local.join(carried, slice_key).select(
-        *rows.columns, *(prior(name).alias(f"prior_{name}") for name in aggregates)
-    )
+# A key with n rows gets √n slices in this time, which keeps both the slices and their number small.
+SLICING_PERIOD = timedelta(weeks=1)
 
 
 def look_back(
@@ -72,17 +32,25 @@ def look_back(
 ) -> DataFrame:
     """An as-of join: add to each probe ``prior_<name>`` over its key's facts before its time.
 
-    Facts at the very time of a probe count only if ``inclusive``.
+    That is the sum of a column in ``sums``, 0 without facts, and the greatest value of one in
+    ``peaks``. Facts at the very time of a probe count only if ``inclusive``. Keys and times may
+    not be null.
     """
-    instants = facts.groupBy(*keys, time).agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in peaks)
-    )
-    probe_turn = 1 if inclusive else -1
-    merged = union_all(
-        [probes.withColumn("_turn", F.lit(probe_turn)), instants.withColumn("_turn", F.lit(0))]
-    )
-    answered = with_history(merged, keys, [time, "_turn"], sums, peaks, F.col("_turn") != 0)
-    return answered.drop("_turn", *sums, *peaks)
+    keys = list(keys)
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(peaks, F.max)
+    asked = probes.withColumn("_turn", F.lit(1 if inclusive else -1))
+    known = facts.select(*keys, time, *aggregates, F.lit(0).alias("_turn"))
+    timeline, stretch = union_all([asked, known]), keys
+
+    heavy = heavy_keys(key_loads(timeline, keys))
+    if heavy is not None:
+        timeline, stretch = _sliced(asked, known, heavy, keys, time, aggregates), [*keys, "_slice"]
+
+    priors = {
+        f"prior_{name}": F.zeroifnull(total) if name in sums else total
+        for name, total in _earlier(aggregates, stretch, [time, "_turn"]).items()
+    }
+    return timeline.withColumns(priors).where(F.col("_turn") != 0).select(*probes.columns, *priors)
 
 
 def trailing_totals(
@@ -150,3 +118,38 @@ def merge_spans(
         .agg(*totals)
         .drop("_span")
     )
+
+
+def _sliced(
+    probes: DataFrame,
+    facts: DataFrame,
+    heavy: DataFrame,
+    keys: list[str],
+    time: str,
+    aggregates: Aggregates,
+) -> DataFrame:
+    """The timeline with a ``_slice`` for heavy keys, each slice opened by the totals before it.
+
+    That opening fact has no time, so it sorts first. Facts of one instant are merged, since no
+    slice could part them.
+    """
+    number = period_number(F.col(time), F.lit(SLICING_PERIOD) / F.sqrt("_load"))
+    totals = [total(name).alias(name) for name, total in aggregates.items()]
+    instants = (
+        facts.join(heavy, keys).groupBy(*keys, number.alias("_slice"), time, "_turn").agg(*totals)
+    )
+    openings = (
+        instants.groupBy(*keys, "_slice", "_turn")
+        .agg(*totals)
+        .withColumns(_earlier(aggregates, keys, ["_slice"]))
+    )
+    placed = probes.join(heavy, keys, "left").withColumn("_slice", number)
+    return union_all([placed, facts.join(heavy, keys, "left_anti"), instants, openings])
+
+
+def _earlier(
+    aggregates: Aggregates, partition: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    before = Window.partitionBy(*partition).orderBy(*order)
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: total(name).over(before) for name, total in aggregates.items()}

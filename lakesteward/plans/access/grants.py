@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesteward.operators.skew import SaltedTable
+from lakesteward.operators.skew import fan_out
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.tagging import GOVERNED_TAGS
 
@@ -88,15 +88,10 @@ def grants_in_force(log: DataFrame, privileges: Sequence[str] | None = None) ->
     )
 
 
-def grants_reaching(scoped: DataFrame, grants: DataFrame) -> DataFrame:
-    """Pair rows from ``with_scopes`` with the grants on each scope; a huge catalog is salted."""
-    return SaltedTable(scoped, OBJECT_KEY).join(grants)
-
-
 def grants_on_tables(tables: DataFrame, log: DataFrame) -> DataFrame:
     """Each table with every SELECT grant that reaches it, directly or from above."""
     scoped = assets.with_scopes(assets.named_tables(tables)).select("table_full_name", *OBJECT_KEY)
-    return grants_reaching(scoped, grants_in_force(log, ["SELECT"])).select(
+    return fan_out(scoped, grants_in_force(log, ["SELECT"]), OBJECT_KEY).select(
         "table_full_name", *HOLDING_KEY, (F.col("securable_type") != "TABLE").alias("inherited")
     )
 

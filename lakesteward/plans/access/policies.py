@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.skew import SaltedTable
+from lakesteward.operators.skew import fan_out
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import COLUMN_KEY
 
@@ -25,7 +25,7 @@ def policy_targets(tags: DataFrame) -> DataFrame:
 
 def bound_columns(policies: DataFrame, tags: DataFrame) -> DataFrame:
     """Each policy with every tagged column that it binds, listed in the catalog or not."""
-    return SaltedTable(policy_targets(tags), POLICY_CONDITION).join(policies)
+    return fan_out(policy_targets(tags), policies, POLICY_CONDITION)
 
 
 def policy_coverage(policies: DataFrame, tags: DataFrame, tables: DataFrame) -> DataFrame:

@@ -6,13 +6,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.skew import SaltedTable
-from lakesteward.plans.access.grants import (
-    HOLDING_KEY,
-    OBJECT_KEY,
-    grants_in_force,
-    grants_reaching,
-)
+from lakesteward.functions.names import dotted
+from lakesteward.operators.skew import fan_out
+from lakesteward.plans.access.grants import OBJECT_KEY, grants_in_force
 from lakesteward.plans.access.principals import user_principals
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS
@@ -55,43 +51,48 @@ def may_read() -> Column:
     return reduce(and_, map(F.col, READ_RIGHTS))
 
 
-def effective_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every pair of ``email`` and ``table_full_name`` for which a read is allowed.
+def user_rights(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each ``email`` with every table that it owns or holds SELECT on, and its three rights there.
 
     Nearly everyone may use the largest catalog, so expanding USE grants would pair all users with
-    all its tables. Only SELECT and ownership are expanded, which keeps the work in proportion to
-    the result, and USE is looked up afterwards, once per user and schema that came up.
+    all its tables. Only SELECT and ownership are expanded, and USE is looked up where the rows are
+    fewest: for a catalog once per user, and for a schema once per principal. That settles most
+    pairs of user and table, which are shuffled only once; the rest ask the user's other principals.
     """
     grants = materialize(grants_in_force(log, READ_PRIVILEGES))
-    is_select = F.col("privilege") == "SELECT"
     principals = user_principals(members)
-
-    scoped = assets.with_scopes(tables.select(*TABLE_NAME_PARTS))
-    selectors = grants_reaching(scoped, grants.where(is_select)).select(
-        *TABLE_NAME_PARTS, "principal", *granted_rights(), F.lit(False).alias("is_owner")
-    )
-    holders = selectors.unionByName(owner_rights(tables).withColumn("is_owner", F.lit(True)))
-    candidates = materialize(
-        SaltedTable(principals, ["principal"])
-        .join(holders)
-        .groupBy("email", *TABLE_NAME_PARTS)
+    schema_usage = _usage(grants, "SCHEMA")
+    holdings = materialize(_holdings(grants, schema_usage, tables))
+    seats = materialize(_seats(holdings, principals, _usage(grants, "CATALOG")))
+    pairs = (
+        _adding_usage(fan_out(seats, holdings, ["principal", "table_catalog"]))
+        .groupBy("email", "table_full_name")
         .agg(*pooled_rights(), F.bool_or("is_owner").alias("is_owner"))
     )
-
-    visit = ["email", "table_catalog", "table_schema"]
-    usage = (
-        assets.with_scopes(candidates.select(*visit).distinct().join(principals, "email"))
-        .join(grants.where(~is_select), HOLDING_KEY)
-        .select(*visit, *granted_rights())
-        .groupBy(*visit)
-        .agg(F.struct(*pooled_rights()).alias("usage"))
+    unsettled = (
+        pairs.where(~F.col("uses_schema"))
+        .withColumn("securable", F.substring_index("table_full_name", ".", 2))
+        .join(principals, "email")
+        .join(schema_usage, ["principal", "securable"], "left")
+        .transform(_adding_usage)
+        .groupBy("email", "table_full_name", "is_owner")
+        .agg(*pooled_rights())
     )
-    return (
-        assets.named_tables(candidates)
-        .join(usage, visit, "left")
-        .withColumns({right: F.col(right) | F.col("usage")[right] for right in READ_RIGHTS})
-        .where(may_read())
-        .select("email", "table_full_name", "is_owner")
+    return pairs.where("uses_schema").unionByName(unsettled)
+
+
+def effective_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
+    """Every pair of ``email`` and ``table_full_name`` for which a read is allowed."""
+    allowed = user_rights(members, log, tables).where(may_read())
+    return allowed.select("email", "table_full_name", "is_owner")
+
+
+def blocked_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
+    """The users who own or hold SELECT on a table yet can't read it, and what they lack."""
+    lacking = (F.when(~F.col(right), privilege) for right, (privilege, _) in READ_RIGHTS.items())
+    blocked = user_rights(members, log, tables).where(~may_read())
+    return blocked.select(
+        "email", "table_full_name", "is_owner", F.concat_ws(", ", *lacking).alias("lacking")
     )
 
 
@@ -103,3 +104,45 @@ def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     granted = assets.with_scopes(entry).join(grants, OBJECT_KEY)
     owned = owner_rights(entry).drop(*TABLE_NAME_PARTS)
     return granted.select("principal", *granted_rights()).unionByName(owned)
+
+
+def _usage(grants: DataFrame, level: str) -> DataFrame:
+    """The USE grants on catalogs or on schemas, each with its rights as the struct ``usage``."""
+    uses = grants.where((F.col("securable_type") == level) & (F.col("privilege") != "SELECT"))
+    return uses.select("principal", "securable", F.struct(*granted_rights()).alias("usage"))
+
+
+def _adding_usage(rows: DataFrame) -> DataFrame:
+    added = {right: F.col(right) | F.col("usage")[right].eqNullSafe(True) for right in READ_RIGHTS}
+    return rows.withColumns(added).drop("usage")
+
+
+def _holdings(grants: DataFrame, schema_usage: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each table with the principals that own or may select from it, and their own rights."""
+    scoped = assets.with_scopes(tables.select(*TABLE_NAME_PARTS))
+    selectors = fan_out(scoped, grants.where(F.col("privilege") == "SELECT"), OBJECT_KEY).select(
+        *TABLE_NAME_PARTS, "principal", *granted_rights(), F.lit(False).alias("is_owner")
+    )
+    holders = selectors.unionByName(owner_rights(tables).withColumn("is_owner", F.lit(True)))
+    return (
+        assets.named_tables(holders)
+        .withColumn("securable", dotted("table_catalog", "table_schema"))
+        .join(schema_usage, ["principal", "securable"], "left")
+        .transform(_adding_usage)
+        .select("principal", "table_catalog", "table_full_name", *READ_RIGHTS, "is_owner")
+    )
+
+
+def _seats(holdings: DataFrame, principals: DataFrame, catalog_usage: DataFrame) -> DataFrame:
+    """The users behind each principal that holds something in a catalog, with their use of it."""
+    visit = ["email", "table_catalog"]
+    present = holdings.select("principal", "table_catalog").distinct()
+    seats = fan_out(principals, present, ["principal"]).withColumnRenamed("principal", "seat")
+    return (
+        seats.withColumn("securable", F.col("table_catalog"))
+        .join(principals, "email")
+        .join(catalog_usage, ["principal", "securable"], "left")
+        .select(*visit, "seat", "usage.*")
+        .groupBy(*visit, F.col("seat").alias("principal"))
+        .agg(F.struct(*pooled_rights()).alias("usage"))
+    )

@@ -135,9 +135,13 @@ def _shielded_readers(reader_principals: DataFrame, masks: DataFrame) -> DataFra
 def _routes(
     pairs: DataFrame, events: DataFrame, members: DataFrame, tables: DataFrame
 ) -> DataFrame:
-    """For pairs of user and listed table, each principal and scope that might cover a read."""
+    """For pairs of user and listed table, the principals and scopes that might cover a read.
+
+    The user's own route to the table always stays, so that a pair without any cover shows up.
+    """
     scoped = assets.with_scopes(pairs.join(assets.named_tables(tables), "table_full_name"))
     granted = grant_states(events).where(F.col("grant_seq").isNotNull())
+    is_direct = (F.col("principal") == F.col("email")) & (F.col("securable_type") == "TABLE")
     return (
         with_principals(scoped.withColumn("owner", assets.scope_owner()), members)
         .join(materialize(granted), HOLDING_KEY, "left")
@@ -148,4 +152,5 @@ def _routes(
             F.col("grant_seq").isNotNull().alias("was_granted"),
             F.when(F.col("in_force"), F.col("granted_at")).alias("held_since"),
         )
+        .where(F.col("is_owner") | F.col("was_granted") | is_direct)
     )

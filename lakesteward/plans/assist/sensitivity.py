@@ -35,15 +35,22 @@ def confidentiality_scores(tables: DataFrame, tags: DataFrame, held_out_schema:
         .join(labels, COLUMN_KEY, "left")
         .withColumn("held_out", F.col("table_schema") == held_out_schema)
     )
-    # The same column recurs in many tables, so the model sees it once, with a weight.
-    examples = (
-        columns.where(F.col("label").isNotNull() & ~F.col("held_out"))
-        .groupBy(*DESCRIPTION, "label")
-        .agg(F.count("*").alias("weight"))
+    # The same column recurs in many tables, so it is learned from once, with a weight, and scored
+    # once.
+    known = F.when(~F.col("held_out"), F.col("label"))
+    tallies = columns.groupBy(*DESCRIPTION).agg(
+        F.create_map(F.lit(True), F.count_if(known), F.lit(False), F.count_if(~known)).alias("seen")
+    )
+    descriptions = materialize(_with_features(tallies))
+    examples = descriptions.select("features", F.explode("seen").alias("label", "weight"))
+    scored = logistic_scores(examples.where(F.col("weight") > 0), descriptions, REGULARIZATION)
+    # Unlike plain columns, structs match when they hold the same nulls.
+    description = F.struct(*DESCRIPTION).alias("description")
+    return (
+        columns.select(*COLUMN_KEY, "label", "held_out", description)
+        .join(scored.select(description, "score"), "description")
+        .drop("description")
     )
-    training = materialize(_with_features(examples))
-    scored = logistic_scores(training, _with_features(columns), REGULARIZATION)
-    return scored.select(*COLUMN_KEY, "label", "held_out", "score")
 
 
 def _with_features(columns: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakesteward.functions.times import moment
 from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.factory.model import SENSOR_READINGS
-from lakesteward.sources.merge_table import MergeTable
+from lakesteward.sources.merge_table import IDS_PER_PARTITION, MergeTable
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 from lakesteward.sources.specs import accepted_rows, rejected_rows
 from lakesteward.sources.workspace import Workspace
@@ -18,21 +18,19 @@ from lakesteward.sources.workspace import Workspace
 # Of several rows with one id, the greatest in these columns wins.
 PRECEDENCE = ("reading_time", "value", "status", "sensor_id", "machine_id")
 
-# Ids grow with time, so partitions of consecutive ids keep a delivery's rewrite small. The
-# numbering wraps around, which bounds the number of partitions if ids are sparse.
-IDS_PER_PARTITION = 2**24
-MAX_PARTITIONS = 2**14
-
 
 class ReadingStore:
-    """The keyed readings table of a workspace, with its quarantine."""
+    """The keyed readings table of a workspace, with its quarantine.
+
+    Ids grow with time, so partitions of consecutive ids keep a delivery's rewrite small.
+    """
 
     def __init__(self, workspace: Workspace, ids_per_partition: int = IDS_PER_PARTITION):
-        id_range = F.call_function("div", F.col("reading_id"), F.lit(ids_per_partition))
-        self.table = MergeTable(
+        self.table = MergeTable.by_id_range(
             workspace.folder("keyed_sensor_readings"),
             DECLARED_SCHEMAS["sensor_readings"],
-            F.pmod(id_range, F.lit(MAX_PARTITIONS)),
+            "reading_id",
+            ids_per_partition,
         )
         self.quarantine = workspace.folder("keyed_sensor_readings_rejects")
 

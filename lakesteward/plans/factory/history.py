@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.functions.numbers import one_if
 from lakesteward.functions.times import microseconds_between
-from lakesteward.operators.timeline import trailing_totals, with_history
+from lakesteward.operators.timeline import look_back, trailing_totals
 
 READING_COUNTS = ("reading_count", "warning_count", "critical_count")
 MICROSECONDS_PER_MINUTE = 60_000_000
@@ -47,22 +47,20 @@ def readings_before_errors(events: DataFrame, readings: DataFrame, window: timed
 def machine_run_time(events: DataFrame) -> DataFrame:
     """Per machine, its runs (a start directly followed by a stop) and the events left over."""
     time, is_start = F.col("event_time"), F.col("is_start")
-    switches = (
-        events.where(F.col("event_type").isin("start", "stop"))
-        .select("machine_id", "event_time", (F.col("event_type") == "start").alias("is_start"))
-        .distinct()
-        .withColumns({"start": F.when(is_start, time), "stop": F.when(~is_start, time)})
+    switches = events.where(F.col("event_type").isin("start", "stop")).select(
+        "machine_id", "event_time", (F.col("event_type") == "start").alias("is_start")
     )
-    # At equal times a stop comes first, so a start at the time of the last stop is still open.
-    history = with_history(
-        switches, ["machine_id"], ["event_time", "is_start"], peaks=["start", "stop"]
+    times = switches.withColumns({"start": F.when(is_start, time), "stop": F.when(~is_start, time)})
+    history = look_back(
+        switches.distinct(), times, ["machine_id"], "event_time", peaks=["start", "stop"]
     )
+    # At equal times a stop comes first, so a start at the time of the last stop is still open.
     ends_run = ~is_start & (F.col("prior_start") >= F.coalesce("prior_stop", "prior_start"))
     run_length = F.when(ends_run, microseconds_between(F.col("prior_start"), time))
     runs = F.count(run_length)
     return history.groupBy("machine_id").agg(
         runs.alias("run_count"),
         (F.zeroifnull(F.sum(run_length)) / MICROSECONDS_PER_MINUTE).alias("run_minutes"),
-        (F.count("start") - runs).alias("unmatched_starts"),
-        (F.count("stop") - runs).alias("unmatched_stops"),
+        (F.count_if(is_start) - runs).alias("unmatched_starts"),
+        (F.count_if(~is_start) - runs).alias("unmatched_stops"),
     )

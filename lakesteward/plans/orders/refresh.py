@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.operators.subset import subset_children
 from lakesteward.plans.orders.model import Sales
-from lakesteward.plans.orders.summary import customer_totals, order_summary
+from lakesteward.plans.orders.summary import order_summary
 from lakesteward.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket, replace_by
 from lakesteward.sources.scratch import materialize
 from lakesteward.sources.workspace import Workspace
@@ -34,17 +34,10 @@ def refresh_customers(summary: MergeTable, sales: Sales, is_new: Column) -> None
     Distinct counts and rounded revenue can't be added up, so those customers are recomputed from
     all their orders. Nothing is derived from the stored rows, which makes a rerun harmless.
     """
-    touched = materialize(
-        customer_totals(sales.orders.where(is_new), sales.lineitem).select(
-            "c_custkey", F.col("order_count").alias("new_orders")
-        )
-    )
-    their_orders = subset_children(sales.orders, "o_custkey", touched, "c_custkey")
-    had_orders = F.col("order_count") > F.col("new_orders")
-    changes = (
-        order_summary(sales._replace(orders=their_orders))
-        .join(touched, "c_custkey")
-        .withColumn("change", F.when(had_orders, "updated").otherwise("inserted"))
-        .drop("new_orders")
-    )
-    summary.merge(changes, replace_by("c_custkey"))
+    buyers = sales.orders.where(is_new).select(F.col("o_custkey").alias("buyer")).distinct()
+    # Both are stored, so that a small load is seen to be small and the lines aren't shuffled.
+    orders = sales.orders.select("o_orderkey", "o_custkey", is_new.alias("is_new"))
+    their_orders = materialize(subset_children(orders, "o_custkey", materialize(buyers), "buyer"))
+    change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
+    rebuilt = order_summary(sales._replace(orders=their_orders), change.alias("change"))
+    summary.merge(materialize(rebuilt.dropna(subset="change")), replace_by("c_custkey"))

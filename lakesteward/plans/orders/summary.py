@@ -7,7 +7,7 @@ Every aggregation combines on the map side and shuffles distinct values by custo
 neither a huge order nor a huge customer ends up in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.functions.numbers import as_money
@@ -41,8 +41,11 @@ def line_totals(lineitem: DataFrame, key: str) -> DataFrame:
     )
 
 
-def customer_totals(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Orders, net revenue and quantity per customer key. Revenue is rounded once, at the end."""
+def customer_totals(orders: DataFrame, lineitem: DataFrame, *extras: Column) -> DataFrame:
+    """Orders, net revenue and quantity per customer key. Revenue is rounded once, at the end.
+
+    ``extras`` are further aggregates over the customer's orders that have lines.
+    """
     return (
         line_totals(lineitem, "l_orderkey")
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
@@ -51,6 +54,7 @@ def customer_totals(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
             F.count("*").alias("order_count"),
             F.round(F.sum("net_revenue"), 2).cast("decimal(38,2)").alias("net_revenue"),
             F.sum("total_quantity").alias("total_quantity"),
+            *extras,
         )
     )
 
@@ -67,17 +71,17 @@ def customer_breadth(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     )
 
 
-def customer_measures(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+def customer_measures(orders: DataFrame, lineitem: DataFrame, *extras: Column) -> DataFrame:
     """All five measures per customer key."""
     # Both sides hold the same keys. A left join lets Spark skip the breadth when it goes unused.
     breadth = customer_breadth(orders, lineitem)
-    return customer_totals(orders, lineitem).join(breadth, "c_custkey", "left")
+    return customer_totals(orders, lineitem, *extras).join(breadth, "c_custkey", "left")
 
 
-def order_summary(sales: Sales) -> DataFrame:
+def order_summary(sales: Sales, *extras: Column) -> DataFrame:
     """One row per customer with a nation, an order and a line item. Amounts are exact decimals."""
     profiles = customer_profiles(sales.customer, sales.nation)
-    return profiles.join(customer_measures(sales.orders, sales.lineitem), "c_custkey")
+    return profiles.join(customer_measures(sales.orders, sales.lineitem, *extras), "c_custkey")
 
 
 def store_summary(sales: Sales, workspace: Workspace) -> DataFrame:

@@ -13,7 +13,6 @@ from lakesteward.sources.scratch import materialize
 from lakesteward.sources.workspace import Workspace
 
 ORPHANS_TABLE = "orphan_keys"
-LINK_COLUMNS = ("child_table", "child_column", "parent_table")
 
 # The report on primary keys shows an integer id and, for a two-column key, a line number.
 KEY_COLUMNS = {"key_id": "bigint", "line_number": "int"}
@@ -76,28 +75,14 @@ def foreign_key_report(
     """Store every link's orphan keys in ``ORPHANS_TABLE`` and return one row of totals per link."""
     names = {name for link in links for name in (link.child_table, link.parent_table)}
     tables = {name: source.table(name) for name in names}
-
-    def labelled(link: ForeignKey, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.lit(getattr(link, name)).alias(name) for name in LINK_COLUMNS), "*")
-
-    def orphans_of(link: ForeignKey) -> DataFrame:
-        child, parent = tables[link.child_table], tables[link.parent_table]
-        return labelled(link, constraints.orphan_keys(child, parent, link))
-
-    def sizes_of(link: ForeignKey) -> DataFrame:
-        nulls = F.count_if(F.col(link.child_column).isNull()).alias("null_rows")
-        return labelled(link, tables[link.child_table].agg(F.count("*").alias("child_rows"), nulls))
-
+    census = materialize(constraints.link_census(tables, links))
+    is_orphan = F.col("orphan_key").isNotNull()
     comment = "Foreign key values that their parent table lacks, with their row counts"
-    orphans = workspace.save(ORPHANS_TABLE, union_all(map(orphans_of, links)), comment)
-    return (
-        union_all([orphans, *map(sizes_of, links)])
-        .groupBy(*LINK_COLUMNS)
-        .agg(
-            F.max("child_rows").alias("child_rows"),
-            F.max("null_rows").alias("null_rows"),
-            F.zeroifnull(F.sum("row_count")).alias("orphan_rows"),
-            F.count("orphan_key").alias("orphan_keys"),
-            F.min("orphan_key").alias("min_orphan_key"),
-        )
+    workspace.save(ORPHANS_TABLE, census.where(is_orphan).drop("null_rows"), comment)
+    return census.groupBy("child_table", "child_column", "parent_table").agg(
+        F.sum("row_count").alias("child_rows"),
+        F.sum("null_rows").alias("null_rows"),
+        F.sum(F.when(is_orphan, F.col("row_count")).otherwise(0)).alias("orphan_rows"),
+        F.count("orphan_key").alias("orphan_keys"),
+        F.min("orphan_key").alias("min_orphan_key"),
     )

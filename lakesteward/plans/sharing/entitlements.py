@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.skew import SaltedTable
+from lakesteward.operators.skew import fan_out
 from lakesteward.plans.access.grants import grants_in_force
 from lakesteward.plans.access.policies import POLICY_CONDITION, policy_targets
 from lakesteward.plans.catalog.assets import named_tables
+from lakesteward.sources.scratch import materialize
 
 
 def shared_tables(tables: DataFrame) -> DataFrame:
@@ -25,7 +26,10 @@ def share_holders(log: DataFrame) -> DataFrame:
 
 def share_entitlements(tables: DataFrame, log: DataFrame) -> DataFrame:
     """One row per share, table and recipient; the recipient is null if the share has none."""
-    return SaltedTable(shared_tables(tables), ["share_name"]).join(share_holders(log), "left")
+    contents = shared_tables(tables)
+    shares = contents.select("share_name").distinct()
+    audience = materialize(shares.join(share_holders(log), "share_name", "left"))
+    return fan_out(contents, audience, ["share_name"])
 
 
 def recipient_tables(

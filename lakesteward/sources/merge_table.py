@@ -13,6 +13,10 @@ from lakesteward.sources.files import Location
 PARTITION = "part"
 DEFAULT_BUCKETS = 16
 
+# The numbering of id ranges wraps around, which bounds the number of partitions if ids are sparse.
+IDS_PER_PARTITION, MAX_ID_PARTITIONS = 2**24, 2**14
+IDS_PER_LANE, LANES = 2**14, 16
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -33,12 +37,26 @@ class MergeTable:
     Parquet has no MERGE, and replacing partitions isn't atomic. So a merge first writes its
     result to ``<folder>/staged`` and only then copies it over the table; the next merge finishes
     a copy that was cut short. There must be one writer at a time, and ``partition`` must stay the
-    same expression for the life of the table.
+    same expression for the life of the table. Rows of one partition that differ in ``lane`` may
+    be written by different tasks.
     """
 
     folder: Location
     schema: str
     partition: Column
+    lane: Column | None = None
+
+    @classmethod
+    def by_id_range(
+        cls, folder: Location, schema: str, key: str, ids_per_partition: int = IDS_PER_PARTITION
+    ) -> "MergeTable":
+        """A table whose partitions hold consecutive ids, for changes that cluster in id order."""
+
+        def wrapped(ids: int, count: int) -> Column:
+            return F.pmod(F.call_function("div", F.col(key), F.lit(ids)), F.lit(count))
+
+        partition = wrapped(ids_per_partition, MAX_ID_PARTITIONS)
+        return cls(folder, schema, partition, wrapped(IDS_PER_LANE, LANES))
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first merge."""
@@ -66,6 +84,7 @@ class MergeTable:
         A ``change_id`` that was merged before is skipped, so even a ``combine`` that adds counts
         takes effect exactly once. The affected partitions are those of the changes, unless
         ``scope`` derives others from them; ``combine`` may not put rows in any other stored one.
+        Finding them reads the changes a second time.
         """
         self._finish_staged()
         change_id = change_id or uuid4().hex
@@ -75,13 +94,9 @@ class MergeTable:
             self._write(self._laid_out(combine(self.read(), changes)), "rows")
             self._marker(change_id).write_text("")
             return
-        changes.persist()
-        try:
-            affected = list((scope or self._partitions_of)(changes))
-            stored = self._scan("rows").where(F.col(PARTITION).isin(affected)).drop(PARTITION)
-            self._write(self._laid_out(combine(stored, changes)), "staged")
-        finally:
-            changes.unpersist()
+        affected = list((scope or self._partitions_of)(changes))
+        stored = self._scan("rows").where(F.col(PARTITION).isin(affected)).drop(PARTITION)
+        self._write(self._laid_out(combine(stored, changes)), "staged")
         self._receipt.write_text(json.dumps({"change_id": change_id, "affected": affected}))
         self._finish_staged()
 
@@ -120,7 +135,10 @@ class MergeTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing joins small partitions and splits large ones, so files come out even."""
         with_partition = rows.withColumn(PARTITION, self.partition.cast("string"))
-        return with_partition.hint("rebalance", PARTITION)
+        if self.lane is None:
+            return with_partition.hint("rebalance", PARTITION)
+        with_lane = with_partition.withColumn("_lane", self.lane)
+        return with_lane.hint("rebalance", PARTITION, "_lane").drop("_lane")
 
     def _scan(self, area: str) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, {PARTITION} string")

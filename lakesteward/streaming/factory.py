@@ -7,8 +7,8 @@ from lakesteward.operators.combine import attach_rollups, union_all
 from lakesteward.plans.factory import health
 from lakesteward.sources.dataset import literal_rows
 from lakesteward.sources.files import Location
-from lakesteward.sources.merge_table import MergeTable
-from lakesteward.streaming.runner import Pace, merge_batches, run
+from lakesteward.sources.merge_table import MergeTable, replace_by
+from lakesteward.streaming.runner import Pace, cached, merge_batches, run
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -29,8 +29,7 @@ def follow_health(
     """Keep one health row per machine current from the three streams.
 
     The running totals take one row per machine however long the streams run, so Spark's own state
-    holds them. They meet the master only on the way out, which gives a machine that is registered
-    late its whole history.
+    holds them. Each batch upserts the machines whose totals changed and those new to the master.
     """
     contributions = [
         health.reading_contributions(readings),
@@ -38,18 +37,25 @@ def follow_health(
         health.inspection_contributions(inspections),
     ]
     totals = health.per_machine(union_all(contributions))
-    rows = folder / "rows"
+    no_totals = literal_rows(folder.spark, [], totals.schema.toDDL())
+    fleet = machines.select("machine_id")
 
-    def health_rows(totals_so_far: DataFrame) -> DataFrame:
-        fleet = attach_rollups(machines.select("machine_id"), [totals_so_far], "machine_id")
-        return fleet.select("*", health.pass_rate())
+    def health_rows(due: DataFrame, changed: DataFrame) -> DataFrame:
+        return attach_rollups(due, [changed], "machine_id").select("*", health.pass_rate())
 
-    def store(totals_so_far: DataFrame, _batch_id: int) -> None:
-        health_rows(totals_so_far).write.parquet(rows.uri, mode="overwrite")
+    schema = health_rows(fleet, no_totals).schema.toNullable().toDDL()
+    table = MergeTable.by_id_range(folder, schema, "machine_id")
 
-    run(totals.writeStream.outputMode("complete").foreachBatch(store), folder, pace)
-    before_any_fact = health_rows(literal_rows(folder.spark, [], totals.schema.toDDL()))
-    return rows.read_parquet(before_any_fact.schema) if rows.exists() else before_any_fact
+    def upsert(changed: DataFrame, _batch_id: int | None = None) -> None:
+        with cached(changed):
+            settled = table.read().join(changed, "machine_id", "left_anti")
+            rows = health_rows(fleet.join(settled, "machine_id", "left_anti"), changed)
+            table.merge(rows, replace_by("machine_id"))
+
+    run(totals.writeStream.outputMode("update").foreachBatch(upsert), folder, pace)
+    if table.is_new():
+        upsert(no_totals)
+    return table.read()
 
 
 def follow_critical_alerts(

@@ -1,6 +1,7 @@
 """Running a stream with its checkpoint beside the table that it feeds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,16 @@ def run(writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
         query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a batch's rows for as long as they are needed; lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def merge_batches(
     stream: DataFrame,
     table: MergeTable,
@@ -45,7 +56,10 @@ def merge_batches(
     """Merge every batch into the table exactly once, and return the table's rows."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(reduce_batch(batch), combine, f"batch-{batch_id}", scope)
+        changes = reduce_batch(batch)
+        # The first merge, usually the whole backlog, is the only one to read its changes just once.
+        with nullcontext() if table.is_new() else cached(changes):
+            table.merge(changes, combine, f"batch-{batch_id}", scope)
 
     run(stream.writeStream.foreachBatch(merge), table.folder, pace)
     return table.read()

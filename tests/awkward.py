@@ -111,7 +111,8 @@ def _factory(dice: Random) -> Tables:
     def machine() -> int:
         return pick((1, 1, 1, 2, 3, 4, 5, 6, 99, -7))
 
-    values = (None, *map(Decimal, "-0.01 0.5 4 4.5 4.51 5 9 10 30 75 85 95 4500 99999999.99".split()))
+    on_and_off_limits = "-0.01 0.5 4 4.5 4.51 5 9 10 30 75 85 95 4500 99999999.99"
+    values = (None, *map(Decimal, on_and_off_limits.split()))
     statuses = ("normal", "warning", "critical", "critical", "Critical", "critical ", None)
     kinds = ("start", "stop", "start", "stop", "error", "maintenance", "Error", "e" * 31)
     results = ("pass", "pass", "fail", "warning", "PASS", "r" * 21)
