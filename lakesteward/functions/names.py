@@ -13,6 +13,16 @@ def dotted(*parts: str | Column) -> Column:
     return F.concat_ws(".", *parts)
 
 
+def catalog_of(full_name: str | Column) -> Column:
+    """The catalog in the full name of a schema or table."""
+    return F.substring_index(full_name, ".", 1)
+
+
+def schema_of(full_name: str | Column) -> Column:
+    """The ``catalog.schema`` in the full name of a schema or table."""
+    return F.substring_index(full_name, ".", 2)
+
+
 def enclosing_names(name: Column) -> Column:
     """Every name that ``name`` continues with a dot: ``a`` and ``a.b`` for ``a.b.c``."""
     dots = F.regexp_count(name, F.lit(r"\."))

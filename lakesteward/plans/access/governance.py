@@ -1,22 +1,29 @@
 """The governance tables as one value, and the changes that an administrator makes to them."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakesteward.functions.names import dotted
-from lakesteward.operators.combine import union_all
+from lakesteward.operators.combine import side_by_side
 from lakesteward.plans.access.clearances import Clearance, look_up_clearances
-from lakesteward.plans.access.grants import GRANT, REVOKE
+from lakesteward.plans.access.grants import GRANT, REVOKE, REVOKE_ALL
 from lakesteward.plans.access.policies import FILTER, MASK, rules_on_table
 from lakesteward.plans.access.privileges import READ_PRIVILEGES, rights_on_table
-from lakesteward.plans.catalog.assets import scopes_of
+from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS, scopes_of
 from lakesteward.plans.catalog.tagging import GOVERNED_TAGS
 from lakesteward.sources.dataset import TableSource, literal_rows
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
+from lakesteward.sources.scratch import materialize
+from lakesteward.sources.workspace import Workspace
+
+NOBODY = "(no owner)"
+
+_TABLES = ("group_members", "catalog_tables", "grant_log", "asset_tags", "access_policies")
 
 
 class TagValueNotAllowed(ValueError):
@@ -58,19 +65,21 @@ class Governance:
     @classmethod
     def read(cls, source: TableSource) -> "Governance":
         """The tables of these names in a dataset or workspace."""
-        return cls(*(source.table(field.name) for field in fields(cls)))
+        return cls(**{name: source.table(name) for name in _TABLES})
 
     @classmethod
-    def untouched(cls, members: DataFrame, table: str) -> "Governance":
-        """A catalog of one table that has no owner, grant, tag or policy yet."""
+    def empty(cls, members: DataFrame) -> "Governance":
+        """Users and groups, but no table, grant, tag or policy yet."""
         spark = members.sparkSession
-        empty = {
-            field.name: literal_rows(spark, [], DECLARED_SCHEMAS[field.name])
-            for field in fields(cls)
-        }
-        names = "table_catalog string, table_schema string, table_name string"
-        entry = union_all([empty["catalog_tables"], literal_rows(spark, [table.split(".")], names)])
-        return cls(**empty | {"group_members": members, "catalog_tables": entry})
+        blank = {name: literal_rows(spark, [], DECLARED_SCHEMAS[name]) for name in _TABLES}
+        return cls(**blank | {"group_members": members})
+
+    def store(self, workspace: Workspace) -> "Governance":
+        """Replace the workspace's governance tables, which may be the ones that were read."""
+        spark = workspace.spark
+        staged = side_by_side(spark, lambda name: (name, materialize(getattr(self, name))), _TABLES)
+        side_by_side(spark, lambda table: workspace.save(*table), staged)
+        return Governance.read(workspace)
 
     def rules(self, table: str, columns: Sequence[str]) -> list[DataFrame]:
         """The rights and the policy bindings that bear on one table."""
@@ -90,25 +99,72 @@ class Governance:
         (clearance,) = self.clearances(table, rows.columns, [reader])
         return clearance.read(rows)
 
+    def register_table(
+        self, table: str, schema: StructType, owner: str = NOBODY, comment: str | None = None
+    ) -> "Governance":
+        """List a managed table with its columns, replacing an earlier entry.
+
+        ``owner`` owns the table alone, not its schema or catalog.
+        """
+        columns = [
+            (column.name, column.dataType.simpleString(), column.metadata.get("comment"))
+            for column in schema
+        ]
+        owners = (owner, NOBODY, NOBODY)
+        entry = (*table.split("."), "MANAGED", "PARQUET", *owners, False, comment, [], columns)
+        others = self._without("catalog_tables", _is_entry_of(table))
+        return others._with_rows("catalog_tables", [entry])
+
+    def certify(self, table: str) -> "Governance":
+        """Mark a table as one that readers can trust."""
+        return self._with_entries("certified", F.col("certified") | _is_entry_of(table))
+
+    def add_member(self, email: str, group: str) -> "Governance":
+        """Put a user in a group."""
+        return self._with_rows("group_members", [(email, group)])
+
+    def drop_group(self, group: str) -> "Governance":
+        """Disband a group. Its grants stay in the log but reach nobody."""
+        return self._without("group_members", F.col("group_name") == group)
+
+    def grant(
+        self, principal: str, privilege: str, securable_type: str, securable: str, at: datetime
+    ) -> "Governance":
+        """Grant one privilege on an object of any type. A recipient gets SELECT on a SHARE."""
+        return self._logged([(at, GRANT, principal, privilege, securable_type, securable)])
+
     def grant_read(self, principal: str, table: str, at: datetime) -> "Governance":
         """Grant SELECT on a table, with the use of its catalog and schema."""
-        return self._logged(GRANT, principal, list(zip(READ_PRIVILEGES, scopes_of(table))), at)
+        needed = zip(READ_PRIVILEGES, scopes_of(table), strict=True)
+        return self._logged([(at, GRANT, principal, each, *scope) for each, scope in needed])
 
-    def revoke_read(self, principal: str, table: str, at: datetime) -> "Governance":
-        """Revoke SELECT on a table. The use of its catalog and schema stays."""
-        return self._logged(REVOKE, principal, [("SELECT", ("TABLE", table))], at)
+    def revoke(
+        self, principal: str, privilege: str, securable_type: str, securable: str, at: datetime
+    ) -> "Governance":
+        """End one grant. Those on the objects above and below stay."""
+        return self._logged([(at, REVOKE, principal, privilege, securable_type, securable)])
+
+    def revoke_all(
+        self, principal: str, securable_type: str, securable: str, at: datetime
+    ) -> "Governance":
+        """End all of a principal's grants on one object."""
+        return self._logged([(at, REVOKE_ALL, principal, None, securable_type, securable)])
 
     def set_tag(self, table: str, column: str | None, key: str, value: str | None) -> "Governance":
         """Tag a column, or with None the table, replacing that key's earlier value."""
         if key in GOVERNED_TAGS and value not in GOVERNED_TAGS[key]:
             raise TagValueNotAllowed(f"{key} takes {', '.join(GOVERNED_TAGS[key])}; not {value!r}")
-        is_replaced = (
+        tag = (*table.split("."), column, key, value)
+        return self.unset_tag(table, column, key)._with_rows("asset_tags", [tag])
+
+    def unset_tag(self, table: str, column: str | None, key: str) -> "Governance":
+        """Remove a tag from a column, or with None from the table, if it is there."""
+        is_removed = (
             (dotted("catalog_name", "schema_name", "table_name") == table)
             & F.col("column_name").eqNullSafe(column)
             & (F.col("tag_name") == key)
         )
-        without = replace(self, asset_tags=self.asset_tags.where(~is_replaced))
-        return without._with_rows("asset_tags", [(*table.split("."), column, key, value)])
+        return self._without("asset_tags", is_removed)
 
     def create_policy(self, policy: Policy) -> "Governance":
         """Add a policy, replacing one of the same name and scope."""
@@ -118,21 +174,29 @@ class Governance:
     def drop_policy(self, name: str, scope: str) -> "Governance":
         """Remove a policy. The tags that it looked for stay."""
         is_dropped = (F.col("policy_name") == name) & (F.col("scope_name") == scope)
-        return replace(self, access_policies=self.access_policies.where(~is_dropped))
-
-    def _logged(
-        self,
-        operation: str,
-        principal: str,
-        privileges: Sequence[tuple[str, tuple[str, str]]],
-        at: datetime,
-    ) -> "Governance":
-        first_seq = _next_number(self.grant_log, "seq")
-        events = [
-            (seq, at, operation, principal, privilege, *securable)
-            for seq, (privilege, securable) in enumerate(privileges, first_seq)
-        ]
-        return self._with_rows("grant_log", events)
+        return self._without("access_policies", is_dropped)
+
+    def share_table(self, share: str, table: str) -> "Governance":
+        """Add a table to a share, which exists for as long as it holds one."""
+        shares = F.col("share_names")
+        extended = F.array_union(F.coalesce(shares, F.array()), F.lit([share]))
+        return self._with_entries(
+            "share_names", F.when(_is_entry_of(table), extended).otherwise(shares)
+        )
+
+    def drop_share(self, share: str) -> "Governance":
+        """Take all tables out of a share."""
+        return self._with_entries("share_names", F.array_remove("share_names", share))
+
+    def _logged(self, events: Sequence[tuple]) -> "Governance":
+        numbered = enumerate(events, _next_number(self.grant_log, "seq"))
+        return self._with_rows("grant_log", [(seq, *event) for seq, event in numbered])
+
+    def _with_entries(self, column: str, value: Column) -> "Governance":
+        return replace(self, catalog_tables=self.catalog_tables.withColumn(column, value))
+
+    def _without(self, name: str, condition: Column) -> "Governance":
+        return replace(self, **{name: getattr(self, name).where(~condition)})
 
     def _with_rows(self, name: str, rows: Sequence[Sequence]) -> "Governance":
         table = getattr(self, name)
@@ -140,5 +204,9 @@ class Governance:
         return replace(self, **{name: table.unionByName(added)})
 
 
+def _is_entry_of(table: str) -> Column:
+    return dotted(*TABLE_NAME_PARTS) == table
+
+
 def _next_number(rows: DataFrame, column: str) -> int:
     return (rows.agg(F.max(column)).first()[0] or 0) + 1

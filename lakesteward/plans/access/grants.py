@@ -6,10 +6,13 @@ stream can fold new events into stored states with the same function.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakesteward.functions.times import moment
+from lakesteward.operators.ranking import ranked
 from lakesteward.operators.skew import fan_out
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.tagging import GOVERNED_TAGS
@@ -127,3 +130,15 @@ def missing_privileges(
         .select(*GRANT_KEY, reason.alias("reason"))
         .withColumnRenamed("principal", "group_name")
     )
+
+
+def events_granting(missing: DataFrame, log: DataFrame, at: date) -> DataFrame:
+    """Rows to append to the log that grant what ``missing_privileges`` found, numbered after it."""
+    (last_seq,) = log.agg(F.zeroifnull(F.max("seq"))).first()
+    wanted = missing.withColumnRenamed("group_name", "principal").select(*GRANT_KEY)
+    return ranked(wanted, GRANT_KEY).select(
+        (F.col("rank") + last_seq).alias("seq"),
+        moment(at).alias("event_time"),
+        F.lit(GRANT).alias("operation"),
+        *GRANT_KEY,
+    )

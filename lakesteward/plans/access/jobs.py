@@ -9,6 +9,7 @@ from lakesteward import defaults
 from lakesteward.functions.numbers import decimals_as_doubles
 from lakesteward.plans.access import (
     grants,
+    hygiene,
     policies,
     principals,
     privileges,
@@ -61,12 +62,50 @@ def missing_privileges(
     return grants.missing_privileges(members, log, group_prefix)
 
 
+def provision_team_grants(
+    spark: SparkSession,
+    data_dir: str,
+    group_prefix: str = defaults.TEAM_PREFIX,
+    as_of: date = defaults.REPORT_DATE,
+) -> DataFrame:
+    """Write out the log rows that give every team the grants that it still lacks."""
+    members, log = Dataset(spark, data_dir).tables("group_members", "grant_log")
+    return grants.events_granting(grants.missing_privileges(members, log, group_prefix), log, as_of)
+
+
+def catalog_wide_grants(
+    spark: SparkSession, data_dir: str, personal_prefix: str = defaults.PERSONAL_SCHEMA_PREFIX
+) -> DataFrame:
+    """Find the grants that open every schema of a catalog, personal ones included."""
+    inputs = Dataset(spark, data_dir).tables("grant_log", "group_members", "catalog_tables")
+    return hygiene.catalog_wide_grants(*inputs, personal_prefix)
+
+
+def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the read grants that can be revoked without anyone losing access."""
+    return hygiene.redundant_grants(*Dataset(spark, data_dir).tables("grant_log", "group_members"))
+
+
 def effective_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which user can read which table."""
     inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
     return privileges.effective_access(*inputs)
 
 
+def blocked_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users who were given a table but lack the use of its catalog or schema."""
+    inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
+    return privileges.blocked_access(*inputs)
+
+
+def table_access_changes(
+    spark: SparkSession, data_dir: str, since: date = defaults.RECENT_SINCE
+) -> DataFrame:
+    """Show who gained or lost which table through the recent grants and revokes."""
+    inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
+    return hygiene.access_changes(*inputs, since)
+
+
 def policy_coverage(spark: SparkSession, data_dir: str, scope: str | None = None) -> DataFrame:
     """List the policies with the columns they bind, exposing those that protect nothing."""
     rules, tags, tables = Dataset(spark, data_dir).tables(
@@ -75,6 +114,12 @@ def policy_coverage(spark: SparkSession, data_dir: str, scope: str | None = None
     return policies.policy_coverage(matching(rules, scope_name=scope), tags, tables)
 
 
+def policy_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where policies pile up, so that dropping or changing one has less effect than meant."""
+    rules, tags = Dataset(spark, data_dir).tables("access_policies", "asset_tags")
+    return policies.policy_overlaps(rules, tags)
+
+
 def mask_customer_balances(
     spark: SparkSession,
     data_dir: str,
@@ -168,7 +213,8 @@ def access_control_rollout(
 ) -> DataFrame:
     """Take the customer table from grant to revoke, showing what every user sees at each stage."""
     customer, members = Dataset(spark, data_dir).tables("customer", "group_members")
-    stages = rollout.standard_stages(members, table, group, datetime.combine(as_of, time.min))
+    start = Governance.empty(members).register_table(table, customer.schema)
+    stages = rollout.standard_stages(start, table, group, datetime.combine(as_of, time.min))
     return rollout.rollout_effects(customer, members, table, stages)
 
 

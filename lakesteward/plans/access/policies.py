@@ -39,6 +39,21 @@ def policy_coverage(policies: DataFrame, tags: DataFrame, tables: DataFrame) ->
     return described.join(covered, "policy_id", "left")
 
 
+def policy_overlaps(policies: DataFrame, tags: DataFrame) -> DataFrame:
+    """The columns under several masks and the tables under several row filters."""
+    masked_column = F.when(F.col("policy_type") == MASK, F.col("column_name"))
+    return (
+        bound_columns(policies.select("policy_id", "policy_type", *POLICY_CONDITION), tags)
+        .groupBy("table_full_name", masked_column.alias("column_name"), "policy_type")
+        .agg(
+            F.count_distinct("policy_id").alias("policy_count"),
+            F.min("policy_id").alias("first_policy_id"),
+            F.max("policy_id").alias("last_policy_id"),
+        )
+        .where(F.col("policy_count") > 1)
+    )
+
+
 def with_addressees(bindings: DataFrame) -> DataFrame:
     """Repeat each binding for every ``principal`` it names, and say if that one is ``spared``.
 

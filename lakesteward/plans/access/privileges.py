@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.functions.names import dotted
+from lakesteward.functions.names import schema_of
 from lakesteward.operators.skew import fan_out
 from lakesteward.plans.access.grants import OBJECT_KEY, grants_in_force
 from lakesteward.plans.access.principals import user_principals
@@ -71,7 +71,7 @@ def user_rights(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFr
     )
     unsettled = (
         pairs.where(~F.col("uses_schema"))
-        .withColumn("securable", F.substring_index("table_full_name", ".", 2))
+        .withColumn("securable", schema_of("table_full_name"))
         .join(principals, "email")
         .join(schema_usage, ["principal", "securable"], "left")
         .transform(_adding_usage)
@@ -126,7 +126,7 @@ def _holdings(grants: DataFrame, schema_usage: DataFrame, tables: DataFrame) ->
     holders = selectors.unionByName(owner_rights(tables).withColumn("is_owner", F.lit(True)))
     return (
         assets.named_tables(holders)
-        .withColumn("securable", dotted("table_catalog", "table_schema"))
+        .withColumn("securable", schema_of("table_full_name"))
         .join(schema_usage, ["principal", "securable"], "left")
         .transform(_adding_usage)
         .select("principal", "table_catalog", "table_full_name", *READ_RIGHTS, "is_owner")

@@ -15,14 +15,14 @@ SEGMENT, BALANCE = "c_mktsegment", "c_acctbal"
 
 
 def standard_stages(
-    members: DataFrame, table: str, group: str, at: datetime
+    start: Governance, table: str, group: str, at: datetime
 ) -> dict[str, Governance]:
     """The six cumulative stages from granting a group access to taking it away again."""
     schema = table.rpartition(".")[0]
     mask = Policy("hide_confidential", schema, MASK, "sensitivity", "confidential", [group])
     row_filter = Policy("own_segments", schema, FILTER, "domain", "sales", [group])
 
-    granted = Governance.untouched(members, table).grant_read(group, table, at)
+    granted = start.grant_read(group, table, at)
     tagged = granted.set_tag(table, BALANCE, mask.tag_name, mask.tag_value).set_tag(
         table, SEGMENT, row_filter.tag_name, row_filter.tag_value
     )
@@ -35,7 +35,7 @@ def standard_stages(
         "masked": masked,
         "filtered": filtered,
         "dropped": dropped,
-        "revoked": dropped.revoke_read(group, table, at),
+        "revoked": dropped.revoke(group, "SELECT", "TABLE", table, at),
     }
 
 

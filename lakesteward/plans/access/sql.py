@@ -60,7 +60,38 @@ MISSING_PRIVILEGES_SQL = f"""
     LEFT JOIN grant_log USING (principal, privilege, securable_type, securable)
     GROUP BY ALL"""
 
-EFFECTIVE_TABLE_ACCESS_SQL = f"""
+PROVISION_TEAM_GRANTS_SQL = f"""
+    SELECT (SELECT coalesce(max(seq), 0) FROM grant_log) + row_number() OVER (
+               ORDER BY group_name, privilege, securable_type, securable) AS seq,
+           TIMESTAMP '2025-03-30' AS event_time, 'GRANT' AS operation, group_name AS principal,
+           privilege, securable_type, securable
+    FROM ({MISSING_PRIVILEGES_SQL})"""
+
+CATALOG_WIDE_GRANTS_SQL = f"""
+    SELECT principal, securable AS table_catalog, privilege, granted_at,
+           (SELECT count(*) FROM catalog_tables t WHERE t.table_catalog = securable) AS table_count,
+           (SELECT count(DISTINCT table_schema) FROM catalog_tables t
+            WHERE t.table_catalog = securable AND starts_with(table_schema, 'ws_'))
+               AS personal_schemas,
+           (SELECT count(*) FROM ({_PRINCIPALS}) p WHERE p.principal = g.principal) AS user_count
+    FROM ({GRANTS_IN_FORCE}) g
+    WHERE securable_type = 'CATALOG' AND privilege IN ('SELECT', 'USE SCHEMA')"""
+
+REDUNDANT_GRANTS_SQL = f"""
+    WITH held AS (
+        SELECT *, list_position(['CATALOG', 'SCHEMA', 'TABLE'], securable_type) AS depth
+        FROM ({GRANTS_IN_FORCE}) WHERE privilege = 'SELECT'),
+    acting AS ({_PRINCIPALS} UNION SELECT principal, principal FROM held)
+    SELECT g.principal, g.securable_type, g.securable, c.principal AS covered_through,
+           c.securable AS covered_on
+    FROM held g JOIN acting a ON a.email = g.principal JOIN held c ON c.principal = a.principal
+    WHERE c.depth = g.depth AND c.securable = g.securable AND c.principal <> g.principal
+       OR c.depth < g.depth
+          AND c.securable = array_to_string(string_split(g.securable, '.')[:c.depth], '.')
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY g.principal, g.depth, g.securable ORDER BY c.securable, c.principal)"""
+
+_USER_RIGHTS = f"""
     WITH held AS (
         SELECT table_full_name, principal, securable_type, privilege, false AS is_owner
         FROM ({TABLE_SCOPES}) JOIN ({GRANTS_IN_FORCE}) USING (securable_type, securable)
@@ -69,12 +100,29 @@ EFFECTIVE_TABLE_ACCESS_SQL = f"""
         SELECT table_full_name, holder, securable_type,
                unnest(['USE CATALOG', 'USE SCHEMA', 'SELECT']), true
         FROM ({TABLE_SCOPES}))
-    SELECT email, table_full_name, bool_or(is_owner) AS is_owner
+    SELECT email, table_full_name, bool_or(is_owner) AS is_owner,
+           bool_or(privilege = 'USE CATALOG' AND securable_type = 'CATALOG') AS uses_catalog,
+           bool_or(privilege = 'USE SCHEMA' AND securable_type <> 'TABLE') AS uses_schema
     FROM held JOIN ({_PRINCIPALS}) USING (principal)
     GROUP BY email, table_full_name
-    HAVING bool_or(privilege = 'USE CATALOG' AND securable_type = 'CATALOG')
-       AND bool_or(privilege = 'USE SCHEMA' AND securable_type <> 'TABLE')
-       AND bool_or(privilege = 'SELECT')"""
+    HAVING bool_or(privilege = 'SELECT')"""
+
+EFFECTIVE_TABLE_ACCESS_SQL = f"""
+    SELECT email, table_full_name, is_owner FROM ({_USER_RIGHTS})
+    WHERE uses_catalog AND uses_schema"""
+
+BLOCKED_TABLE_ACCESS_SQL = f"""
+    SELECT email, table_full_name, is_owner,
+           CASE WHEN uses_schema THEN 'USE CATALOG' WHEN uses_catalog THEN 'USE SCHEMA'
+                ELSE 'USE CATALOG, USE SCHEMA' END AS lacking
+    FROM ({_USER_RIGHTS}) WHERE NOT (uses_catalog AND uses_schema)"""
+
+TABLE_ACCESS_CHANGES_SQL = f"""
+    SELECT email, table_full_name, if(earlier.is_owner IS NULL, 'gained', 'lost') AS change
+    FROM (WITH grant_log AS (FROM main.grant_log WHERE event_time < '2025-03-23')
+          {EFFECTIVE_TABLE_ACCESS_SQL}) earlier
+    FULL JOIN ({EFFECTIVE_TABLE_ACCESS_SQL}) later USING (email, table_full_name)
+    WHERE earlier.is_owner IS NULL OR later.is_owner IS NULL"""
 
 _MAY_READ_CUSTOMERS = f"""
     SELECT email FROM ({EFFECTIVE_TABLE_ACCESS_SQL})
@@ -86,6 +134,14 @@ POLICY_COVERAGE_SQL = f"""
     LEFT JOIN (FROM ({BOUND_COLUMNS}) SEMI JOIN ({COLUMNS}) USING (table_full_name, column_name))
         USING (policy_id)"""
 
+POLICY_OVERLAPS_SQL = f"""
+    SELECT table_full_name, if(policy_type = 'MASK', b.column_name, NULL) AS column_name,
+           policy_type, count(DISTINCT policy_id) AS policy_count,
+           min(policy_id) AS first_policy_id, max(policy_id) AS last_policy_id
+    FROM ({BOUND_COLUMNS}) b
+    GROUP BY ALL
+    HAVING policy_count > 1"""
+
 
 def _readers(names: Sequence[str]) -> str:
     return f"SELECT unnest({[f'{name}@corp.example' for name in names]}) AS email"

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward import defaults
+from lakesteward.plans.access.governance import Governance
 from lakesteward.plans.access.grants import grants_in_force
-from lakesteward.plans.catalog import discovery, housekeeping, tagging
+from lakesteward.plans.catalog import discovery, housekeeping, tagging, teardown
 from lakesteward.plans.catalog.assets import matching
 from lakesteward.sources.dataset import Dataset
 from lakesteward.sources.workspace import Workspace
@@ -123,6 +124,18 @@ def schema_inventory(
     return housekeeping.schema_inventory(_tables(spark, data_dir), catalog, prefix)
 
 
+def teardown_plan(
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str = defaults.CATALOG,
+    prefix: str = defaults.PERSONAL_SCHEMA_PREFIX,
+) -> DataFrame:
+    """List in order the policies, grants, shares and tables to undo in the personal schemas."""
+    data = Dataset(spark, data_dir)
+    state, lineage = Governance.read(data), data.table("lineage_log")
+    return teardown.teardown_steps(state, lineage, f"{catalog}.{prefix}")
+
+
 def user_namespaces(
     spark: SparkSession, data_dir: str, prefix: str = defaults.PERSONAL_SCHEMA_PREFIX
 ) -> DataFrame:

@@ -166,3 +166,26 @@ DANGLING_METADATA_SQL = f"""
               FROM catalog_tables)
         WHERE holder NOT IN (FROM principals))
     SELECT *, count(*) AS reference_count FROM findings GROUP BY ALL"""
+
+TEARDOWN_PLAN_SQL = f"""
+    WITH steps (step, action, object_name, detail, outside_dependents) AS (
+        SELECT 1, 'drop policy', scope_name, policy_name || ' (' || policy_id || ')', NULL
+        FROM access_policies
+        UNION
+        SELECT 2, 'revoke', securable, privilege || ' from ' || principal, NULL
+        FROM ({GRANTS_IN_FORCE}) WHERE securable_type IN ('SCHEMA', 'TABLE')
+        UNION
+        SELECT 3, 'unshare', table_full_name, share_name, NULL
+        FROM (SELECT *, unnest(share_names) AS share_name FROM ({TABLES}))
+        WHERE share_name IS NOT NULL
+        UNION
+        SELECT 4, 'drop table', table_full_name,
+               if(table_type = 'MANAGED', 'deletes data', 'keeps data'),
+               (SELECT count(DISTINCT target_table_full_name) FROM lineage_log
+                WHERE source_table_full_name = table_full_name
+                  AND NOT starts_with(target_table_full_name, 'main.ws_'))
+        FROM ({TABLES})
+        UNION
+        SELECT 5, 'drop schema', scopes[2], NULL, NULL FROM ({TABLES}))
+    SELECT 'main.' || split_part(object_name, '.', 2) AS schema_full_name, *
+    FROM steps WHERE starts_with(object_name, 'main.ws_')"""

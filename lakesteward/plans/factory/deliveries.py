@@ -12,7 +12,7 @@ from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.factory.model import SENSOR_READINGS
 from lakesteward.sources.merge_table import IDS_PER_PARTITION, MergeTable
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
-from lakesteward.sources.specs import accepted_rows, rejected_rows
+from lakesteward.sources.specs import accepted_rows, quarantine
 from lakesteward.sources.workspace import Workspace
 
 # Of several rows with one id, the greatest in these columns wins.
@@ -32,17 +32,14 @@ class ReadingStore:
             "reading_id",
             ids_per_partition,
         )
-        self.quarantine = workspace.folder("keyed_sensor_readings_rejects")
+        self.rejects = workspace.folder("keyed_sensor_readings_rejects")
 
     def merge_delivery(self, delivery: DataFrame, name: str) -> None:
         """Quarantine the delivery's bad rows under its name and upsert the rest.
 
         Winners are chosen by the rows alone, so deliveries may come in any order, or twice.
         """
-        rejects = rejected_rows(delivery, SENSOR_READINGS).withColumn("delivery", F.lit(name))
-        rejects.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.quarantine.uri, mode="overwrite", partitionBy="delivery"
-        )
+        quarantine(delivery, SENSOR_READINGS, self.rejects, name)
         self.table.merge(accepted_rows(delivery, SENSOR_READINGS), _keep_winners)
 
     def backfill(self, readings: DataFrame, cutoffs: Sequence[datetime]) -> None:

@@ -1,15 +1,16 @@
 """Getting checked factory rows into the lake and the warehouse."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import side_by_side
 from lakesteward.plans.factory.model import LAKE_TABLES, WAREHOUSE_TABLES
-from lakesteward.sources import lake
+from lakesteward.sources import lake, specs
 from lakesteward.sources.dataset import Dataset, literal_rows
-from lakesteward.sources.specs import MISSING_VALUE, TableSpec, accepted_rows, rejected_rows
+from lakesteward.sources.specs import TableSpec
 from lakesteward.sources.warehouse import Warehouse
 from lakesteward.sources.workspace import Workspace
 
@@ -27,30 +28,30 @@ def publish_lake(feeds: Dataset, workspace: Workspace, formats: Mapping[str, str
 
     def publish(spec: TableSpec) -> tuple:
         feed = feeds.raw(spec.name)
-        stored = lake.publish(workspace, spec, accepted_rows(feed, spec), formats[spec.name])
+        stored = lake.publish(workspace, spec, specs.accepted_rows(feed, spec), formats[spec.name])
         texts = [field.name for field in spec.fields if field.data_type == "string"]
         text_length = sum(F.zeroifnull(F.sum(F.char_length(name))) for name in texts)
         measured = stored.agg(F.count("*"), F.count_distinct(spec.id_column), text_length).first()
-        return spec.name, feed.count(), rejected_rows(feed, spec).count(), *measured
+        return spec.name, feed.count(), specs.rejected_rows(feed, spec).count(), *measured
 
     report = side_by_side(workspace.spark, publish, LAKE_TABLES)
     return literal_rows(workspace.spark, report, LAKE_REPORT_SCHEMA)
 
 
-def load_warehouse(feeds: Dataset, warehouse: Warehouse, quarantine: Workspace) -> DataFrame:
-    """Append the three feeds and report on each. Bad rows go to ``<table>_rejects``."""
+def load_warehouse(feeds: Dataset, warehouse: Warehouse, workspace: Workspace) -> DataFrame:
+    """Append the three feeds and report on each. Bad rows go to the folders ``<table>_rejects``."""
+    load_name = uuid4().hex
 
     def load(spec: TableSpec) -> tuple:
         feed = feeds.raw(spec.name)
-        comment = f"Rows of the latest load that {spec.name} refused, with the reasons"
-        rejects = quarantine.save(f"{spec.name}_rejects", rejected_rows(feed, spec), comment)
+        rejects = specs.quarantine(feed, spec, workspace.folder(f"{spec.name}_rejects"), load_name)
         warehouse.create_if_absent(spec)
-        warehouse.append(spec, accepted_rows(feed, spec))
+        warehouse.append(spec, specs.accepted_rows(feed, spec))
 
-        lacks_value = F.array_contains(F.map_values("problems"), MISSING_VALUE)
+        lacks_value = F.array_contains(F.map_values("problems"), specs.MISSING_VALUE)
         refused = rejects.agg(F.count_if(lacks_value), F.count_if(~lacks_value)).first()
         loaded = warehouse.table(spec.name).agg(F.count("*"), F.count_distinct(spec.id_column))
         return spec.name, feed.count(), *refused, *loaded.first()
 
-    report = side_by_side(quarantine.spark, load, WAREHOUSE_TABLES)
-    return literal_rows(quarantine.spark, report, LOAD_REPORT_SCHEMA)
+    report = side_by_side(workspace.spark, load, WAREHOUSE_TABLES)
+    return literal_rows(workspace.spark, report, LOAD_REPORT_SCHEMA)

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.functions.names import catalog_of
+from lakesteward.functions.numbers import one_if
 from lakesteward.operators.ranking import top_ranked
 from lakesteward.operators.traversal import simple_edges
+from lakesteward.plans.catalog.assets import named_tables
 
 SOURCE_TABLE, TARGET_TABLE = "source_table_full_name", "target_table_full_name"
 SOURCE_COLUMN, TARGET_COLUMN = "source_column_name", "target_column_name"
@@ -42,3 +45,25 @@ def direct_upstreams(log: DataFrame, target: str, limit: int) -> DataFrame:
     flows = log.where(is_table_level & (F.col(TARGET_TABLE) == target))
     order = [F.desc("event_time"), F.asc_nulls_last(SOURCE_TABLE)]
     return top_ranked(flows.select(SOURCE_TABLE, TARGET_TABLE, "event_time"), order, limit)
+
+
+def cross_catalog_flows(log: DataFrame, tables: DataFrame) -> DataFrame:
+    """Per pair of different catalogs, the distinct flows of tables from the one to the other.
+
+    ``foreign_flows`` counts those that start at a table of an outside system.
+    """
+    source, target = catalog_of(SOURCE_TABLE), catalog_of(TARGET_TABLE)
+    types = named_tables(tables).select(F.col("table_full_name").alias(SOURCE_TABLE), "table_type")
+    return (
+        log.where(source != target)
+        .groupBy(SOURCE_TABLE, target.alias("target_catalog"))
+        .agg(F.count_distinct(TARGET_TABLE).alias("flows"), F.max("event_time").alias("last_seen"))
+        .join(types, SOURCE_TABLE, "left")
+        .groupBy(source.alias("source_catalog"), "target_catalog")
+        .agg(
+            F.count("*").alias("source_tables"),
+            F.sum("flows").alias("flows"),
+            F.sum(F.col("flows") * one_if(F.col("table_type") == "FOREIGN")).alias("foreign_flows"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )

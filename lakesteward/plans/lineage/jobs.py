@@ -14,6 +14,12 @@ def direct_upstreams(
     return flows.direct_upstreams(_log(spark, data_dir), target, limit)
 
 
+def cross_source_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which catalogs feed which others, and how much of that comes from outside systems."""
+    log, tables = Dataset(spark, data_dir).tables("lineage_log", "catalog_tables")
+    return flows.cross_catalog_flows(log, tables)
+
+
 def trace_upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every certified table back to all the tables that it comes from."""
     return tracing.upstream_tables(_log(spark, data_dir), _certified(spark, data_dir))
@@ -32,6 +38,14 @@ def trace_downstream_impact(
     return tracing.downstream_impact(*inputs, table)
 
 
+def trace_column_impact(
+    spark: SparkSession, data_dir: str, table: str = defaults.CUSTOMER_TABLE
+) -> DataFrame:
+    """Find for each column of a table the columns that a change to it would reach."""
+    log, tables = Dataset(spark, data_dir).tables("lineage_log", "catalog_tables")
+    return tracing.column_impact(log, tables, table)
+
+
 def propagate_confidential_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns derived from confidential ones that lack the tag and so escape the mask."""
     inputs = Dataset(spark, data_dir).tables("lineage_log", "asset_tags", "catalog_tables")

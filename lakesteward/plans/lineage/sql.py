@@ -29,6 +29,7 @@ def _paths(edges: str, origins: str, near: str = "source", far: str = "target")
 
 _CERTIFIED = f"SELECT table_full_name FROM ({TABLES}) WHERE certified"
 _CERTIFIED_COLUMNS = f"SELECT target FROM edges WHERE target[1] IN ({_CERTIFIED})"
+_CUSTOMER_COLUMNS = "SELECT source FROM edges WHERE source[1] = 'main.sales_hub.customer'"
 _CONFIDENTIAL_COLUMNS = f"""
     SELECT [table_full_name, column_name] FROM ({TAGS})
     WHERE confidential AND column_name IS NOT NULL"""
@@ -41,6 +42,17 @@ DIRECT_UPSTREAMS_SQL = """
       AND target_table_full_name = 'main.sales_hub.order_analysis_summary'
     QUALIFY rank <= 20"""
 
+CROSS_SOURCE_FLOWS_SQL = f"""
+    SELECT split_part(source_table_full_name, '.', 1) AS source_catalog,
+           split_part(target_table_full_name, '.', 1) AS target_catalog,
+           count(DISTINCT source_table_full_name) AS source_tables, count(DISTINCT pair) AS flows,
+           count(DISTINCT pair) FILTER (table_type = 'FOREIGN') AS foreign_flows,
+           max(event_time) AS last_seen
+    FROM (SELECT *, [source_table_full_name, target_table_full_name] AS pair FROM lineage_log)
+    LEFT JOIN ({TABLES}) ON table_full_name = source_table_full_name
+    WHERE list_count(pair) = 2 AND source_catalog <> target_catalog
+    GROUP BY ALL"""
+
 TRACE_UPSTREAM_TABLES_SQL = f"""
     SELECT origin AS table_full_name, node AS upstream_table, depth,
            node NOT IN (SELECT target FROM ({_TABLE_EDGES})) AS is_origin
@@ -62,6 +74,13 @@ TRACE_DOWNSTREAM_IMPACT_SQL = f"""
     WHERE depth > 0
     GROUP BY ALL"""
 
+TRACE_COLUMN_IMPACT_SQL = f"""
+    SELECT origin[2] AS changed_column, node[1] AS table_full_name, node[2] AS column_name, depth,
+           table_owner
+    FROM ({_paths(_COLUMN_EDGES, _CUSTOMER_COLUMNS)})
+    LEFT JOIN ({TABLES}) t ON t.table_full_name = node[1]
+    WHERE depth > 0"""
+
 PROPAGATE_CONFIDENTIAL_TAGS_SQL = f"""
     SELECT node[1] AS table_full_name, node[2] AS column_name, depth, origin[1] AS origin_table,
            origin[2] AS origin_column, tag_value AS current_value,

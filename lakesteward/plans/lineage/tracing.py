@@ -55,6 +55,20 @@ def downstream_impact(log: DataFrame, tables: DataFrame, audit: DataFrame, table
     return attach_rollups(owned, [readers], "table_full_name")
 
 
+def column_impact(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
+    """Each column of one table with every other column derived from it, and that one's owner."""
+    edges = column_edges(log)
+    origins = edges.select(F.col("source").alias("origin"))
+    origins = origins.where(F.col("origin.table_full_name") == table).distinct()
+    owners = assets.named_tables(tables).select("table_full_name", "table_owner")
+    return (
+        reach_of_each(edges, origins)
+        .select(F.col("origin.column_name").alias("changed_column"), "node.*", "depth")
+        .join(owners, "table_full_name", "left")
+        .select("changed_column", *COLUMN_KEY, "depth", "table_owner")
+    )
+
+
 def untagged_derivatives(log: DataFrame, tags: DataFrame, tables: DataFrame) -> DataFrame:
     """The columns derived from confidential ones that lack the tag, with the nearest such one."""
     sensitivity = assets.column_tags(tags).where(F.col("tag_name") == assets.SENSITIVITY)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from lakesteward.operators.skew import fan_out
 from lakesteward.plans.access.grants import grants_in_force
 from lakesteward.plans.access.policies import POLICY_CONDITION, policy_targets
-from lakesteward.plans.catalog.assets import named_tables
+from lakesteward.plans.catalog import assets
 from lakesteward.sources.scratch import materialize
 
 
 def shared_tables(tables: DataFrame) -> DataFrame:
     """Each distinct pair of ``share_name`` and ``table_full_name``."""
     shares = F.explode(F.array_distinct(F.array_compact("share_names")))
-    return named_tables(tables).select(shares.alias("share_name"), "table_full_name")
+    return assets.named_tables(tables).select(shares.alias("share_name"), "table_full_name")
 
 
 def share_holders(log: DataFrame) -> DataFrame:
@@ -40,18 +40,31 @@ def recipient_tables(
     A snapshot can't carry a policy along, so any policy counts, whomever it applies to.
     """
     held = share_holders(log).where(F.col("recipient") == recipient)
-    conditions = policies.select(*POLICY_CONDITION).distinct()
+    received = shared_tables(tables).join(held, "share_name", "left_semi")
+    return _with_protection(received.select("table_full_name").distinct(), policies, tags)
+
+
+def confidential_entitlements(
+    tables: DataFrame, log: DataFrame, policies: DataFrame, tags: DataFrame
+) -> DataFrame:
+    """The recipients of tables with confidential columns. An unprotected one goes out whole."""
+    counts = (
+        assets.column_tags(tags)
+        .where(assets.is_confidential())
+        .groupBy("table_full_name")
+        .agg(F.count("*").alias("confidential_columns"))
+    )
+    contents = shared_tables(tables).join(
+        _with_protection(counts, policies, tags), "table_full_name"
+    )
+    return fan_out(share_holders(log), materialize(contents), ["share_name"])
+
+
+def _with_protection(rows: DataFrame, policies: DataFrame, tags: DataFrame) -> DataFrame:
     protected = (
         policy_targets(tags)
-        .join(conditions, POLICY_CONDITION, "left_semi")
+        .join(policies, POLICY_CONDITION, "left_semi")
         .select("table_full_name", F.lit(True).alias("is_protected"))
         .distinct()
     )
-    return (
-        shared_tables(tables)
-        .join(held, "share_name", "left_semi")
-        .select("table_full_name")
-        .distinct()
-        .join(protected, "table_full_name", "left")
-        .fillna(False, ["is_protected"])
-    )
+    return rows.join(protected, "table_full_name", "left").fillna(False, ["is_protected"])

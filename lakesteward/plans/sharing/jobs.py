@@ -13,6 +13,8 @@ from lakesteward.plans.sharing.delivery import Outbox
 from lakesteward.sources.dataset import Dataset
 from lakesteward.sources.workspace import Workspace
 
+_GOVERNANCE = ("catalog_tables", "grant_log", "access_policies", "asset_tags")
+
 
 def share_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables in each share and the recipients who can read them now."""
@@ -20,6 +22,11 @@ def share_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return entitlements.share_entitlements(tables, log)
 
 
+def shared_confidential_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the outside recipients who hold a table with confidential columns."""
+    return entitlements.confidential_entitlements(*Dataset(spark, data_dir).tables(*_GOVERNANCE))
+
+
 def export_recipient_share(
     spark: SparkSession,
     data_dir: str,
@@ -29,7 +36,7 @@ def export_recipient_share(
 ) -> DataFrame:
     """Deliver a recipient's shared tables as snapshots, refusing those under a mask or filter."""
     data = Dataset(spark, data_dir)
-    governance = data.tables("catalog_tables", "grant_log", "access_policies", "asset_tags")
+    governance = data.tables(*_GOVERNANCE)
 
     def summary() -> DataFrame:
         return decimals_as_doubles(order_summary(Sales.read(data)))

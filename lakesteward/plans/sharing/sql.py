@@ -2,7 +2,7 @@
 
 from lakesteward.plans.orders.model import ORDER_TABLES
 from lakesteward.plans.orders.sql import EXACT_SUMMARY
-from lakesteward.plans.shared_sql import BOUND_COLUMNS, GRANTS_IN_FORCE, TABLES
+from lakesteward.plans.shared_sql import BOUND_COLUMNS, GRANTS_IN_FORCE, TABLES, TAGS
 
 SHARE_ENTITLEMENTS_SQL = f"""
     SELECT DISTINCT share_name, table_full_name, principal AS recipient, granted_at
@@ -11,6 +11,14 @@ SHARE_ENTITLEMENTS_SQL = f"""
         ON securable = share_name AND securable_type = 'SHARE' AND privilege = 'SELECT'
     WHERE share_name IS NOT NULL"""
 
+SHARED_CONFIDENTIAL_TABLES_SQL = f"""
+    SELECT share_name, recipient, granted_at, table_full_name, count(*) AS confidential_columns,
+           bool_or(table_full_name IN (SELECT table_full_name FROM ({BOUND_COLUMNS})))
+               AS is_protected
+    FROM ({SHARE_ENTITLEMENTS_SQL}) JOIN ({TAGS}) USING (table_full_name)
+    WHERE recipient IS NOT NULL AND confidential AND column_name IS NOT NULL
+    GROUP BY ALL"""
+
 _CONTENTS = {name: name for name in ORDER_TABLES} | {"order_analysis_summary": f"({EXACT_SUMMARY})"}
 
 _SIZES = " UNION ALL ".join(

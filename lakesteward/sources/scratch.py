@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import re
 import tempfile
 from uuid import uuid4
 
@@ -10,8 +9,8 @@ from lakesteward.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Only this process knows the name, so the folder holds nothing but what it wrote there.
-_RUN_FOLDER = f"lakesteward-{uuid4().hex}"
+# Only this process knows the name, so what bears it holds nothing but what this process wrote.
+_RUN_NAME = f"scratch_{uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lakesteward-"))
     return context.getCheckpointDir()
@@ -31,6 +30,11 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return (_run_folder(spark) / uuid4().hex).uri
 
 
+def new_scratch_schema() -> str:
+    """An unused schema name that belongs to this run."""
+    return f"{_RUN_NAME}_{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table in the shared folder.
 
@@ -44,10 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove what this run wrote to the shared folder, once its results have been consumed."""
+    """Remove this run's scratch schemas and files, once its results have been consumed."""
+    for schema in spark.catalog.listDatabases(f"{_RUN_NAME}_*"):
+        spark.sql(f"DROP SCHEMA {schema.name} CASCADE")
     folder = _run_folder(spark)
     folder.file_system.delete(folder.hadoop_path, True)
 
 
 def _run_folder(spark: SparkSession) -> Location:
-    return Location(spark, shared_folder(spark)) / _RUN_FOLDER
+    return Location(spark, shared_folder(spark)) / _RUN_NAME

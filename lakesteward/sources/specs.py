@@ -1,10 +1,13 @@
 """Table declarations, and the check that a feed passes before it is stored under one."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.sources.files import Location
+
 MISSING_VALUE = "missing_value"
 WRONG_TYPE = "wrong_type"
 TOO_LONG = "too_long"
@@ -63,6 +66,14 @@ def rejected_rows(feed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def quarantine(feed: DataFrame, spec: TableSpec, folder: Location, load: str) -> DataFrame:
+    """Store the rejected rows under the load's name, beside those of other loads; return them."""
+    rejects = rejected_rows(feed, spec)
+    own_folder = folder / f"load={quote(load, safe='')}"
+    rejects.write.parquet(own_folder.uri, mode="overwrite")
+    return own_folder.read_parquet(rejects.schema)
+
+
 def _raw(feed: DataFrame, field: Field) -> Column:
     return F.col(field.name) if field.name in feed.columns else F.lit(field.default)
 

@@ -1,13 +1,12 @@
 """A catalog schema in which jobs store their tables, views and functions."""
 
 from collections.abc import Mapping, Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward.functions.names import sql_name, sql_text
 from lakesteward.sources.files import Location
-from lakesteward.sources.scratch import new_scratch_folder
+from lakesteward.sources.scratch import new_scratch_folder, new_scratch_schema
 
 
 class Workspace:
@@ -28,7 +27,7 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """A new, empty workspace in the shared folder, for jobs that are given none."""
-        return cls(spark, f"scratch_{uuid4().hex}", new_scratch_folder(spark))
+        return cls(spark, new_scratch_schema(), new_scratch_folder(spark))
 
     def qualified(self, name: str) -> str:
         """The quoted full name of an object of this workspace."""

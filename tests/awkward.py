@@ -259,4 +259,5 @@ def _logs(dice: Random) -> Tables:
 
     flows = [flow() for _ in range(170)]
     flows += [(pick((*TEXTS, None)), defaults.ORDER_SUMMARY_TABLE, _time(dice)) for _ in range(25)]
+    flows.append((defaults.CUSTOMER_TABLE, FULL_NAMES[22], _time(dice), *COLUMNS[:2]))
     return {"audit_log": _with_repeats(dice, events), "lineage_log": _with_repeats(dice, flows)}
