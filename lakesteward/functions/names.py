@@ -51,4 +51,6 @@ def sql_name(*parts: str) -> str:
 
 def sql_text(text: str) -> str:
     """A Spark SQL string literal, for the statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would replace "${name}" by the value of a setting, even between quotes.
+    escaped = text.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
+    return f"'{escaped}'"

@@ -138,12 +138,13 @@ def _sliced(
     instants = (
         facts.join(heavy, keys).groupBy(*keys, number.alias("_slice"), time, "_turn").agg(*totals)
     )
+    placed = probes.join(heavy, keys, "left").withColumn("_slice", number)
     openings = (
-        instants.groupBy(*keys, "_slice", "_turn")
+        union_all([instants, placed.dropna(subset="_slice")])
+        .groupBy(*keys, "_slice")
         .agg(*totals)
-        .withColumns(_earlier(aggregates, keys, ["_slice"]))
+        .withColumns({**_earlier(aggregates, keys, ["_slice"]), "_turn": F.lit(0)})
     )
-    placed = probes.join(heavy, keys, "left").withColumn("_slice", number)
     return union_all([placed, facts.join(heavy, keys, "left_anti"), instants, openings])
 
 

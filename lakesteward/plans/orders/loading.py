@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,15 @@ class UnreadableSource(Exception):
 
 def open_order_tables(source: TableSource) -> dict[str, DataFrame]:
     """All seven tables, or one error that names every table that can't be opened."""
-    tables, failures = {}, []
+    tables, failures = {}, {}
     for name in ORDER_TABLES:
         try:
             tables[name] = source.table(name)
-        except AnalysisException as error:
-            failures.append(f"{name} ({error.getCondition()})")
+        except (AnalysisException, Py4JJavaError) as error:
+            failures[name] = error
     if failures:
-        raise UnreadableSource(f"Cannot read {', '.join(failures)}")
+        causes = ExceptionGroup("Errors per table", list(failures.values()))
+        raise UnreadableSource(f"Cannot read {', '.join(failures)}") from causes
     return tables
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lakesteward.operators import skew
 from lakesteward.session import build_session
 from lakesteward.sources.workspace import Workspace
 from tests.awkward import awkward_tables
@@ -45,3 +46,11 @@ def tables(tmp_path: Path) -> Callable[..., str]:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["light keys", "heavy keys"])
+def any_skew(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Runs a test twice, the second time with a handful of rows making a key heavy."""
+    if request.param == "heavy keys":
+        monkeypatch.setattr(skew, "HEAVY_KEY_ROWS", 3)
+        monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 2)

@@ -10,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from lakesteward.plans.catalog.assets import OWNER_COLUMNS, TABLE_NAME_PARTS
 from lakesteward.plans.orders.model import ORDER_TABLES
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 
@@ -20,20 +22,24 @@ TABLE_NAMES = (*ORDER_TABLES, *DECLARED_SCHEMAS)
 Record = Mapping | Sequence
 
 
+class Stopped(Exception):
+    """Raised by a test to cut a job short at a chosen point."""
+
+
 def sample_dir(scale: str = "sf0.001") -> str:
     """One of the supplied folders of tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @cache
-def schema_of(name: str) -> pa.Schema:
+def _stored_schema(name: str) -> pa.Schema:
     stored = pq.read_schema(f"{sample_dir()}/{name}.parquet")
     return pa.schema(field.with_nullable(True) for field in stored)
 
 
 def write_table(path: Path, name: str, records: Iterable[Record]) -> None:
     """Write records, given by column name or by position, with nulls for what they leave out."""
-    schema = schema_of(name)
+    schema = _stored_schema(name)
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in records]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(named, schema), path)
@@ -88,3 +94,48 @@ def plan_of(result: DataFrame) -> str:
 def march(day: float, hours: float = 0, minutes: float = 0) -> datetime:
     """A time in March 2025, the month that the default report dates refer to."""
     return datetime(2025, 3, 1) + timedelta(days=day - 1, hours=hours, minutes=minutes)
+
+
+def assert_estimates_hold(result: DataFrame, exact_sql: str, data_dir: str) -> None:
+    """The trailing ``approx_`` columns are within 5% of the exact counts; the others are equal."""
+    fixed = sum(not name.startswith("approx_") for name in result.columns)
+    estimates = {row[:fixed]: row[fixed:] for row in bag(result)}
+    exact = {row[:fixed]: row[fixed:] for row in bag(run_sql(exact_sql, data_dir))}
+    assert estimates == {key: pytest.approx(counts, rel=0.05) for key, counts in exact.items()}
+
+
+def area_under_roc(scored: DataFrame, label: str) -> float:
+    """The chance that a true row has a higher ``score`` than a false one, ties counting half."""
+    rows = scored.select(label, "score").toArrow().to_pandas()
+    ranks = rows["score"].rank()[rows[label]]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
+
+
+def catalog_entry(full_name: str, *columns: str | tuple, **details) -> dict:
+    """A row of ``catalog_tables``. A column is a name, or a name with its type and comment."""
+    listed = [(each, "int", None) if isinstance(each, str) else each for each in columns]
+    return {
+        **dict(zip(TABLE_NAME_PARTS, full_name.split("."))),
+        **dict.fromkeys(OWNER_COLUMNS.values(), "nobody"),
+        "table_type": "MANAGED",
+        "certified": False,
+        "table_columns": listed,
+        **details,
+    }
+
+
+def tag(full_name: str, column: str | None, key: str, value: str | None) -> tuple:
+    """A row of ``asset_tags``."""
+    return *full_name.split("."), column, key, value
+
+
+def audit_event(
+    event_id: int, time: datetime, email: str | None, action: str = "getTable", **parameters
+) -> tuple:
+    """A row of ``audit_log`` from the catalog service."""
+    return event_id, time, time.date(), (email,), "catalog", action, list(parameters.items())
+
+
+def grant_log(*changes: tuple) -> list[tuple]:
+    """Rows of ``grant_log``, one change a day from the first of March."""
+    return [(day, march(day), *change) for day, change in enumerate(changes, start=1)]
