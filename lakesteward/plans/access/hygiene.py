@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.functions.names import catalog_of, schema_of
@@ -12,7 +12,7 @@ from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.access.grants import HOLDING_KEY, grants_in_force
 from lakesteward.plans.access.principals import user_principals, with_principals
 from lakesteward.plans.access.privileges import effective_access
-from lakesteward.plans.catalog.assets import OWNER_COLUMNS
+from lakesteward.plans.catalog.assets import OWNER_COLUMNS, scope
 from lakesteward.sources.scratch import materialize
 
 
@@ -51,8 +51,8 @@ def redundant_grants(log: DataFrame, members: DataFrame) -> DataFrame:
     grants = materialize(in_force.select(*HOLDING_KEY))
     scopes = F.array(
         F.struct(level, name),
-        F.when(level == "TABLE", _scope("SCHEMA", schema_of(name))),
-        F.when(level != "CATALOG", _scope("CATALOG", catalog_of(name))),
+        F.when(level == "TABLE", scope("SCHEMA", schema_of(name))),
+        F.when(level != "CATALOG", scope("CATALOG", catalog_of(name))),
     )
     holding = F.struct(*HOLDING_KEY)
     covers = (
@@ -89,7 +89,3 @@ def access_changes(members: DataFrame, log: DataFrame, tables: DataFrame, since:
         .withColumn("change", F.when(F.col("balance") > 0, "gained").otherwise("lost"))
         .drop("balance")
     )
-
-
-def _scope(level: str, name: Column) -> Column:
-    return F.struct(F.lit(level).alias("securable_type"), name.alias("securable"))

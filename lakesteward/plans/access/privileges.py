@@ -6,9 +6,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.functions.names import schema_of
+from lakesteward.functions.names import catalog_of, schema_of
+from lakesteward.operators.combine import union_all
 from lakesteward.operators.skew import fan_out
-from lakesteward.plans.access.grants import OBJECT_KEY, grants_in_force
+from lakesteward.plans.access.grants import HOLDING_KEY, OBJECT_KEY, grants_in_force
 from lakesteward.plans.access.principals import user_principals
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS
@@ -55,30 +56,21 @@ def user_rights(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFr
     """Each ``email`` with every table that it owns or holds SELECT on, and its three rights there.
 
     Nearly everyone may use the largest catalog, so expanding USE grants would pair all users with
-    all its tables. Only SELECT and ownership are expanded, and USE is looked up where the rows are
-    fewest: for a catalog once per user, and for a schema once per principal. That settles most
-    pairs of user and table, which are shuffled only once; the rest ask the user's other principals.
+    all its tables. Only SELECT and ownership are expanded, and USE is looked up before that, per
+    user and catalog. The pairs of user and table are then shuffled only once.
     """
     grants = materialize(grants_in_force(log, READ_PRIVILEGES))
-    principals = user_principals(members)
-    schema_usage = _usage(grants, "SCHEMA")
-    holdings = materialize(_holdings(grants, schema_usage, tables))
-    seats = materialize(_seats(holdings, principals, _usage(grants, "CATALOG")))
-    pairs = (
-        _adding_usage(fan_out(seats, holdings, ["principal", "table_catalog"]))
+    is_select = F.col("privilege") == "SELECT"
+    usage = grants.where(~is_select).select(
+        *HOLDING_KEY, F.struct(*granted_rights()).alias("usage")
+    )
+    holdings = materialize(_holdings(tables, grants.where(is_select), usage))
+    seats = materialize(_seats(holdings, user_principals(members), usage))
+    return (
+        _adding_usage(fan_out(seats, holdings, ["principal", "open_scope"]))
         .groupBy("email", "table_full_name")
         .agg(*pooled_rights(), F.bool_or("is_owner").alias("is_owner"))
     )
-    unsettled = (
-        pairs.where(~F.col("uses_schema"))
-        .withColumn("securable", schema_of("table_full_name"))
-        .join(principals, "email")
-        .join(schema_usage, ["principal", "securable"], "left")
-        .transform(_adding_usage)
-        .groupBy("email", "table_full_name", "is_owner")
-        .agg(*pooled_rights())
-    )
-    return pairs.where("uses_schema").unionByName(unsettled)
 
 
 def effective_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
@@ -106,43 +98,51 @@ def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     return granted.select("principal", *granted_rights()).unionByName(owned)
 
 
-def _usage(grants: DataFrame, level: str) -> DataFrame:
-    """The USE grants on catalogs or on schemas, each with its rights as the struct ``usage``."""
-    uses = grants.where((F.col("securable_type") == level) & (F.col("privilege") != "SELECT"))
-    return uses.select("principal", "securable", F.struct(*granted_rights()).alias("usage"))
-
-
 def _adding_usage(rows: DataFrame) -> DataFrame:
     added = {right: F.col(right) | F.col("usage")[right].eqNullSafe(True) for right in READ_RIGHTS}
     return rows.withColumns(added).drop("usage")
 
 
-def _holdings(grants: DataFrame, schema_usage: DataFrame, tables: DataFrame) -> DataFrame:
-    """Each table with the principals that own or may select from it, and their own rights."""
+def _holdings(tables: DataFrame, select_grants: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each table with the principals that own or may select from it, and their own rights.
+
+    ``open_scope`` is the innermost object whose use depends on the user's other principals. That
+    is the catalog, or the schema if this principal itself may not use it.
+    """
     scoped = assets.with_scopes(tables.select(*TABLE_NAME_PARTS))
-    selectors = fan_out(scoped, grants.where(F.col("privilege") == "SELECT"), OBJECT_KEY).select(
+    selectors = fan_out(scoped, select_grants, OBJECT_KEY).select(
         *TABLE_NAME_PARTS, "principal", *granted_rights(), F.lit(False).alias("is_owner")
     )
     holders = selectors.unionByName(owner_rights(tables).withColumn("is_owner", F.lit(True)))
+    schema = schema_of("table_full_name")
+    open_scope = F.when(F.col("uses_schema"), F.col("table_catalog")).otherwise(schema)
     return (
         assets.named_tables(holders)
-        .withColumn("securable", schema_of("table_full_name"))
-        .join(schema_usage, ["principal", "securable"], "left")
+        .withColumns({"securable_type": F.lit("SCHEMA"), "securable": schema})
+        .join(usage, HOLDING_KEY, "left")
         .transform(_adding_usage)
-        .select("principal", "table_catalog", "table_full_name", *READ_RIGHTS, "is_owner")
+        .withColumn("open_scope", open_scope)
+        .select("principal", "open_scope", "table_full_name", *READ_RIGHTS, "is_owner")
     )
 
 
-def _seats(holdings: DataFrame, principals: DataFrame, catalog_usage: DataFrame) -> DataFrame:
-    """The users behind each principal that holds something in a catalog, with their use of it."""
-    visit = ["email", "table_catalog"]
-    present = holdings.select("principal", "table_catalog").distinct()
-    seats = fan_out(principals, present, ["principal"]).withColumnRenamed("principal", "seat")
-    return (
-        seats.withColumn("securable", F.col("table_catalog"))
-        .join(principals, "email")
-        .join(catalog_usage, ["principal", "securable"], "left")
-        .select(*visit, "seat", "usage.*")
-        .groupBy(*visit, F.col("seat").alias("principal"))
-        .agg(F.struct(*pooled_rights()).alias("usage"))
+def _seats(holdings: DataFrame, principals: DataFrame, usage: DataFrame) -> DataFrame:
+    """The users behind each principal and open scope, with the ``usage`` that they have there."""
+    asked = holdings.select("principal", "open_scope").distinct()
+    seats = fan_out(principals, asked, ["principal"])
+    name = F.col("open_scope")
+    levels = F.array(
+        assets.scope("CATALOG", catalog_of(name)),
+        F.when(name.contains("."), assets.scope("SCHEMA", name)),
+    )
+    # Most of a user's principals hold no USE grant on a level at all and needn't be asked.
+    grantees = usage.select("principal", "securable_type").distinct()
+    seat = F.struct(*seats.columns).alias("seat")
+    found = (
+        seats.select(seat, "email", F.inline(F.array_compact(levels)))
+        .join(principals.join(grantees, "principal"), ["email", "securable_type"])
+        .join(usage, HOLDING_KEY)
+        .select("seat.*", "usage.*")
     )
+    pooled = F.struct(*pooled_rights()).alias("usage")
+    return union_all([seats, found]).groupBy(*seats.columns).agg(pooled)

@@ -43,6 +43,11 @@ def listed_columns(tables: DataFrame) -> DataFrame:
     )
 
 
+def scope(level: str, name: Column) -> Column:
+    """An object of the namespace, in the two fields by which grants name it."""
+    return F.struct(F.lit(level).alias("securable_type"), name.alias("securable"))
+
+
 def with_scopes(rows: DataFrame) -> DataFrame:
     """Repeat each row for its catalog, schema and table, as ``securable_type`` and ``securable``.
 
@@ -50,10 +55,7 @@ def with_scopes(rows: DataFrame) -> DataFrame:
     get the first two.
     """
     scopes = (
-        F.struct(
-            F.lit(level).alias("securable_type"),
-            dotted(*TABLE_NAME_PARTS[:depth]).alias("securable"),
-        )
+        scope(level, dotted(*TABLE_NAME_PARTS[:depth]))
         for depth, level in enumerate(OWNER_COLUMNS, start=1)
         if TABLE_NAME_PARTS[depth - 1] in rows.columns
     )
