@@ -20,6 +20,9 @@ from lakesteward.sources.dataset import literal_rows
 HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 10_000
 
+# The number of partners assumed for a row that will meet many that can't be counted yet.
+MANY_PARTNERS = 200
+
 # A few salts per task already even out the load; more would only repeat the other side.
 SALTS_PER_TASK = 4
 
@@ -36,9 +39,9 @@ def heavy_keys(loads: DataFrame) -> DataFrame | None:
     return None
 
 
-def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key with its number of rows as ``_load``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_load"))
+def key_loads(rows: DataFrame, keys: Sequence[str], partners: int = 1) -> DataFrame:
+    """Each key with its ``_load``: its rows, times the ``partners`` that each is likely to meet."""
+    return rows.groupBy(*keys).agg((F.count("*") * partners).alias("_load"))
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,10 +65,11 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 class SaltedTable:
     """A table whose heavy keys are found once, for any number of joins on those keys."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], partners: int = 1):
         self._rows = rows
         self._keys = list(keys)
-        self._heavy = heavy_keys(key_loads(rows, keys).withColumn("_deal_left", F.lit(True)))
+        loads = key_loads(rows, keys, partners)
+        self._heavy = heavy_keys(loads.withColumn("_deal_left", F.lit(True)))
 
     def join(self, other: DataFrame) -> DataFrame:
         """The inner join with a table that has fewer rows per key."""

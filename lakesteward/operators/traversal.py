@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
-from lakesteward.operators.skew import SaltedTable
+from lakesteward.operators.skew import MANY_PARTNERS, SaltedTable
 from lakesteward.sources.scratch import materialize
 
 HOPS_PER_PASS = 4
@@ -80,7 +80,8 @@ def _spread(
         winners = rows.groupBy(*keys).agg(F.min(merit).alias(preference[0]))
         return winners.select(*keys, f"{preference[0]}.*") if len(preference) > 1 else winners
 
-    outgoing = _outgoing(edges)
+    # Where every origin is followed on its own, many of them may pass through one node at once.
+    outgoing = _outgoing(edges, MANY_PARTNERS if "origin" in keys else 1)
     frontier = known = materialize(seeds.withColumn("depth", F.lit(0)))
     for horizon in count(HOPS_PER_PASS, HOPS_PER_PASS):
         found = best(union_all(_hops(outgoing, frontier, best)))
@@ -93,8 +94,8 @@ def _spread(
             return known
 
 
-def _outgoing(edges: DataFrame) -> SaltedTable:
-    return SaltedTable(edges.withColumnRenamed("source", "node"), ["node"])
+def _outgoing(edges: DataFrame, rows_per_node: int = 1) -> SaltedTable:
+    return SaltedTable(edges.withColumnRenamed("source", "node"), ["node"], rows_per_node)
 
 
 def _hops(

@@ -9,8 +9,8 @@ from lakesteward.functions.names import catalog_of, schema_of
 from lakesteward.functions.times import moment
 from lakesteward.operators.combine import attach_rollups, side_by_side
 from lakesteward.operators.ranking import top_per_group
-from lakesteward.plans.access.grants import HOLDING_KEY, grants_in_force
-from lakesteward.plans.access.principals import user_principals, with_principals
+from lakesteward.plans.access.grants import HOLDING_KEY, OBJECT_KEY, grants_in_force
+from lakesteward.plans.access.principals import join_held, user_principals
 from lakesteward.plans.access.privileges import effective_access
 from lakesteward.plans.catalog.assets import OWNER_COLUMNS, scope
 from lakesteward.sources.scratch import materialize
@@ -55,15 +55,12 @@ def redundant_grants(log: DataFrame, members: DataFrame) -> DataFrame:
         F.when(level != "CATALOG", scope("CATALOG", catalog_of(name))),
     )
     holding = F.struct(*HOLDING_KEY)
+    questions = grants.select(
+        holding.alias("grant"), F.col("principal").alias("email"), F.inline(F.array_compact(scopes))
+    )
     covers = (
-        grants.select(
-            holding.alias("grant"),
-            F.col("principal").alias("email"),
-            F.inline(F.array_compact(scopes)),
-        )
-        .transform(with_principals, members)
+        join_held(questions, members, grants, OBJECT_KEY)
         .where(holding != F.col("grant"))
-        .join(grants, HOLDING_KEY, "left_semi")
         .select("grant.*", F.col("principal").alias("covered_through"), name.alias("covered_on"))
     )
     return top_per_group(covers, HOLDING_KEY, ["covered_on", "covered_through"], 1).drop("rank")

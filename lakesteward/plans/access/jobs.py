@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesteward import defaults
 from lakesteward.functions.numbers import decimals_as_doubles
 from lakesteward.plans.access import (
+    exposure,
     grants,
     hygiene,
     policies,
@@ -220,7 +221,7 @@ def access_control_rollout(
 
 def confidential_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every confidential column who can read its table and who sees it unmasked."""
-    return reviews.confidential_exposure(Governance.read(Dataset(spark, data_dir)))
+    return exposure.confidential_exposure(Governance.read(Dataset(spark, data_dir)))
 
 
 def reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:

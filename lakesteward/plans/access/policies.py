@@ -54,7 +54,18 @@ def policy_overlaps(policies: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def with_addressees(bindings: DataFrame) -> DataFrame:
+def rules_on_table(
+    policies: DataFrame, tags: DataFrame, table: str, columns: Sequence[str]
+) -> DataFrame:
+    """The bindings on the given columns of one table, once per principal that they name."""
+    targets = policy_targets(tags).where(
+        (F.col("table_full_name") == table) & F.col("column_name").isin(*columns)
+    )
+    bindings = targets.join(policies, POLICY_CONDITION)
+    return _with_addressees(bindings).select("principal", *BINDING_KEY, "spared")
+
+
+def _with_addressees(bindings: DataFrame) -> DataFrame:
     """Repeat each binding for every ``principal`` it names, and say if that one is ``spared``.
 
     A policy applies to a user who is named through some principal and spared through none.
@@ -66,14 +77,3 @@ def with_addressees(bindings: DataFrame) -> DataFrame:
         .withColumn("spared", F.col("_position") >= F.col("_targeted"))
         .drop("_position", "_targeted", "to_principals", "except_principals")
     )
-
-
-def rules_on_table(
-    policies: DataFrame, tags: DataFrame, table: str, columns: Sequence[str]
-) -> DataFrame:
-    """The bindings on the given columns of one table, once per principal that they name."""
-    targets = policy_targets(tags).where(
-        (F.col("table_full_name") == table) & F.col("column_name").isin(*columns)
-    )
-    bindings = targets.join(policies, POLICY_CONDITION)
-    return with_addressees(bindings).select("principal", *BINDING_KEY, "spared")

@@ -1,10 +1,11 @@
 """Users, their groups, and the principals through which they hold grants. Groups don't nest."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.operators.skew import MANY_PARTNERS, heavy_keys, key_loads
 from lakesteward.plans.access.protections import POLICY_GROUPS
 
 # The flag columns of the membership report and the group that each one tests.
@@ -27,6 +28,32 @@ def with_principals(rows: DataFrame, members: DataFrame) -> DataFrame:
     return joined.withColumn("principal", F.coalesce("principal", "email"))
 
 
+def join_held(
+    rows: DataFrame,
+    members: DataFrame,
+    holdings: DataFrame,
+    on: Sequence[str],
+    any_principal: bool = False,
+) -> DataFrame:
+    """Join each row to the holdings that match ``on`` and whose ``principal`` its user acts as.
+
+    Rows are normally repeated for each of their user's few groups. For a user in very many, such
+    as a service account, that would pair all their rows with all their groups. There the groups'
+    holdings are brought to the user instead, and with ``any_principal`` one of them stands for all
+    that differ only in the principal.
+    """
+    sociable = heavy_keys(key_loads(members, ["email"], MANY_PARTNERS))
+    usual_rows = rows if sociable is None else rows.join(sociable, "email", "left_anti")
+    usual = with_principals(usual_rows, members).join(holdings, ["principal", *on])
+    if sociable is None:
+        return usual
+    theirs = holdings.join(user_principals(members.join(sociable, "email")), "principal")
+    if any_principal:
+        alike = [name for name in theirs.columns if name != "principal"]
+        theirs = theirs.groupBy(*alike).agg(F.min("principal").alias("principal"))
+    return usual.unionByName(rows.join(theirs, ["email", *on]))
+
+
 def policy_groups(members: DataFrame) -> DataFrame:
     """Each listed user with ``groups``: those of the few that masks and filters look at."""
     group = F.col("group_name")

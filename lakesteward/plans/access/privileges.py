@@ -10,7 +10,7 @@ from lakesteward.functions.names import catalog_of, schema_of
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.skew import fan_out
 from lakesteward.plans.access.grants import HOLDING_KEY, OBJECT_KEY, grants_in_force
-from lakesteward.plans.access.principals import user_principals
+from lakesteward.plans.access.principals import join_held, user_principals
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS
 from lakesteward.sources.scratch import materialize
@@ -65,7 +65,7 @@ def user_rights(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFr
         *HOLDING_KEY, F.struct(*granted_rights()).alias("usage")
     )
     holdings = materialize(_holdings(tables, grants.where(is_select), usage))
-    seats = materialize(_seats(holdings, user_principals(members), usage))
+    seats = materialize(_seats(holdings, members, usage))
     return (
         _adding_usage(fan_out(seats, holdings, ["principal", "open_scope"]))
         .groupBy("email", "table_full_name")
@@ -126,23 +126,17 @@ def _holdings(tables: DataFrame, select_grants: DataFrame, usage: DataFrame) ->
     )
 
 
-def _seats(holdings: DataFrame, principals: DataFrame, usage: DataFrame) -> DataFrame:
+def _seats(holdings: DataFrame, members: DataFrame, usage: DataFrame) -> DataFrame:
     """The users behind each principal and open scope, with the ``usage`` that they have there."""
     asked = holdings.select("principal", "open_scope").distinct()
-    seats = fan_out(principals, asked, ["principal"])
+    seats = fan_out(user_principals(members), asked, ["principal"])
     name = F.col("open_scope")
     levels = F.array(
         assets.scope("CATALOG", catalog_of(name)),
         F.when(name.contains("."), assets.scope("SCHEMA", name)),
     )
-    # Most of a user's principals hold no USE grant on a level at all and needn't be asked.
-    grantees = usage.select("principal", "securable_type").distinct()
     seat = F.struct(*seats.columns).alias("seat")
-    found = (
-        seats.select(seat, "email", F.inline(F.array_compact(levels)))
-        .join(principals.join(grantees, "principal"), ["email", "securable_type"])
-        .join(usage, HOLDING_KEY)
-        .select("seat.*", "usage.*")
-    )
+    questions = seats.select(seat, "email", F.inline(F.array_compact(levels)))
+    found = join_held(questions, members, usage, OBJECT_KEY, any_principal=True)
     pooled = F.struct(*pooled_rights()).alias("usage")
-    return union_all([seats, found]).groupBy(*seats.columns).agg(pooled)
+    return union_all([seats, found.select("seat.*", "usage.*")]).groupBy(*seats.columns).agg(pooled)

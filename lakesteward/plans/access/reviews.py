@@ -1,57 +1,25 @@
-"""Access reviews: confidential data in plain view, reads without a grant, and idle grants."""
+"""Holding the audit log against the grants: reads without a grant, and grants without a read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.functions.names import enclosing_names
-from lakesteward.operators.combine import attach_rollups
-from lakesteward.operators.skew import SaltedTable
 from lakesteward.operators.timeline import look_back
-from lakesteward.plans.access.governance import Governance
-from lakesteward.plans.access.grants import HOLDING_KEY, grant_events, grant_states, grants_in_force
-from lakesteward.plans.access.policies import MASK, bound_columns, with_addressees
-from lakesteward.plans.access.principals import policy_groups, with_principals
-from lakesteward.plans.access.privileges import effective_access
-from lakesteward.plans.access.protections import is_admin
+from lakesteward.plans.access.grants import (
+    HOLDING_KEY,
+    OBJECT_KEY,
+    grant_events,
+    grant_states,
+    grants_in_force,
+)
+from lakesteward.plans.access.principals import join_held
 from lakesteward.plans.audit.events import user_reads
 from lakesteward.plans.catalog import assets
-from lakesteward.plans.catalog.assets import COLUMN_KEY
 from lakesteward.sources.scratch import materialize
 
 USER_AND_TABLE = ["email", "table_full_name"]
 
 
-def confidential_exposure(state: Governance) -> DataFrame:
-    """Per listed confidential column: its readers, the administrators, and the unmasked others."""
-    members = state.group_members
-    columns = materialize(
-        assets.column_tags(state.asset_tags)
-        .where(assets.is_confidential())
-        .join(assets.listed_columns(state.catalog_tables), COLUMN_KEY, "left_semi")
-        .select(*COLUMN_KEY)
-    )
-    tables = assets.named_tables(state.catalog_tables).join(columns, "table_full_name", "left_semi")
-    readers = materialize(
-        effective_access(members, state.grant_log, tables)
-        .join(policy_groups(members), "email")
-        .select(*USER_AND_TABLE, is_admin(F.col("groups")).alias("is_admin"))
-    )
-    per_table = readers.groupBy("table_full_name").agg(
-        F.count("*").alias("reader_count"), F.count_if("is_admin").alias("admin_count")
-    )
-    masks = state.access_policies.where(F.col("policy_type") == MASK)
-    shielded = _shielded_readers(
-        with_principals(readers.where(~F.col("is_admin")), members),
-        bound_columns(masks, state.asset_tags).join(columns, COLUMN_KEY, "left_semi"),
-    )
-    exposed = F.col("reader_count") - F.col("admin_count") - F.zeroifnull("shielded_count")
-    return (
-        attach_rollups(columns, [per_table], "table_full_name")
-        .join(shielded, COLUMN_KEY, "left")
-        .select(*COLUMN_KEY, "reader_count", "admin_count", exposed.alias("exposed_count"))
-    )
-
-
 def reads_without_grant(
     audit: DataFrame, log: DataFrame, members: DataFrame, tables: DataFrame
 ) -> DataFrame:
@@ -62,21 +30,21 @@ def reads_without_grant(
     """
     reads = user_reads(audit).drop("event_date")
     events = grant_events(log, ["SELECT"])
-    routes = materialize(_routes(reads.select(*USER_AND_TABLE).distinct(), events, members, tables))
-    standing = materialize(
-        routes.groupBy(*USER_AND_TABLE)
-        .agg(F.bool_or("is_owner").alias("is_owner"), F.min("held_since").alias("held_since"))
-        .where(~F.col("is_owner"))
-    )
+    pairs = materialize(_unowned(reads.select(*USER_AND_TABLE).distinct(), members, tables))
+    ever_granted = grant_states(events).where(F.col("grant_seq").isNotNull())
+    held_since = F.when(F.col("in_force"), F.col("granted_at")).alias("held_since")
+    granted = materialize(ever_granted.select(*HOLDING_KEY, held_since))
+    scoped = assets.with_scopes(pairs).select(*USER_AND_TABLE, *OBJECT_KEY)
+    routes = materialize(join_held(scoped, members, granted, OBJECT_KEY))
+
+    covered = routes.groupBy(*USER_AND_TABLE).agg(F.min("held_since").alias("held_since"))
     doubtful = materialize(
-        reads.join(standing, USER_AND_TABLE)
+        reads.join(materialize(pairs.join(covered, USER_AND_TABLE, "left")), USER_AND_TABLE)
         .where(F.col("held_since").isNull() | (F.col("event_time") < F.col("held_since")))
         .select(*reads.columns)
         .distinct()
     )
-    probes = doubtful.join(routes.where("was_granted"), USER_AND_TABLE).select(
-        "event_id", "event_time", *HOLDING_KEY
-    )
+    probes = doubtful.join(routes, USER_AND_TABLE).select("event_id", "event_time", *HOLDING_KEY)
     history = look_back(
         probes, events, HOLDING_KEY, "event_time", peaks=["grant_seq", "revoke_seq"], inclusive=True
     )
@@ -95,62 +63,33 @@ def reads_without_grant(
 def unused_grants(log: DataFrame, members: DataFrame, audit: DataFrame) -> DataFrame:
     """The SELECT grants in force under which none of their holders has read since the GRANT.
 
-    Only the latest read matters, so reads collapse to one row per principal and name.
+    Only the latest read matters, so reads collapse to one row per user and name.
     """
     table, level = F.col("table_full_name"), F.col("securable_type")
     names = F.posexplode(F.array_prepend(enclosing_names(table), table))
-    use_key = ["principal", "is_table", "securable"]
     last_uses = (
         user_reads(audit)
-        .groupBy(*USER_AND_TABLE)
+        .select("email", "event_time", names.alias("position", "securable"))
+        .groupBy("email", (F.col("position") == 0).alias("is_table"), "securable")
         .agg(F.max("event_time").alias("last_use"))
-        .select("email", "last_use", names.alias("position", "securable"))
-        .withColumn("is_table", F.col("position") == 0)
-        .transform(with_principals, members)
-        .groupBy(*use_key)
-        .agg(F.max("last_use").alias("last_use"))
     )
-    return (
-        grants_in_force(log.where(level.isin(*assets.OWNER_COLUMNS)), ["SELECT"])
-        .withColumn("is_table", level == "TABLE")
-        .join(last_uses, use_key, "left")
-        .where(F.col("last_use").isNull() | (F.col("last_use") < F.col("granted_at")))
-        .select(*HOLDING_KEY, "granted_at")
-    )
-
-
-def _shielded_readers(reader_principals: DataFrame, masks: DataFrame) -> DataFrame:
-    """Per column, the number of readers to whom at least one of its masks applies."""
-    return (
-        SaltedTable(reader_principals, ["table_full_name", "principal"])
-        .join(with_addressees(masks))
-        .groupBy(*COLUMN_KEY, "email", "policy_id")
-        .agg(F.bool_or("spared").alias("spared"))
-        .where(~F.col("spared"))
-        .groupBy(*COLUMN_KEY)
-        .agg(F.count_distinct("email").alias("shielded_count"))
+    in_force = grants_in_force(log.where(level.isin(*assets.OWNER_COLUMNS)), ["SELECT"])
+    grants = materialize(in_force.select(*HOLDING_KEY, "granted_at"))
+    by_name = grants.withColumn("is_table", level == "TABLE")
+    used = (
+        join_held(last_uses, members, by_name, ["is_table", "securable"])
+        .where(F.col("last_use") >= F.col("granted_at"))
+        .select(*HOLDING_KEY)
+        .distinct()
     )
+    return grants.join(used, HOLDING_KEY, "left_anti")
 
 
-def _routes(
-    pairs: DataFrame, events: DataFrame, members: DataFrame, tables: DataFrame
-) -> DataFrame:
-    """For pairs of user and listed table, the principals and scopes that might cover a read.
-
-    The user's own route to the table always stays, so that a pair without any cover shows up.
-    """
-    scoped = assets.with_scopes(pairs.join(assets.named_tables(tables), "table_full_name"))
-    granted = grant_states(events).where(F.col("grant_seq").isNotNull())
-    is_direct = (F.col("principal") == F.col("email")) & (F.col("securable_type") == "TABLE")
-    return (
-        with_principals(scoped.withColumn("owner", assets.scope_owner()), members)
-        .join(materialize(granted), HOLDING_KEY, "left")
-        .select(
-            *USER_AND_TABLE,
-            *HOLDING_KEY,
-            (F.col("principal") == F.col("owner")).alias("is_owner"),
-            F.col("grant_seq").isNotNull().alias("was_granted"),
-            F.when(F.col("in_force"), F.col("granted_at")).alias("held_since"),
-        )
-        .where(F.col("is_owner") | F.col("was_granted") | is_direct)
-    )
+def _unowned(pairs: DataFrame, members: DataFrame, tables: DataFrame) -> DataFrame:
+    """The pairs of user and listed table in which the user is none of its three owners."""
+    listed = pairs.join(assets.named_tables(tables), "table_full_name")
+    for owner in assets.OWNER_COLUMNS.values():
+        through_group = members.withColumnRenamed("group_name", owner)
+        not_in_person = listed.where(F.col(owner) != F.col("email"))
+        listed = not_in_person.join(through_group, ["email", owner], "left_anti")
+    return listed.select(*USER_AND_TABLE, *assets.TABLE_NAME_PARTS)

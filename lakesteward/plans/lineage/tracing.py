@@ -40,7 +40,7 @@ def column_sources(log: DataFrame, starts: DataFrame) -> DataFrame:
 def downstream_impact(log: DataFrame, tables: DataFrame, audit: DataFrame, table: str) -> DataFrame:
     """Everything built on one table, with its owner and its number of distinct readers."""
     changed = literal_rows(log.sparkSession, [(table,)], "origin string")
-    affected = reach_of_each(table_edges(log), changed).select(
+    affected = nearest_origin(table_edges(log), changed).select(
         F.col("node").alias("table_full_name"), "depth"
     )
     owners = assets.named_tables(tables).select("table_full_name", "table_owner")

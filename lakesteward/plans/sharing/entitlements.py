@@ -63,7 +63,7 @@ def confidential_entitlements(
 def _with_protection(rows: DataFrame, policies: DataFrame, tags: DataFrame) -> DataFrame:
     protected = (
         policy_targets(tags)
-        .join(policies, POLICY_CONDITION, "left_semi")
+        .join(policies.select(*POLICY_CONDITION).distinct(), POLICY_CONDITION, "left_semi")
         .select("table_full_name", F.lit(True).alias("is_protected"))
         .distinct()
     )
