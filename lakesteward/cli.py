@@ -68,6 +68,11 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
             command.add_argument(
                 "--warehouse-options", type=_json_file, help="JSON file with further JDBC options"
             )
+            command.add_argument(
+                "--exact-text",
+                action="store_true",
+                help="the database heeds case and trailing spaces, so it may compare text",
+            )
         case "pace":
             command.add_argument("--interval", help="keep running, e.g. every '5 minutes'")
             command.add_argument("--files-per-batch", type=int, help="default: all new files")
@@ -103,7 +108,11 @@ def _job_arguments(
                 return Workspace(spark, options.workspace, options.location)
             case "warehouse" if options.warehouse:
                 return JdbcWarehouse(
-                    spark, options.warehouse, options.warehouse_schema, options.warehouse_options
+                    spark,
+                    options.warehouse,
+                    options.warehouse_schema,
+                    options.warehouse_options,
+                    exact_text=options.exact_text,
                 )
             case "pace":
                 return Pace(options.interval, options.files_per_batch)

@@ -17,6 +17,9 @@ from lakesteward.sources.scratch import materialize
 
 HOPS_PER_PASS = 4
 
+# What a very deep search has found is gathered into one table at every multiple of this depth.
+GATHERING_DEPTH = 8 * HOPS_PER_PASS
+
 
 def simple_edges(flows: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, stored so that they are cheap to reread."""
@@ -92,6 +95,8 @@ def _spread(
         frontier = improved.where(F.col("depth") == horizon)
         if frontier.isEmpty():
             return known
+        if horizon % GATHERING_DEPTH == 0:
+            known = materialize(known)
 
 
 def _outgoing(edges: DataFrame, rows_per_node: int = 1) -> SaltedTable:

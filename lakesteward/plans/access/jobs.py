@@ -30,17 +30,27 @@ from lakesteward.sources.workspace import Workspace
 def membership_flags(
     spark: SparkSession, data_dir: str, flags: Mapping[str, str] = principals.MEMBERSHIP_FLAGS
 ) -> DataFrame:
-    """Show for every user whether they belong to the groups that the policies test."""
+    """Show for every user whether they belong to the groups that the policies test.
+
+    One row per user, with one column per entry of ``flags``. Group names compare exactly.
+    """
     return principals.membership_flags(Dataset(spark, data_dir).table("group_members"), flags)
 
 
 def current_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the history of grants and revokes to the grants in force."""
+    """Reduce the history of grants and revokes to the grants in force.
+
+    Events take effect in the order of ``seq``, whenever they arrived. A revoke touches only its own
+    object, and a later grant restores what it took.
+    """
     return grants.grants_in_force(Dataset(spark, data_dir).table("grant_log"))
 
 
 def grants_on_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for every table the read grants that reach it, directly or from above."""
+    """List for every table the read grants that reach it, directly or from above.
+
+    One row per table and SELECT grant on it, its schema or its catalog. Groups aren't expanded.
+    """
     return grants.grants_on_tables(*Dataset(spark, data_dir).tables("catalog_tables", "grant_log"))
 
 
@@ -58,7 +68,11 @@ def grants_on_object(
 def missing_privileges(
     spark: SparkSession, data_dir: str, group_prefix: str = defaults.TEAM_PREFIX
 ) -> DataFrame:
-    """List the grants that each team needs before work starts but doesn't hold."""
+    """List the grants that each team needs before work starts but doesn't hold.
+
+    Only a grant to the group itself on the very object counts. The reason tells a revoked grant
+    from one that was never given.
+    """
     members, log = Dataset(spark, data_dir).tables("group_members", "grant_log")
     return grants.missing_privileges(members, log, group_prefix)
 
@@ -69,7 +83,11 @@ def provision_team_grants(
     group_prefix: str = defaults.TEAM_PREFIX,
     as_of: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Write out the log rows that give every team the grants that it still lacks."""
+    """Write out the log rows that give every team the grants that it still lacks.
+
+    The rows are numbered after the end of ``grant_log``; once they are appended to it, no privilege
+    is missing.
+    """
     members, log = Dataset(spark, data_dir).tables("group_members", "grant_log")
     return grants.events_granting(grants.missing_privileges(members, log, group_prefix), log, as_of)
 
@@ -77,24 +95,40 @@ def provision_team_grants(
 def catalog_wide_grants(
     spark: SparkSession, data_dir: str, personal_prefix: str = defaults.PERSONAL_SCHEMA_PREFIX
 ) -> DataFrame:
-    """Find the grants that open every schema of a catalog, personal ones included."""
+    """Find the grants that open every schema of a catalog, personal ones included.
+
+    One row per SELECT or USE SCHEMA grant on a catalog, with the tables and personal schemas in it
+    and the users who hold the grant.
+    """
     inputs = Dataset(spark, data_dir).tables("grant_log", "group_members", "catalog_tables")
     return hygiene.catalog_wide_grants(*inputs, personal_prefix)
 
 
 def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the read grants that can be revoked without anyone losing access."""
+    """Find the read grants that can be revoked without anyone losing access.
+
+    Each comes with the widest grant that covers it: the same principal's on a level above, or that
+    of one of the user's groups.
+    """
     return hygiene.redundant_grants(*Dataset(spark, data_dir).tables("grant_log", "group_members"))
 
 
 def effective_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which user can read which table."""
+    """Work out which user can read which table.
+
+    One row per user and readable table. USE CATALOG, USE SCHEMA and SELECT are all needed and may
+    come through different groups. An owner holds everything on the owned object but nothing above
+    it.
+    """
     inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
     return privileges.effective_access(*inputs)
 
 
 def blocked_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users who were given a table but lack the use of its catalog or schema."""
+    """Find the users who were given a table but lack the use of its catalog or schema.
+
+    One row per user and table, naming the privileges that would make the read work.
+    """
     inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
     return privileges.blocked_access(*inputs)
 
@@ -102,13 +136,21 @@ def blocked_table_access(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_access_changes(
     spark: SparkSession, data_dir: str, since: date = defaults.RECENT_SINCE
 ) -> DataFrame:
-    """Show who gained or lost which table through the recent grants and revokes."""
+    """Show who gained or lost which table through the recent grants and revokes.
+
+    Access at the start of ``since`` is compared with access now, both under today's memberships and
+    owners.
+    """
     inputs = Dataset(spark, data_dir).tables("group_members", "grant_log", "catalog_tables")
     return hygiene.access_changes(*inputs, since)
 
 
 def policy_coverage(spark: SparkSession, data_dir: str, scope: str | None = None) -> DataFrame:
-    """List the policies with the columns they bind, exposing those that protect nothing."""
+    """List the policies with the columns they bind, exposing those that protect nothing.
+
+    A policy binds the listed columns in its scope that carry its tag. One that binds none appears
+    once, without a table or column.
+    """
     rules, tags, tables = Dataset(spark, data_dir).tables(
         "access_policies", "asset_tags", "catalog_tables"
     )
@@ -116,7 +158,11 @@ def policy_coverage(spark: SparkSession, data_dir: str, scope: str | None = None
 
 
 def policy_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where policies pile up, so that dropping or changing one has less effect than meant."""
+    """Find where policies pile up, so that dropping or changing one has less effect than meant.
+
+    One row per column under several masks, and one without a column per table under several row
+    filters.
+    """
     rules, tags = Dataset(spark, data_dir).tables("access_policies", "asset_tags")
     return policies.policy_overlaps(rules, tags)
 
@@ -127,7 +173,11 @@ def mask_customer_balances(
     readers: Sequence[str] = (defaults.ANALYST, defaults.STEWARD),
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Define the SQL mask that hides balances, and read the customers through it as each reader."""
+    """Define the SQL mask that hides balances, and read the customers through it as each reader.
+
+    One row per reader and customer. Only administrators see a balance; grants and tags play no
+    part.
+    """
     customer, members = Dataset(spark, data_dir).tables("customer", "group_members")
     mask = protections.create_mask_function(spark, workspace)
     return reading.stacked_by_reader(
@@ -141,7 +191,11 @@ def mask_customer_balances(
 def visible_segments_by_user(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Define the SQL row filter on segments, and count the customers it shows to every user."""
+    """Define the SQL row filter on segments, and count the customers it shows to every user.
+
+    One row per user and segment that they see. Administrators see all, and each sales group adds
+    its own segment.
+    """
     customer, members = Dataset(spark, data_dir).tables("customer", "group_members")
     row_filter = protections.create_filter_function(spark, workspace)
     return reading.visible_segments(customer, members, row_filter)
@@ -153,7 +207,11 @@ def mask_supplier_by_tag(
     readers: Sequence[str] = (defaults.ANALYST, defaults.OPERATOR),
     table: str = defaults.SUPPLIER_TABLE,
 ) -> DataFrame:
-    """Read the suppliers as each reader, masking whichever columns carry a policy's tag."""
+    """Read the suppliers as each reader, masking whichever columns carry a policy's tag.
+
+    One row per reader and supplier. A policy applies to the readers that it names and doesn't
+    spare, administrators excepted. Privileges and row filters aren't looked at.
+    """
     return _read_under(policies.MASK, Dataset(spark, data_dir), "supplier", table, readers)
 
 
@@ -163,7 +221,10 @@ def filter_customers_by_tag(
     readers: Sequence[str] = (defaults.ANALYST, defaults.OPERATOR),
     table: str = defaults.CUSTOMER_TABLE,
 ) -> DataFrame:
-    """Read the customers as each reader, filtering on whichever columns carry a policy's tag."""
+    """Read the customers as each reader, filtering on whichever columns carry a policy's tag.
+
+    One row per reader and visible customer. Privileges and masks aren't looked at.
+    """
     return _read_under(policies.FILTER, Dataset(spark, data_dir), "customer", table, readers)
 
 
@@ -173,7 +234,11 @@ def governed_customer_read(
     readers: Sequence[str] = defaults.CUSTOMER_READERS,
     table: str = defaults.CUSTOMER_TABLE,
 ) -> DataFrame:
-    """Read the customers as each reader would: privileges first, then row filters, then masks."""
+    """Read the customers as each reader would: privileges first, then row filters, then masks.
+
+    One row per reader and visible customer. A denied reader is logged and gets no rows;
+    ``customer_access_report`` tells them apart from a reader whose filters hide everything.
+    """
     customer, clearances = _customer_clearances(Dataset(spark, data_dir), table, readers)
     return reading.stacked_by_reader(reading.governed_views(customer, clearances))
 
@@ -196,7 +261,11 @@ def governed_order_summary(
     table: str = defaults.CUSTOMER_TABLE,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Store each reader's own order summary, built from only the customers that they may see."""
+    """Store each reader's own order summary, built from only the customers that they may see.
+
+    Policies act before anything is joined or added up, so a hidden customer contributes nothing and
+    a masked key matches nothing. Returns all readers' summaries.
+    """
     data = Dataset(spark, data_dir)
     sales = Sales.read(data)
     clearances = Governance.read(data).clearances(table, sales.customer.columns, readers)
@@ -212,7 +281,12 @@ def access_control_rollout(
     table: str = defaults.CUSTOMER_TABLE,
     as_of: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Take the customer table from grant to revoke, showing what every user sees at each stage."""
+    """Take the customer table from grant to revoke, showing what every user sees at each stage.
+
+    A rehearsal that changes no stored table. The stages are granted, tagged, masked, filtered,
+    dropped and revoked; each gives one row per user with the number of customers and the highest
+    balance that they see.
+    """
     customer, members = Dataset(spark, data_dir).tables("customer", "group_members")
     start = Governance.empty(members).register_table(table, customer.schema)
     stages = rollout.standard_stages(start, table, group, datetime.combine(as_of, time.min))
@@ -220,12 +294,20 @@ def access_control_rollout(
 
 
 def confidential_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every confidential column who can read its table and who sees it unmasked."""
+    """Count for every confidential column who can read its table and who sees it unmasked.
+
+    Administrators are counted apart. ``exposed_count`` holds the other readers to whom no mask on
+    the column applies.
+    """
     return exposure.confidential_exposure(Governance.read(Dataset(spark, data_dir)))
 
 
 def reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the reads attempted at a moment when the user held no read grant."""
+    """Find the reads attempted at a moment when the user held no read grant.
+
+    One row per user and listed table. Owning the table, or holding SELECT on it or above it at the
+    time, covers a read; the USE privileges aren't looked at.
+    """
     inputs = Dataset(spark, data_dir).tables(
         "audit_log", "grant_log", "group_members", "catalog_tables"
     )
@@ -233,7 +315,11 @@ def reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the read grants in force that nobody has used, as candidates for revoking."""
+    """Find the read grants in force that nobody has used, as candidates for revoking.
+
+    A grant is used by any read within its object that its principal, or a member of that group,
+    made since it was last granted.
+    """
     inputs = Dataset(spark, data_dir).tables("grant_log", "group_members", "audit_log")
     return reviews.unused_grants(*inputs)
 

@@ -30,20 +30,20 @@ def reads_without_grant(
     """
     reads = user_reads(audit).drop("event_date")
     events = grant_events(log, ["SELECT"])
-    pairs = materialize(_unowned(reads.select(*USER_AND_TABLE).distinct(), members, tables))
-    ever_granted = grant_states(events).where(F.col("grant_seq").isNotNull())
-    held_since = F.when(F.col("in_force"), F.col("granted_at")).alias("held_since")
-    granted = materialize(ever_granted.select(*HOLDING_KEY, held_since))
-    scoped = assets.with_scopes(pairs).select(*USER_AND_TABLE, *OBJECT_KEY)
-    routes = materialize(join_held(scoped, members, granted, OBJECT_KEY))
+    first_reads = reads.groupBy(*USER_AND_TABLE).agg(F.min("event_time").alias("event_time"))
+    pairs = materialize(_unowned(first_reads, members, tables))
+    routes = materialize(_routes(pairs, members, events))
 
+    is_in_doubt = F.col("held_since").isNull() | (F.col("event_time") < F.col("held_since"))
     covered = routes.groupBy(*USER_AND_TABLE).agg(F.min("held_since").alias("held_since"))
+    suspects = pairs.join(covered, USER_AND_TABLE, "left").where(is_in_doubt)
     doubtful = materialize(
-        reads.join(materialize(pairs.join(covered, USER_AND_TABLE, "left")), USER_AND_TABLE)
-        .where(F.col("held_since").isNull() | (F.col("event_time") < F.col("held_since")))
+        reads.join(materialize(suspects.select(*covered.columns)), USER_AND_TABLE)
+        .where(is_in_doubt)
         .select(*reads.columns)
         .distinct()
     )
+
     probes = doubtful.join(routes, USER_AND_TABLE).select("event_id", "event_time", *HOLDING_KEY)
     history = look_back(
         probes, events, HOLDING_KEY, "event_time", peaks=["grant_seq", "revoke_seq"], inclusive=True
@@ -92,4 +92,13 @@ def _unowned(pairs: DataFrame, members: DataFrame, tables: DataFrame) -> DataFra
         through_group = members.withColumnRenamed("group_name", owner)
         not_in_person = listed.where(F.col(owner) != F.col("email"))
         listed = not_in_person.join(through_group, ["email", owner], "left_anti")
-    return listed.select(*USER_AND_TABLE, *assets.TABLE_NAME_PARTS)
+    return listed.select(*pairs.columns, *assets.TABLE_NAME_PARTS)
+
+
+def _routes(pairs: DataFrame, members: DataFrame, events: DataFrame) -> DataFrame:
+    """Each pair with the grants that ever reached it, and since when those in force are held."""
+    ever_granted = grant_states(events).where(F.col("grant_seq").isNotNull())
+    held_since = F.when(F.col("in_force"), F.col("granted_at")).alias("held_since")
+    granted = materialize(ever_granted.select(*HOLDING_KEY, held_since))
+    scoped = assets.with_scopes(pairs).select(*USER_AND_TABLE, *OBJECT_KEY)
+    return join_held(scoped, members, granted, OBJECT_KEY)

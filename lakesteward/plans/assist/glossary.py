@@ -11,6 +11,7 @@ class Measure:
     """A figure and the SQL aggregate that gives it. ``only_per`` marks one that doesn't add up."""
 
     name: str
+    japanese_name: str
     pattern: str
     aggregate: str
     only_per: str | None = None
@@ -28,19 +29,20 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Subject:
-    """A summary that questions are answered from, and the catalog table that it stands for."""
+    """A summary that questions are answered from, named after the catalog table it stands for."""
 
-    name: str
     table: str
     dimensions: tuple[Dimension, ...]
     measures: tuple[Measure, ...]
 
 
-_REVENUE = Measure("net revenue", "revenue|sales|turnover|売上", "sum(net_revenue)")
-_DEMAND = Measure("quantity", "quantit|units|ordered|deliver|数量|発注", "sum(total_quantity)")
+_COUNTED = "(many|number of|most|fewest)"
+_REVENUE = Measure("net revenue", "純売上", "revenue|sales|turnover|売上", "sum(net_revenue)")
+_DEMAND = Measure(
+    "quantity", "数量", "quantit|units|ordered|deliver|数量|発注", "sum(total_quantity)"
+)
 
 CUSTOMERS = Subject(
-    "customers",
     "order_analysis_summary",
     (
         Dimension("customer", "customer|buyer|顧客", "c_name", "c_custkey"),
@@ -48,17 +50,22 @@ CUSTOMERS = Subject(
         Dimension("nation", "nation|countr|国", "nation"),
     ),
     (
-        Measure("customers", "(many|number of|most|fewest) (customers|buyers)|顧客数", "count(*)"),
+        Measure("buyers", "購入顧客数", f"{_COUNTED} (customers|buyers)|顧客数", "count(*)"),
         _REVENUE,
-        Measure("orders", r"\borders\b|order count|受注件?数|注文件?数", "sum(order_count)"),
-        Measure("quantity", "quantit|units|数量", "sum(total_quantity)"),
-        Measure("suppliers", "suppliers|サプライヤー", "sum(distinct_suppliers)", "customer"),
-        Measure("parts", r"\bparts\b|部品", "sum(distinct_parts)", "customer"),
+        Measure("orders", "受注件数", "orders|order count|(受注|注文)件?数", "sum(order_count)"),
+        Measure("quantity", "数量", "quantit|units|数量", "sum(total_quantity)"),
+        Measure(
+            "suppliers",
+            "サプライヤー数",
+            "suppliers|サプライヤー",
+            "sum(distinct_suppliers)",
+            only_per="customer",
+        ),
+        Measure("parts", "部品数", r"\bparts\b|部品", "sum(distinct_parts)", only_per="customer"),
     ),
 )
 
 PARTS = Subject(
-    "parts",
     "part",
     (
         Dimension("brand", "brand|ブランド", "p_brand"),
@@ -68,45 +75,81 @@ PARTS = Subject(
 )
 
 SUPPLIERS = Subject(
-    "suppliers",
     "supplier",
     (Dimension("supplier", "supplier|サプライヤー", "s_name", "s_suppkey"),),
     (_REVENUE, _DEMAND),
 )
 
 MACHINES = Subject(
-    "machines",
     "machine_health_summary",
     (
         Dimension("machine", "machine|機械|設備", "machine_name", "machine_id"),
         Dimension("production line", r"\blines?\b|ライン", "production_line", "factory"),
         Dimension("factory", r"factor(y|ies)|\bsites?\b|工場|建屋", "factory"),
+        Dimension("status", "status|状態", "machine_status"),
     ),
     (
-        Measure("machines", "(many|number of|most|fewest) machines|台数", "count(*)"),
-        Measure("critical readings", "critical|重大", "sum(sensor_critical_count)"),
-        Measure("warning readings", "warning|警告", "sum(sensor_warning_count)"),
-        Measure("error events", "error|エラー", "sum(error_event_count)"),
+        Measure("machines", "台数", f"{_COUNTED} machines|台数", "count(*)"),
+        Measure("critical readings", "重大件数", "critical|重大", "sum(sensor_critical_count)"),
+        Measure("warning readings", "警告件数", "warning|警告", "sum(sensor_warning_count)"),
+        Measure("error events", "エラー件数", "error|エラー", "sum(error_event_count)"),
         Measure(
             "maintenance minutes",
+            "メンテナンス時間(分)",
             "maintenance|downtime|メンテナンス|保全",
             "sum(total_maintenance_minutes)",
         ),
         Measure(
             "pass rate (%)",
-            "pass rate|合格率",
+            "合格率(%)",
+            "pass rate|(?<!不)合格率",
             "round(try_divide(100.0 * sum(passed_inspection_count),"
             " sum(total_inspection_count)), 1)",
         ),
-        Measure("failed inspections", "fail|不合格", "sum(failed_inspection_count)"),
-        Measure("defects", "defect|不良", "sum(total_defect_count)"),
+        Measure("failed inspections", "不合格数", "fail|不合格", "sum(failed_inspection_count)"),
+        Measure("defects", "不良数", "defect|不良", "sum(total_defect_count)"),
     ),
 )
 
 SUBJECTS = (CUSTOMERS, PARTS, SUPPLIERS, MACHINES)
 
 # Words that ask for the small end of a measure, for a number of rows, or for every member.
-ASCENDING = r"\b(low|lower|lowest|least|few|fewest|smallest|shortest|bottom)\b|低|少な|小さ|短"
+ASCENDING = r"\b(low|lower|lowest|least|few|fewest|smallest|shortest|bottom)\b|低|少な|小さ|短|下位"
 ROW_COUNT = r"(?:top|bottom|which|the|トップ|上位|下位)\s*(\d+)"
-BREAKDOWN = r"\b(each|every|per|all)\b|別|ごと"
-CLAUSE_BREAK = r"\b(?:and|but)\b|,|、|かつ"
+BREAKDOWN = r"\b(each|every|per|all|by (segment|nation|brand|factory|line))\b|別|ごと"
+CLAUSE_BREAK = r"\b(?:and|but)\b|,(?!\d)|、|かつ"
+
+# Of these measures the best value is the lowest; of all others it is the highest.
+HARMFUL = (
+    "critical readings",
+    "warning readings",
+    "error events",
+    "maintenance minutes",
+    "failed inspections",
+    "defects",
+)
+BEST, WORST = r"\bbest\b|ベスト|良い", r"\bworst\b|ワースト|悪い"
+
+# Phrases that put a bound on a measure, by comparison.
+_NUMBER = r"(\d[\d,]*(?:\.\d+)?)"
+_AMOUNT = rf"{_NUMBER}\s*[%件回分個台社]?"
+BOUNDS = {
+    ">": rf"(?:more than|over|above) {_NUMBER}|{_AMOUNT}(?:超|を超)",
+    ">=": rf"at least {_NUMBER}|{_AMOUNT}以上",
+    "<": rf"(?:less than|fewer than|under|below) {_NUMBER}|{_AMOUNT}未満",
+    "<=": rf"at most {_NUMBER}|{_AMOUNT}以下",
+}
+
+# What the summaries can't express. Ignoring these words would answer a different question.
+UNSUPPORTED = {
+    "periods of time": (
+        r"\b((19|20)\d\d|year|quarter|month|week|day|daily|today|yesterday|since)|[年月週]|[昨今]日"
+    ),
+    "averages or shares": (
+        r"\b(average|mean|median|share|percentage|ratio|(?<!pass )rate)s?\b|平均|割合|不(良|合格)率"
+    ),
+    "negation": r"\b(not|no|never|without|except|excluding)\b|n't|以外|(?<!少)ない",
+}
+
+# Hiragana mark a Japanese sentence; other scripts also occur in names within an English one.
+JAPANESE_GRAMMAR = "[ぁ-ん]"

@@ -26,19 +26,31 @@ STANDING_QUESTIONS = (
 def suggest_confidential_columns(
     spark: SparkSession, data_dir: str, held_out_schema: str = "mart"
 ) -> DataFrame:
-    """Rate how likely each column is confidential, having learned from the tagged ones."""
+    """Rate how likely each column is confidential, having learned from the tagged ones.
+
+    One row per listed column, scored from 0 to 1 by its name, type and comment. Tags in schemas
+    named ``held_out_schema`` aren't learned from, so they can measure the model.
+    """
     tables, tags = Dataset(spark, data_dir).tables("catalog_tables", "asset_tags")
     return sensitivity.confidentiality_scores(tables, tags, held_out_schema)
 
 
 def suggest_access_groups(spark: SparkSession, data_dir: str, min_share: float = 0.5) -> DataFrame:
-    """Group users by the tables they read, and propose group grants in place of their own."""
+    """Group users by the tables they read, and propose group grants in place of their own.
+
+    One row per proposed step: adding a member, granting the group a table that ``min_share`` of its
+    members read, or revoking a personal grant that this makes needless.
+    """
     inputs = Dataset(spark, data_dir).tables("audit_log", "group_members", "grant_log")
     return grouping.group_proposals(*inputs, min_share)
 
 
 def draft_asset_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft a description for every table and column that lacks one."""
+    """Draft a description for every table and column that lacks one.
+
+    A column takes the description of the nearest column that it derives from, or else the usual one
+    of its name. Each draft states its basis and evidence; a table's draft has no column name.
+    """
     tables, lineage = Dataset(spark, data_dir).tables("catalog_tables", "lineage_log")
     drafters = (drafting.draft_column_comments, drafting.draft_table_comments)
     return union_all(draft(tables, lineage) for draft in drafters)
@@ -50,5 +62,9 @@ def answer_data_questions(
     questions: Sequence[str] = STANDING_QUESTIONS,
     schema: str = defaults.SALES_SCHEMA,
 ) -> DataFrame:
-    """Answer questions in English or Japanese about orders and machines, with the figures."""
+    """Answer questions in English or Japanese about orders and machines, with the figures.
+
+    One row per question, ranked member and measure, saying how the question was read. A question
+    that the summaries can't answer gets one row with the reason.
+    """
     return answer_questions(Dataset(spark, data_dir), questions, schema)

@@ -1,52 +1,35 @@
 """Answering plain-language questions from the order and machine summaries.
 
-A question is matched against the glossary, and against the segments, nations, brands and
-factories that occur in the data. The answer is then an ordinary aggregation. Every answer says how
-the question was ``read_as``, so a misreading shows; what matches no measure is declined.
+A question is matched against the glossary, and against the names of segments, nations, factories
+and so on that occur in the data. The answer is then an ordinary aggregation. Every answer says how
+the question was ``read_as``, so a misreading shows.
 """
 
+import operator
 import re
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.functions.names import dotted
-from lakesteward.functions.text import ascii_lower, has_content
+from lakesteward.functions.text import has_content
 from lakesteward.operators.combine import side_by_side, union_all
 from lakesteward.operators.ranking import ranked, top_ranked
 from lakesteward.plans.assist import glossary
-from lakesteward.plans.assist.glossary import Dimension, Measure, Subject
+from lakesteward.plans.assist.glossary import Subject
+from lakesteward.plans.assist.intents import Intent, interpret
 from lakesteward.plans.factory.health import machine_health
 from lakesteward.plans.orders.model import Sales
 from lakesteward.plans.orders.summary import line_totals, order_summary
 from lakesteward.sources.dataset import TableSource, literal_rows
 from lakesteward.sources.scratch import materialize
 
-DEFAULT_ROW_COUNT = 10
-
 ANSWER_SCHEMA = """
     question_id int, question string, read_as string, rank bigint, member string, measure string,
     value double, answer string, source_table string"""
 
-
-@dataclass(frozen=True)
-class Intent:
-    """What a question asks for. ``ascending`` holds, per measure, whether low values come first."""
-
-    subject: Subject
-    dimension: Dimension | None
-    ascending: Mapping[Measure, bool]
-    limit: int | None
-
-
-def interpret(question: str) -> Intent | None:
-    """The reading that accounts for most of the question's terms, if any names a measure."""
-    readings = filter(None, (_read_for(subject, question.lower()) for subject in glossary.SUBJECTS))
-    return max(
-        readings, key=lambda each: (each.dimension is not None, len(each.ascending)), default=None
-    )
+COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
 
 
 def subject_rows(source: TableSource, subject: Subject) -> DataFrame:
@@ -74,17 +57,18 @@ def answer_questions(source: TableSource, questions: Sequence[str], schema: str)
     """
     catalog = source.table("catalog_tables")
     spark = catalog.sparkSession
-    intents = {question: interpret(question) for question in questions}
-    subjects = list({intent.subject for intent in intents.values() if intent})
+    readings = {question: interpret(question) for question in questions}
+    subjects = list({each.subject for each in readings.values() if isinstance(each, Intent)})
     built = side_by_side(spark, lambda each: materialize(subject_rows(source, each)), subjects)
     summaries = dict(zip(subjects, built))
 
     def answer(numbered: tuple[int, str]) -> DataFrame:
         number, question = numbered
-        if intent := intents[question]:
-            rows = _answer(question, intent, summaries[intent.subject])
+        reading = readings[question]
+        if isinstance(reading, Intent):
+            rows = _answer(question, reading, summaries[reading.subject])
         else:
-            rows = literal_rows(spark, [("No known measure fits this question.",)], "answer string")
+            rows = literal_rows(spark, [(reading.reason,)], "answer string")
         return rows.withColumns({"question_id": F.lit(number), "question": F.lit(question)})
 
     answers = side_by_side(spark, answer, enumerate(questions, start=1))
@@ -99,79 +83,75 @@ def answer_questions(source: TableSource, questions: Sequence[str], schema: str)
     )
 
 
-def _read_for(subject: Subject, text: str) -> Intent | None:
-    ascending = {
-        measure: bool(re.search(glossary.ASCENDING, clause))
-        for clause in re.split(glossary.CLAUSE_BREAK, text)
-        for measure in subject.measures
-        if re.search(measure.pattern, clause)
-    }
-    # A word that names a measure, such as "suppliers", can't name the dimension as well.
-    rest = re.sub("|".join(measure.pattern for measure in subject.measures), " ", text)
-    dimension = next((each for each in subject.dimensions if re.search(each.pattern, rest)), None)
-    grain = dimension.name if dimension else None
-    if not ascending or any(measure.only_per not in (None, grain) for measure in ascending):
-        return None
-    if count := re.search(glossary.ROW_COUNT, text):
-        limit = int(count[1])
-    else:
-        limit = None if re.search(glossary.BREAKDOWN, text) else DEFAULT_ROW_COUNT
-    return Intent(subject, dimension, ascending, limit)
+def _answer(question: str, intent: Intent, rows: DataFrame) -> DataFrame:
+    named = _named_members(question, intent.subject, rows)
+    for column, values in named.items():
+        rows = rows.where(F.col(column).isin(values))
+    read_as = [
+        " and ".join(map(str, intent.criteria)),
+        f"per {intent.dimension.name}" if intent.dimension else "in total",
+        *(f"for {' or '.join(values)}" for values in named.values()),
+    ]
+    is_japanese = re.search(glossary.JAPANESE_GRAMMAR, question)
+
+    def stated(measure: glossary.Measure) -> Column:
+        value = F.col(measure.name)
+        label = measure.japanese_name if is_japanese else measure.name
+        shown = F.coalesce(F.replace(F.format_number(value, 2), F.lit(".00")), F.lit("-"))
+        return F.struct(
+            F.lit(measure.name).alias("measure"),
+            value.alias("value"),
+            F.format_string("%s: %s %s", "member", F.lit(label), shown).alias("answer"),
+        )
+
+    return _ranked_figures(rows, intent).select(
+        "rank",
+        "member",
+        F.inline(F.array(*map(stated, intent.measures))),
+        F.lit(" ".join(read_as)).alias("read_as"),
+        F.lit(intent.subject.table).alias("source_table"),
+    )
 
 
 def _named_members(question: str, subject: Subject, rows: DataFrame) -> dict[str, list[str]]:
-    """Per category column, its values that the question spells out as whole words."""
-    categories = [each.label for each in subject.dimensions if each.key is None]
+    """Per label column, its values that the question spells out as whole words."""
+    asked = F.lower(F.lit(question))
 
     def spaced(text: Column) -> Column:
-        return F.regexp_replace(ascii_lower(text), "[a-z0-9]+", " $0 ")
+        return F.regexp_replace(text, "[a-z0-9]+", " $0 ")
 
     def named(column: str) -> Column:
-        value = F.col(column)
-        is_named = has_content(value) & spaced(F.lit(question)).contains(spaced(value))
-        return F.sort_array(F.collect_set(F.when(is_named, value))).alias(column)
+        value = F.lower(column)
+        is_whole = has_content(value) & spaced(asked).contains(spaced(value))
+        is_named = asked.contains(value) & is_whole
+        return F.sort_array(F.collect_set(F.when(is_named, F.col(column)))).alias(column)
 
-    found = rows.agg(*map(named, categories)).first().asDict() if categories else {}
+    found = rows.agg(*(named(each.label) for each in subject.dimensions)).first().asDict()
     return {column: values for column, values in found.items() if values}
 
 
-def _answer(question: str, intent: Intent, rows: DataFrame) -> DataFrame:
-    named = _named_members(question, intent.subject, rows)
-    for column, values in named.items():
-        rows = rows.where(F.col(column).isin(values))
-    figures = _ranked_figures(rows, intent)
-    measures = [measure.name for measure in intent.ascending]
-    read_as = " ".join(
-        [
-            " and ".join(
-                f"{'low' if is_ascending else 'high'} {measure.name}"
-                for measure, is_ascending in intent.ascending.items()
-            ),
-            f"per {intent.dimension.name}" if intent.dimension else "in total",
-            *(f"for {' or '.join(values)}" for values in named.values()),
-        ]
-    )
-    shown = F.coalesce(F.format_number("value", 2), F.lit("unknown"))
-    sentence = F.format_string("%s: %s %s", "member", "measure", F.replace(shown, F.lit(".00")))
-    return figures.unpivot(["rank", "member"], measures, "measure", "value").withColumns(
-        {"read_as": F.lit(read_as), "answer": sentence, "source_table": F.lit(intent.subject.table)}
-    )
-
-
 def _ranked_figures(rows: DataFrame, intent: Intent) -> DataFrame:
-    """The members in order. With several measures, only those on the asked side of each mean."""
-    dimension, ascending, limit = intent.dimension, intent.ascending, intent.limit
-    aggregates = [F.expr(each.aggregate).cast("double").alias(each.name) for each in ascending]
+    """The members that meet the criteria, in order."""
+    dimension, criteria, limit = intent.dimension, intent.criteria, intent.limit
+    totals = [F.expr(each.aggregate).cast("double").alias(each.name) for each in intent.measures]
     if dimension is None:
-        return rows.agg(F.lit(1).alias("rank"), F.lit("all").alias("member"), *aggregates)
+        return rows.agg(F.lit(1).alias("rank"), F.lit("all").alias("member"), *totals)
 
     member = F.coalesce(dimension.label, F.lit("(none)"))
     if dimension.key:
         member = F.format_string("%s [%s]", member, dimension.key)
-    figures = rows.groupBy(member.alias("member")).agg(*aggregates).dropna()
-    signed = [F.col(each.name) * (-1 if ascending[each] else 1) for each in ascending]
-    if len(signed) > 1 and limit is not None:
-        for value, mean in zip(signed, figures.agg(*map(F.avg, signed)).first()):
+    figures = rows.groupBy(member.alias("member")).agg(*totals).dropna()
+    signed = [F.col(each.measure.name) * (-1 if each.ascending else 1) for each in criteria]
+
+    # In "many errors and a low pass rate", no single order will do: each is held against its mean.
+    vague = [value for value, each in zip(signed, criteria) if not each.bound]
+    if len(vague) > 1 and limit is not None:
+        for value, mean in zip(vague, figures.agg(*map(F.avg, vague)).first()):
             figures = figures.where(value >= F.lit(mean))
+    for each in criteria:
+        if each.bound:
+            comparison, number = each.bound
+            figures = figures.where(COMPARISONS[comparison](F.col(each.measure.name), number))
+
     order = [*(value.desc() for value in signed), "member"]
     return ranked(figures, order) if limit is None else top_ranked(figures, order, limit)

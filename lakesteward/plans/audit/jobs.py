@@ -18,7 +18,11 @@ def recent_user_actions(
     days: int = 1,
     limit: int = 50,
 ) -> DataFrame:
-    """Show one user's newest events with their request parameters."""
+    """Show one user's newest events with their request parameters.
+
+    Events count from ``days`` before ``as_of`` onwards, so one day covers two dates. The parameters
+    are written as sorted ``key=value`` pairs.
+    """
     recent = activity.recent_events(_audit(spark, data_dir), as_of, days)
     return activity.user_actions(recent, user, limit)
 
@@ -30,7 +34,11 @@ def recent_catalog_actions(
     days: int = 1,
     limit: int = 50,
 ) -> DataFrame:
-    """Show the newest catalog events that touch tables, permissions or sharing."""
+    """Show the newest catalog events that touch tables, permissions or sharing.
+
+    Events count from ``days`` before ``as_of`` onwards. A credential request names its table
+    differently and shows no object.
+    """
     recent = activity.recent_events(_audit(spark, data_dir), as_of, days)
     return activity.catalog_actions(recent, limit)
 
@@ -44,7 +52,11 @@ def table_access_counts(
     days: int = 7,
     limit: int = 50,
 ) -> DataFrame:
-    """Count who lately read which table of a schema, most frequent first."""
+    """Count who lately read which table of a schema, most frequent first.
+
+    The prefix is a LIKE pattern and so also finds look-alike schemas, unless ``exact_schema`` is
+    set. Reads without a user count together.
+    """
     recent = activity.recent_events(_audit(spark, data_dir), as_of, days)
     return activity.table_access_counts(recent, prefix, limit, exact_schema)
 
@@ -55,7 +67,11 @@ def audit_signals(
     threshold: int = defaults.SIGNAL_THRESHOLD,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Refresh the dashboard's daily counts of sensitive reads, permission changes and shares."""
+    """Refresh the dashboard's daily counts of sensitive reads, permission changes and shares.
+
+    One row per day and signal, with its events and users and an alert above the threshold. A table
+    is sensitive if it or one of its columns is tagged confidential.
+    """
     workspace = workspace or Workspace.scratch(spark)
     audit, tags = Dataset(spark, data_dir).tables("audit_log", "asset_tags")
     rows = signals.daily_signals(audit, tags, threshold)
@@ -65,22 +81,35 @@ def audit_signals(
 def unusual_access_days(
     spark: SparkSession, data_dir: str, min_tables: int = 10, factor: float = 3.0
 ) -> DataFrame:
-    """Flag the days on which a user read far more tables than they normally do."""
+    """Flag the days on which a user read far more tables than they normally do.
+
+    A day is flagged from ``min_tables`` different tables on, if that is over ``factor`` times the
+    median of the user's active days.
+    """
     return signals.unusual_access_days(_audit(spark, data_dir), min_tables, factor)
 
 
 def frequent_table_users(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """Find each table's most frequent readers."""
+    """Find each table's most frequent readers.
+
+    A repeated log row counts once. Ties go to the lower email.
+    """
     return usage.frequent_users(_audit(spark, data_dir), limit)
 
 
 def frequent_table_queries(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """Find the statements most often run against each table."""
+    """Find the statements most often run against each table.
+
+    Statements that differ only in spacing or in the case of A to Z count as one.
+    """
     return usage.frequent_queries(_audit(spark, data_dir), limit)
 
 
 def frequent_join_columns(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """Find the columns on which each table is most often joined."""
+    """Find the columns on which each table is most often joined.
+
+    A column counts once per query that names it.
+    """
     return usage.frequent_join_columns(_audit(spark, data_dir), limit)
 
 
@@ -90,7 +119,11 @@ def approx_table_audience(
     recent_since: date = defaults.RECENT_SINCE,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Store daily reader sketches, and estimate each table's audience from them alone."""
+    """Store daily reader sketches, and estimate each table's audience from them alone.
+
+    One row per table, with its exact reads and its estimated readers overall and since
+    ``recent_since``. Sketches of any days can be merged, so the log is read only once.
+    """
     workspace = workspace or Workspace.scratch(spark)
     daily = workspace.save(
         "daily_table_audience",

@@ -21,7 +21,11 @@ def discovery_directory(
     schema: str | None = None,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Build the directory of tables with their descriptions, owners and tags."""
+    """Build the directory of tables with their descriptions, owners and tags.
+
+    One row per table. Its own tags and those of its columns are each written as sorted
+    ``key=value`` pairs joined with semicolons.
+    """
     tables = discovery.select_tables(_tables(spark, data_dir), catalog, schema, names)
     return discovery.directory(tables, _tags(spark, data_dir, catalog, schema))
 
@@ -53,7 +57,10 @@ def find_columns(
     catalog: str | None = None,
     schema: str | None = None,
 ) -> DataFrame:
-    """Find the tables that hold given key columns, to discover how tables join."""
+    """Find the tables that hold given key columns, to discover how tables join.
+
+    One row per column with exactly one of the names, with its type and comment.
+    """
     tables = discovery.select_tables(_tables(spark, data_dir), catalog, schema)
     return discovery.find_columns(tables, names)
 
@@ -61,7 +68,10 @@ def find_columns(
 def column_tag_inventory(
     spark: SparkSession, data_dir: str, catalog: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """List all tagged columns with their type and owner, to find where sensitive data lies."""
+    """List all tagged columns with their type and owner, to find where sensitive data lies.
+
+    Tags on dropped tables and columns stay in the list, without an owner or type.
+    """
     tables = discovery.select_tables(_tables(spark, data_dir), catalog, schema)
     return discovery.column_tag_inventory(_tags(spark, data_dir, catalog, schema), tables)
 
@@ -69,7 +79,10 @@ def column_tag_inventory(
 def search_by_tag(
     spark: SparkSession, data_dir: str, key: str = "domain", value: str | None = "procurement"
 ) -> DataFrame:
-    """Find the tables and views that carry a tag."""
+    """Find the tables and views that carry a tag.
+
+    Key and value must match exactly, and a value of None matches any. Column tags aren't searched.
+    """
     return discovery.search_by_tag(_tables(spark, data_dir), _tags(spark, data_dir), key, value)
 
 
@@ -80,7 +93,10 @@ def search_assets(
     table_type: str | None = None,
     catalog: str | None = None,
 ) -> DataFrame:
-    """Search tables and views by name, showing their owner and whether they are certified."""
+    """Search tables and views by name, showing their owner and whether they are certified.
+
+    The text is literal and may stand anywhere in the table's own name, in either case.
+    """
     return discovery.search_assets(_tables(spark, data_dir), text, table_type, catalog)
 
 
@@ -90,24 +106,39 @@ def locate_source_schemas(
     lake_suffix: str = "factory_master",
     warehouse_table: str = "sensor_readings",
 ) -> DataFrame:
-    """Find in each foreign catalog the schema with the factory's lake or warehouse tables."""
+    """Find in each foreign catalog the schema with the factory's lake or warehouse tables.
+
+    The lake's schema is recognized by the end of its name and the warehouse's by a table in it.
+    Where none fits, the first candidate by name is taken.
+    """
     return discovery.locate_source_schemas(_tables(spark, data_dir), lake_suffix, warehouse_table)
 
 
 def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count where each governed tag key is used, before its definition is changed or dropped."""
+    """Count where each governed tag key is used, before its definition is changed or dropped.
+
+    One row per governed key, used or not, with the number of uses whose value it doesn't allow.
+    """
     return tagging.tag_usage(_tags(spark, data_dir))
 
 
 def validate_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every requested tag change against the values that its key allows."""
+    """Judge every requested tag change against the values that its key allows.
+
+    One row per distinct request, with the verdict ``accepted``, ``malformed`` or
+    ``value_not_allowed``. Neither the target nor the requester's privileges are checked.
+    """
     return tagging.judged_requests(Dataset(spark, data_dir).table("audit_log")).drop("event_time")
 
 
 def merge_tag_changes(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Bring the stored tags up to date by applying the valid set and unset requests."""
+    """Bring the stored tags up to date by applying the valid set and unset requests.
+
+    The latest valid request for a tag wins, whenever it arrived. Refused requests are stored with
+    their reason. Returns the tags that are present afterwards.
+    """
     store = tagging.TagStore(workspace or Workspace.scratch(spark))
     store.start_from(_tags(spark, data_dir))
     store.apply_requests(Dataset(spark, data_dir).table("audit_log"))
@@ -130,7 +161,11 @@ def teardown_plan(
     catalog: str = defaults.CATALOG,
     prefix: str = defaults.PERSONAL_SCHEMA_PREFIX,
 ) -> DataFrame:
-    """List in order the policies, grants, shares and tables to undo in the personal schemas."""
+    """List in order the policies, grants, shares and tables to undo in the personal schemas.
+
+    Nothing is removed. A table's row says whether dropping it deletes its data, and how many tables
+    outside these schemas are built on it.
+    """
     data = Dataset(spark, data_dir)
     state, lineage = Governance.read(data), data.table("lineage_log")
     return teardown.teardown_steps(state, lineage, f"{catalog}.{prefix}")
@@ -139,25 +174,39 @@ def teardown_plan(
 def user_namespaces(
     spark: SparkSession, data_dir: str, prefix: str = defaults.PERSONAL_SCHEMA_PREFIX
 ) -> DataFrame:
-    """Derive each user's personal schema name and report the users who would collide."""
+    """Derive each user's personal schema name and report the users who would collide.
+
+    The name comes from the part of the email before the @, reduced to at most 40 lower-case
+    letters, digits and underscores.
+    """
     return housekeeping.user_namespaces(Dataset(spark, data_dir).table("group_members"), prefix)
 
 
 def documentation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per schema how many tables and columns have a description."""
+    """Measure per schema how many tables and columns have a description.
+
+    A blank comment is no description. Certified tables without one are counted apart.
+    """
     return housekeeping.documentation_coverage(_tables(spark, data_dir))
 
 
 def unused_tables(
     spark: SparkSession, data_dir: str, unused_since: date = defaults.RECENT_SINCE
 ) -> DataFrame:
-    """Find the tables that nobody has lately read, built on or shared."""
+    """Find the tables that nobody has lately read, built on or shared.
+
+    Reads, queries, credential requests and flows to other tables all count as use. ``last_used`` is
+    null for a table that was never used.
+    """
     audit, lineage = Dataset(spark, data_dir).tables("audit_log", "lineage_log")
     return housekeeping.unused_tables(_tables(spark, data_dir), audit, lineage, unused_since)
 
 
 def dangling_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tags, policies, grants and ownerships that point to objects or people who are gone."""
+    """Find tags, policies, grants and ownerships that point to objects or people who are gone.
+
+    One row per kind of problem and missing name, with the number of references to it.
+    """
     tables, tags, policies, grant_log, members = Dataset(spark, data_dir).tables(
         "catalog_tables", "asset_tags", "access_policies", "grant_log", "group_members"
     )

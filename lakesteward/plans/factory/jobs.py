@@ -30,7 +30,12 @@ def publish_factory_lake(
     formats: Mapping[str, str] | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Publish sensors, machines and inspections as described external tables."""
+    """Publish sensors, machines and inspections as described external tables.
+
+    ``formats`` picks a format per table. Rows that lack a required value are left out and all
+    others are stored as they are. One row per table compares its input with what is read back by
+    name.
+    """
     workspace = workspace or Workspace.scratch(spark)
     chosen = {**LAKE_FORMATS, **(formats or {})}
     return loading.publish_lake(Dataset(spark, data_dir), workspace, chosen)
@@ -42,7 +47,12 @@ def load_factory_warehouse(
     warehouse: Warehouse | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Append the three raw feeds to declared warehouse tables, setting bad rows aside."""
+    """Append the three raw feeds to declared warehouse tables, setting bad rows aside.
+
+    A row with a missing required value or overlong text is quarantined with its reasons, never
+    truncated. Defaults fill only columns that a feed omits. One row per table accounts for every
+    input row.
+    """
     workspace = workspace or Workspace.scratch(spark)
     target = warehouse or TableWarehouse(workspace)
     return loading.load_warehouse(Dataset(spark, data_dir), target, workspace)
@@ -54,7 +64,12 @@ def upsert_sensor_readings(
     cutoffs: Sequence[datetime] = defaults.BACKFILL_CUTOFFS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Merge the readings, period by period, into a table with one row per reading id."""
+    """Merge the readings, period by period, into a table with one row per reading id.
+
+    Of rows with one id the latest wins, and their other values settle a tie, so the order of
+    deliveries doesn't matter. Incomplete rows are quarantined and replace nothing. Returns the
+    stored table.
+    """
     store = ReadingStore(workspace or Workspace.scratch(spark))
     store.backfill(Dataset(spark, data_dir).raw("sensor_readings"), cutoffs)
     return store.table.read()
@@ -66,7 +81,11 @@ def machine_health_summary(
     warehouse: Warehouse | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Store one health row per machine, joining the lake's master with the warehouse's facts."""
+    """Store one health row per machine, joining the lake's master with the warehouse's facts.
+
+    Every fact row counts, and codes must match exactly. A machine without facts has zero counts and
+    no pass rate; facts of unknown machines drop out.
+    """
     workspace = workspace or Workspace.scratch(spark)
     rows = _health(spark, data_dir, warehouse, *FEEDS)
     return workspace.save(health.HEALTH_TABLE, rows, health.HEALTH_COMMENT)
@@ -97,7 +116,10 @@ def quality_summary(
 
 
 def machines_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count machines per factory and production line."""
+    """Count machines per factory and production line.
+
+    Names compare exactly, so a factory spelled with a stray space shows up as another one.
+    """
     return reports.machines_by_line(Dataset(spark, data_dir).table("machines"))
 
 
@@ -107,49 +129,73 @@ def reading_stats(
     extra_keys: Sequence[str] = (),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Count and average the readings per status, where they lie."""
+    """Count and average the readings per status, where they lie.
+
+    Most frequent status first. The mean is exact to the cent but mixes all units, unless
+    ``extra_keys`` such as ``sensor_id`` tell them apart.
+    """
     return readings.reading_stats(_facts(spark, data_dir, warehouse, "readings"), extra_keys)
 
 
 def critical_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Count each machine's critical readings."""
+    """Count each machine's critical readings.
+
+    Only the exact status ``critical`` counts, repeats included. A machine without any gives no row.
+    """
     return readings.critical_readings(_facts(spark, data_dir, warehouse, "readings"))
 
 
 def machine_downtime(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rank machines by error events and maintenance minutes."""
+    """Rank machines by error events and maintenance minutes.
+
+    Only maintenance is downtime. It is null for a machine whose events are all maintenance without
+    a duration.
+    """
     return reports.machine_downtime(_facts(spark, data_dir, warehouse, "events"))
 
 
 def machines_by_severity(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rank the whole fleet's health rows, worst first."""
+    """Rank the whole fleet's health rows, worst first.
+
+    Critical readings decide, then error events, then the lower machine id.
+    """
     return reports.machines_by_severity(_health(spark, data_dir, warehouse, *FEEDS))
 
 
 def lowest_pass_rate(
     spark: SparkSession, data_dir: str, limit: int = 5, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Find the inspected machines with the lowest pass rate."""
+    """Find the inspected machines with the lowest pass rate.
+
+    A warning counts as an inspection but not as a pass. Ties in the rounded rate go to the lower
+    machine id.
+    """
     return reports.lowest_pass_rate(_health(spark, data_dir, warehouse, "inspections"), limit)
 
 
 def criticals_by_factory(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rank the factories by their critical readings."""
+    """Rank the factories by their critical readings.
+
+    Every factory of the master appears, with 0 if it has none.
+    """
     return reports.criticals_by_factory(_health(spark, data_dir, warehouse, "readings"))
 
 
 def longest_maintenance(
     spark: SparkSession, data_dir: str, limit: int = 10, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Find the machines that spent the most time in maintenance."""
+    """Find the machines that spent the most time in maintenance.
+
+    A maintenance without a duration adds nothing. Ties go to the lower machine id.
+    """
     return reports.longest_maintenance(_health(spark, data_dir, warehouse, "events"), limit)
 
 
@@ -160,7 +206,10 @@ def at_risk_machines(
     max_pass_rate: float = 70.0,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Find the machines with both many errors and a low pass rate."""
+    """Find the machines with both many errors and a low pass rate.
+
+    Both limits are inclusive. A machine that was never inspected has no rate and is left out.
+    """
     rows = _health(spark, data_dir, warehouse, "events", "inspections")
     return reports.at_risk_machines(rows, min_errors, max_pass_rate)
 
@@ -168,7 +217,11 @@ def at_risk_machines(
 def classify_readings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Derive each reading's status from its sensor type's limits and compare it with the report."""
+    """Derive each reading's status from its sensor type's limits and compare it with the report.
+
+    One row per reading. A value on a limit gets the milder status. Nothing is derived without a
+    value, a known sensor and limits for its type.
+    """
     facts = _facts(spark, data_dir, warehouse, "readings")
     return readings.classify_readings(facts, Dataset(spark, data_dir).table("sensors"))
 
@@ -176,7 +229,11 @@ def classify_readings(
 def reading_percentiles(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Estimate the daily spread of readings per sensor type and unit, to review the limits."""
+    """Estimate the daily spread of readings per sensor type and unit, to review the limits.
+
+    The median and the 95th and 99th percentile are values that occurred, within 0.05% of the
+    group's size from the exact position.
+    """
     facts = _facts(spark, data_dir, warehouse, "readings")
     return readings.reading_percentiles(facts, Dataset(spark, data_dir).table("sensors"))
 
@@ -187,7 +244,11 @@ def readings_before_errors(
     window_hours: float = 24.0,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Show what a machine's sensors reported in the hours before each of its errors."""
+    """Show what a machine's sensors reported in the hours before each of its errors.
+
+    One row per distinct error event, with its counts of all, warning and critical readings. The
+    window includes its start and ends just before the error.
+    """
     return history.readings_before_errors(
         _facts(spark, data_dir, warehouse, "events"),
         _facts(spark, data_dir, warehouse, "readings"),
@@ -198,7 +259,11 @@ def readings_before_errors(
 def machine_run_time(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Pair starts with stops and total each machine's running time."""
+    """Pair starts with stops and total each machine's running time.
+
+    A run is a start whose next switch is a stop; at equal times the stop comes first. Starts and
+    stops that belong to no run are counted, as they point to lost events.
+    """
     return history.machine_run_time(_facts(spark, data_dir, warehouse, "events"))
 
 
@@ -208,7 +273,11 @@ def predict_inspection_failures(
     score_since: datetime = defaults.SCORE_INSPECTIONS_SINCE,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Rate how likely recent inspections were to fail, having learned from the earlier ones."""
+    """Rate how likely recent inspections were to fail, having learned from the earlier ones.
+
+    One row per distinct inspection from ``score_since`` on, with its real outcome beside a score
+    from 0 to 1. A score uses only the machine's readings and events from before the inspection.
+    """
     facts = {feed: _facts(spark, data_dir, warehouse, feed) for feed in FEEDS}
     return prediction.predict_failures(**facts, score_since=score_since)
 

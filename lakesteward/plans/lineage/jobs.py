@@ -10,30 +10,47 @@ from lakesteward.sources.dataset import Dataset
 def direct_upstreams(
     spark: SparkSession, data_dir: str, target: str = defaults.ORDER_SUMMARY_TABLE, limit: int = 20
 ) -> DataFrame:
-    """List the newest recorded flows into one table."""
+    """List the newest recorded flows into one table.
+
+    Only table-level rows are shown, with repeats and loads from outside.
+    """
     return flows.direct_upstreams(_log(spark, data_dir), target, limit)
 
 
 def cross_source_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which catalogs feed which others, and how much of that comes from outside systems."""
+    """Show which catalogs feed which others, and how much of that comes from outside systems.
+
+    One row per pair of different catalogs. A flow is a distinct pair of tables.
+    """
     log, tables = Dataset(spark, data_dir).tables("lineage_log", "catalog_tables")
     return flows.cross_catalog_flows(log, tables)
 
 
 def trace_upstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every certified table back to all the tables that it comes from."""
+    """Trace every certified table back to all the tables that it comes from.
+
+    One row per table and upstream table, with the length of the shortest path. ``is_origin`` marks
+    an upstream table that nothing else feeds.
+    """
     return tracing.upstream_tables(_log(spark, data_dir), _certified(spark, data_dir))
 
 
 def trace_column_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each column of every certified table back to the columns that it is derived from."""
+    """Trace each column of every certified table back to the columns that it is derived from.
+
+    One row per column and source column, with the length of the shortest path. Table-level flows
+    link no columns.
+    """
     return tracing.column_sources(_log(spark, data_dir), _certified(spark, data_dir))
 
 
 def trace_downstream_impact(
     spark: SparkSession, data_dir: str, table: str = defaults.CUSTOMER_TABLE
 ) -> DataFrame:
-    """Find everything built on a table, with the owners to tell and the readers affected."""
+    """Find everything built on a table, with the owners to tell and the readers affected.
+
+    One row per table reached, with the length of the shortest path to it.
+    """
     inputs = Dataset(spark, data_dir).tables("lineage_log", "catalog_tables", "audit_log")
     return tracing.downstream_impact(*inputs, table)
 
@@ -41,29 +58,48 @@ def trace_downstream_impact(
 def trace_column_impact(
     spark: SparkSession, data_dir: str, table: str = defaults.CUSTOMER_TABLE
 ) -> DataFrame:
-    """Find for each column of a table the columns that a change to it would reach."""
+    """Find for each column of a table the columns that a change to it would reach.
+
+    One row per changed column and column reached, with the length of the shortest path and the
+    owner to tell.
+    """
     log, tables = Dataset(spark, data_dir).tables("lineage_log", "catalog_tables")
     return tracing.column_impact(log, tables, table)
 
 
 def propagate_confidential_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns derived from confidential ones that lack the tag and so escape the mask."""
+    """Find the columns derived from confidential ones that lack the tag and so escape the mask.
+
+    Each comes with the nearest confidential column, its own rating if it has one, and whether its
+    table is in a share. No tag is changed.
+    """
     inputs = Dataset(spark, data_dir).tables("lineage_log", "asset_tags", "catalog_tables")
     return tracing.untagged_derivatives(*inputs)
 
 
 def lineage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of tables that feed each other in a circle."""
+    """Find the groups of tables that feed each other in a circle.
+
+    One row per table in such a group, which is named after its lowest table. Feeding only itself
+    doesn't put a table in one.
+    """
     return structure.cycles(_log(spark, data_dir))
 
 
 def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrange the tables in waves, so that each is rebuilt only after all its sources."""
+    """Arrange the tables in waves, so that each is rebuilt only after all its sources.
+
+    Tables without sources form wave 0. A table on a cycle or after one has no wave.
+    """
     return structure.rebuild_order(_log(spark, data_dir))
 
 
 def lineage_islands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the tables into groups that can be moved or retired without touching the rest."""
+    """Split the tables into groups that can be moved or retired without touching the rest.
+
+    One row per table in the log. Flows connect in either direction, and an island is named after
+    its lowest table.
+    """
     return structure.islands(_log(spark, data_dir))
 
 

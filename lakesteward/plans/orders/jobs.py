@@ -22,7 +22,12 @@ def ingest_order_tables(
     order_count: int = 5000,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Load a consistent working set of the order tables and measure the stored copies."""
+    """Load a consistent working set of the order tables and measure the stored copies.
+
+    Masters are copied whole, orders only up to ``order_count`` by lowest key, and line items only
+    for those orders, so that every join still works. One row per stored table gives its size and
+    the spread of its first column.
+    """
     workspace = workspace or Workspace.scratch(spark)
     loading.ingest_working_set(Dataset(spark, data_dir), workspace, order_count)
     return loading.load_report(workspace)
@@ -31,7 +36,11 @@ def ingest_order_tables(
 def document_order_tables(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish the order tables with descriptions and keys, and return their data dictionary."""
+    """Publish the order tables with descriptions and keys, and return their data dictionary.
+
+    One row per column, read from the stored metadata. Keys are recorded but not enforced, and a key
+    column is declared not null only if its data agrees.
+    """
     workspace = workspace or Workspace.scratch(spark)
     documentation.publish_order_tables(Dataset(spark, data_dir), workspace)
     return documentation.data_dictionary(workspace, ORDER_TABLES)
@@ -40,7 +49,11 @@ def document_order_tables(
 def order_analysis_summary(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store each customer's orders, net revenue, quantity, suppliers and parts."""
+    """Store each customer's orders, net revenue, quantity, suppliers and parts.
+
+    One row per customer with a known nation and at least one line item. Repeated lines count.
+    Revenue is price less discount, summed exactly and rounded to cents once per customer.
+    """
     workspace = workspace or Workspace.scratch(spark)
     return decimals_as_doubles(summary.store_summary(_sales(spark, data_dir), workspace))
 
@@ -48,7 +61,11 @@ def order_analysis_summary(
 def segment_revenue_view(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store the customer summary, define the segment view over it and read that view."""
+    """Store the customer summary, define the segment view over it and read that view.
+
+    One row per segment, null included, ranked by revenue. It counts buyers only and adds up their
+    rounded revenues. The view follows the summary when that is replaced.
+    """
     workspace = workspace or Workspace.scratch(spark)
     summary.store_summary(_sales(spark, data_dir), workspace)
     return decimals_as_doubles(reports.rank_segments(summary.define_segment_view(workspace)))
@@ -60,7 +77,11 @@ def order_analytics_run(
     run_id: str | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Run the order work from loading to the two standing questions; safe to restart."""
+    """Run the order work from loading to the two standing questions; safe to restart.
+
+    Nothing is written unless all seven sources open. The result holds the segments by revenue and
+    the five best customers. A restart under the same ``run_id`` skips the finished tables.
+    """
     workspace = workspace or Workspace.scratch(spark)
     answers = loading.run_order_analytics(Dataset(spark, data_dir), workspace, run_id)
     return decimals_as_doubles(answers)
@@ -72,7 +93,11 @@ def refresh_order_summary(
     new_since: datetime = defaults.NEW_ORDERS_SINCE,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Bring the stored summary up to date with new orders and tell which customers changed."""
+    """Bring the stored summary up to date with new orders and tell which customers changed.
+
+    Orders dated before ``new_since``, or undated, form the baseline. The result equals a full
+    rebuild, with each customer marked as inserted, updated or unchanged.
+    """
     sales = _sales(spark, data_dir)
     is_new = F.col("o_orderdate").isNotNull() & (F.col("o_orderdate") >= moment(new_since))
     table = refresh.refreshable_summary(workspace or Workspace.scratch(spark))
@@ -87,7 +112,11 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count customers per market segment, as the check after a load."""
+    """Count customers per market segment, as the check after a load.
+
+    Customers who never ordered count too, and null is a segment, so the counts add up to the
+    table's size.
+    """
     return reports.customers_by_segment(Dataset(spark, data_dir).table("customer"))
 
 
@@ -107,12 +136,18 @@ def segment_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_order_count(
     spark: SparkSession, data_dir: str, segment: str = "AUTOMOBILE"
 ) -> DataFrame:
-    """Count one market segment's orders, in agreement with the customer summary."""
+    """Count one market segment's orders, in agreement with the customer summary.
+
+    Always one row. An order counts if it has a line item and its customer has a known nation.
+    """
     return reports.segment_order_count(_sales(spark, data_dir), segment)
 
 
 def top_customers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the customers with the highest net revenue, with all their measures."""
+    """List the customers with the highest net revenue, with all their measures.
+
+    Ties go to the lower customer key, and a customer without any priced line comes last.
+    """
     return decimals_as_doubles(reports.top_customers(_sales(spark, data_dir), limit))
 
 
@@ -123,18 +158,29 @@ def top_customer_names(spark: SparkSession, data_dir: str, limit: int = 5) -> Da
 
 
 def most_ordered_parts(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the parts ordered in the greatest quantity."""
+    """Find the parts ordered in the greatest quantity.
+
+    All lines of a known part count, whether or not their order exists. Ties go to the lower part
+    key.
+    """
     lineitem, part = Dataset(spark, data_dir).tables("lineitem", "part")
     return decimals_as_doubles(reports.most_ordered_parts(lineitem, part, limit))
 
 
 def customers_by_supplier_count(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the customers whose orders draw on the most suppliers."""
+    """Find the customers whose orders draw on the most suppliers.
+
+    The count of different supplier keys is exact. Ties go to the lower customer key.
+    """
     return reports.customers_by_supplier_count(_sales(spark, data_dir), limit)
 
 
 def approx_order_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the orders, suppliers and parts of each segment and nation."""
+    """Estimate the orders, suppliers and parts of each segment and nation.
+
+    The line count is exact. The three distinct counts come from sketches and are typically within
+    1%, which spares the shuffle of every key.
+    """
     return reports.approx_order_breadth(_sales(spark, data_dir))
 
 

@@ -14,23 +14,36 @@ def check_not_null(
     data_dir: str,
     required: Mapping[str, Sequence[str]] = rules.REQUIRED_COLUMNS,
 ) -> DataFrame:
-    """Count the nulls in the columns that are declared as required."""
+    """Count the nulls in the columns that are declared as required.
+
+    One row per column, passed or not. Empty text is a value.
+    """
     return checks.null_report(Dataset(spark, data_dir), required)
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repeated or incomplete values of the declared primary keys."""
+    """Find the repeated or incomplete values of the declared primary keys.
+
+    One row per broken key value. ``distinct_rows`` tells plain copies, which are safe to drop, from
+    rows that contradict each other.
+    """
     return checks.primary_key_report(Dataset(spark, data_dir), rules.PRIMARY_KEYS)
 
 
 def check_foreign_keys(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Store the keys that point to no parent row, and total them per declared link."""
+    """Store the keys that point to no parent row, and total them per declared link.
+
+    One row per link, with or without orphans. A null key is counted but isn't an orphan.
+    """
     workspace = workspace or Workspace.scratch(spark)
     return checks.foreign_key_report(Dataset(spark, data_dir), rules.FOREIGN_KEYS, workspace)
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that break the value rules in the column descriptions."""
+    """Count the rows that break the value rules in the column descriptions.
+
+    One row per rule, passed or not. A null breaks no rule.
+    """
     return checks.value_rule_report(Dataset(spark, data_dir), rules.VALUE_RULES)

@@ -17,13 +17,21 @@ _GOVERNANCE = ("catalog_tables", "grant_log", "access_policies", "asset_tags")
 
 
 def share_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tables in each share and the recipients who can read them now."""
+    """List the tables in each share and the recipients who can read them now.
+
+    One row per share, table and recipient. The tables of a share that nobody holds appear without a
+    recipient.
+    """
     tables, log = Dataset(spark, data_dir).tables("catalog_tables", "grant_log")
     return entitlements.share_entitlements(tables, log)
 
 
 def shared_confidential_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the outside recipients who hold a table with confidential columns."""
+    """Find the outside recipients who hold a table with confidential columns.
+
+    One row per share, recipient and table. A table that isn't protected by a policy would be
+    exported whole.
+    """
     return entitlements.confidential_entitlements(*Dataset(spark, data_dir).tables(*_GOVERNANCE))
 
 
@@ -34,7 +42,12 @@ def export_recipient_share(
     sales_schema: str = defaults.SALES_SCHEMA,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Deliver a recipient's shared tables as snapshots, refusing those under a mask or filter."""
+    """Deliver a recipient's shared tables as snapshots, refusing those under a mask or filter.
+
+    Returns the manifest: each shared table as exported, refused or without data. Only the order
+    tables and their summary in ``sales_schema`` have data. A new delivery replaces the last one as
+    a whole.
+    """
     data = Dataset(spark, data_dir)
     governance = data.tables(*_GOVERNANCE)
 

@@ -11,8 +11,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Names compress very well, so a small file can be too large to broadcast once it is read.
+    "spark.sql.sources.fileCompressionFactor": "3",
     # Sketches take a few kilobytes each, so thousands fit in a task before it has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Iterative jobs repeat their plans: keep the compiled code, and describe each plan briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site per expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -34,11 +34,11 @@ def replace_by(key: str) -> Combine:
 class MergeTable:
     """A table under ``<folder>/rows`` of which a merge rewrites only the partitions it touches.
 
-    Parquet has no MERGE, and replacing partitions isn't atomic. So a merge first writes its
-    result to ``<folder>/staged`` and only then copies it over the table; the next merge finishes
-    a copy that was cut short. There must be one writer at a time, and ``partition`` must stay the
-    same expression for the life of the table. Rows of one partition that differ in ``lane`` may
-    be written by different tasks.
+    Parquet has no MERGE, and replacing partitions isn't atomic. So a merge first writes its result
+    to ``<folder>/staged`` and only then copies it over the table; whoever uses the table next
+    finishes a copy that was cut short. There must be one writer at a time, and ``partition`` must
+    stay the same expression for the life of the table. Rows of one partition that differ in
+    ``lane`` may be written by different tasks.
     """
 
     folder: Location
@@ -59,7 +59,8 @@ class MergeTable:
         return cls(folder, schema, partition, wrapped(IDS_PER_LANE, LANES))
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first merge."""
+        """The stored rows, once a stopped merge has been finished; none before the first merge."""
+        self._finish_staged()
         if self.is_new():
             return self.folder.spark.read.schema(self.schema).parquet()
         return self._scan("rows").drop(PARTITION)

@@ -19,7 +19,10 @@ from lakesteward.streaming.runner import CATCH_UP, Pace
 def ingest_audit_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Land the nested audit feed in a flat table laid out by day, each event exactly once."""
+    """Land the nested audit feed in a flat table laid out by day, each event exactly once.
+
+    A repeat is dropped however late it comes, and no event is dropped for a missing field.
+    """
     log = _stream(spark, data_dir, "audit_log", pace)
     return audit.land_events(log, _folder(spark, workspace, "audit_events"), pace)
 
@@ -31,7 +34,11 @@ def audit_signals_stream(
     pace: Pace = CATCH_UP,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Keep the dashboard's daily signal counts and alerts current as events arrive."""
+    """Keep the dashboard's daily signal counts and alerts current as events arrive.
+
+    A late row counts on its own day however late it is, so the counts equal those of
+    ``audit_signals``.
+    """
     log = _stream(spark, data_dir, "audit_log", pace)
     tags = Dataset(spark, data_dir).table("asset_tags")
     folder = _folder(spark, workspace, "daily_signals")
@@ -46,7 +53,11 @@ def hourly_signals_stream(
     pace: Pace = CATCH_UP,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Emit each hour's signal counts once, when the hour has closed, for alerts that page."""
+    """Emit each hour's signal counts once, when the hour has closed, for alerts that page.
+
+    An hour closes when the feed is ``delay`` past its end. Rows that come later still are counted
+    only by the daily jobs.
+    """
     log = _stream(spark, data_dir, "audit_log", pace)
     tags = Dataset(spark, data_dir).table("asset_tags")
     folder = _folder(spark, workspace, "hourly_signals")
@@ -60,7 +71,11 @@ def audit_sessions_stream(
     pace: Pace = CATCH_UP,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Group each user's arriving audit events into working sessions."""
+    """Group each user's arriving audit events into working sessions.
+
+    A session ends at a gap of more than ``gap_minutes``. Open sessions are stored too, and a late
+    event may extend one or unite two.
+    """
     log = _stream(spark, data_dir, "audit_log", pace)
     folder = _folder(spark, workspace, "audit_sessions")
     return audit.follow_sessions(log, timedelta(minutes=gap_minutes), folder, pace)
@@ -69,7 +84,11 @@ def audit_sessions_stream(
 def current_grants_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep the state of every grant current from events that arrive out of order."""
+    """Keep the state of every grant current from events that arrive out of order.
+
+    One row per grant that was ever given, with its last event by ``seq`` and whether it is in
+    force.
+    """
     log = _stream(spark, data_dir, "grant_log", pace)
     return governance.follow_grants(log, _folder(spark, workspace, "grant_states"), pace)
 
@@ -77,7 +96,10 @@ def current_grants_stream(
 def lineage_edges_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep a compact table-to-table lineage graph current from the recorded flows."""
+    """Keep a compact table-to-table lineage graph current from the recorded flows.
+
+    One row per pair of tables, with when it was first and last seen and the job that ran it last.
+    """
     log = _stream(spark, data_dir, "lineage_log", pace)
     return governance.follow_edges(log, _folder(spark, workspace, "lineage_edges"), pace)
 
@@ -85,7 +107,10 @@ def lineage_edges_stream(
 def machine_health_stream(
     spark: SparkSession, data_dir: str, pace: Pace = CATCH_UP, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep every machine's health row current from its readings, events and inspections."""
+    """Keep every machine's health row current from its readings, events and inspections.
+
+    The measures equal those of ``machine_health_summary``, however the three feeds interleave.
+    """
     return factory.follow_health(
         Dataset(spark, data_dir).table("machines"),
         _stream(spark, data_dir, "sensor_readings", pace),
@@ -103,7 +128,11 @@ def critical_alerts_stream(
     pace: Pace = CATCH_UP,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Raise an alert whenever a machine collects several critical readings within a rolling day."""
+    """Raise an alert whenever a machine collects several critical readings within a rolling day.
+
+    Windows last 24 hours and start every six. One row per machine and window that has reached
+    ``min_criticals``, finished or not; late readings count.
+    """
     readings = _stream(spark, data_dir, "sensor_readings", pace)
     machines = Dataset(spark, data_dir).table("machines")
     folder = _folder(spark, workspace, "critical_alerts")

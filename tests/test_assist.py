@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesteward.plans.assist import drafting, jobs
-from lakesteward.plans.assist.questions import interpret
+from lakesteward.plans.assist.intents import Refusal, interpret
 from lakesteward.plans.catalog.assets import COLUMN_KEY, listed_columns
 from lakesteward.plans.factory import sql as factory_sql
 from lakesteward.plans.orders import sql as orders_sql
@@ -36,6 +36,10 @@ CHECKED_QUESTIONS = {
     "How many orders has automobile?": (orders_sql.SEGMENT_ORDER_COUNT_SQL, "order_count"),
     "合格率の低い機械を下位5台": (factory_sql.LOWEST_PASS_RATE_SQL, "quality_pass_rate_pct"),
     "工場ごとの critical の件数": (factory_sql.CRITICALS_BY_FACTORY_SQL, "criticals"),
+    "Which machines have at least 3 errors?": (
+        f"FROM ({factory_sql.MACHINE_HEALTH_SUMMARY_SQL}) WHERE error_event_count >= 3",
+        "error_event_count",
+    ),
     "Which machines had the longest downtime?": (
         factory_sql.LONGEST_MAINTENANCE_SQL,
         "total_maintenance_minutes",
@@ -97,6 +101,15 @@ def test_planted_teams_are_found_although_all_read_one_table(spark, tables):
     assert (revoke.email, revoke.table_full_name) == ("a0", "a.x")
 
 
+def test_suggested_groups_recover_teams_that_they_were_not_told_of(spark):
+    data_dir = sample_dir("sf0.01")
+    teams = Dataset(spark, data_dir).table("group_members").where("group_name LIKE 'team%'")
+    steps = jobs.suggest_access_groups(spark, data_dir)
+    members = steps.where("action = 'ADD MEMBER'").join(teams, "email")
+    with_teammates = set(rows_of(members.where("group_name = closest_group"), "email"))
+    assert len(with_teammates) >= 0.8 * len(set(rows_of(members, "email"))) > 100
+
+
 def test_drafts_prefer_lineage_to_namesakes_to_names(spark, tables):
     described = [("pay", "int", "Monthly pay"), ("qty", "int", "Units")]
     data_dir = tables(
@@ -146,13 +159,33 @@ def test_answers_agree_with_the_exact_jobs(spark):
 
 
 @pytest.mark.parametrize(
-    "question",
-    ["Which machines have many errors but a low pass rate?", "エラーが多く、合格率が低い設備"],
+    ("question", "dimension", "criteria"),
+    [
+        ("Machines with many errors but few defects", "machine", "high error events, low defects"),
+        ("エラーが多く、合格率が低い設備", "machine", "high error events, low pass rate (%)"),
+        ("Which factory's machines have the worst pass rate?", "factory", "low pass rate (%)"),
+        ("Which line is worst for downtime?", "production line", "high maintenance minutes"),
+        ("東工場で警告が５件以上の機械", "machine", "warning readings >= 5"),
+        ("Customers with revenue over 2,000", "customer", "net revenue > 2000"),
+    ],
 )
-def test_each_clause_sets_the_direction_of_its_own_measure(question):
-    directions = {measure.name: low for measure, low in interpret(question).ascending.items()}
-    assert directions == {"error events": False, "pass rate (%)": True}
+def test_how_a_question_is_read(question, dimension, criteria):
+    intent = interpret(question)
+    assert (intent.dimension.name, ", ".join(map(str, intent.criteria))) == (dimension, criteria)
 
 
-def test_distinct_counts_are_not_added_up_across_customers():
-    assert interpret("How many suppliers has each segment?") is None
+@pytest.mark.parametrize(
+    "question",
+    [
+        "How many suppliers has each segment?",
+        "What was the revenue in 1997?",
+        "What is the average revenue per customer?",
+        "Which machines have no errors?",
+        "Which factory has the highest defect rate?",
+        "How many customers have more than 20 orders?",
+        "How many machines are in maintenance?",
+        "先月の売上",
+    ],
+)
+def test_a_question_is_declined_rather_than_answered_in_part(question):
+    assert isinstance(interpret(question), Refusal)

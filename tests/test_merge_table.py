@@ -62,6 +62,7 @@ def test_a_stopped_merge_counts_once_when_it_is_run_again(spark, table, monkeypa
         patch.setattr(Location, "write_text", write_some_text)
         table.merge(changes, add_up, "second")
 
+    assert sum(total for _, total in rows_of(table.read())) in (3, 33)
     for _ in range(2):
         table.merge(changes, add_up, "second")
     assert rows_of(table.read()) == [(1, 11), (2, 1), (15, 11), (25, 10)]
