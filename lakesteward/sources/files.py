@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def absolute(self) -> "Location":
+        """The same place with its file system and whole path spelled out."""
+        return Location(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)

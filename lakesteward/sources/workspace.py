@@ -18,6 +18,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
         self.spark = spark
         self.schema = sql_name(*schema.split("."))
+        # The catalog would take a relative path to start from its own folder.
+        location = location and Location(spark, location).absolute().uri
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} {placement}")
         self.location = Location(

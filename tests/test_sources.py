@@ -1,5 +1,6 @@
 """Workspaces, lake tables, declared loads and the shared folder."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,13 @@ def test_saving_replaces_a_table_with_its_comments(spark, workspace):
     assert stored.schema["id"].metadata["comment"] == "A number"
 
 
+def test_a_relative_location_starts_from_the_working_folder(spark, tmp_path):
+    folder = tmp_path / "my tables"
+    workspace = Workspace(spark, "nearby", os.path.relpath(folder))
+    assert workspace.save("numbers", spark.range(3)).count() == 3
+    assert spark.read.parquet(str(folder / "numbers")).count() == 3
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other"])
 def test_a_table_name_cannot_leave_the_workspace(workspace, name):
     with pytest.raises(ValueError, match="Not a table name"):
