@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from lakesteward.functions.times import moment
 from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.factory.model import SENSOR_READINGS
-from lakesteward.sources.merge_table import IDS_PER_PARTITION, MergeTable
+from lakesteward.sources.merge_table import MergeTable
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 from lakesteward.sources.specs import accepted_rows, quarantine
 from lakesteward.sources.workspace import Workspace
@@ -18,37 +17,31 @@ from lakesteward.sources.workspace import Workspace
 # Of several rows with one id, the greatest in these columns wins.
 PRECEDENCE = ("reading_time", "value", "status", "sensor_id", "machine_id")
 
+KEYED_TABLE = "keyed_sensor_readings"
 
-class ReadingStore:
-    """The keyed readings table of a workspace, with its quarantine.
 
-    Ids grow with time, so partitions of consecutive ids keep a delivery's rewrite small.
-    """
+def merge_delivery(delivery: DataFrame, name: str, workspace: Workspace) -> DataFrame:
+    """Quarantine the delivery's bad rows under its name, upsert the rest and return the table.
 
-    def __init__(self, workspace: Workspace, ids_per_partition: int = IDS_PER_PARTITION):
-        self.table = MergeTable.by_id_range(
-            workspace.folder("keyed_sensor_readings"),
-            DECLARED_SCHEMAS["sensor_readings"],
-            "reading_id",
-            ids_per_partition,
-        )
-        self.rejects = workspace.folder("keyed_sensor_readings_rejects")
-
-    def merge_delivery(self, delivery: DataFrame, name: str) -> None:
-        """Quarantine the delivery's bad rows under its name and upsert the rest.
-
-        Winners are chosen by the rows alone, so deliveries may come in any order, or twice.
-        """
-        quarantine(delivery, SENSOR_READINGS, self.rejects, name)
-        self.table.merge(accepted_rows(delivery, SENSOR_READINGS), _keep_winners)
-
-    def backfill(self, readings: DataFrame, cutoffs: Sequence[datetime]) -> None:
-        """Merge a whole history as one delivery per period, the periods meeting at ``cutoffs``."""
-        time = F.col("reading_time")
-        for start, end in pairwise([None, *sorted(cutoffs), None]):
-            delivery = readings.where(time >= moment(start)) if start else readings
-            delivery = delivery.where(time < moment(end)) if end else delivery
-            self.merge_delivery(delivery, f"before_{end:%Y%m%dT%H%M%S}" if end else "latest")
+    Winners are chosen by the rows alone, so deliveries may come in any order, or twice. Ids grow
+    with time, so partitions of consecutive ids keep a delivery's rewrite small.
+    """
+    quarantine(delivery, SENSOR_READINGS, workspace.folder(f"{KEYED_TABLE}_rejects"), name)
+    accepted = accepted_rows(delivery, SENSOR_READINGS)
+    table = MergeTable.by_id_range(
+        workspace.folder(KEYED_TABLE), DECLARED_SCHEMAS["sensor_readings"], "reading_id", accepted
+    )
+    table.merge(accepted, _keep_winners)
+    return table.read()
+
+
+def backfill(readings: DataFrame, cutoffs: Sequence[datetime], workspace: Workspace) -> DataFrame:
+    """Merge a whole history as one delivery per period, the periods meeting at ``cutoffs``."""
+    for cutoff in sorted(cutoffs):
+        is_due = (F.col("reading_time") < moment(cutoff)) & F.col("reading_time").isNotNull()
+        merge_delivery(readings.where(is_due), f"before_{cutoff:%Y%m%dT%H%M%S}", workspace)
+        readings = readings.where(~is_due)
+    return merge_delivery(readings, "latest", workspace)
 
 
 def _keep_winners(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward import defaults
 from lakesteward.plans.factory import health, history, loading, prediction, readings, reports
-from lakesteward.plans.factory.deliveries import ReadingStore
+from lakesteward.plans.factory.deliveries import backfill
 from lakesteward.plans.factory.model import LAKE_FORMATS
 from lakesteward.sources.dataset import Dataset
 from lakesteward.sources.warehouse import TableWarehouse, Warehouse
@@ -70,9 +70,8 @@ def upsert_sensor_readings(
     deliveries doesn't matter. Incomplete rows are quarantined and replace nothing. Returns the
     stored table.
     """
-    store = ReadingStore(workspace or Workspace.scratch(spark))
-    store.backfill(Dataset(spark, data_dir).raw("sensor_readings"), cutoffs)
-    return store.table.read()
+    feed = Dataset(spark, data_dir).raw("sensor_readings")
+    return backfill(feed, cutoffs, workspace or Workspace.scratch(spark))
 
 
 def machine_health_summary(

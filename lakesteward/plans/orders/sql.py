@@ -88,7 +88,8 @@ CUSTOMERS_BY_SEGMENT_SQL = """
            row_number() OVER (ORDER BY count(*) DESC, c_mktsegment) AS rank
     FROM customer GROUP BY c_mktsegment"""
 
-TABLE_TOTALS_SQL = "SELECT count(*) AS row_count, max(c_acctbal) AS max_value FROM customer"
+# Adding 0 keeps DuckDB from taking the maximum from file statistics, which leave out NaN.
+TABLE_TOTALS_SQL = "SELECT count(*) AS row_count, max(c_acctbal + 0) AS max_value FROM customer"
 
 SEGMENT_ORDER_COUNT_SQL = f"""
     SELECT 'AUTOMOBILE' AS c_mktsegment, coalesce(sum(s.order_count), 0)::BIGINT AS order_count

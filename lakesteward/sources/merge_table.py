@@ -13,9 +13,11 @@ from lakesteward.sources.files import Location
 PARTITION = "part"
 DEFAULT_BUCKETS = 16
 
-# The numbering of id ranges wraps around, which bounds the number of partitions if ids are sparse.
-IDS_PER_PARTITION, MAX_ID_PARTITIONS = 2**24, 2**14
-IDS_PER_LANE, LANES = 2**14, 16
+# A typical load spans this many id ranges. Their numbering wraps around, which bounds the number of
+# partitions however far the ids run.
+RANGES_PER_LOAD = 32
+MIN_IDS_PER_RANGE = 2**15
+MAX_ID_PARTITIONS = 2**14
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -37,26 +39,28 @@ class MergeTable:
     Parquet has no MERGE, and replacing partitions isn't atomic. So a merge first writes its result
     to ``<folder>/staged`` and only then copies it over the table; whoever uses the table next
     finishes a copy that was cut short. There must be one writer at a time, and ``partition`` must
-    stay the same expression for the life of the table. Rows of one partition that differ in
-    ``lane`` may be written by different tasks.
+    stay the same expression for the life of the table.
     """
 
     folder: Location
     schema: str
     partition: Column
-    lane: Column | None = None
 
     @classmethod
     def by_id_range(
-        cls, folder: Location, schema: str, key: str, ids_per_partition: int = IDS_PER_PARTITION
+        cls, folder: Location, schema: str, key: str, typical_load: DataFrame
     ) -> "MergeTable":
-        """A table whose partitions hold consecutive ids, for changes that cluster in id order."""
+        """A table whose partitions hold consecutive ids, for changes that cluster in id order.
 
-        def wrapped(ids: int, count: int) -> Column:
-            return F.pmod(F.call_function("div", F.col(key), F.lit(ids)), F.lit(count))
-
-        partition = wrapped(ids_per_partition, MAX_ID_PARTITIONS)
-        return cls(folder, schema, partition, wrapped(IDS_PER_LANE, LANES))
+        A new table takes the width of its ranges from ``typical_load`` and keeps it from then on.
+        """
+        layout = folder / "ids_per_range"
+        if _is_new(folder):
+            lowest, highest = typical_load.agg(F.min(key), F.max(key)).first()
+            span = 0 if lowest is None else highest - lowest
+            layout.write_text(str(max(span // RANGES_PER_LOAD, MIN_IDS_PER_RANGE)))
+        id_range = F.call_function("div", F.col(key), F.lit(int(layout.read_text())))
+        return cls(folder, schema, F.pmod(id_range, F.lit(MAX_ID_PARTITIONS)))
 
     def read(self) -> DataFrame:
         """The stored rows, once a stopped merge has been finished; none before the first merge."""
@@ -67,7 +71,7 @@ class MergeTable:
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
-        return (self.folder / "applied").is_empty()
+        return _is_new(self.folder)
 
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
@@ -136,10 +140,7 @@ class MergeTable:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing joins small partitions and splits large ones, so files come out even."""
         with_partition = rows.withColumn(PARTITION, self.partition.cast("string"))
-        if self.lane is None:
-            return with_partition.hint("rebalance", PARTITION)
-        with_lane = with_partition.withColumn("_lane", self.lane)
-        return with_lane.hint("rebalance", PARTITION, "_lane").drop("_lane")
+        return with_partition.hint("rebalance", PARTITION)
 
     def _scan(self, area: str) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, {PARTITION} string")
@@ -148,3 +149,7 @@ class MergeTable:
     def _write(self, rows: DataFrame, area: str, overwrite: str = "static") -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite)
         writer.parquet((self.folder / area).uri, mode="overwrite", partitionBy=PARTITION)
+
+
+def _is_new(folder: Location) -> bool:
+    return (folder / "applied").is_empty()

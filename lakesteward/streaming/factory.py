@@ -44,7 +44,7 @@ def follow_health(
         return attach_rollups(due, [changed], "machine_id").select("*", health.pass_rate())
 
     schema = health_rows(fleet, no_totals).schema.toNullable().toDDL()
-    table = MergeTable.by_id_range(folder, schema, "machine_id")
+    table = MergeTable.by_id_range(folder, schema, "machine_id", fleet)
 
     def upsert(changed: DataFrame, _batch_id: int | None = None) -> None:
         with cached(changed):

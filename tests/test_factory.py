@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesteward.plans.factory import jobs
-from lakesteward.plans.factory.deliveries import ReadingStore
+from lakesteward.plans.factory.deliveries import KEYED_TABLE, merge_delivery
 from lakesteward.plans.factory.sql import UPSERT_SENSOR_READINGS_SQL
 from lakesteward.plans.quality import jobs as quality
 from lakesteward.plans.quality.checks import ORPHANS_TABLE
@@ -103,10 +103,17 @@ def test_loads_append_fill_omitted_columns_and_keep_their_rejects(spark, tables,
 
 def test_deliveries_may_come_in_any_order_or_twice(spark, awkward_dir, workspace):
     readings = Dataset(spark, awkward_dir).table("sensor_readings")
-    store = ReadingStore(workspace, ids_per_partition=2**39)
     for number in (2, 0, 1, 2):
-        store.merge_delivery(readings.where(F.col("sensor_id") % 3 == number), str(number))
-    assert_same_rows(store.table.read(), run_sql(UPSERT_SENSOR_READINGS_SQL, awkward_dir))
+        delivery = readings.where(F.col("sensor_id") % 3 == number)
+        stored = merge_delivery(delivery, str(number), workspace)
+    assert_same_rows(stored, run_sql(UPSERT_SENSOR_READINGS_SQL, awkward_dir))
+
+
+def test_a_rejected_reading_is_quarantined_and_replaces_nothing(spark, tables, workspace):
+    feed = [reading(), reading(time=march(20), value=None), reading(time=None)]
+    stored = jobs.upsert_sensor_readings(spark, tables(sensor_readings=feed), workspace=workspace)
+    assert rows_of(stored) == feed[:1]
+    assert spark.read.parquet(workspace.folder(f"{KEYED_TABLE}_rejects").uri).count() == 2
 
 
 def test_percentiles_are_values_near_the_right_position(spark):

@@ -19,7 +19,7 @@ def add_up(stored, changes):
 
 @pytest.fixture
 def table(spark, workspace) -> MergeTable:
-    totals = MergeTable.by_id_range(workspace.folder("totals"), SCHEMA, "id", ids_per_partition=10)
+    totals = MergeTable(workspace.folder("totals"), SCHEMA, F.expr("id div 10"))
     assert totals.read().count() == 0
     totals.merge(literal_rows(spark, [(1, 1), (2, 1), (15, 1)], SCHEMA), add_up)
     return totals
@@ -32,6 +32,15 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+def test_id_ranges_keep_the_width_that_the_first_load_gave_them(spark, workspace):
+    for rows in ([(0, 1), (32_000_000, 1)], [(32_000_000, 1)]):
+        load = literal_rows(spark, rows, SCHEMA)
+        table = MergeTable.by_id_range(workspace.folder("totals"), SCHEMA, "id", load)
+        table.merge(load, add_up)
+    assert table.partitions() == ["0", "32"]
+    assert rows_of(table.read()) == [(0, 1), (32_000_000, 2)]
+
+
 def test_a_partition_can_lose_all_its_rows(spark, table):
     doomed = literal_rows(spark, [(15, 0)], SCHEMA)
     table.merge(doomed, lambda stored, changes: stored.join(changes, "id", "left_anti"))
