@@ -83,9 +83,9 @@ def _spread(
         winners = rows.groupBy(*keys).agg(F.min(merit).alias(preference[0]))
         return winners.select(*keys, f"{preference[0]}.*") if len(preference) > 1 else winners
 
-    # Where every origin is followed on its own, many of them may pass through one node at once.
-    outgoing = _outgoing(edges, MANY_PARTNERS if "origin" in keys else 1)
     frontier = known = materialize(seeds.withColumn("depth", F.lit(0)))
+    # Where every origin is followed on its own, many of them may pass through one node at once.
+    outgoing = _outgoing(edges, min(known.count(), MANY_PARTNERS) if "origin" in keys else 1)
     for horizon in count(HOPS_PER_PASS, HOPS_PER_PASS):
         found = best(union_all(_hops(outgoing, frontier, best)))
         rivals = known.select(*(F.col(key).alias(f"_{key}") for key in keys), merit.alias("_merit"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakesteward.sources.files import Location
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 
 
@@ -46,7 +47,8 @@ class Dataset:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
-        return reader.parquet(self._path("{" + name + "}"))
+        is_file = Location(self.spark, self._path(name)).is_file()
+        return reader.parquet(self._path("{" + name + "}" if is_file else name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -25,6 +25,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        return self.exists() and self.file_system.getFileStatus(self.hadoop_path).isFile()
+
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds nothing, without listing all of it."""
         return not (

@@ -84,6 +84,13 @@ def test_landed_events_lie_by_day_and_a_resent_file_adds_nothing(spark, tmp_path
     assert all("/event_date=2025-03-0" in name for name in landed.inputFiles())
 
 
+def test_a_feed_may_be_partitioned_by_day(spark, tmp_path, awkward_dir):
+    log = spark.read.parquet(f"{awkward_dir}/audit_log.parquet")
+    log.write.partitionBy("event_date").parquet(str(tmp_path / "audit_log.parquet"))
+    landed = jobs.ingest_audit_stream(spark, str(tmp_path))
+    assert_same_rows(landed, run_sql(sql.INGEST_AUDIT_STREAM_SQL, awkward_dir))
+
+
 def test_a_late_event_unites_two_sessions_across_midnight(spark, tmp_path, workspace):
     def sessions_after(*minutes: int) -> list[tuple]:
         events = [audit_event(minute, march(2, 0, minute), "ann") for minute in minutes]
