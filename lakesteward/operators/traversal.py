@@ -106,10 +106,11 @@ def _outgoing(edges: DataFrame, rows_per_node: int = 1) -> SaltedTable:
 def _hops(
     outgoing: SaltedTable, frontier: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
 ) -> list[DataFrame]:
-    """The next frontiers. Thinning after each hop keeps diamonds from multiplying the rows."""
+    """The next frontiers. Thinning between hops keeps diamonds from multiplying the rows."""
     frontiers = []
-    for _ in range(HOPS_PER_PASS):
+    for hops_left in reversed(range(HOPS_PER_PASS)):
         moved = outgoing.join(frontier).drop("node").withColumnRenamed("target", "node")
-        frontier = thin_out(moved.withColumn("depth", F.col("depth") + 1))
+        moved = moved.withColumn("depth", F.col("depth") + 1)
+        frontier = thin_out(moved) if hops_left else moved
         frontiers.append(frontier)
     return frontiers

@@ -21,9 +21,10 @@ EXAMPLE_COLUMNS = 3
 def draft_column_comments(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     """One draft per undescribed column.
 
-    The best basis is the nearest described column that it derives from (``lineage``). Next comes
-    the usual description of columns with its name, or with the end of its name (``namesake``).
-    Failing both, the name is spelled out (``name``).
+    The best basis is the nearest described column that it derives from, if that has the same name
+    (``lineage``). Next comes the usual description of columns with its name, or with the end of its
+    name (``namesake``). After that the draft only cites the source column (``derivation``), and
+    failing all three it spells out the name (``name``).
     """
     columns = materialize(
         assets.listed_columns(tables).select(
@@ -35,9 +36,9 @@ def draft_column_comments(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     typed = F.concat(F.lit("("), F.col("data_type"), F.lit(")"))
     from_name = _draft(F.concat_ws(" ", "phrase", typed), "name", F.col("column_name"))
     return (
-        undescribed.join(_inherited_drafts(described, lineage), COLUMN_KEY, "left")
+        undescribed.join(_lineage_drafts(described, lineage), COLUMN_KEY, "left")
         .join(_namesake_drafts(described, undescribed), "phrase", "left")
-        .select(*COLUMN_KEY, F.coalesce("inherited", "namesake", from_name).alias("draft"))
+        .withColumn("draft", F.coalesce("inherited", "namesake", "derivation", from_name))
         .select(*COLUMN_KEY, "draft.*")
     )
 
@@ -92,13 +93,21 @@ def draft_table_comments(tables: DataFrame, lineage: DataFrame) -> DataFrame:
     )
 
 
-def _inherited_drafts(described: DataFrame, lineage: DataFrame) -> DataFrame:
-    origins = described.select(
-        column_node().alias("origin"),
-        _draft(F.col("comment"), "lineage", dotted(*COLUMN_KEY)).alias("inherited"),
+def _lineage_drafts(described: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Per column with a described source, its ``inherited`` draft, if any, and ``derivation``."""
+    origins = described.select(column_node().alias("origin"), "comment")
+    source, comment = dotted("origin.table_full_name", "origin.column_name"), F.col("comment")
+    is_copy = F.col("node.column_name") == F.col("origin.column_name")
+    citation = F.format_string("Derived from %s (%s)", "origin.column_name", comment)
+    return (
+        nearest_origin(column_edges(lineage), origins.select("origin"))
+        .join(origins, "origin")
+        .select(
+            "node.*",
+            F.when(is_copy, _draft(comment, "lineage", source)).alias("inherited"),
+            _draft(citation, "derivation", source).alias("derivation"),
+        )
     )
-    derived = nearest_origin(column_edges(lineage), origins.select("origin"))
-    return derived.join(origins, "origin").select("node.*", "inherited")
 
 
 def _namesake_drafts(described: DataFrame, undescribed: DataFrame) -> DataFrame:
@@ -124,7 +133,9 @@ def _namesake_drafts(described: DataFrame, undescribed: DataFrame) -> DataFrame:
 
 
 def _spelled_out(name: Column) -> Column:
-    return F.coalesce(F.nullif(F.array_join(words(name), " "), F.lit("")), name)
+    """The words of a name without its serial numbers, or the name itself if it has none."""
+    telling = F.filter(words(name), lambda word: ~word.rlike("^[0-9]+$"))
+    return F.coalesce(F.nullif(F.array_join(telling, " "), F.lit("")), name)
 
 
 def _and_more(count: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from lakesteward.sources.files import Location
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 
+# A larger backlog is worked off in several batches, so that a stop loses the work of only one.
+BYTES_PER_BATCH = 2**40
+
 
 class TableSource(Protocol):
     """Anything that serves tables by name: a dataset, a workspace or a warehouse."""
@@ -46,6 +49,8 @@ class Dataset:
         reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         is_file = Location(self.spark, self._path(name)).is_file()
         return reader.parquet(self._path("{" + name + "}" if is_file else name))

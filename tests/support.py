@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward.plans.catalog.assets import OWNER_COLUMNS, TABLE_NAME_PARTS
 from lakesteward.plans.orders.model import ORDER_TABLES
@@ -91,6 +91,15 @@ def plan_of(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks, as when its executors are lost."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def march(day: float, hours: float = 0, minutes: float = 0) -> datetime:
     """A time in March 2025, the month that the default report dates refer to."""
     return datetime(2025, 3, 1) + timedelta(days=day - 1, hours=hours, minutes=minutes)

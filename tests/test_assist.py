@@ -112,19 +112,22 @@ def test_suggested_groups_recover_teams_that_they_were_not_told_of(spark):
 
 def test_drafts_prefer_lineage_to_namesakes_to_names(spark, tables):
     described = [("pay", "int", "Monthly pay"), ("qty", "int", "Units")]
+    undescribed = ["pay", "wage", ("max_qty_2", "int", " "), "zipCode"]
     data_dir = tables(
         catalog_tables=[
             catalog_entry("a.b.staff", *described, comment="People"),
-            catalog_entry("a.b.copy", "wage", ("max_qty", "int", " "), "zipCode", comment="\n"),
+            catalog_entry("a.b.bills", ("pay", "int", "Amount due"), comment="Bills"),
+            catalog_entry("a.b.copy", *undescribed, comment="\n"),
         ],
-        lineage_log=[("a.b.staff", "a.b.copy", march(1), "pay", "wage")],
+        lineage_log=[("a.b.staff", "a.b.copy", march(1), "pay", to) for to in ("pay", "wage")],
     )
     *columns, table = rows_of(
         jobs.draft_asset_comments(spark, data_dir), "column_name", "basis", "draft_comment"
     )
     assert columns == [
-        ("max_qty", "namesake", "Units (max)"),
-        ("wage", "lineage", "Monthly pay"),
+        ("max_qty_2", "namesake", "Units (max)"),
+        ("pay", "lineage", "Monthly pay"),
+        ("wage", "derivation", "Derived from pay (Monthly pay)"),
         ("zipCode", "name", "zip code (int)"),
     ]
     assert "Built from a.b.staff (People)" in table[-1]

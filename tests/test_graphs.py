@@ -8,7 +8,7 @@ import pytest
 
 from lakesteward.operators import components, traversal
 from lakesteward.sources.dataset import literal_rows
-from tests.support import rows_of
+from tests.support import lose_executor_state, rows_of
 
 PATHS = (
     range(14),  # A chain that takes several passes,
@@ -66,6 +66,13 @@ def test_each_origin_reaches_every_node_by_its_shortest_path(spark, edges, any_s
     )
 
 
+def test_a_deep_search_outlives_everything_that_the_executors_held(spark):
+    chain = spark.range(37).selectExpr("int(id) AS source", "int(id + 1) AS target")
+    found = traversal.reach_of_each(traversal.simple_edges(chain), origins(spark, 0))
+    lose_executor_state(spark)
+    assert rows_of(found, "node", "depth") == [(node, node) for node in range(1, 38)]
+
+
 def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges):
     starts = (20, 8, 2, 31)
     nearest = {

@@ -12,7 +12,7 @@ from lakesteward.operators.ranking import ranked, top_per_group
 from lakesteward.operators.subset import subset_parents
 from lakesteward.operators.timeline import look_back, merge_spans, trailing_totals
 from lakesteward.sources.dataset import literal_rows
-from tests.support import march, plan_of, rows_of
+from tests.support import lose_executor_state, march, plan_of, rows_of
 
 TIMED = "key int, time timestamp_ntz"
 
@@ -39,6 +39,7 @@ def test_ranks_have_no_gaps_however_they_are_computed(spark, single_task_rows):
         (F.col("id") * 7 % size).alias("score"), F.sha1(F.col("id").cast("string")).alias("padding")
     )
     result = ranked(rows, [F.desc("score")], single_task_rows)
+    lose_executor_state(spark)
     assert result.where(F.col("rank") + F.col("score") == size).count() == size
 
 
