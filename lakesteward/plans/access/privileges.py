@@ -66,11 +66,7 @@ def user_rights(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFr
     )
     holdings = materialize(_holdings(tables, grants.where(is_select), usage))
     seats = materialize(_seats(holdings, members, usage))
-    return (
-        _adding_usage(fan_out(seats, holdings, ["principal", "open_scope"]))
-        .groupBy("email", "table_full_name")
-        .agg(*pooled_rights(), F.bool_or("is_owner").alias("is_owner"))
-    )
+    return _pooled_with_usage(fan_out(seats, holdings, HOLDING_KEY), "email", "table_full_name")
 
 
 def effective_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> DataFrame:
@@ -98,45 +94,56 @@ def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     return granted.select("principal", *granted_rights()).unionByName(owned)
 
 
-def _adding_usage(rows: DataFrame) -> DataFrame:
+def _pooled_with_usage(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the rights and ownership of all its rows, with those in their ``usage`` added."""
     added = {right: F.col(right) | F.col("usage")[right].eqNullSafe(True) for right in READ_RIGHTS}
-    return rows.withColumns(added).drop("usage")
+    is_owner = F.bool_or("is_owner").alias("is_owner")
+    return rows.withColumns(added).groupBy(*keys).agg(*pooled_rights(), is_owner)
 
 
 def _holdings(tables: DataFrame, select_grants: DataFrame, usage: DataFrame) -> DataFrame:
     """Each table with the principals that own or may select from it, and their own rights.
 
-    ``open_scope`` is the innermost object whose use depends on the user's other principals. That
-    is the catalog, or the schema if this principal itself may not use it.
+    Each row names an object whose use may come from a user's other principals: the catalog and, in
+    a second row, the schema if this principal itself may not use it.
     """
     scoped = assets.with_scopes(tables.select(*TABLE_NAME_PARTS))
     selectors = fan_out(scoped, select_grants, OBJECT_KEY).select(
         *TABLE_NAME_PARTS, "principal", *granted_rights(), F.lit(False).alias("is_owner")
     )
     holders = selectors.unionByName(owner_rights(tables).withColumn("is_owner", F.lit(True)))
-    schema = schema_of("table_full_name")
-    open_scope = F.when(F.col("uses_schema"), F.col("table_catalog")).otherwise(schema)
+    schema = F.col("securable")
+    open_objects = F.array(
+        assets.scope("CATALOG", catalog_of(schema)),
+        F.when(~F.col("uses_schema"), assets.scope("SCHEMA", schema)),
+    )
     return (
         assets.named_tables(holders)
-        .withColumns({"securable_type": F.lit("SCHEMA"), "securable": schema})
-        .join(usage, HOLDING_KEY, "left")
-        .transform(_adding_usage)
-        .withColumn("open_scope", open_scope)
-        .select("principal", "open_scope", "table_full_name", *READ_RIGHTS, "is_owner")
+        .withColumn("securable", schema_of("table_full_name"))
+        .join(usage.where(F.col("securable_type") == "SCHEMA"), ["principal", "securable"], "left")
+        .transform(_pooled_with_usage, "principal", "securable", "table_full_name")
+        .select(
+            "principal",
+            F.inline(F.array_compact(open_objects)),
+            "table_full_name",
+            *READ_RIGHTS,
+            "is_owner",
+        )
     )
 
 
 def _seats(holdings: DataFrame, members: DataFrame, usage: DataFrame) -> DataFrame:
-    """The users behind each principal and open scope, with the ``usage`` that they have there."""
-    asked = holdings.select("principal", "open_scope").distinct()
+    """The users behind each holding principal, with the ``usage`` that they have of its object.
+
+    At a catalog every user is kept, so that each pair of user and table turns up.
+    """
+    asked = holdings.select(*HOLDING_KEY).distinct()
     seats = fan_out(user_principals(members), asked, ["principal"])
-    name = F.col("open_scope")
-    levels = F.array(
-        assets.scope("CATALOG", catalog_of(name)),
-        F.when(name.contains("."), assets.scope("SCHEMA", name)),
+    seats = seats.withColumnRenamed("principal", "holder")
+    found = join_held(seats, members, usage, OBJECT_KEY, any_principal=True)
+    return (
+        union_all([seats.where(F.col("securable_type") == "CATALOG"), found])
+        .select(*seats.columns, "usage.*")
+        .groupBy("email", F.col("holder").alias("principal"), *OBJECT_KEY)
+        .agg(F.struct(*pooled_rights()).alias("usage"))
     )
-    seat = F.struct(*seats.columns).alias("seat")
-    questions = seats.select(seat, "email", F.inline(F.array_compact(levels)))
-    found = join_held(questions, members, usage, OBJECT_KEY, any_principal=True)
-    pooled = F.struct(*pooled_rights()).alias("usage")
-    return union_all([seats, found.select("seat.*", "usage.*")]).groupBy(*seats.columns).agg(pooled)
