@@ -209,7 +209,8 @@ GOVERNED_CUSTOMER_READ_SQL = _protected(
 )
 
 _ON_CUSTOMERS = _applying(
-    _readers(_CUSTOMER_READERS), "b.table_full_name = 'main.sales_hub.customer'"
+    _readers(_CUSTOMER_READERS),
+    f"b.table_full_name = 'main.sales_hub.customer' AND column_name IN {_CUSTOMER_COLUMNS}",
 )
 
 CUSTOMER_ACCESS_REPORT_SQL = f"""
