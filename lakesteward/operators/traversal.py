@@ -3,22 +3,30 @@
 Edges are rows of ``source`` and ``target``; a node is any value that can be sorted, including a
 struct. Each pass takes several hops and is then written to the shared folder, which keeps plans
 short and lets the search survive the loss of executors.
+
+Most searches end within ``PLAIN_PASSES``. One that doesn't is given shortcuts of doubling length,
+at most one per node and length, so that a long chain takes a logarithmic number of further passes.
+Shortcuts stand for real walks and the search goes on until nothing improves, so it stays exact.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import repeat
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
+from lakesteward.operators.ranking import top_per_group
 from lakesteward.operators.skew import MANY_PARTNERS, SaltedTable
 from lakesteward.sources.scratch import materialize
 
 HOPS_PER_PASS = 4
+PLAIN_PASSES = 9
 
-# What a very deep search has found is gathered into one table at every multiple of this depth.
-GATHERING_DEPTH = 8 * HOPS_PER_PASS
+# Shortcuts grow fourfold in each of this many passes, up to some millions of edges.
+DOUBLING_PASSES = 11
 
 
 def simple_edges(flows: DataFrame) -> DataFrame:
@@ -34,19 +42,21 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 
 def reach_of_each(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``origin`` with each other ``node`` that it leads to, at the least ``depth``."""
-    seeds = origins.withColumn("node", F.col("origin"))
-    return _spread(edges, seeds, ["origin", "node"], ["depth"]).where(F.col("depth") > 0)
+    seeds = _at_depth_zero(origins.withColumn("node", F.col("origin")))
+    # Every origin is followed on its own, so many of them may pass through one node at once.
+    search = _Search(["origin", "node"], ["depth"], min(seeds.count(), MANY_PARTNERS))
+    return search.run(edges, seeds).where(F.col("depth") > 0)
 
 
 def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every other ``node`` that an origin leads to, with the nearest and then lowest ``origin``."""
-    seeds = origins.withColumn("node", F.col("origin"))
-    return _spread(edges, seeds, ["node"], ["depth", "origin"]).where(F.col("depth") > 0)
+    seeds = _at_depth_zero(origins.withColumn("node", F.col("origin")))
+    return _Search(["node"], ["depth", "origin"]).run(edges, seeds).where(F.col("depth") > 0)
 
 
 def lowest_origin(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every ``node`` with the lowest ``origin`` value among the seeds that are it or lead to it."""
-    improvements = _spread(edges, seeds, ["node"], ["origin", "depth"])
+    improvements = _Search(["node"], ["origin", "depth"]).run(edges, _at_depth_zero(seeds))
     return improvements.groupBy("node").agg(F.min("origin").alias("origin"))
 
 
@@ -57,60 +67,135 @@ def longest_depths(edges: DataFrame) -> DataFrame:
     subset of those for k - 1; a node's depth is the last k to hold it, and once the set stops
     shrinking, only such endless nodes are left.
     """
-    outgoing = _outgoing(edges)
+    walk, outgoing = _Search(["node"], ["depth"]), SaltedTable(_steps(edges), ["node"])
     frontier = edges.select(F.col("target").alias("node"), F.lit(1).alias("depth")).distinct()
-    settled = []
-    for horizon in count(1 + HOPS_PER_PASS, HOPS_PER_PASS):
-        walked = union_all([frontier, *_hops(outgoing, frontier, lambda rows: rows.distinct())])
+    settled, horizon = [], 1
+    for _ in range(PLAIN_PASSES):
+        horizon += HOPS_PER_PASS
+        walked = frontier.unionByName(walk.hops(outgoing, frontier))
         deepest = materialize(walked.groupBy("node").agg(F.max("depth").alias("depth")))
         settled.append(deepest.where(F.col("depth") < horizon))
         frontier = deepest.where(F.col("depth") == horizon)
         if deepest.where(F.col("depth") == horizon - 1).isEmpty():
             return union_all([*settled, frontier.drop("depth")])
+    return union_all([*settled, _depths_beyond(edges, frontier, horizon)])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Carries rows along edges for as long as they improve on what is known for their ``keys``.
+
+    Rows have a ``node`` and a ``depth``, which ``advance`` combines with the length of each step.
+    Lower is better in the ``preference`` columns.
+    """
+
+    keys: Sequence[str]
+    preference: Sequence[str]
+    rows_per_node: int = 1
+    advance: Callable[[Column, Column], Column] = add
+
+    def run(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The seeds and their improvements. If depth is preferred first, one row per key."""
+        outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
+        frontier = known = seeds
+        for passes in range(1, PLAIN_PASSES + 1):
+            improved = self._improvements(outgoing, frontier, known)
+            known = known.unionByName(improved)
+            frontier = improved.where(F.col("depth") == passes * HOPS_PER_PASS)
+            if frontier.isEmpty():
+                return known
+        return self.finish_with_shortcuts(edges, frontier, known)
+
+    def finish_with_shortcuts(
+        self, edges: DataFrame, frontier: DataFrame, known: DataFrame
+    ) -> DataFrame:
+        """The best row per key, going on from the frontier until nothing improves any more."""
+        ever_longer = _steps_with_shortcuts(edges)
+        while not frontier.isEmpty():
+            outgoing = SaltedTable(next(ever_longer), ["node"], self.rows_per_node)
+            frontier = self._improvements(outgoing, frontier, known)
+            known = materialize(self._best(known.unionByName(frontier)))
+        return known
+
+    def hops(self, outgoing: SaltedTable, frontier: DataFrame) -> DataFrame:
+        """All that one pass reaches. Thinning between hops keeps diamonds from multiplying rows."""
+        depth = self.advance(F.col("depth"), F.col("length"))
+        reached = []
+        for hops_left in reversed(range(HOPS_PER_PASS)):
+            moved = outgoing.join(frontier).withColumns({"node": F.col("target"), "depth": depth})
+            frontier = self._best(moved) if hops_left else moved.select(*frontier.columns)
+            reached.append(frontier)
+        return union_all(reached)
+
+    def _improvements(
+        self, outgoing: SaltedTable, frontier: DataFrame, known: DataFrame
+    ) -> DataFrame:
+        rivals = known.select(
+            *(F.col(key).alias(f"_{key}") for key in self.keys), self._merit.alias("_merit")
+        )
+        same_key = (F.col(key) == F.col(f"_{key}") for key in self.keys)
+        is_no_better = [*same_key, self._merit >= F.col("_merit")]
+        found = self._best(self.hops(outgoing, frontier))
+        return materialize(found.join(rivals, is_no_better, "left_anti"))
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        first, *others = self.preference
+        winners = rows.groupBy(*self.keys).agg(F.min(self._merit).alias(first))
+        return winners.select(*self.keys, f"{first}.*") if others else winners
+
+    @property
+    def _merit(self) -> Column:
+        first, *others = self.preference
+        return F.struct(*self.preference) if others else F.col(first)
+
+
+def _at_depth_zero(seeds: DataFrame) -> DataFrame:
+    return materialize(seeds.withColumn("depth", F.lit(0)))
+
+
+def _steps(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
+
+
+def _steps_with_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """The steps for each further pass: the edges and all shortcuts found so far.
+
+    Each node keeps one jump, which it extends by that of the node where it lands. A jump must land
+    where another starts, so side branches wither from their tips and stop luring jumps astray.
+    """
+
+    def longest(steps: DataFrame) -> DataFrame:
+        order = [F.desc("length"), "target"]
+        return materialize(top_per_group(steps, ["node"], order, 1).drop("rank"))
+
+    def doubled(jumps: DataFrame) -> DataFrame:
+        twice = jumps.join(jumps.toDF("target", "beyond", "rest"), "target").select(
+            "node", "beyond", F.col("length") + F.col("rest")
+        )
+        starts = jumps.select(F.col("node").alias("target"))
+        return longest(plain.union(twice).join(starts, "target", "left_semi"))
 
+    steps = plain = _steps(edges)
+    jumps = longest(plain)
+    for _ in range(DOUBLING_PASSES):
+        halfway = doubled(jumps)
+        jumps = doubled(halfway)
+        steps = union_all([steps, halfway, jumps])
+        yield steps
+    yield from repeat(steps)
 
-def _spread(
-    edges: DataFrame, seeds: DataFrame, keys: Sequence[str], preference: Sequence[str]
-) -> DataFrame:
-    """Carry seed rows along edges for as long as they improve on what is known for their keys.
 
-    Rows are ``origin``, ``node`` and ``depth``; lower is better in the ``preference`` columns.
-    All improvements are returned. If depth is preferred first, a key improves only once.
+def _depths_beyond(edges: DataFrame, frontier: DataFrame, horizon: int) -> DataFrame:
+    """Finish ``longest_depths`` for the nodes that are at least ``horizon`` deep.
+
+    A walk with as many edges as there are such nodes must pass through a cycle. So every node
+    starts with that budget, walks use it up, and a node is endless if one arrives with none left.
     """
-    merit = F.struct(*preference) if len(preference) > 1 else F.col(preference[0])
-
-    def best(rows: DataFrame) -> DataFrame:
-        winners = rows.groupBy(*keys).agg(F.min(merit).alias(preference[0]))
-        return winners.select(*keys, f"{preference[0]}.*") if len(preference) > 1 else winners
-
-    frontier = known = materialize(seeds.withColumn("depth", F.lit(0)))
-    # Where every origin is followed on its own, many of them may pass through one node at once.
-    outgoing = _outgoing(edges, min(known.count(), MANY_PARTNERS) if "origin" in keys else 1)
-    for horizon in count(HOPS_PER_PASS, HOPS_PER_PASS):
-        found = best(union_all(_hops(outgoing, frontier, best)))
-        rivals = known.select(*(F.col(key).alias(f"_{key}") for key in keys), merit.alias("_merit"))
-        is_no_better = [*(F.col(key) == F.col(f"_{key}") for key in keys), merit >= F.col("_merit")]
-        improved = materialize(found.join(rivals, is_no_better, "left_anti"))
-        known = known.unionByName(improved)
-        frontier = improved.where(F.col("depth") == horizon)
-        if frontier.isEmpty():
-            return known
-        if horizon % GATHERING_DEPTH == 0:
-            known = materialize(known)
-
-
-def _outgoing(edges: DataFrame, rows_per_node: int = 1) -> SaltedTable:
-    return SaltedTable(edges.withColumnRenamed("source", "node"), ["node"], rows_per_node)
-
-
-def _hops(
-    outgoing: SaltedTable, frontier: DataFrame, thin_out: Callable[[DataFrame], DataFrame]
-) -> list[DataFrame]:
-    """The next frontiers. Thinning between hops keeps diamonds from multiplying the rows."""
-    frontiers = []
-    for hops_left in reversed(range(HOPS_PER_PASS)):
-        moved = outgoing.join(frontier).drop("node").withColumnRenamed("target", "node")
-        moved = moved.withColumn("depth", F.col("depth") + 1)
-        frontier = thin_out(moved) if hops_left else moved
-        frontiers.append(frontier)
-    return frontiers
+
+    def spend(left: Column, length: Column) -> Column:
+        return F.greatest(left - length, F.lit(0))
+
+    budget = frontier.count()
+    seeds = frontier.withColumn("depth", F.lit(budget))
+    spent = _Search(["node"], ["depth"], advance=spend).finish_with_shortcuts(edges, seeds, seeds)
+    return spent.withColumn("depth", F.when(F.col("depth") > 0, horizon + budget - F.col("depth")))

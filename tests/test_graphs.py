@@ -3,6 +3,7 @@
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -51,6 +52,13 @@ def edges(spark):
     return traversal.simple_edges(literal_rows(spark, flows, "source int, target int"))
 
 
+@pytest.fixture(params=["plain", "shortcuts"])
+def any_depth(request, monkeypatch) -> None:
+    """Runs a test twice, the second time with all but the first pass counting as deep."""
+    if request.param == "shortcuts":
+        monkeypatch.setattr(traversal, "PLAIN_PASSES", 1)
+
+
 def origins(spark, *nodes: int):
     return literal_rows(spark, [(node,) for node in nodes], "origin int")
 
@@ -66,14 +74,19 @@ def test_each_origin_reaches_every_node_by_its_shortest_path(spark, edges, any_s
     )
 
 
-def test_a_deep_search_outlives_everything_that_the_executors_held(spark):
-    chain = spark.range(37).selectExpr("int(id) AS source", "int(id + 1) AS target")
-    found = traversal.reach_of_each(traversal.simple_edges(chain), origins(spark, 0))
+def test_a_long_ring_takes_few_passes_and_outlives_the_executors(spark, monkeypatch):
+    write = Mock(wraps=traversal.materialize)
+    monkeypatch.setattr(traversal, "PLAIN_PASSES", 1)
+    monkeypatch.setattr(traversal, "materialize", write)
+    ring = spark.range(300).selectExpr("int(id) AS source", "int((id + 1) % 300) AS target")
+    dead_ends = ring.selectExpr("source", "-1 - source AS target")
+    found = traversal.reach_of_each(ring.union(dead_ends), origins(spark, 0)).where("node > 0")
     lose_executor_state(spark)
-    assert rows_of(found, "node", "depth") == [(node, node) for node in range(1, 38)]
+    assert rows_of(found, "node", "depth") == [(node, node) for node in range(1, 300)]
+    assert write.call_count < 35
 
 
-def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges):
+def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges, any_depth):
     starts = (20, 8, 2, 31)
     nearest = {
         node: min((depths_from(each)[node], each) for each in starts if node in depths_from(each))
@@ -87,7 +100,7 @@ def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges):
     )
 
 
-def test_longest_depths_are_null_on_and_after_a_cycle(edges):
+def test_longest_depths_are_null_on_and_after_a_cycle(edges, any_depth):
     def longest(node: int) -> int:
         return max((longest(source) + 1 for source, target in EDGES if target == node), default=0)
 
