@@ -53,10 +53,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Write a small text file, creating its folder if needed."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, creating its folder if needed."""
         stream = self.file_system.create(self.hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Only this process knows the name, so what bears it holds nothing but what this process wrote.
 _RUN_NAME = f"scratch_{uuid4().hex}"
 
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -44,7 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDER_OF_TABLE[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        folder = Location(table.sparkSession, _FOLDER_OF_TABLE.pop(table))
+        folder.file_system.delete(folder.hadoop_path, True)
 
 
 def release_scratch(spark: SparkSession) -> None:
