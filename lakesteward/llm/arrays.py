@@ -1,5 +1,7 @@
 """Small numpy building blocks for the work inside a task."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -64,6 +66,24 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def minimize(
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    lowest: np.ndarray | float = -np.inf,
+) -> np.ndarray:
+    """Descend by Adam with a falling step size, keeping the weights at or above ``lowest``."""
+    weights, momentum, energy = start, np.zeros_like(start), np.zeros_like(start)
+    for step in range(1, steps + 1):
+        slope = gradient(weights)
+        momentum += 0.1 * (slope - momentum)
+        energy += (slope**2 - energy) / min(step, 100)
+        move = rate * (1 - step / steps) * momentum / (np.sqrt(energy) + 1e-12)
+        weights = np.maximum(weights - move, lowest)
+    return weights
+
+
 def _doubling_steps(length: int) -> list[int]:
     """The shifts that grow runs of one into runs of ``length``, at most doubling each time."""
     return [min(1 << k, length - (1 << k)) for k in range((length - 1).bit_length())]

@@ -1,12 +1,33 @@
 """Each corpus operator applied to its whole table, reporting a digest in place of bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesteward.llm import phrase_dedup, suffix_dedup
+from lakesteward.llm import (
+    embedding_dedup,
+    html_extraction,
+    mixing,
+    packing,
+    phrase_dedup,
+    quality,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
+from lakesteward.llm.labels import is_held_out, toxicity_model_from_labels, trusted_documents
 from lakesteward.llm.rows import utf8
+from lakesteward.llm.token_ids import tokenizer_file
 from lakesteward.sources.dataset import Dataset
 
+SOURCE_WEIGHTS = (3, 1, 2)
+VOCABULARY = "word_bpe_49k.json"
+
+# What a record takes in a shard besides its text.
+RECORD_OVERHEAD_BYTES = 16
+
 
 def repeated_phrases(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Tell how many words each document loses to passages that an earlier document has."""
@@ -15,6 +36,20 @@ def repeated_phrases(spark: SparkSession, data_dir: str, min_words: int = 50) ->
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Place every document in one of some shards of near equal bytes, equal texts side by side."""
+    text = utf8("text")
+    records = _texts(spark, data_dir).select(
+        "doc_id",
+        (F.length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        _hex_digits(F.xxhash64(text)).alias("key"),
+    )
+    placed = sharding.assign_shards(records, shards, F.col("key"), F.col("size"))
+    return placed.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
     """Tell how many bytes each document loses to long strings that also start earlier."""
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
@@ -27,5 +62,78 @@ def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) ->
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from no label of the held-out fifth."""
+    docs = _texts(spark, data_dir)
+    model = toxicity_model_from_labels(docs, Dataset(spark, data_dir).table("labels"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, capacity: int = 4096, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokenize all documents and tell where each piece of them lies in the training sequences."""
+    path = tokenizer_file(VOCABULARY, tokenizer_dir)
+    return packing.pack_documents(_texts(spark, data_dir), path, capacity).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Sequence[float] = SOURCE_WEIGHTS,
+    budget: float = 1.5,
+    max_passes: float = 2,
+) -> DataFrame:
+    """Tell how many words a mix takes from each document, the sources taking weights in turn."""
+    docs = Dataset(spark, data_dir).table("documents")
+    mixed = mixing.mix_sources(docs, mixing.cyclic_weights(docs, weights), budget, max_passes)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def simhash_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near duplicates."""
+    groups = simhash.group_near_duplicates(_texts(spark, data_dir), shingle_words, max_distance)
+    return groups.withColumn("fingerprint", _hex_digits(F.col("fingerprint")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep those that read like the ones labelled as good."""
+    docs = _texts(spark, data_dir)
+    trusted = trusted_documents(docs, Dataset(spark, data_dir).table("labels"))
+    return quality.judge_quality(docs, quality.fit_quality(trusted, docs)).drop("text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
+    """Give every vector its number of near duplicates under the same label, and their group."""
+    vectors = Dataset(spark, data_dir).table("embeddings")
+    groups = embedding_dedup.group_similar_vectors(vectors, threshold)
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every web page."""
+    pages = Dataset(spark, data_dir).table("pages")
+    model = html_extraction.fit_extractor(html_extraction.starter_labels(pages))
+    return html_extraction.extract_main_text(pages, model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("documents").select("doc_id", "text")
+
+
+def _hex_digits(number: Column) -> Column:
+    return F.lpad(F.lower(F.hex(number)), 16, "0")

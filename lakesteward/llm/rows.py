@@ -41,9 +41,3 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of their values so that every run picks the same."""
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
-
-
-def documents_among(docs: DataFrame, labelled: DataFrame, limit: int) -> DataFrame:
-    """The documents with the ids of up to ``limit`` labelled rows, found without a shuffle."""
-    ids = bounded_sample(labelled.select("doc_id").distinct(), limit)
-    return docs.join(F.broadcast(ids), "doc_id", "left_semi")

@@ -124,8 +124,9 @@ class Tokens:
         chunks = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
         lengths = np.minimum(self.ends - self.starts, size)
         hashes = scrambled(chunks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        tokens, places = expand((lengths - 1) // 8)
-        offsets = 8 * (places + 1)
+        long = np.flatnonzero(lengths > 8)
+        which, places = expand((lengths[long] - 1) // 8)
+        tokens, offsets = long[which], 8 * (places + 1)
         rest = chunks[self.starts[tokens] + offsets]
         rest &= _LOW_BYTES[np.minimum(lengths[tokens] - offsets, 8)]
         np.add.at(hashes, tokens, scrambled(rest + GOLDEN * offsets.astype(np.uint64)))
@@ -138,6 +139,14 @@ class Tokens:
         tokens_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         return pc.dictionary_encode(tokens_and_gaps[::2]).indices.to_numpy()
 
+    def first_uses(self) -> "Tokens":
+        """Only the tokens that haven't come earlier in their text."""
+        keys = self.hashes + self.owners.view(np.uint64)
+        order = np.argsort(keys)
+        firsts = np.sort(np.minimum.reduceat(order, np.flatnonzero(opens_run(keys[order]))))
+        bounds = np.searchsorted(firsts, self.bounds)
+        return Tokens(self.texts, self.starts[firsts], self.ends[firsts], bounds)
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first token of every run of ``length`` tokens within one text."""
         owners, places = expand(np.maximum(self.counts - length + 1, 0))
