@@ -25,6 +25,7 @@ SURROUNDING_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 SURROUNDING_TAGS = frozenset("aside dialog footer menu nav".split())
 
+_DISCOUNTS = {"around": 0.01, "post": 0.2}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENTENCE_ENDS = tuple(".!?…:\"”»)。！？")
 
@@ -36,7 +37,11 @@ def node_features(nodes: list[Node]) -> list[list[int]]:
     links = _subtree_sums(nodes, [node.link_chars for node in nodes])
     titles = _subtree_sums(nodes, [node.tag == "h1" and not node.text for node in nodes])
     controls = _subtree_sums(nodes, [node.has_controls for node in nodes])
-    places = _places(nodes, hints)
+    for at in _signed_posts(nodes):
+        if hints[at] != "around" and not titles[at]:
+            hints[at] = "post"
+    is_prose = [size >= 80 and 3 * linked < size for size, linked in zip(chars, links)]
+    places = _places(nodes, hints, is_prose, titles)
     unlinked = max(chars[0] - links[0], 1)
     return [
         _hashed(
@@ -67,6 +72,7 @@ def _hashed(tag, names, hint, place, size, linked, share, title, controls, sente
         f"{kind} place {place} linked {linked}",
         f"hint {hint}",
         f"hint {hint} place {place}",
+        f"{kind} place {place} share {share}",
         f"linked {linked}",
         f"share {share}",
         f"title {title} place {place}",
@@ -95,20 +101,40 @@ def _subtree_sums(nodes: list[Node], values: list) -> list:
     return values
 
 
-def _places(nodes: list[Node], hints: list[str]) -> list[str]:
+def _signed_posts(nodes: list[Node]) -> list[int]:
+    """The elements of two or three blocks that open with a name or the like, as comments do."""
+    blocks = _subtree_sums(nodes, [int(bool(node.text)) for node in nodes])
+    posts, is_signed = [], False
+    for at in range(len(nodes) - 1, 0, -1):
+        if nodes[at].text:
+            is_signed = len(nodes[at].text) < 30 and nodes[at].tag not in PROSE_TAGS
+        elif is_signed and 2 <= blocks[at] <= 3:
+            posts.append(at)
+    return posts
+
+
+def _places(
+    nodes: list[Node], hints: list[str], is_prose: list[bool], titles: list[int]
+) -> list[str]:
     """Where each node lies relative to the core, the container with the most prose of its own.
 
-    Prose counts for little under a name that suggests surroundings. A sibling of the core or of one
-    of its ancestors is a twin if it has the same markup, as the sections of an article do.
+    Prose counts for little under a name that suggests surroundings, and for more next to a title
+    or under a name that suggests an article. A sibling of the core or of one of its ancestors is a
+    twin if it is prose in the same markup, like the sections of an article.
     """
     containers, weights, prose = [0], [1.0], [0.0] * len(nodes)
+    with_elements = {node.parent for node in nodes if not node.text}
     for at, node in enumerate(nodes[1:], 1):
-        is_container = not node.text and node.tag not in PROSE_TAGS
+        is_layout_cell = node.tag == "td" and at in with_elements
+        is_container = is_layout_cell or not (node.text or node.tag in PROSE_TAGS)
         containers.append(at if is_container else containers[node.parent])
-        weights.append(weights[node.parent] * (0.01 if hints[at] == "around" else 1))
+        weights.append(weights[node.parent] * _DISCOUNTS.get(hints[at], 1))
         prose[containers[at]] += weights[at] * (len(node.text) - node.link_chars)
+    follows_title = False
     for at, node in enumerate(nodes):
-        if node.tag == "h1" and not node.text or hints[at] == "article":
+        is_opening = follows_title and bool(node.text) and is_prose[at] and node.tag != "h1"
+        follows_title = node.tag == "h1" or (follows_title and not (is_opening or node.link_chars))
+        if is_opening or (node.tag == "h1" and not node.text) or hints[at] == "article":
             prose[containers[at]] *= 4
     core = max(range(len(nodes)), key=prose.__getitem__)
 
@@ -121,9 +147,13 @@ def _places(nodes: list[Node], hints: list[str]) -> list[str]:
         if at == core or at in toward_core:
             places.append("core" if at == core else "above")
         elif node.parent in toward_core:
-            other = nodes[toward_core[node.parent]]
-            is_twin = (node.tag, node.names) == (other.tag, other.names)
-            side = "twin" if is_twin else "before" if at < core else "after"
+            other = toward_core[node.parent]
+            if at < core and titles[other]:
+                side = "ahead of the title"
+            elif is_prose[at] and (node.tag, node.names) == (nodes[other].tag, nodes[other].names):
+                side = "twin"
+            else:
+                side = "before" if at < core else "after"
             scope = "article" if in_article[node.parent] else "box" if node.parent else "page"
             places.append(f"{side} in {scope}")
         else:

@@ -21,10 +21,14 @@ class _Composer:
         self.blocks: list[str] = []
         self._random = random
         self._pick = lambda *options: random.choice(options)
-        self._markup = self._pick("tags", "tags", "names", "names", "anonymous")
+        self._markup = self._pick("tags", "tags", "names", "names", "opaque names", "no names")
 
     def page(self) -> str:
         body = self._article()
+        if self._chance(0.1):
+            cells = _box("td", "", self._links()) + _box("td", "", body)
+            legal = _box("td", "", f"&copy; {self._words(1, 9)}")
+            body = _box("table", "", _box("tr", "", cells) + _box("tr", "", legal))
         for _ in range(self._pick(0, 1, 1, 2, 3)):
             name = self._pick(self._name(ARTICLE_WORDS), self._word(), "wrap has-sidebar")
             tag = self._pick(*["div"] * 8, "form", "main" if self._markup == "tags" else "section")
@@ -47,7 +51,7 @@ class _Composer:
         if self._chance(0.3):
             body = _box("div", self._name(ARTICLE_WORDS), body)
         tag = self._pick("article", "article", "main") if self._markup == "tags" else "div"
-        whole = title + body + self._surroundings(1)
+        whole = title + body + self._surroundings(1, is_inset=True)
         return whole if self._chance(0.1) else _box(tag, self._name(ARTICLE_WORDS), whole)
 
     def _passage(self) -> str:
@@ -94,7 +98,8 @@ class _Composer:
             elif is_inset and kind not in ("links", "form"):
                 name = self._pick(*sorted(SURROUNDING_WORDS))
                 tag = self._pick(tag, "p") if "<p" not in inner else tag
-            parts.append(_box(tag, name, inner))
+            is_bare = kind == "links" and not heading and self._chance(0.3)
+            parts.append(inner if is_bare else _box(tag, name, inner))
         return "".join(parts)
 
     def _comments(self) -> str:
@@ -123,7 +128,8 @@ class _Composer:
         return _box(tag, "", text)
 
     def _name(self, telling: set[str]) -> str:
-        return self._word() if self._markup == "anonymous" else self._pick(*sorted(telling))
+        untelling = {"opaque names": self._word(), "no names": ""}
+        return untelling.get(self._markup, self._pick(*sorted(telling)))
 
     def _link(self, least: int, most: int) -> str:
         return f' <a href="/">{self._words(least, most)}</a>'
