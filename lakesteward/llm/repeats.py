@@ -9,7 +9,7 @@ into *stretches* of windows with one anchor. Two things follow, and neither lose
 - Equal windows meet if the other stretches are dealt to shards by anchor.
 
 An anchor too common for one shard is dealt over several. Each of them settles the repeats that it
-can see, and the windows left over meet again, now dealt by their whole content. So a passage found
+can see, and the windows left over meet again, now dealt by all of their tokens. So a passage found
 in a third of all documents reaches that second meeting once per shard, not once per document.
 """
 
@@ -98,15 +98,14 @@ class RepeatSearch:
 
     def _second_meeting(self, undecided: DataFrame) -> DataFrame:
         """The repeats among the windows of spread anchors that no single shard could settle."""
-        singles = map_partitions(
-            undecided, self._single_windows, f"{_KEY_SCHEMA}, start int, content binary"
-        )
+        schema = f"{_KEY_SCHEMA}, start int, content binary, digest long"
+        singles = map_partitions(undecided, self._single_windows, schema)
         windows = stored(
-            singles.groupBy(*DOCUMENT_KEY, "content").agg(
+            singles.groupBy(*DOCUMENT_KEY, "content", "digest").agg(
                 F.min("start").alias("start"), F.collect_set("start").alias("starts")
             )
         )
-        shard = F.pmod(F.xxhash64("content"), F.lit(_shards_for(windows.count())))
+        shard = F.pmod(F.xxhash64("digest"), F.lit(_shards_for(windows.count())))
         repeats = self._judged(
             windows.drop("starts").withColumns({"shard": shard, "spread": F.lit(False)})
         )
@@ -142,7 +141,8 @@ class RepeatSearch:
                 rows, firsts = tokens.windows(self.window)
                 starts, ends = self._byte_ranges(tokens, firsts, 1)
                 shift = batch["start"][part].to_numpy()[rows] - tokens.texts.bounds[rows]
-                yield [*_keys(batch[part], rows), starts + shift, tokens.texts.cut(starts, ends)]
+                content, digests = tokens.texts.cut(starts, ends), tokens.grams(self.window)[1]
+                yield [*_keys(batch[part], rows), starts + shift, content, digests.view(np.int64)]
 
     def _list_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
