@@ -6,8 +6,9 @@ multiplied, and only the pairs for which that bound reaches the threshold are co
 
 Equal vectors are compared once. The rest of a label is cut into tiles, each pair of which is a
 separate piece of work, so a large label spreads over the cluster. No link is missed, at the price
-of products that grow with the square of a label's distinct vectors. A pair of tiles reports counts
-and a spanning forest, never its pairs.
+of products that grow with the square of a label's distinct vectors. Only codes travel to those
+products; a full vector is fetched only where it may have a link. A pair of tiles then reports
+counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
@@ -23,9 +24,9 @@ from lakesteward.llm.clusters import local_roots, with_cluster_first
 from lakesteward.llm.rows import boxed, unboxed
 from lakesteward.llm.tasks import map_groups, map_partitions, stored
 
-VECTORS_PER_TILE = 2048
+VECTORS_PER_TILE = 4096
 
-_ROWS_PER_PRODUCT = 256
+_ROWS_PER_PRODUCT = 128
 
 # Single precision adds products of codes without error while the sums stay below 2**24.
 _EXACT_DIMENSIONS = 2**24 // 127**2
@@ -81,8 +82,14 @@ def group_similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFr
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    compare = partial(_compare_tiles, threshold)
-    found = stored(map_partitions(_tile_pairs(nodes), compare, "node long, links long, root long"))
+    suspects = map_partitions(
+        _tile_pairs(nodes),
+        partial(_screen_tiles, threshold),
+        "left_tile long, right_tile long, is_left boolean, node long",
+    )
+    fetched = suspects.join(nodes.select("node", "copies", "point.values"), "node")
+    confirm, pair = partial(_confirm_links, threshold), ["left_tile", "right_tile"]
+    found = stored(map_groups(fetched, pair, confirm, "node long, links long, root long"))
     links = found.where(F.col("node") != F.col("root")).select("node", "root").toDF("left", "right")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     clusters = with_cluster_first(nodes.join(degrees, "node", "left"), links)
@@ -116,52 +123,69 @@ def _tile_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def _tile_layout(dimensions: int) -> np.dtype:
-    numbers = [("node", "<i8"), ("copies", "<i8"), ("scales", "<f8"), ("errors", "<f8")]
-    return np.dtype([*numbers, ("units", "<f8", (dimensions,)), ("codes", "i1", (dimensions,))])
+    numbers = [("node", "<i8"), ("scales", "<f8"), ("errors", "<f8")]
+    return np.dtype([*numbers, ("codes", "i1", (dimensions,))])
 
 
-def _packed_tile(rows: pa.Table) -> list:
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
     values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    tile = np.empty(len(rows), _tile_layout(values.shape[1]))
-    tile["node"], tile["copies"] = rows["node"], rows["copies"]
-    tile["units"] = values / np.linalg.norm(values, axis=1, keepdims=True)
-    tile["codes"], tile["scales"], tile["errors"] = quantise(tile["units"])
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def _packed_tile(rows: pa.Table) -> list:
+    rows = rows.sort_by("node")
+    tile = np.empty(len(rows), _tile_layout(rows["dimensions"][0].as_py()))
+    tile["node"] = rows["node"]
+    tile["codes"], tile["scales"], tile["errors"] = quantise(_unit_vectors(rows))
     return [*(rows[name][:1] for name in ("group", "tile", "n", "dimensions")), [tile.tobytes()]]
 
 
-def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _screen_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Per pair of tiles, each named after its first node, the nodes that may have a link there."""
     for batch in batches:
         for dimensions, *pair in zip(*batch.columns):
             layout = _tile_layout(dimensions.as_py())
-            left, right = (np.frombuffer(tile.as_buffer(), layout) for tile in pair)
-            is_diagonal = left["node"][0] == right["node"][0]
-            both = left if is_diagonal else np.concatenate([left, right])
-            shift, links, roots = len(both) - len(right), np.zeros(len(both)), np.arange(len(both))
-            for ones, others in _linked_pairs(left, right, is_diagonal, threshold):
-                links += np.bincount(ones, right["copies"][others], len(both))
-                links += np.bincount(others + shift, left["copies"][ones], len(both))
-                roots = local_roots(len(both), roots[ones], roots[others + shift])[roots]
-            linked = np.flatnonzero(links)
-            yield both["node"][linked], links[linked].astype(np.int64), both["node"][roots[linked]]
-
-
-def _linked_pairs(
-    left: np.ndarray, right: np.ndarray, is_diagonal: bool, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked rows of two tiles, a strip of the left one at a time."""
-
-    def codes(tile: np.ndarray) -> Quantised:
-        return Quantised(*(tile[name] for name in Quantised._fields))
-
-    for top in range(0, len(left), _ROWS_PER_PRODUCT):
-        strip = left[top : top + _ROWS_PER_PRODUCT]
-        linked = cosine_upper_bounds(codes(strip), codes(right)) >= threshold
-        if is_diagonal:
-            linked = np.triu(linked, top + 1)
+            tiles = [np.frombuffer(tile.as_buffer(), layout) for tile in pair]
+            left, right = (Quantised(*(tile[name] for name in Quantised._fields)) for tile in tiles)
+            names = [tile["node"][0] for tile in tiles]
+            in_left, in_right = (np.zeros(len(tile), bool) for tile in tiles)
+            for top, possible in _possible_links(left, right, threshold):
+                if names[0] == names[1]:
+                    possible = np.triu(possible, top + 1)
+                in_left[top : top + len(possible)] = possible.any(axis=1)
+                in_right |= possible.any(axis=0)
+            nodes = np.concatenate([tiles[0]["node"][in_left], tiles[1]["node"][in_right]])
+            is_left = np.arange(len(nodes)) < in_left.sum()
+            yield [*(np.full(len(nodes), name) for name in names), is_left, nodes]
+
+
+def _confirm_links(threshold: float, suspects: pa.Table) -> tuple:
+    """Each suspect of one pair of tiles with the rows that it links to there, and a root."""
+    ids, copies, is_left = (suspects[name].to_numpy() for name in ("node", "copies", "is_left"))
+    units = _unit_vectors(suspects)
+    nodes, numbers = np.unique(ids, return_inverse=True)
+    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for top, linked in _possible_links(quantise(units[left]), quantise(units[right]), threshold):
+        strip = left[top : top + len(linked)]
+        if suspects["left_tile"][0] == suspects["right_tile"][0]:
+            linked &= ids[strip, None] < ids[right]
         for row in np.flatnonzero(linked.any(axis=1)):
             possible = np.flatnonzero(linked[row])
-            linked[row, possible] = right["units"][possible] @ strip["units"][row] >= threshold
-        ones, others = np.nonzero(linked)
-        yield top + ones, others
+            linked[row, possible] = units[right[possible]] @ units[strip[row]] >= threshold
+        ones, others = (side[places] for side, places in zip((strip, right), np.nonzero(linked)))
+        np.add.at(links, numbers[ones], copies[others])
+        np.add.at(links, numbers[others], copies[ones])
+        roots = local_roots(len(nodes), roots[numbers[ones]], roots[numbers[others]])[roots]
+    return nodes, links, nodes[roots]
+
+
+def _possible_links(
+    left: Quantised, right: Quantised, threshold: float
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Strip by strip of the left side, its first row and the pairs that the bound can't exclude."""
+    for top in range(0, len(left.codes), _ROWS_PER_PRODUCT):
+        strip = Quantised(*(part[top : top + _ROWS_PER_PRODUCT] for part in left))
+        yield top, cosine_upper_bounds(strip, right) >= threshold
