@@ -20,12 +20,14 @@ from lakesteward.streaming.runner import Pace
 
 SHOWN_ROWS = 20
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(arguments: Sequence[str] | None = None) -> None:
+
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then show the first rows of its result or write all of them."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     spark = build_session(options.master)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         result = job(spark, options.data_dir, **_job_arguments(spark, job, options))
         if options.output:
@@ -36,14 +38,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         release_scratch(spark)
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> ArgumentParser:
     """The options of every job, derived from its signature so that the two can't drift apart."""
     parser = ArgumentParser(prog="lakesteward", description="Governed analytics as Spark jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
-        command.add_argument("data_dir", help="folder with one <table>.parquet per input table")
+        command.add_argument(
+            "data_dir", help="folder with one <table>.parquet per input table, or schema:<name>"
+        )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--output", help="a new folder for the whole result")
         command.add_argument("--output-format", default="parquet", help="default: parquet")
@@ -62,6 +66,9 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         case "workspace":
             command.add_argument("--workspace", help="schema that keeps what the job stores")
             command.add_argument("--location", help="folder of that schema's tables")
+        case "lake":
+            command.add_argument("--lake", help="schema of the published lake tables")
+            command.add_argument("--lake-location", help="folder of that schema's tables")
         case "warehouse":
             command.add_argument("--warehouse", help="JDBC URL of the database with the facts")
             command.add_argument("--warehouse-schema", default="public", help="default: public")
@@ -106,6 +113,8 @@ def _job_arguments(
         match name:
             case "workspace" if options.workspace:
                 return Workspace(spark, options.workspace, options.location)
+            case "lake" if options.lake:
+                return Workspace(spark, options.lake, options.lake_location)
             case "warehouse" if options.warehouse:
                 return JdbcWarehouse(
                     spark,

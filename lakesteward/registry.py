@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,15 @@ from lakesteward.streaming import jobs as streaming
 
 _MODULES = (orders, factory, quality, access, catalog, sharing, audit, lineage, assist, streaming)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_MODULES)

@@ -57,10 +57,9 @@ def write_tables(folder: Path, records: Mapping[str, Iterable[Record]]) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in TABLE_NAMES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
