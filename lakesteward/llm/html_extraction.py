@@ -11,14 +11,14 @@ from itertools import compress, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.llm.page_features import FEATURE_BUCKETS, PROSE_TAGS, node_features
 from lakesteward.llm.page_layouts import composed_page
 from lakesteward.llm.page_tree import Node, parse_page
 from lakesteward.llm.rows import bounded_sample, boxed, unboxed, utf8
-from lakesteward.llm.tasks import map_partitions, per_text
+from lakesteward.llm.tasks import map_partitions, per_text, stored
 from lakesteward.llm.texts import Texts
 from lakesteward.llm.tree_model import TREE_SCHEMA, Forest, TreeModel
 from lakesteward.sources.dataset import literal_rows
@@ -32,8 +32,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 def fit_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> TreeModel:
     """Train on a sample of at most ``max_pages`` labelled pages; there must be at least one."""
-    small = labelled.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
-    sample = bounded_sample(small.select("html", "text"), max_pages)
+    sample = bounded_sample(labelled.where(_is_small()).select("html", "text"), max_pages)
     schema = f"{TREE_SCHEMA}, states array<int>"
     pages = sample.select(utf8("html").alias("html"), utf8("text").alias("text"))
     trees = map_partitions(pages, _labelled_trees, schema).toArrow()
@@ -49,9 +48,9 @@ def starter_labels(pages: DataFrame, sampled: int = 200, composed: int = 600) ->
     They are the pages of a sample whose markup leaves no doubt, having a single ``article`` with
     nothing but plain prose in it, and pages composed in other common layouts.
     """
-    small = pages.select("html").where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    small = bounded_sample(pages.select("html"), sampled).where(_is_small())
     declared = per_text(_declared_articles, "string", "html").alias("text")
-    own = bounded_sample(small, sampled).select("html", declared).where(F.col("text") != "")
+    own = stored(small.select("html", declared)).where(F.col("text") != "")
     others = map(composed_page, range(composed))
     return own.unionByName(literal_rows(pages.sparkSession, others, "html string, text string"))
 
@@ -67,6 +66,10 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     return unboxed(boxed(pages, text=text), text=F.col("text"))
 
 
+def _is_small() -> Column:
+    return F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES
+
+
 def _parsed(pages: Texts) -> list[list[Node]]:
     return [parse_page(html.decode(errors="replace")) for html in pages]
 

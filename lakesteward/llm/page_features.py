@@ -10,7 +10,8 @@ from lakesteward.llm.page_tree import HEADINGS, Node
 FEATURE_BUCKETS = 1 << 15
 
 PROSE_TAGS = HEADINGS | set(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td th thead tr"
+    " ul".split()
 )
 
 # Words that sites use in classes, ids and roles: for the parts around an article, and for it.

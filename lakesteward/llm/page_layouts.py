@@ -58,7 +58,7 @@ class _Composer:
         tag = self._pick(*["p"] * 7, "div")
         parts = [self._content(tag, self._prose(15, 120))]
         for _ in range(self._pick(0, 1, 3, 6)):
-            kind = self._pick(*["prose"] * 6, "heading", "quote", "list", "table", "figure", "other")
+            kind = self._pick(*["prose"] * 6, "heading", "quote", "list", "table", "figure", "box")
             if kind == "prose":
                 parts.append(self._content(tag, self._prose(1, self._pick(6, 40, 120))))
             elif kind == "heading":

@@ -39,5 +39,10 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of their values so that every run picks the same."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(limit)
+    """At most ``limit`` rows, chosen by a hash of their values so that every run picks the same.
+
+    The rows are thinned where they lie, so the task that picks among them gets few more than that.
+    """
+    lot = F.xxhash64(*rows.columns)
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)

@@ -82,7 +82,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one ``shard=N`` each, whose files in order of name follow the slots."""
+    """Write a new folder of ``shard=N`` folders, whose files by name follow the slots."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

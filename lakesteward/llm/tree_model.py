@@ -71,8 +71,10 @@ class TreeModel:
             excess = forest.edge_marginals(_log_potentials(scores, forest.shares)) - observed
             in_state_one = excess[:, :, 1]
             links = in_state_one - sigmoid(scores[:, :2]) * (excess[:, :, 0] + in_state_one)
-            slopes = [*links.T, forest.shares * in_state_one.sum(axis=1)]
-            totals = [np.bincount(forest.features, s[forest.feature_nodes], buckets) for s in slopes]
+            totals = [
+                np.bincount(forest.features, slopes[forest.feature_nodes], buckets)
+                for slopes in (*links.T, forest.shares * in_state_one.sum(axis=1))
+            ]
             return np.array(totals) + _WEIGHT_DECAY * weights
 
         return cls(minimize(gradient, np.zeros((3, buckets)), steps, rate=0.3))

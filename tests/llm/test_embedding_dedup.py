@@ -3,11 +3,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lakesteward.llm import embedding_dedup
+from lakesteward.llm import embedding_dedup, jobs
 from lakesteward.llm.embedding_dedup import cosine_upper_bounds, group_similar_vectors, quantise
+from lakesteward.llm.sql import EMBEDDING_GROUPS_SQL
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents
 from tests.llm.test_clusters import smallest_reachable
+from tests.support import assert_same_rows, run_sql, sample_dir
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 RESULTS = ("vec_id", "n_links", "component_id", "kept")
@@ -59,3 +61,8 @@ def test_odd_rows(spark):
 
 def test_no_vectors(spark):
     assert group_similar_vectors(documents(spark, [], SCHEMA)).count() == 0
+
+
+def test_job_agrees_with_its_sql(spark):
+    folder = sample_dir("sf0.01")
+    assert_same_rows(jobs.embedding_groups(spark, folder), run_sql(EMBEDDING_GROUPS_SQL, folder))

@@ -2,10 +2,12 @@ from collections import Counter
 
 import pytest
 
-from lakesteward.llm import repeats
+from lakesteward.llm import jobs, repeats
 from lakesteward.llm.phrase_dedup import remove_repeated_phrases
+from lakesteward.llm.sql import REPEATED_PHRASES_SQL
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents
+from tests.support import assert_same_rows, run_sql, sample_dir
 
 
 def brute_force(rows, length):
@@ -13,7 +15,7 @@ def brute_force(rows, length):
     for row in corpora.in_id_order(rows):
         words = (row[1] or "").encode().split()
         windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
-        gone = {at + i for at, window in enumerate(windows) if window in seen for i in range(length)}
+        gone = {at + i for at, each in enumerate(windows) if each in seen for i in range(length)}
         seen.update(windows)
         kept = b" ".join(word for at, word in enumerate(words) if at not in gone)
         results[row] = (row[0], len(words), len(gone), kept.decode())
@@ -48,3 +50,8 @@ def test_only_a_smaller_id_takes_words_away(spark):
 
 def test_no_documents(spark):
     assert remove_repeated_phrases(documents(spark, [])).count() == 0
+
+
+def test_job_agrees_with_its_sql(spark):
+    folder = sample_dir("sf0.01")
+    assert_same_rows(jobs.repeated_phrases(spark, folder), run_sql(REPEATED_PHRASES_SQL, folder))

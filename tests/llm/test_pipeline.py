@@ -15,7 +15,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     labelled = data.table("documents").join(data.table("labels"), "doc_id")
     toxic = labelled.where("toxic = 1 AND text LIKE '%idiot%'").orderBy("doc_id").first().text
     original, own, long = prose(random, 200), prose(random, 200), prose(random, 30_000)
-    texts = [original, toxic, original.replace(" ", "\n"), f"{own}#{original[:400]}", None, "", long]
+    texts = [original, toxic, original.replace(" ", "\n"), f"{own}#{original[:400]}"]
+    texts += [None, "", long]
     rows = [(at, text, None, "web", text and len(text)) for at, text in enumerate(texts)]
     rows += [rows[0], (None, "no id", "en", None, None)]
     docs = corpora.with_clashing_columns(documents(spark, rows, SCHEMA))
