@@ -5,8 +5,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = datetime(1970, 1, 1)
-
 
 def moment(value: date) -> Column:
     """A date or datetime as a zoneless timestamp literal."""
@@ -23,16 +21,6 @@ def microseconds_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
-def as_instant(time: Column) -> Column:
-    """A zoneless UTC time as a timestamp with a zone, which watermarks require."""
-    return F.timestamp_micros(microseconds_between(moment(EPOCH), time))
-
-
-def as_zoneless(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
-    return moment(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
-
-
 def within_days(day: Column, as_of: date, days: int) -> Column:
     """Whether ``day`` is at most ``days`` before ``as_of``. Later days qualify too."""
     return day >= F.lit(as_of - timedelta(days=days))

@@ -62,6 +62,27 @@ def signal_counts(audit: DataFrame, tags: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def hourly_counts(audit: DataFrame, tags: DataFrame) -> DataFrame:
+    """The ``event_count`` and ``last_event_time`` of each ``hour_start`` and signal."""
+    events = signal_candidates(audit).select(
+        F.window("event_time", "1 hour").start.alias("hour_start"),
+        "signal",
+        "table_full_name",
+        F.lit(1).alias("event_count"),
+        F.col("event_time").alias("last_event_time"),
+    )
+    per_table = per_hour(events, "table_full_name")
+    tagged = per_table.join(sensitive_tables(tags), "table_full_name", "left")
+    return per_hour(tagged.where(is_signal()))
+
+
+def per_hour(counts: DataFrame, *keys: str) -> DataFrame:
+    """Partial hourly counts added up per hour, signal and further keys."""
+    return counts.groupBy("hour_start", "signal", *keys).agg(
+        F.sum("event_count").alias("event_count"), F.max("last_event_time").alias("last_event_time")
+    )
+
+
 def alert_above(threshold: int) -> Column:
     """Whether a signal's count calls for an alert."""
     return (F.col("event_count") > threshold).alias("alert")

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.combine import attach_rollups, union_all
+from lakesteward.operators.combine import attach_rollups
 from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.audit.events import OBJECT_PARAM, param
 from lakesteward.plans.catalog.assets import COLUMN_KEY, named_tags
+from lakesteward.sources.change_log import ChangeLog
 from lakesteward.sources.dataset import literal_rows
-from lakesteward.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
 from lakesteward.sources.scratch import materialize
 from lakesteward.sources.workspace import Workspace
 
@@ -22,6 +22,11 @@ GOVERNED_TAGS = {
     "domain": ("procurement", "sales"),
     "layer": ("master", "transaction", "analytics"),
 }
+TAG_DESCRIPTIONS = {
+    "sensitivity": "How closely the data must be guarded",
+    "domain": "The part of the business that the data belongs to",
+    "layer": "How far the data has been refined",
+}
 
 TAG_REQUEST_ACTION = "requestTagChange"
 TAG_KEY = [*COLUMN_KEY, "tag_name"]
@@ -93,22 +98,15 @@ class TagStore:
     bring it back.
     """
 
-    def __init__(
-        self,
-        workspace: Workspace,
-        governed: GovernedTags = GOVERNED_TAGS,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, workspace: Workspace, governed: GovernedTags = GOVERNED_TAGS):
         self.workspace = workspace
         self.governed = governed
-        self.table = MergeTable(
-            workspace.folder("tags"), TAG_STORE_SCHEMA, hash_bucket(buckets, *COLUMN_KEY)
-        )
+        self.table = ChangeLog(workspace.folder("tags"), TAG_STORE_SCHEMA, _keep_latest)
 
     def start_from(self, tags: DataFrame) -> None:
         """Take over existing tags without validating them. Once that is done, this does nothing."""
-        existing = named_tags(tags).select(*TAG_KEY, "tag_value")
-        self.table.merge(existing, _keep_latest, change_id="start")
+        if not self.table.version():
+            self.table.upsert(named_tags(tags).select(*TAG_KEY, "tag_value"))
 
     def apply_requests(self, audit: DataFrame) -> None:
         """Apply the valid requests among these events; the rest go to ``rejected_tag_requests``."""
@@ -116,7 +114,7 @@ class TagStore:
         is_accepted = F.col("verdict") == ACCEPTED
         comment = "Tag requests that the latest merge refused, with the reason"
         self.workspace.save("rejected_tag_requests", requests.where(~is_accepted), comment)
-        self.table.merge(requests.where(is_accepted).drop("verdict"), _keep_latest)
+        self.table.upsert(requests.where(is_accepted).drop("verdict"))
 
     def current(self) -> DataFrame:
         """The tags that are present. A key whose definition is dropped lives on as a free key."""
@@ -132,6 +130,6 @@ class TagStore:
         )
 
 
-def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _keep_latest(rows: DataFrame) -> DataFrame:
     newest_first = [F.desc("event_time"), F.desc("event_id")]
-    return top_per_group(union_all([stored, changes]), TAG_KEY, newest_first, 1).drop("rank")
+    return top_per_group(rows, TAG_KEY, newest_first, 1).drop("rank")

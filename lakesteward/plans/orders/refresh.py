@@ -1,34 +1,34 @@
 """Keeping a stored customer summary current as orders arrive."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.operators.ranking import top_per_group
 from lakesteward.operators.subset import subset_children
 from lakesteward.plans.orders.model import Sales
 from lakesteward.plans.orders.summary import order_summary
-from lakesteward.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket, replace_by
+from lakesteward.sources.change_log import ChangeLog
 from lakesteward.sources.scratch import materialize
 from lakesteward.sources.workspace import Workspace
 
 SUMMARY_SCHEMA = """
     c_custkey bigint, c_name string, c_mktsegment string, nation string, order_count bigint,
     net_revenue decimal(38,2), total_quantity decimal(38,2), distinct_suppliers bigint,
-    distinct_parts bigint, change string"""
+    distinct_parts bigint, change string, version bigint"""
 
 
-def refreshable_summary(workspace: Workspace, buckets: int = DEFAULT_BUCKETS) -> MergeTable:
+def refreshable_summary(workspace: Workspace) -> ChangeLog:
     """The stored summary; ``change`` tells what the last load to touch a customer did."""
-    folder = workspace.folder("refreshed_order_summary")
-    return MergeTable(folder, SUMMARY_SCHEMA, hash_bucket(buckets, "c_custkey"))
+    return ChangeLog(workspace.folder("refreshed_order_summary"), SUMMARY_SCHEMA, _latest_rows)
 
 
-def store_baseline(summary: MergeTable, sales: Sales) -> None:
+def store_baseline(summary: ChangeLog, sales: Sales) -> None:
     """Fill the table from the orders known so far. Once that is done, this does nothing."""
-    rows = order_summary(sales).withColumn("change", F.lit("unchanged"))
-    summary.merge(rows, replace_by("c_custkey"), change_id="baseline")
+    if not summary.version():
+        summary.upsert(order_summary(sales).withColumn("change", F.lit("unchanged")))
 
 
-def refresh_customers(summary: MergeTable, sales: Sales, is_new: Column) -> None:
+def refresh_customers(summary: ChangeLog, sales: Sales, is_new: Column) -> None:
     """Upsert the customers who have lines in the orders that meet ``is_new``.
 
     Distinct counts and rounded revenue can't be added up, so those customers are recomputed from
@@ -40,4 +40,8 @@ def refresh_customers(summary: MergeTable, sales: Sales, is_new: Column) -> None
     their_orders = materialize(subset_children(orders, "o_custkey", materialize(buyers), "buyer"))
     change = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated")
     rebuilt = order_summary(sales._replace(orders=their_orders), change.alias("change"))
-    summary.merge(materialize(rebuilt.dropna(subset="change")), replace_by("c_custkey"))
+    summary.upsert(rebuilt.dropna(subset="change").withColumn("version", F.lit(summary.version())))
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    return top_per_group(rows, ["c_custkey"], [F.desc("version")], 1).drop("rank")

@@ -40,6 +40,15 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this place."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def make_private(self) -> None:
+        """Close a folder to all but its owner, on file systems that have permissions."""
+        owner_only = self.spark._jvm.org.apache.hadoop.fs.permission.FsPermission("700")
+        self.file_system.setPermission(self.hadoop_path, owner_only)
+
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The rows stored here; none if nothing has been written yet."""
         return self.spark.read.schema(schema).parquet(*([self.uri] if self.exists() else []))

@@ -11,22 +11,15 @@ from pyspark.sql import functions as F
 from lakesteward.sources.files import Location
 
 PARTITION = "part"
-DEFAULT_BUCKETS = 16
 
-# A typical load spans this many id ranges. Their numbering wraps around, which bounds the number of
-# partitions however far the ids run.
-RANGES_PER_LOAD = 32
-MIN_IDS_PER_RANGE = 2**15
-MAX_ID_PARTITIONS = 2**14
+# An id range is meant to hold this many rows, which is what one late row costs to merge. The
+# numbering of ranges wraps around, which bounds the number of partitions however far the ids run.
+ROWS_PER_RANGE = 2**21
+MAX_ID_PARTITIONS = 2**18
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_bucket(buckets: int, *keys: str) -> Column:
-    """A partition for tables whose changes have no locality in time or key order."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
 def replace_by(key: str) -> Combine:
     """The plain upsert: a changed row takes the place of the stored row with its key."""
     return lambda stored, changes: stored.join(changes, key, "left_anti").unionByName(changes)
@@ -52,22 +45,23 @@ class MergeTable:
     ) -> "MergeTable":
         """A table whose partitions hold consecutive ids, for changes that cluster in id order.
 
-        A new table takes the width of its ranges from ``typical_load`` and keeps it from then on.
+        A new table sizes its ranges by how densely ``typical_load`` uses ids, however large it is.
         """
         layout = folder / "ids_per_range"
         if _is_new(folder):
-            lowest, highest = typical_load.agg(F.min(key), F.max(key)).first()
-            span = 0 if lowest is None else highest - lowest
-            layout.write_text(str(max(span // RANGES_PER_LOAD, MIN_IDS_PER_RANGE)))
+            rows, lowest, highest = typical_load.agg(F.count(key), F.min(key), F.max(key)).first()
+            ids_per_row = max(1, (highest - lowest + 1) // rows) if rows else 1
+            layout.write_text(str(min(ids_per_row * ROWS_PER_RANGE, 2**62)))
         id_range = F.call_function("div", F.col(key), F.lit(int(layout.read_text())))
         return cls(folder, schema, F.pmod(id_range, F.lit(MAX_ID_PARTITIONS)))
 
-    def read(self) -> DataFrame:
-        """The stored rows, once a stopped merge has been finished; none before the first merge."""
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, or some partitions' rows, once a stopped merge has been finished."""
         self._finish_staged()
         if self.is_new():
             return self.folder.spark.read.schema(self.schema).parquet()
-        return self._scan("rows").drop(PARTITION)
+        is_wanted = F.lit(True) if partitions is None else F.col(PARTITION).isin(list(partitions))
+        return self._scan("rows").where(is_wanted).drop(PARTITION)
 
     def is_new(self) -> bool:
         """Whether no merge has been completed yet."""
@@ -100,8 +94,7 @@ class MergeTable:
             self._marker(change_id).write_text("")
             return
         affected = list((scope or self._partitions_of)(changes))
-        stored = self._scan("rows").where(F.col(PARTITION).isin(affected)).drop(PARTITION)
-        self._write(self._laid_out(combine(stored, changes)), "staged")
+        self._write(self._laid_out(combine(self.read(affected), changes)), "staged")
         self._receipt.write_text(json.dumps({"change_id": change_id, "affected": affected}))
         self._finish_staged()
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.functions.numbers import one_if
-from lakesteward.functions.times import as_instant, as_zoneless
+from lakesteward.functions.times import moment
+from lakesteward.operators.combine import union_all
 from lakesteward.operators.timeline import merge_spans
 from lakesteward.plans.audit import signals
 from lakesteward.plans.audit.events import flat_events, is_read, user_email
 from lakesteward.sources.files import Location
 from lakesteward.sources.merge_table import MergeTable
+from lakesteward.sources.scratch import materialize
 from lakesteward.streaming.runner import Pace, merge_batches, run
 
 LANDED_SCHEMA = """
@@ -24,8 +26,11 @@ SESSION_SCHEMA = """
     email string, session_start timestamp_ntz, session_end timestamp_ntz, event_count bigint,
     read_count bigint"""
 
-# A stateful stream gets no adaptive skew handling, so its join is always spread this wide.
-JOIN_SALTS = 32
+HOUR_SCHEMA = """
+    hour_start timestamp_ntz, signal string, status string, event_count bigint, alert boolean,
+    last_event_time timestamp_ntz"""
+
+OPEN = "open"
 
 
 def land_events(audit: DataFrame, folder: Location, pace: Pace) -> DataFrame:
@@ -80,34 +85,47 @@ def follow_signals(
 
 
 def emit_hourly_signals(
-    audit: DataFrame, tags: DataFrame, threshold: int, delay: str, folder: Location, pace: Pace
+    audit: DataFrame,
+    tags: DataFrame,
+    threshold: int,
+    delay: timedelta,
+    folder: Location,
+    pace: Pace,
 ) -> DataFrame:
-    """Append each hour's signal counts once, as soon as the feed is ``delay`` past its end.
+    """Count signals per hour in rows that never change once the hour has closed.
 
-    An emitted row never changes, so it can page someone. The price is that rows which come later
-    still are left out; the daily counts have them.
+    An hour's row is ``open`` until a signal comes ``delay`` after its end, and then ``closed``.
+    Events that come later still add ``correction`` rows, so an hour's rows always sum to its
+    events. A row's ``alert`` goes by the hour's sum up to and including that row.
     """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1)))
-    sensitive = signals.sensitive_tables(tags).withColumn("salt", salts)
-    hours = (
-        signals.signal_candidates(audit)
-        .withColumn("instant", as_instant(F.col("event_time")))
-        .withWatermark("instant", delay)
-        .withColumn("salt", F.pmod(F.xxhash64("event_id"), F.lit(JOIN_SALTS)))
-        .join(sensitive, ["table_full_name", "salt"], "left")
-        .where(signals.is_signal())
-        .groupBy(F.window("instant", "1 hour"), "signal")
-        .agg(F.count("*").alias("event_count"))
-        .select(
-            as_zoneless(F.col("window.start")).alias("hour_start"),
-            "signal",
-            "event_count",
-            signals.alert_above(threshold),
+    keys, is_open = ["hour_start", "signal"], F.col("status") == OPEN
+    day = F.col("hour_start").cast("date").cast("string")
+    table = MergeTable(folder, HOUR_SCHEMA, F.when(is_open, OPEN).otherwise(day))
+
+    def count(batch: DataFrame) -> DataFrame:
+        return signals.hourly_counts(batch, tags)
+
+    def within_reach(counts: DataFrame) -> list[str]:
+        pending = union_all([counts, table.read([OPEN])])
+        return [OPEN, *(each for (each,) in pending.select(day).distinct().collect())]
+
+    def settle(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        emitted = stored.where(~is_open)
+        pending = materialize(signals.per_hour(union_all([counts, stored.where(is_open)])))
+        (latest,) = pending.agg(F.max("last_event_time")).first()
+        if latest is None:
+            return stored
+        earlier = emitted.groupBy(*keys).agg(F.sum("event_count").alias("earlier"))
+        status = (
+            F.when(F.col("earlier").isNotNull(), "correction")
+            .when(F.col("hour_start") > moment(latest - delay - timedelta(hours=1)), OPEN)
+            .otherwise("closed")
         )
-    )
-    rows = folder / "rows"
-    run(hours.writeStream.format("parquet").option("path", rows.uri), folder, pace)
-    return rows.read_parquet(hours.schema)
+        alert = F.zeroifnull("earlier") + F.col("event_count") > threshold
+        rows = pending.join(earlier, keys, "left").withColumns({"status": status, "alert": alert})
+        return emitted.unionByName(rows.drop("earlier"))
+
+    return merge_batches(audit, table, pace, count, settle, within_reach).drop("last_event_time")
 
 
 def follow_sessions(audit: DataFrame, gap: timedelta, folder: Location, pace: Pace) -> DataFrame:

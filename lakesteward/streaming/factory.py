@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import attach_rollups, union_all
+from lakesteward.operators.ranking import top_per_group
 from lakesteward.plans.factory import health
-from lakesteward.sources.dataset import literal_rows
+from lakesteward.sources.change_log import ChangeLog
 from lakesteward.sources.files import Location
-from lakesteward.sources.merge_table import MergeTable, replace_by
-from lakesteward.streaming.runner import Pace, cached, merge_batches, run
+from lakesteward.sources.merge_table import MergeTable
+from lakesteward.streaming.runner import Pace, merge_batches, run
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_SLIDE = "6 hours"
@@ -29,7 +30,8 @@ def follow_health(
     """Keep one health row per machine current from the three streams.
 
     The running totals take one row per machine however long the streams run, so Spark's own state
-    holds them. Each batch upserts the machines whose totals changed and those new to the master.
+    holds them. Each batch upserts the totals that changed, of known machines or not. The master is
+    joined afterwards, so a machine that enters it late has all of its earlier facts.
     """
     contributions = [
         health.reading_contributions(readings),
@@ -37,25 +39,19 @@ def follow_health(
         health.inspection_contributions(inspections),
     ]
     totals = health.per_machine(union_all(contributions))
-    no_totals = literal_rows(folder.spark, [], totals.schema.toDDL())
-    fleet = machines.select("machine_id")
 
-    def health_rows(due: DataFrame, changed: DataFrame) -> DataFrame:
-        return attach_rollups(due, [changed], "machine_id").select("*", health.pass_rate())
+    def latest(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["machine_id"], [F.desc("batch")], 1).drop("rank")
 
-    schema = health_rows(fleet, no_totals).schema.toNullable().toDDL()
-    table = MergeTable.by_id_range(folder, schema, "machine_id", fleet)
-
-    def upsert(changed: DataFrame, _batch_id: int | None = None) -> None:
-        with cached(changed):
-            settled = table.read().join(changed, "machine_id", "left_anti")
-            rows = health_rows(fleet.join(settled, "machine_id", "left_anti"), changed)
-            table.merge(rows, replace_by("machine_id"))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed.select("*", health.pass_rate(), F.lit(batch_id).alias("batch")))
 
+    schema = f"{totals.schema.toNullable().toDDL()}, quality_pass_rate_pct double, batch bigint"
+    table = ChangeLog(folder, schema, latest)
     run(totals.writeStream.outputMode("update").foreachBatch(upsert), folder, pace)
-    if table.is_new():
-        upsert(no_totals)
-    return table.read()
+    stored = table.read().select(totals.columns)
+    fleet = attach_rollups(machines.select("machine_id"), [stored], "machine_id")
+    return fleet.select("*", health.pass_rate())
 
 
 def follow_critical_alerts(

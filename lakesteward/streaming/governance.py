@@ -6,12 +6,11 @@ Both merges take only minima and maxima, so neither arrival order nor repeats ma
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.operators.combine import union_all
-from lakesteward.plans.access.grants import GRANT_KEY, HOLDING_KEY, grant_events, grant_states
+from lakesteward.plans.access.grants import GRANT_KEY, grant_events, grant_states
 from lakesteward.plans.lineage.flows import SOURCE_TABLE, TARGET_TABLE
+from lakesteward.sources.change_log import ChangeLog
 from lakesteward.sources.files import Location
-from lakesteward.sources.merge_table import DEFAULT_BUCKETS, MergeTable, hash_bucket
-from lakesteward.streaming.runner import Pace, merge_batches
+from lakesteward.streaming.runner import Pace, upsert_batches
 
 GRANT_STATE_SCHEMA = """
     principal string, privilege string, securable_type string, securable string, grant_seq bigint,
@@ -23,46 +22,28 @@ EDGE_SCHEMA = f"""
     last_seen timestamp_ntz, last_job string"""
 
 
-def follow_grants(
-    log: DataFrame, folder: Location, pace: Pace, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Keep the state of every grant current, and return those that were ever granted.
-
-    All privileges of one principal on one object share a bucket, where a REVOKE ALL finds them.
-    """
-
-    def fold(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return grant_states(union_all([events, stored]))
-
-    table = MergeTable(folder, GRANT_STATE_SCHEMA, hash_bucket(buckets, *HOLDING_KEY))
+def follow_grants(log: DataFrame, folder: Location, pace: Pace) -> DataFrame:
+    """Keep the state of every grant current, and return those that were ever granted."""
     return (
-        merge_batches(log, table, pace, grant_events, fold)
+        upsert_batches(grant_events(log), ChangeLog(folder, GRANT_STATE_SCHEMA, grant_states), pace)
         .where(F.col("grant_seq").isNotNull())
         .select(*GRANT_KEY, "last_seq", "last_operation", "in_force")
     )
 
 
-def follow_edges(
-    log: DataFrame, folder: Location, pace: Pace, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def follow_edges(log: DataFrame, folder: Location, pace: Pace) -> DataFrame:
     """Keep one row per pair of tables, with when its flow was seen and the job that ran it last."""
-
-    def fold(stored: DataFrame, seen: DataFrame) -> DataFrame:
-        return _per_edge(seen.unionByName(stored))
-
-    table = MergeTable(folder, EDGE_SCHEMA, hash_bucket(buckets, SOURCE_TABLE, TARGET_TABLE))
-    return merge_batches(log, table, pace, _sightings, fold)
+    return upsert_batches(_sightings(log), ChangeLog(folder, EDGE_SCHEMA, _per_edge), pace)
 
 
 def _sightings(log: DataFrame) -> DataFrame:
-    flows = log.dropna(subset=[SOURCE_TABLE, TARGET_TABLE]).select(
+    return log.dropna(subset=[SOURCE_TABLE, TARGET_TABLE]).select(
         SOURCE_TABLE,
         TARGET_TABLE,
         F.col("event_time").alias("first_seen"),
         F.col("event_time").alias("last_seen"),
         F.col("job_name").alias("last_job"),
     )
-    return _per_edge(flows)
 
 
 def _per_edge(sightings: DataFrame) -> DataFrame:

@@ -49,18 +49,19 @@ def hourly_signals_stream(
     spark: SparkSession,
     data_dir: str,
     threshold: int = 25,
-    delay: str = "30 minutes",
+    delay_minutes: float = 30.0,
     pace: Pace = CATCH_UP,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Emit each hour's signal counts once, when the hour has closed, for alerts that page.
+    """Count each hour's signals in rows that never change once closed, for alerts that page.
 
-    An hour closes when the feed is ``delay`` past its end. Rows that come later still are counted
-    only by the daily jobs.
+    An hour is ``open`` until a signal comes ``delay_minutes`` past its end, and then ``closed``.
+    Events that come later still add ``correction`` rows, so the totals equal ``audit_signals``.
     """
     log = _stream(spark, data_dir, "audit_log", pace)
     tags = Dataset(spark, data_dir).table("asset_tags")
     folder = _folder(spark, workspace, "hourly_signals")
+    delay = timedelta(minutes=delay_minutes)
     return audit.emit_hourly_signals(log, tags, threshold, delay, folder, pace)
 
 

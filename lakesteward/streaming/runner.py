@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakesteward.sources.change_log import ChangeLog
 from lakesteward.sources.files import Location
 from lakesteward.sources.merge_table import Combine, MergeTable
 
@@ -63,3 +64,9 @@ def merge_batches(
 
     run(stream.writeStream.foreachBatch(merge), table.folder, pace)
     return table.read()
+
+
+def upsert_batches(changes: DataFrame, table: ChangeLog, pace: Pace) -> DataFrame:
+    """Upsert every batch, which is harmless to repeat, and return the table's rows."""
+    run(changes.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)), table.folder, pace)
+    return table.read()

@@ -14,12 +14,11 @@ AUDIT_SIGNALS_STREAM_SQL = f"SELECT * EXCLUDE (user_count) FROM ({AUDIT_SIGNALS_
 
 # Holds where no row comes later than the watermark allows, as when all arrive in one batch.
 HOURLY_SIGNALS_STREAM_SQL = f"""
-    SELECT date_trunc('hour', event_time) AS hour_start, signal, count(*) AS event_count,
-           count(*) > 25 AS alert
+    SELECT date_trunc('hour', event_time) AS hour_start, signal,
+           if(hour_start + INTERVAL 90 MINUTE <= max(max(event_time)) OVER (), 'closed', 'open')
+               AS status,
+           count(*) AS event_count, count(*) > 25 AS alert
     FROM ({SIGNAL_EVENTS})
-    WHERE hour_start + INTERVAL 90 MINUTE <= (
-        SELECT max(event_time) FROM audit_log
-        WHERE action_name IN ('getTable', 'updatePermissions', 'createShare'))
     GROUP BY hour_start, signal"""
 
 AUDIT_SESSIONS_STREAM_SQL = """

@@ -83,7 +83,5 @@ def test_words_of_names(spark):
 def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     moments = [march(9, hours) for hours in (1.5, 2.5, 3.5)]
     time = F.col("x")
-    round_trip = times.as_zoneless(times.as_instant(time))
-    assert evaluate(spark, round_trip, moments, "timestamp_ntz") == moments
     hours = evaluate(spark, times.period_number(time, timedelta(hours=1)), moments, "timestamp_ntz")
     assert [hour % 24 for hour in hours] == [1, 2, 3]

@@ -5,6 +5,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from lakesteward.sources import merge_table
 from lakesteward.sources.dataset import literal_rows
 from lakesteward.sources.files import Location
 from lakesteward.sources.merge_table import MergeTable, replace_by
@@ -32,13 +33,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
-def test_id_ranges_keep_the_width_that_the_first_load_gave_them(spark, workspace):
-    for rows in ([(0, 1), (32_000_000, 1)], [(32_000_000, 1)]):
+def test_id_ranges_hold_a_set_number_of_rows_however_large_the_first_load(
+    spark, workspace, monkeypatch
+):
+    monkeypatch.setattr(merge_table, "ROWS_PER_RANGE", 10)
+    for rows in ([(number, 1) for number in range(400)], [(399, 1), (4000, 1)]):
         load = literal_rows(spark, rows, SCHEMA)
         table = MergeTable.by_id_range(workspace.folder("totals"), SCHEMA, "id", load)
         table.merge(load, add_up)
-    assert table.partitions() == ["0", "32"]
-    assert rows_of(table.read()) == [(0, 1), (32_000_000, 2)]
+    assert len(table.partitions()) == 41
+    assert rows_of(table.read(["39"])) == [(n, 1 + (n == 399)) for n in range(390, 400)]
 
 
 def test_a_partition_can_lose_all_its_rows(spark, table):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakesteward.plans.audit.jobs import audit_signals
 from lakesteward.streaming import jobs, sql
 from lakesteward.streaming.runner import Pace
 from tests.awkward import awkward_tables
@@ -111,14 +112,38 @@ def test_a_late_grant_does_not_revive_a_revoked_one(spark, tmp_path, workspace):
     assert rows_of(states) == [("ann", "SELECT", "TABLE", "t", 2, "REVOKE ALL", False)]
 
 
-def test_an_hour_is_emitted_once_when_it_has_closed(spark, tmp_path, workspace):
+def test_a_closed_hour_never_changes_and_late_events_correct_it(spark, tmp_path, workspace):
     def emitted_after(*hours: float) -> list[tuple]:
         events = [audit_event(0, march(9, hour), "ann", "createShare") for hour in hours]
         arrive(tmp_path, "audit_log", events)
         data_dir = write_tables(tmp_path, {})
-        signals = jobs.hourly_signals_stream(spark, data_dir, workspace=workspace)
-        return rows_of(signals, "hour_start", "event_count")
-
-    assert emitted_after(2.1, 3.4) == []
-    assert emitted_after(2.9, 3.6) == [(march(9, 2), 2)]
-    assert emitted_after(2.5) == [(march(9, 2), 2)]
+        signals = jobs.hourly_signals_stream(spark, data_dir, threshold=2, workspace=workspace)
+        return rows_of(signals.drop("signal"))
+
+    two, three = march(9, 2), march(9, 3)
+    assert emitted_after(2.1, 3.4) == [(two, "open", 1, False), (three, "open", 1, False)]
+    closed, still_open = (two, "closed", 2, False), (three, "open", 2, False)
+    assert emitted_after(2.9, 3.6) == [closed, still_open]
+    assert emitted_after(2.5) == [closed, (two, "correction", 1, True), still_open]
+
+
+@pytest.mark.parametrize("batches", [1, 40])
+def test_hourly_totals_equal_the_daily_ones_however_batched(spark, tmp_path, batches):
+    rows = awkward_tables(seed=3)
+    for number in range(batches):
+        arrive(tmp_path, "audit_log", rows["audit_log"][number::batches])
+    data_dir = write_tables(tmp_path, {"asset_tags": rows["asset_tags"]})
+    hours = jobs.hourly_signals_stream(spark, data_dir, pace=Pace(files_per_batch=1))
+    days = hours.groupBy(hours.hour_start.cast("date"), "signal").sum("event_count")
+    expected = audit_signals(spark, data_dir)
+    assert rows_of(days) == rows_of(expected, "event_date", "signal", "event_count")
+
+
+def test_a_machine_that_joins_the_master_late_has_its_earlier_facts(spark, tables, workspace):
+    rows = awkward_tables(seed=2)
+    feeds = {name: rows[name] for name in FEEDS["machine_health_stream"]}
+    data_dir = tables(machines=rows["machines"][:1], **feeds)
+    jobs.machine_health_stream(spark, data_dir, workspace=workspace)
+    tables(machines=rows["machines"])
+    health = jobs.machine_health_stream(spark, data_dir, workspace=workspace)
+    assert_same_rows(health, run_sql(sql.MACHINE_HEALTH_STREAM_SQL, data_dir))
