@@ -10,6 +10,7 @@ SALES_SCHEMA = "main.sales_hub"
 CUSTOMER_TABLE = f"{SALES_SCHEMA}.customer"
 SUPPLIER_TABLE = f"{SALES_SCHEMA}.supplier"
 ORDER_SUMMARY_TABLE = f"{SALES_SCHEMA}.order_analysis_summary"
+INSPECTIONS_TABLE = "warehouse.factory.quality_inspections"
 
 PERSONAL_SCHEMA_PREFIX = "ws_"
 TEAM_PREFIX = "team_"
@@ -26,6 +27,10 @@ RECIPIENT = "partner_alpha"
 
 SIGNAL_THRESHOLD = 100
 
+# A machine is at risk from this many errors on, if its pass rate is at most this.
+MANY_ERRORS = 3
+LOW_PASS_RATE = 70.0
+
 REPORT_DATE = date(2025, 3, 30)
 RECENT_SINCE = date(2025, 3, 23)
 NEW_ORDERS_SINCE = datetime(2000, 7, 1)

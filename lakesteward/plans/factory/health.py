@@ -7,8 +7,9 @@ batch rollups, rollups pushed into a database, and the running totals of a strea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.functions.numbers import one_if, rounded_ratio
+from lakesteward.functions.numbers import rounded_ratio
 from lakesteward.operators.combine import attach_rollups
+from lakesteward.sources.warehouse import rows_in
 
 HEALTH_TABLE = "machine_health_summary"
 HEALTH_COMMENT = "Per machine: sensor alarms, errors, maintenance time and inspection results"
@@ -19,8 +20,8 @@ def reading_contributions(readings: DataFrame) -> DataFrame:
     status = F.col("status")
     return readings.select(
         "machine_id",
-        one_if(status == "warning").alias("sensor_warning_count"),
-        one_if(status == "critical").alias("sensor_critical_count"),
+        _count(readings, status == "warning").alias("sensor_warning_count"),
+        _count(readings, status == "critical").alias("sensor_critical_count"),
     )
 
 
@@ -30,7 +31,7 @@ def event_contributions(events: DataFrame) -> DataFrame:
     downtime = F.when(kind == "maintenance", F.col("duration_minutes")).otherwise(0)
     return events.select(
         "machine_id",
-        one_if(kind == "error").alias("error_event_count"),
+        _count(events, kind == "error").alias("error_event_count"),
         downtime.cast("bigint").alias("total_maintenance_minutes"),
     )
 
@@ -40,9 +41,9 @@ def inspection_contributions(inspections: DataFrame) -> DataFrame:
     result = F.col("result")
     return inspections.select(
         "machine_id",
-        F.lit(1).cast("bigint").alias("total_inspection_count"),
-        one_if(result == "pass").alias("passed_inspection_count"),
-        one_if(result == "fail").alias("failed_inspection_count"),
+        rows_in(inspections).alias("total_inspection_count"),
+        _count(inspections, result == "pass").alias("passed_inspection_count"),
+        _count(inspections, result == "fail").alias("failed_inspection_count"),
         F.col("defect_count").cast("bigint").alias("total_defect_count"),
     )
 
@@ -81,3 +82,7 @@ def machine_health(
     )
     health = attach_rollups(master, rollups, "machine_id")
     return health if inspections is None else health.select("*", pass_rate())
+
+
+def _count(facts: DataFrame, condition: Column) -> Column:
+    return F.when(condition, rows_in(facts)).otherwise(0)

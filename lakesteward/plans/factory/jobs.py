@@ -1,7 +1,8 @@
 """Factory jobs over a folder of tables.
 
-Masters always come from the folder. Facts come from ``warehouse`` if one is given, otherwise from
-the folder too. A job given no workspace stores into a scratch one.
+Facts come from ``warehouse`` if one is given, otherwise from the folder like the masters. A job
+given no workspace stores into a scratch one. A ranking given a workspace that holds the health
+summary reads only that.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward import defaults
 from lakesteward.plans.factory import health, history, loading, prediction, readings, reports
+from lakesteward.plans.factory.analytics import standing_reports
 from lakesteward.plans.factory.deliveries import backfill
 from lakesteward.plans.factory.model import LAKE_FORMATS
 from lakesteward.sources.dataset import Dataset
@@ -23,6 +25,13 @@ FEEDS = {
     "inspections": "quality_inspections",
 }
 
+# Per feed, the keys by which a warehouse may add up its rows for the health measures, and the sums.
+HEALTH_TALLIES = {
+    "readings": (["machine_id", "status"], []),
+    "events": (["machine_id", "event_type"], ["duration_minutes"]),
+    "inspections": (["machine_id", "result"], ["defect_count"]),
+}
+
 
 def publish_factory_lake(
     spark: SparkSession,
@@ -46,16 +55,38 @@ def load_factory_warehouse(
     data_dir: str,
     warehouse: Warehouse | None = None,
     workspace: Workspace | None = None,
+    load_id: str | None = None,
 ) -> DataFrame:
     """Append the three raw feeds to declared warehouse tables, setting bad rows aside.
 
     A row with a missing required value or overlong text is quarantined with its reasons, never
     truncated. Defaults fill only columns that a feed omits. One row per table accounts for every
-    input row.
+    input row. A load is added once however often it is run: it goes by ``load_id``, or else by a
+    checksum of its rows.
     """
     workspace = workspace or Workspace.scratch(spark)
     target = warehouse or TableWarehouse(workspace)
-    return loading.load_warehouse(Dataset(spark, data_dir), target, workspace)
+    return loading.load_warehouse(Dataset(spark, data_dir), target, workspace, load_id)
+
+
+def factory_analytics_run(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Workspace | None = None,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Run the factory work from the raw feeds to its five reports; safe to restart.
+
+    The lake is published, the warehouse loaded, and the health summary of their tables stored in
+    the workspace. Rejected rows count nowhere. One row per report and machine or factory in it.
+    """
+    lake, workspace = lake or Workspace.scratch(spark), workspace or Workspace.scratch(spark)
+    warehouse = warehouse or TableWarehouse(workspace)
+    publish_factory_lake(spark, data_dir, workspace=lake)
+    load_factory_warehouse(spark, data_dir, warehouse, workspace, load_id)
+    return standing_reports(machine_health_summary(spark, data_dir, warehouse, workspace, lake))
 
 
 def upsert_sensor_readings(
@@ -79,14 +110,17 @@ def machine_health_summary(
     data_dir: str,
     warehouse: Warehouse | None = None,
     workspace: Workspace | None = None,
+    lake: Workspace | None = None,
 ) -> DataFrame:
     """Store one health row per machine, joining the lake's master with the warehouse's facts.
 
     Every fact row counts, and codes must match exactly. A machine without facts has zero counts and
-    no pass rate; facts of unknown machines drop out.
+    no pass rate; facts of unknown machines drop out. With a ``lake``, the master is the table that
+    was published there.
     """
     workspace = workspace or Workspace.scratch(spark)
-    rows = _health(spark, data_dir, warehouse, *FEEDS)
+    facts = {feed: _health_facts(spark, data_dir, warehouse, feed) for feed in FEEDS}
+    rows = health.machine_health((lake or Dataset(spark, data_dir)).table("machines"), **facts)
     return workspace.save(health.HEALTH_TABLE, rows, health.HEALTH_COMMENT)
 
 
@@ -94,7 +128,7 @@ def sensor_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Count warning and critical readings per machine id, known to the master or not."""
-    facts = _facts(spark, data_dir, warehouse, "readings")
+    facts = _health_facts(spark, data_dir, warehouse, "readings")
     return health.per_machine(health.reading_contributions(facts))
 
 
@@ -102,7 +136,7 @@ def event_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Total errors and maintenance minutes per machine id, known to the master or not."""
-    facts = _facts(spark, data_dir, warehouse, "events")
+    facts = _health_facts(spark, data_dir, warehouse, "events")
     return health.per_machine(health.event_contributions(facts))
 
 
@@ -110,7 +144,7 @@ def quality_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Total inspections, results and defects per machine id, known to the master or not."""
-    facts = _facts(spark, data_dir, warehouse, "inspections")
+    facts = _health_facts(spark, data_dir, warehouse, "inspections")
     return health.per_machine(health.inspection_contributions(facts))
 
 
@@ -133,7 +167,8 @@ def reading_stats(
     Most frequent status first. The mean is exact to the cent but mixes all units, unless
     ``extra_keys`` such as ``sensor_id`` tell them apart.
     """
-    return readings.reading_stats(_facts(spark, data_dir, warehouse, "readings"), extra_keys)
+    facts = _tally(spark, data_dir, warehouse, "readings", ["status", *extra_keys], ["value"])
+    return readings.reading_stats(facts, extra_keys)
 
 
 def critical_readings(
@@ -143,7 +178,8 @@ def critical_readings(
 
     Only the exact status ``critical`` counts, repeats included. A machine without any gives no row.
     """
-    return readings.critical_readings(_facts(spark, data_dir, warehouse, "readings"))
+    facts = _health_facts(spark, data_dir, warehouse, "readings", status="critical")
+    return readings.critical_readings(facts)
 
 
 def machine_downtime(
@@ -154,62 +190,79 @@ def machine_downtime(
     Only maintenance is downtime. It is null for a machine whose events are all maintenance without
     a duration.
     """
-    return reports.machine_downtime(_facts(spark, data_dir, warehouse, "events"))
+    return reports.machine_downtime(_health_facts(spark, data_dir, warehouse, "events"))
 
 
 def machines_by_severity(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Rank the whole fleet's health rows, worst first.
 
     Critical readings decide, then error events, then the lower machine id.
     """
-    return reports.machines_by_severity(_health(spark, data_dir, warehouse, *FEEDS))
+    return reports.machines_by_severity(_health(spark, data_dir, warehouse, workspace, *FEEDS))
 
 
 def lowest_pass_rate(
-    spark: SparkSession, data_dir: str, limit: int = 5, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 5,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Find the inspected machines with the lowest pass rate.
 
     A warning counts as an inspection but not as a pass. Ties in the rounded rate go to the lower
     machine id.
     """
-    return reports.lowest_pass_rate(_health(spark, data_dir, warehouse, "inspections"), limit)
+    rows = _health(spark, data_dir, warehouse, workspace, "inspections")
+    return reports.lowest_pass_rate(rows, limit)
 
 
 def criticals_by_factory(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Rank the factories by their critical readings.
 
     Every factory of the master appears, with 0 if it has none.
     """
-    return reports.criticals_by_factory(_health(spark, data_dir, warehouse, "readings"))
+    return reports.criticals_by_factory(_health(spark, data_dir, warehouse, workspace, "readings"))
 
 
 def longest_maintenance(
-    spark: SparkSession, data_dir: str, limit: int = 10, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 10,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Find the machines that spent the most time in maintenance.
 
     A maintenance without a duration adds nothing. Ties go to the lower machine id.
     """
-    return reports.longest_maintenance(_health(spark, data_dir, warehouse, "events"), limit)
+    rows = _health(spark, data_dir, warehouse, workspace, "events")
+    return reports.longest_maintenance(rows, limit)
 
 
 def at_risk_machines(
     spark: SparkSession,
     data_dir: str,
-    min_errors: int = 3,
-    max_pass_rate: float = 70.0,
+    min_errors: int = defaults.MANY_ERRORS,
+    max_pass_rate: float = defaults.LOW_PASS_RATE,
     warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Find the machines with both many errors and a low pass rate.
 
     Both limits are inclusive. A machine that was never inspected has no rate and is left out.
     """
-    rows = _health(spark, data_dir, warehouse, "events", "inspections")
+    rows = _health(spark, data_dir, warehouse, workspace, "events", "inspections")
     return reports.at_risk_machines(rows, min_errors, max_pass_rate)
 
 
@@ -285,8 +338,36 @@ def _facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed
     return (warehouse or Dataset(spark, data_dir)).table(FEEDS[feed])
 
 
+def _tally(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    feed: str,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    **equal_to: str,
+) -> DataFrame:
+    """A feed as far reduced as its warehouse can; from the folder, simply all of its rows."""
+    if warehouse:
+        return warehouse.tally(FEEDS[feed], keys, sums, **equal_to)
+    return Dataset(spark, data_dir).table(FEEDS[feed])
+
+
+def _health_facts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, feed: str, **equal_to: str
+) -> DataFrame:
+    return _tally(spark, data_dir, warehouse, feed, *HEALTH_TALLIES[feed], **equal_to)
+
+
 def _health(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *feeds: str
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    workspace: Workspace | None,
+    *feeds: str,
 ) -> DataFrame:
-    facts = {feed: _facts(spark, data_dir, warehouse, feed) for feed in feeds}
+    """The stored health summary, or else health rows from just the named feeds."""
+    if stored := workspace and workspace.find(health.HEALTH_TABLE):
+        return stored
+    facts = {feed: _health_facts(spark, data_dir, warehouse, feed) for feed in feeds}
     return health.machine_health(Dataset(spark, data_dir).table("machines"), **facts)

@@ -1,7 +1,6 @@
 """Getting checked factory rows into the lake and the warehouse."""
 
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,20 +37,26 @@ def publish_lake(feeds: Dataset, workspace: Workspace, formats: Mapping[str, str
     return literal_rows(workspace.spark, report, LAKE_REPORT_SCHEMA)
 
 
-def load_warehouse(feeds: Dataset, warehouse: Warehouse, workspace: Workspace) -> DataFrame:
-    """Append the three feeds and report on each. Bad rows go to the folders ``<table>_rejects``."""
-    load_name = uuid4().hex
+def load_warehouse(
+    feeds: Dataset, warehouse: Warehouse, workspace: Workspace, load_id: str | None = None
+) -> DataFrame:
+    """Append the three feeds and report on each. Bad rows go to the folders ``<table>_rejects``.
+
+    A table that has the load already is left alone. Without an id, a feed's rows name their load.
+    """
 
     def load(spec: TableSpec) -> tuple:
         feed = feeds.raw(spec.name)
-        rejects = specs.quarantine(feed, spec, workspace.folder(f"{spec.name}_rejects"), load_name)
+        checksum = F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)"))
+        input_rows, digest = feed.agg(F.count("*"), F.lit(0) if load_id else checksum).first()
+        name = load_id or f"{input_rows}_rows_{digest}"
+        rejects = specs.quarantine(feed, spec, workspace.folder(f"{spec.name}_rejects"), name)
         warehouse.create_if_absent(spec)
-        warehouse.append(spec, specs.accepted_rows(feed, spec))
+        loaded = warehouse.append(spec, specs.accepted_rows(feed, spec), name)
 
         lacks_value = F.array_contains(F.map_values("problems"), specs.MISSING_VALUE)
         refused = rejects.agg(F.count_if(lacks_value), F.count_if(~lacks_value)).first()
-        loaded = warehouse.table(spec.name).agg(F.count("*"), F.count_distinct(spec.id_column))
-        return spec.name, feed.count(), *refused, *loaded.first()
+        return spec.name, input_rows, *refused, *loaded
 
     report = side_by_side(workspace.spark, load, WAREHOUSE_TABLES)
     return literal_rows(workspace.spark, report, LOAD_REPORT_SCHEMA)

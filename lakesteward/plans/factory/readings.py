@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lakesteward.functions.numbers import rounded_ratio
 from lakesteward.operators.ranking import ranked
+from lakesteward.operators.skew import SaltedTable
 from lakesteward.plans.factory.model import SENSOR_LIMITS, Limits
+from lakesteward.sources.warehouse import rows_in, values_in
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -22,7 +24,9 @@ def reading_stats(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFr
     """
     keys = ["status", *extra_keys]
     totals = readings.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.sum("value").alias("total"), F.count("value").alias("valued")
+        F.sum(rows_in(readings)).alias("n"),
+        F.sum("value").alias("total"),
+        F.sum(values_in(readings, "value")).alias("valued"),
     )
     mean = rounded_ratio(F.col("total"), F.col("valued"), 2)
     order = [F.desc("n"), *(F.asc_nulls_last(key) for key in keys)]
@@ -32,7 +36,7 @@ def reading_stats(readings: DataFrame, extra_keys: Sequence[str] = ()) -> DataFr
 def critical_readings(readings: DataFrame) -> DataFrame:
     """The number of critical readings of each machine that has any."""
     critical = readings.where(F.col("status") == "critical")
-    return critical.groupBy("machine_id").agg(F.count("*").alias("critical_count"))
+    return critical.groupBy("machine_id").agg(F.sum(rows_in(readings)).alias("critical_count"))
 
 
 def status_under(limits: Limits, value: Column) -> Column:
@@ -71,10 +75,12 @@ def reading_percentiles(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Estimated daily quantiles per sensor type and unit, from mergeable sketches."""
     keys = ["sensor_type", "unit", "reading_date"]
     sketched = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    valued = readings.where(F.col("value").isNotNull()).select(
+        "reading_id", "sensor_id", "value", F.col("reading_time").cast("date").alias("reading_date")
+    )
     return (
-        readings.where(F.col("value").isNotNull())
-        .withColumn("reading_date", F.col("reading_time").cast("date"))
-        .join(sensors, "sensor_id")
+        SaltedTable(valued, ["sensor_id"])
+        .join(sensors.select("sensor_id", "sensor_type", "unit"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("reading_count"),

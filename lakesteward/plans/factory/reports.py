@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward import defaults
 from lakesteward.operators.ranking import ranked, top_ranked
 from lakesteward.plans.factory.health import event_contributions, per_machine
 
@@ -31,7 +32,7 @@ def machines_by_severity(health: DataFrame) -> DataFrame:
     return ranked(health, order).select("rank", *health.columns)
 
 
-def lowest_pass_rate(health: DataFrame, limit: int) -> DataFrame:
+def lowest_pass_rate(health: DataFrame, limit: int = 5) -> DataFrame:
     """The inspected machines that pass least often."""
     inspected = health.where(F.col("total_inspection_count") > 0).select(
         *MACHINE_LABELS, "quality_pass_rate_pct", "failed_inspection_count"
@@ -45,13 +46,17 @@ def criticals_by_factory(health: DataFrame) -> DataFrame:
     return ranked(totals, [F.desc("criticals"), "factory"])
 
 
-def longest_maintenance(health: DataFrame, limit: int) -> DataFrame:
+def longest_maintenance(health: DataFrame, limit: int = 10) -> DataFrame:
     """The machines with the most maintenance minutes."""
     minutes = health.select(*MACHINE_LABELS, "total_maintenance_minutes")
     return top_ranked(minutes, [F.desc("total_maintenance_minutes"), "machine_id"], limit)
 
 
-def at_risk_machines(health: DataFrame, min_errors: int, max_pass_rate: float) -> DataFrame:
+def at_risk_machines(
+    health: DataFrame,
+    min_errors: int = defaults.MANY_ERRORS,
+    max_pass_rate: float = defaults.LOW_PASS_RATE,
+) -> DataFrame:
     """The machines with both many errors and a low pass rate. Uninspected ones have no rate."""
     return health.where(
         (F.col("error_event_count") >= min_errors)

@@ -193,3 +193,32 @@ MACHINE_RUN_TIME_SQL = """
            count(*) FILTER (event_type = 'start') - count(run) AS unmatched_starts,
            count(*) FILTER (event_type = 'stop') - count(run) AS unmatched_stops
     FROM paired GROUP BY machine_id"""
+
+_MACHINE_REPORTS = {
+    "machines_by_severity": MACHINES_BY_SEVERITY_SQL,
+    "lowest_pass_rate": LOWEST_PASS_RATE_SQL,
+    "longest_maintenance": LONGEST_MAINTENANCE_SQL,
+    "at_risk_machines": f"SELECT *, NULL AS rank FROM ({AT_RISK_MACHINES_SQL})",
+}
+
+_REPORTED_MACHINES = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, rank, machine_id FROM ({sql})"
+    for name, sql in _MACHINE_REPORTS.items()
+)
+
+FACTORY_ANALYTICS_RUN_SQL = f"""
+    WITH sensor_readings AS (
+        FROM main.sensor_readings WHERE value IS NOT NULL AND length(status) <= 20),
+    production_events AS (
+        FROM main.production_events
+        WHERE length(event_type) <= 30 AND coalesce(length(description), 0) <= 200),
+    quality_inspections AS (
+        FROM main.quality_inspections
+        WHERE defect_count IS NOT NULL AND length(inspector_name) <= 50 AND length(result) <= 20
+          AND coalesce(length(notes), 0) <= 500)
+    SELECT report, rank, machine_id, factory, sensor_critical_count, error_event_count,
+           total_maintenance_minutes, total_inspection_count, quality_pass_rate_pct
+    FROM ({_REPORTED_MACHINES}) JOIN ({MACHINE_HEALTH_SUMMARY_SQL}) USING (machine_id)
+    UNION ALL BY NAME
+    SELECT 'criticals_by_factory' AS report, rank, factory, criticals AS sensor_critical_count
+    FROM ({CRITICALS_BY_FACTORY_SQL})"""

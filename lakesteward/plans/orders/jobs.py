@@ -1,4 +1,8 @@
-"""Order jobs over a folder of tables. A job given no workspace stores into a scratch one."""
+"""Order jobs over a folder of tables.
+
+A job given no workspace stores into a scratch one. A report given a workspace that holds the
+customer summary reads only that.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -103,7 +107,7 @@ def refresh_order_summary(
     table = refresh.refreshable_summary(workspace or Workspace.scratch(spark))
     refresh.store_baseline(table, sales._replace(orders=sales.orders.where(~is_new)))
     refresh.refresh_customers(table, sales, is_new)
-    return decimals_as_doubles(table.read())
+    return decimals_as_doubles(table.read().drop("version"))
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,33 +131,46 @@ def table_totals(
     return reports.table_totals(Dataset(spark, data_dir).table(table), column)
 
 
-def segment_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_net_revenue(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Rank the market segments by net revenue."""
-    customers = summary.order_summary(_sales(spark, data_dir))
+    customers = _stored(workspace) or summary.order_summary(_sales(spark, data_dir))
     return decimals_as_doubles(reports.segment_net_revenue(customers))
 
 
 def segment_order_count(
-    spark: SparkSession, data_dir: str, segment: str = "AUTOMOBILE"
+    spark: SparkSession,
+    data_dir: str,
+    segment: str = "AUTOMOBILE",
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Count one market segment's orders, in agreement with the customer summary.
 
     Always one row. An order counts if it has a line item and its customer has a known nation.
     """
+    if stored := _stored(workspace):
+        return reports.summarized_order_count(stored, segment)
     return reports.segment_order_count(_sales(spark, data_dir), segment)
 
 
-def top_customers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, limit: int = 10, workspace: Workspace | None = None
+) -> DataFrame:
     """List the customers with the highest net revenue, with all their measures.
 
     Ties go to the lower customer key, and a customer without any priced line comes last.
     """
+    if stored := _stored(workspace):
+        return decimals_as_doubles(reports.highest_revenue(stored, limit))
     return decimals_as_doubles(reports.top_customers(_sales(spark, data_dir), limit))
 
 
-def top_customer_names(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_customer_names(
+    spark: SparkSession, data_dir: str, limit: int = 5, workspace: Workspace | None = None
+) -> DataFrame:
     """Name the customers with the highest net revenue."""
-    customers = summary.order_summary(_sales(spark, data_dir))
+    customers = _stored(workspace) or summary.order_summary(_sales(spark, data_dir))
     return decimals_as_doubles(reports.top_customer_names(customers, limit))
 
 
@@ -167,11 +184,15 @@ def most_ordered_parts(spark: SparkSession, data_dir: str, limit: int = 10) -> D
     return decimals_as_doubles(reports.most_ordered_parts(lineitem, part, limit))
 
 
-def customers_by_supplier_count(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def customers_by_supplier_count(
+    spark: SparkSession, data_dir: str, limit: int = 10, workspace: Workspace | None = None
+) -> DataFrame:
     """Find the customers whose orders draw on the most suppliers.
 
     The count of different supplier keys is exact. Ties go to the lower customer key.
     """
+    if stored := _stored(workspace):
+        return reports.most_suppliers(stored, limit)
     return reports.customers_by_supplier_count(_sales(spark, data_dir), limit)
 
 
@@ -196,3 +217,7 @@ def preview_customers(
 
 def _sales(spark: SparkSession, data_dir: str) -> Sales:
     return Sales.read(Dataset(spark, data_dir))
+
+
+def _stored(workspace: Workspace | None) -> DataFrame | None:
+    return workspace and workspace.find(summary.SUMMARY_TABLE)

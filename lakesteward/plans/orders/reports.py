@@ -54,6 +54,13 @@ def segment_order_count(sales: Sales, segment: str) -> DataFrame:
     )
 
 
+def summarized_order_count(summary: DataFrame, segment: str) -> DataFrame:
+    """The row of ``segment_order_count``, from the customer summary."""
+    orders = F.zeroifnull(F.sum("order_count")).alias("order_count")
+    members = summary.where(F.col("c_mktsegment") == segment)
+    return members.agg(F.lit(segment).alias("c_mktsegment"), orders)
+
+
 def highest_revenue(summary: DataFrame, limit: int) -> DataFrame:
     """The summary rows with the highest net revenue."""
     return top_ranked(summary, [F.desc("net_revenue"), "c_custkey"], limit)
@@ -83,11 +90,14 @@ def top_customers(sales: Sales, limit: int) -> DataFrame:
 
 def customers_by_supplier_count(sales: Sales, limit: int) -> DataFrame:
     """The customers whose lines name the most different suppliers."""
-    breadth = (
-        customer_profiles(sales.customer, sales.nation)
-        .join(customer_breadth(sales.orders, sales.lineitem), "c_custkey")
-        .select("c_custkey", "c_name", "c_mktsegment", "distinct_suppliers")
-    )
+    profiles = customer_profiles(sales.customer, sales.nation)
+    breadth = profiles.join(customer_breadth(sales.orders, sales.lineitem), "c_custkey")
+    return most_suppliers(breadth, limit)
+
+
+def most_suppliers(summary: DataFrame, limit: int) -> DataFrame:
+    """The summary's customers with the most different suppliers."""
+    breadth = summary.select("c_custkey", "c_name", "c_mktsegment", "distinct_suppliers")
     return top_ranked(breadth, [F.desc("distinct_suppliers"), "c_custkey"], limit)
 
 

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables, read in batch or as streams."""
+"""A job's input tables, in a folder or a catalog schema, read in batch or as streams."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakesteward.functions.names import sql_name
 from lakesteward.sources.files import Location
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 
 # A larger backlog is worked off in several batches, so that a stop loses the work of only one.
 BYTES_PER_BATCH = 2**40
 
+SCHEMA_PREFIX = "schema:"
+
 
 class TableSource(Protocol):
     """Anything that serves tables by name: a dataset, a workspace or a warehouse."""
@@ -25,7 +28,10 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    A ``folder`` of the form ``schema:<catalog>.<schema>`` stands for that schema's named tables.
+    """
 
     spark: SparkSession
     folder: str
@@ -34,6 +40,8 @@ class Dataset:
         """The table under its declared schema, or under that of its files if it has none."""
         if name not in DECLARED_SCHEMAS:
             return self.raw(name)
+        if self._is_schema:
+            return self.raw(name).to(StructType.fromDDL(DECLARED_SCHEMAS[name]))
         return self.spark.read.schema(DECLARED_SCHEMAS[name]).parquet(self._path(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -42,19 +50,31 @@ class Dataset:
 
     def raw(self, name: str) -> DataFrame:
         """The table with exactly the columns and types that its files have."""
+        if self._is_schema:
+            return self.spark.table(self._qualified(name))
         return self.spark.read.parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream under its declared schema."""
-        reader = self.spark.readStream.schema(DECLARED_SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        if self._is_schema:
+            return reader.table(self._qualified(name))
+        reader = reader.schema(DECLARED_SCHEMAS[name])
         # A file stream refuses the path of a single file but accepts a pattern that matches it.
         is_file = Location(self.spark, self._path(name)).is_file()
         return reader.parquet(self._path("{" + name + "}" if is_file else name))
 
+    @property
+    def _is_schema(self) -> bool:
+        return str(self.folder).startswith(SCHEMA_PREFIX)
+
+    def _qualified(self, name: str) -> str:
+        return sql_name(*self.folder.removeprefix(SCHEMA_PREFIX).split("."), name)
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -1,13 +1,14 @@
 """The warehouse: a relational database reached over JDBC, or catalog tables in its place."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import closing
 from typing import Protocol
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -19,6 +20,18 @@ from lakesteward.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+TALLIED_ROWS = "tallied_rows"
+
+# Per kind of JDBC URL, SQL that differs for any two texts which the database takes as equal. The
+# standard form suits all databases that heed case but may ignore trailing spaces.
+EXACT_TEXT_FORMS = {
+    "mariadb": "CAST({} AS BINARY)",
+    "mysql": "CAST({} AS BINARY)",
+    "postgresql": "MD5({} || '.')",
+    "sqlserver": "CAST({} + '.' AS VARBINARY(8000))",
+}
+STANDARD_TEXT_FORM = "LENGTH({} || '.')"
+
 
 class Warehouse(TableSource, Protocol):
     """A store of declared tables that grow by appending."""
@@ -26,8 +39,28 @@ class Warehouse(TableSource, Protocol):
     def create_if_absent(self, spec: TableSpec) -> None:
         """Create the table with as much of the declaration as the store takes."""
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows that have been checked against the declaration."""
+    def append(self, spec: TableSpec, rows: DataFrame, load_id: str) -> tuple[int, int]:
+        """Add checked rows unless the table has this load; return its stored rows and ids."""
+
+    def tally(
+        self, name: str, keys: Sequence[str], sums: Sequence[str] = (), **equal_to: str
+    ) -> DataFrame:
+        """The rows with the given texts, of which those with equal keys may be added up in one.
+
+        ``rows_in`` and ``values_in`` tell what each row stands for.
+        """
+
+
+def rows_in(tally: DataFrame) -> Column:
+    """How many rows of its table a row of a tally, or of the table itself, stands for."""
+    return F.col(TALLIED_ROWS) if TALLIED_ROWS in tally.columns else F.lit(1).cast("bigint")
+
+
+def values_in(tally: DataFrame, name: str) -> Column:
+    """How many of those rows have a value in one of the summed columns."""
+    if TALLIED_ROWS in tally.columns:
+        return F.col(f"{name}_values")
+    return F.col(name).isNotNull().cast("bigint")
 
 
 class TableWarehouse:
@@ -38,33 +71,55 @@ class TableWarehouse:
 
     def table(self, name: str) -> DataFrame:
         """The stored table."""
-        return self.workspace.table(name)
+        return self.workspace.table(name).drop("load_id")
+
+    def tally(
+        self, name: str, keys: Sequence[str], sums: Sequence[str] = (), **equal_to: str
+    ) -> DataFrame:
+        """The matching rows one by one, as Spark adds them up where it reads them anyway."""
+        return _with_texts(self.table(name), equal_to).select(*keys, *sums)
 
     def create_if_absent(self, spec: TableSpec) -> None:
-        """Create the table with its types, lengths, defaults and comments."""
+        """Create the table with its types, lengths, defaults and comments, laid out by load."""
+        if self.workspace.has(spec.name):
+            return
         columns = ", ".join(
             f"{sql_name(field.name)} {field.sql_type} {_default_clause(field, sql_text)} "
             f"COMMENT {sql_text(field.comment)}"
             for field in spec.fields
         )
         self.workspace.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.workspace.qualified(spec.name)} ({columns}) "
-            f"USING parquet COMMENT {sql_text(spec.comment)} "
+            f"CREATE TABLE {self.workspace.qualified(spec.name)} ({columns}, load_id string) "
+            f"USING parquet PARTITIONED BY (load_id) COMMENT {sql_text(spec.comment)} "
             f"LOCATION {sql_text(self.workspace.folder(spec.name).uri)}"
         )
-
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add the rows as new files."""
-        rows.write.insertInto(self.workspace.qualified(spec.name))
+        if not self.workspace.folder(spec.name).is_empty():
+            self.workspace.spark.catalog.recoverPartitions(self.workspace.qualified(spec.name))
+
+    def append(self, spec: TableSpec, rows: DataFrame, load_id: str) -> tuple[int, int]:
+        """Fill the load's own partition, replacing what a stopped attempt left there."""
+        load_id = quote(load_id, safe="")
+        receipt = self.workspace.folder(f"{spec.name}_loads") / f"{load_id}.done"
+        if not receipt.exists():
+            self.workspace.spark.sql(
+                f"INSERT OVERWRITE IDENTIFIER(:target) PARTITION (load_id = {sql_text(load_id)}) "
+                "SELECT * FROM {rows}",
+                {"target": self.workspace.qualified(spec.name)},
+                rows=rows,
+            )
+            receipt.write_text("")
+        loaded = self.workspace.table(spec.name).where(F.col("load_id") == load_id)
+        return tuple(loaded.agg(F.count("*"), F.count_distinct(spec.id_column)).first())
 
 
 class JdbcWarehouse:
     """One schema of a relational database, mounted as a Spark catalog.
 
     Column choices, filters and aggregates are pushed to the database. Many databases ignore
-    trailing spaces or case when they compare text, so comparisons of text are pushed only if
-    ``exact_text`` vouches that this one doesn't. ``properties`` are JDBC options such as the user,
-    and ``connections`` limits how many tasks talk to the database at once.
+    trailing spaces or case when they compare text. A tally therefore groups by an exact form of the
+    text and is filtered again in Spark; any other comparison of text is pushed only if
+    ``exact_text`` vouches for the database. ``properties`` are JDBC options such as the user, and
+    ``connections`` limits how many tasks talk to the database at once.
     """
 
     def __init__(
@@ -109,8 +164,47 @@ class JdbcWarehouse:
         texts = [column for column, data_type in rows.dtypes if data_type == "string"]
         return rows.withColumns({column: F.repeat(column, 1) for column in texts})
 
+    def tally(
+        self, name: str, keys: Sequence[str], sums: Sequence[str] = (), **equal_to: str
+    ) -> DataFrame:
+        """One row per group, filtered and added up by the database."""
+        types = dict(self.spark.table(self._qualified(name)).dtypes)
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier
+        exact = EXACT_TEXT_FORMS.get(self.url.split(":")[1], STANDARD_TEXT_FORM)
+        keys = list(dict.fromkeys([*keys, *equal_to]))
+        texts = [quoted(key) for key in keys if types[key] == "string"]
+        groups = [*map(quoted, keys), *map(exact.format, texts)]
+        outputs = {key: (quoted(key), types[key]) for key in keys}
+        outputs[TALLIED_ROWS] = ("COUNT(*)", "bigint")
+        for column in sums:
+            if types[column].startswith("decimal"):
+                kind = f"decimal(31,{types[column].partition(',')[2]}"
+                outputs[column] = (f"SUM(CAST({quoted(column)} AS {kind}))", kind)
+            elif types[column].endswith("int"):
+                outputs[column] = (f"SUM(CAST({quoted(column)} AS decimal(31,0)))", "bigint")
+            else:
+                outputs[column] = (f"SUM({quoted(column)})", "double")
+            outputs[f"{column}_values"] = (f"COUNT({quoted(column)})", "bigint")
+        selected = ", ".join(f"{sql} AS {quoted(alias)}" for alias, (sql, _) in outputs.items())
+        tests = " AND ".join(f"{quoted(key)} = {_literal(text)}" for key, text in equal_to.items())
+        query = (
+            f"SELECT {selected} FROM {quoted(self.schema)}.{quoted(name)} "
+            f"WHERE {tests or '1 = 1'} GROUP BY {', '.join(groups)}"
+        )
+        rows = self.spark.read.load(
+            format="jdbc", url=self.url, query=query, pushDownPredicate=False, **self.properties
+        )
+        typed = rows.select(*(F.col(alias).cast(kind) for alias, (_, kind) in outputs.items()))
+        return _with_texts(typed, equal_to)
+
     def create_if_absent(self, spec: TableSpec) -> None:
         """Create the table with its types, lengths, defaults and required columns."""
+        if not self.spark.catalog.tableExists(self._qualified(f"{spec.name}_loads")):
+            self._execute(
+                f"CREATE TABLE {_quoted(self.schema, f'{spec.name}_loads')} "
+                '("load_id" varchar(200) NOT NULL PRIMARY KEY, "rows" bigint, "ids" bigint)'
+            )
         if self.spark.catalog.tableExists(self._qualified(spec.name)):
             return
         table = _quoted(self.schema, spec.name)
@@ -127,11 +221,19 @@ class JdbcWarehouse:
         except Py4JJavaError as error:
             logger.warning("%s takes no comments: %s", table, error.java_exception.getMessage())
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+    def append(self, spec: TableSpec, rows: DataFrame, load_id: str) -> tuple[int, int]:
+        """Add the load unless the table ``<name>_loads`` lists it, and return that entry."""
+        loads = self.spark.table(self._qualified(f"{spec.name}_loads"))
+        entry = loads.where(F.col("load_id") == load_id).select("rows", "ids")
+        if entry.isEmpty():
+            self._insert(spec, rows, load_id)
+        return tuple(entry.first())
+
+    def _insert(self, spec: TableSpec, rows: DataFrame, load_id: str) -> None:
         """Add all the rows or none, each exactly once.
 
         A task that is retried after it committed would insert its rows twice. So numbered rows go
-        to a staging table, and a single statement moves one row per number into the target.
+        to a staging table. One transaction moves one row per number and records the load.
         """
         staging_name = f"load_{uuid4().hex}"
         staging = _quoted(self.schema, staging_name)
@@ -141,12 +243,15 @@ class JdbcWarehouse:
             f"CAST({_quoted(field.name)} AS {_standard_type(field)}) AS {_quoted(field.name)}"
             for field in spec.fields
         )
+        staged = f"FROM (SELECT DISTINCT {_quoted('load_row')}, {typed} FROM {staging}) staged"
         try:
             writer = numbered.write.option("numPartitions", self.connections)
             writer.jdbc(self.url, staging, properties=self.properties)
             self._execute(
-                f"INSERT INTO {_quoted(self.schema, spec.name)} ({names}) SELECT {names} "
-                f"FROM (SELECT DISTINCT {_quoted('load_row')}, {typed} FROM {staging}) staged"
+                f"INSERT INTO {_quoted(self.schema, spec.name)} ({names}) SELECT {names} {staged}",
+                f"INSERT INTO {_quoted(self.schema, f'{spec.name}_loads')} "
+                f"SELECT {_literal(load_id)}, COUNT(*), COUNT(DISTINCT {_quoted(spec.id_column)}) "
+                + staged,
             )
         finally:
             if self.spark.catalog.tableExists(self._qualified(staging_name)):
@@ -155,12 +260,25 @@ class JdbcWarehouse:
     def _qualified(self, name: str) -> str:
         return sql_name(self.catalog, self.schema, name)
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+
+def _with_texts(rows: DataFrame, equal_to: Mapping[str, str]) -> DataFrame:
+    for column, text in equal_to.items():
+        rows = rows.where(F.col(column) == text)
+    return rows
 
 
 def _default_clause(field: Field, literal: Callable[[str], str]) -> str:

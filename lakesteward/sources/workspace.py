@@ -43,12 +43,19 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """A stored table or view, read by name."""
-        return self.spark.table(self.qualified(name))
+        return self.find(name) or self.spark.table(self.qualified(name))
 
     def has(self, name: str) -> bool:
         """Whether the table or view exists."""
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def find(self, name: str) -> DataFrame | None:
+        """A table that was stored here, even by a session whose catalog is gone; else None."""
+        if self.has(name):
+            return self.spark.table(self.qualified(name))
+        folder = self.folder(name)
+        return self.spark.read.parquet(folder.uri) if (folder / "_SUCCESS").exists() else None
+
     def save(
         self,
         name: str,

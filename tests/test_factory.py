@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from lakesteward.plans.factory import jobs
 from lakesteward.plans.factory.deliveries import KEYED_TABLE, merge_delivery
-from lakesteward.plans.factory.sql import UPSERT_SENSOR_READINGS_SQL
+from lakesteward.plans.factory.sql import FACTORY_ANALYTICS_RUN_SQL, UPSERT_SENSOR_READINGS_SQL
 from lakesteward.plans.quality import jobs as quality
 from lakesteward.plans.quality.checks import ORPHANS_TABLE
 from lakesteward.sources.dataset import Dataset
-from tests.support import area_under_roc, assert_same_rows, march, rows_of, run_sql, sample_dir
+from lakesteward.sources.files import Location
+from tests.support import (
+    Stopped,
+    area_under_roc,
+    assert_same_rows,
+    march,
+    rows_of,
+    run_sql,
+    sample_dir,
+)
 
 
 def reading(number=1, machine=1, time=march(1), value="1", status="normal", sensor=1) -> tuple:
@@ -95,12 +104,30 @@ def test_loads_append_fill_omitted_columns_and_keep_their_rejects(spark, tables,
     path = Path(data_dir, "sensor_readings.parquet")
     pq.write_table(pq.read_table(path).drop_columns("status"), path)
     second = jobs.load_factory_warehouse(spark, data_dir, workspace=workspace)
-    assert rows_of(second)[-1] == ("sensor_readings", 3, 1, 0, 3, 2)
+    assert rows_of(second)[-1] == ("sensor_readings", 3, 1, 0, 2, 2)
     assert rows_of(workspace.table("sensor_readings"), "status") == [("normal",)] * 3
     rejects = spark.read.parquet(workspace.folder("sensor_readings_rejects").uri)
     assert rows_of(rejects, "reading_id") == [(2,), (3,), (3,)]
 
 
+def test_a_stopped_run_holds_each_row_once_when_restarted(
+    spark, awkward_dir, workspace, monkeypatch
+):
+    """One table's load is complete; the others are written but have no receipt."""
+    write_text = Location.write_text
+
+    def stop_all_but_one(self, text):
+        if "sensor_readings" not in self.uri:
+            raise Stopped
+        write_text(self, text)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "write_text", stop_all_but_one)
+        jobs.load_factory_warehouse(spark, awkward_dir, workspace=workspace, load_id="{a}/1")
+    reports = jobs.factory_analytics_run(spark, awkward_dir, workspace=workspace, load_id="{a}/1")
+    assert_same_rows(reports, run_sql(FACTORY_ANALYTICS_RUN_SQL, awkward_dir))
+
+
 def test_deliveries_may_come_in_any_order_or_twice(spark, awkward_dir, workspace):
     readings = Dataset(spark, awkward_dir).table("sensor_readings")
     for number in (2, 0, 1, 2):

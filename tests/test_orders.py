@@ -165,3 +165,11 @@ def test_breadth_estimate_is_zero_without_keys(spark, data_dir):
         ("AUTOMOBILE", "JAPAN", 4, 3, 1, 2),
         (None, "JAPAN", 1, 1, 0, 0),
     ]
+
+
+def test_top_customers_count_repeats_and_put_unpriced_ones_last(spark, data_dir):
+    assert rows_of(jobs.top_customers(spark, data_dir)) == [
+        (1, 1, "Ann", "AUTOMOBILE", "JAPAN", 2, 0.02, 3.0, 1, 2),
+        (2, 2, "Bo", "AUTOMOBILE", "JAPAN", 1, 0.01, 2.0, 0, 1),
+        (3, 3, None, None, "JAPAN", 1, None, None, 0, 0),
+    ]

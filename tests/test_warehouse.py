@@ -68,12 +68,37 @@ def test_a_table_is_read_over_several_connections(warehouse):
     assert warehouse.table("sensor_readings").rdd.getNumPartitions() == 3
 
 
-def test_filters_and_aggregates_are_pushed_to_the_database(spark, data_dir, warehouse):
+def test_filters_and_aggregates_are_pushed_to_the_database(spark, warehouse):
     trusted = JdbcWarehouse(spark, warehouse.url, "APP", exact_text=True)
-    plan = plan_of(jobs.critical_readings(spark, data_dir, trusted))
+    critical = trusted.table("sensor_readings").where("status = 'critical'")
+    plan = plan_of(critical.groupBy("machine_id").count())
     assert "status = 'critical'" in plan and "COUNT(*)" in plan
 
 
+def test_the_database_filters_and_adds_up_by_default(spark, data_dir, warehouse):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(jobs.critical_readings(spark, data_dir, warehouse))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert """WHERE "status" = 'critical' GROUP BY""" in plan
+    assert rows_of(warehouse.tally("sensor_readings", ["status"], ["value"])) == [
+        ("Critical", 1, Decimal("-5.00"), 1),
+        ("critical", 3, Decimal("0.04"), 3),
+        ("critical ", 1, Decimal("0.03"), 1),
+    ]
+
+
+@pytest.mark.parametrize("job", [jobs.machine_health_summary, jobs.reading_stats])
+def test_summaries_fetch_no_raw_rows(spark, data_dir, warehouse, monkeypatch, job):
+    monkeypatch.delattr(JdbcWarehouse, "table")
+    assert job(spark, data_dir, warehouse=warehouse).count() > 0
+
+
+def test_a_repeated_load_adds_nothing(spark, data_dir, warehouse):
+    report = jobs.load_factory_warehouse(spark, data_dir, warehouse)
+    assert rows_of(report)[-1] == ("sensor_readings", 5, 0, 0, 5, 4)
+    assert warehouse.table("sensor_readings").count() == 5
+
+
 def test_rows_that_a_retried_task_inserts_again_are_loaded_once(spark, data_dir, monkeypatch):
     write = DataFrameWriter.jdbc
 
@@ -85,5 +110,5 @@ def test_rows_that_a_retried_task_inserts_again_are_loaded_once(spark, data_dir,
     readings = Dataset(spark, data_dir).table("sensor_readings")
     database = JdbcWarehouse(spark, new_database_url(), "APP")
     database.create_if_absent(SENSOR_READINGS)
-    database.append(SENSOR_READINGS, readings)
+    database.append(SENSOR_READINGS, readings, "first")
     assert rows_of(database.table("sensor_readings")) == rows_of(readings)
