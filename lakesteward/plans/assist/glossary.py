@@ -1,10 +1,12 @@
 """The business terms, in English and Japanese, that questions about the summaries may use.
 
-A term's ``pattern`` is a regular expression that is looked for in the lower-cased question.
+A term's ``pattern`` is a regular expression for whole words of the lower-cased question.
 """
 
 from dataclasses import dataclass
 
+from lakesteward import defaults
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -25,6 +27,7 @@ class Dimension:
     pattern: str
     label: str
     key: str | None = None
+    is_numbered: bool = False
 
 
 @dataclass(frozen=True)
@@ -36,87 +39,120 @@ class Subject:
     measures: tuple[Measure, ...]
 
 
-_COUNTED = "(many|number of|most|fewest)"
-_REVENUE = Measure("net revenue", "純売上", "revenue|sales|turnover|売上", "sum(net_revenue)")
+COUNTED = "(?:many|number of|most|fewest)"
+_QUANTITY = "quantity|quantities|units|数量"
+_REVENUE = Measure(
+    "net revenue", "純売上", "(net )?(revenues?|sales|turnover)|純?売上高?", "sum(net_revenue)"
+)
 _DEMAND = Measure(
-    "quantity", "数量", "quantit|units|ordered|deliver|数量|発注", "sum(total_quantity)"
+    "quantity", "数量", f"{_QUANTITY}|ordered|deliver(s|ed)?|発注", "sum(total_quantity)"
 )
 
 CUSTOMERS = Subject(
     "order_analysis_summary",
     (
-        Dimension("customer", "customer|buyer|顧客", "c_name", "c_custkey"),
-        Dimension("segment", "segment|セグメント", "c_mktsegment"),
-        Dimension("nation", "nation|countr|国", "nation"),
+        Dimension("customer", "customers?|buyers?|顧客", "c_name", "c_custkey", True),
+        Dimension("segment", "(market )?segments?|(市場)?セグメント", "c_mktsegment"),
+        Dimension("nation", "nations?|country|countries|国", "nation"),
     ),
     (
-        Measure("buyers", "購入顧客数", f"{_COUNTED} (customers|buyers)|顧客数", "count(*)"),
+        Measure("buyers", "購入顧客数", f"{COUNTED} (customers|buyers)|顧客数", "count(*)"),
         _REVENUE,
         Measure("orders", "受注件数", "orders|order count|(受注|注文)件?数", "sum(order_count)"),
-        Measure("quantity", "数量", "quantit|units|数量", "sum(total_quantity)"),
+        Measure("quantity", "数量", _QUANTITY, "sum(total_quantity)"),
         Measure(
             "suppliers",
             "サプライヤー数",
-            "suppliers|サプライヤー",
+            "suppliers|サプライヤー数?",
             "sum(distinct_suppliers)",
             only_per="customer",
         ),
-        Measure("parts", "部品数", r"\bparts\b|部品", "sum(distinct_parts)", only_per="customer"),
+        Measure("parts", "部品数", "parts|部品数?", "sum(distinct_parts)", only_per="customer"),
     ),
 )
 
 PARTS = Subject(
     "part",
     (
-        Dimension("brand", "brand|ブランド", "p_brand"),
-        Dimension("part", r"\bparts?\b|部品", "p_name", "p_partkey"),
+        Dimension("brand", "brands?|ブランド", "p_brand"),
+        Dimension("part", "parts?|部品", "p_name", "p_partkey", True),
     ),
     (_REVENUE, _DEMAND),
 )
 
 SUPPLIERS = Subject(
     "supplier",
-    (Dimension("supplier", "supplier|サプライヤー", "s_name", "s_suppkey"),),
+    (Dimension("supplier", "suppliers?|サプライヤー", "s_name", "s_suppkey", True),),
     (_REVENUE, _DEMAND),
 )
 
 MACHINES = Subject(
     "machine_health_summary",
     (
-        Dimension("machine", "machine|機械|設備", "machine_name", "machine_id"),
-        Dimension("production line", r"\blines?\b|ライン", "production_line", "factory"),
-        Dimension("factory", r"factor(y|ies)|\bsites?\b|工場|建屋", "factory"),
+        Dimension("machine", "machines?|機械|設備", "machine_name", "machine_id", True),
+        Dimension("production line", "(production )?lines?|ライン", "production_line", "factory"),
+        Dimension("factory", "factory|factories|sites?|工場|建屋", "factory"),
         Dimension("status", "status|状態", "machine_status"),
     ),
     (
-        Measure("machines", "台数", f"{_COUNTED} machines|台数", "count(*)"),
-        Measure("critical readings", "重大件数", "critical|重大", "sum(sensor_critical_count)"),
-        Measure("warning readings", "警告件数", "warning|警告", "sum(sensor_warning_count)"),
-        Measure("error events", "エラー件数", "error|エラー", "sum(error_event_count)"),
+        Measure("machines", "台数", f"{COUNTED} machines|台数", "count(*)"),
+        Measure(
+            "critical readings",
+            "重大件数",
+            "criticals?( readings?)?|重大",
+            "sum(sensor_critical_count)",
+        ),
+        Measure(
+            "warning readings",
+            "警告件数",
+            "warnings?( readings?)?|警告",
+            "sum(sensor_warning_count)",
+        ),
+        Measure("error events", "エラー件数", "errors?( events?)?|エラー", "sum(error_event_count)"),
         Measure(
             "maintenance minutes",
             "メンテナンス時間(分)",
-            "maintenance|downtime|メンテナンス|保全",
+            "maintenance( minutes| time)?|downtime|(メンテナンス|保全)(時間)?",
             "sum(total_maintenance_minutes)",
         ),
         Measure(
             "pass rate (%)",
             "合格率(%)",
-            "pass rate|(?<!不)合格率",
+            "pass rates?|(?<!不)合格率",
             "round(try_divide(100.0 * sum(passed_inspection_count),"
             " sum(total_inspection_count)), 1)",
         ),
-        Measure("failed inspections", "不合格数", "fail|不合格", "sum(failed_inspection_count)"),
-        Measure("defects", "不良数", "defect|不良", "sum(total_defect_count)"),
+        Measure(
+            "failed inspections",
+            "不合格数",
+            "failed inspections?|不合格数?",
+            "sum(failed_inspection_count)",
+        ),
+        Measure("defects", "不良数", "defects?|不良数?", "sum(total_defect_count)"),
     ),
 )
 
 SUBJECTS = (CUSTOMERS, PARTS, SUPPLIERS, MACHINES)
 
-# Words that ask for the small end of a measure, for a number of rows, or for every member.
-ASCENDING = r"\b(low|lower|lowest|least|few|fewest|smallest|shortest|bottom)\b|低|少な|小さ|短|下位"
-ROW_COUNT = r"(?:top|bottom|which|the|トップ|上位|下位)\s*(\d+)"
-BREAKDOWN = r"\b(each|every|per|all|by (segment|nation|brand|factory|line))\b|別|ごと"
+# Words that ask for the very end of a measure, for roughly one end, and for the small end.
+EXTREME = (
+    "most|least|fewest|highest|lowest|largest|biggest|smallest|longest|shortest|best|worst|top"
+    "|bottom|最も|一番|ベスト|ワースト|上位|下位"
+)
+VAGUE = "(?<!how )(many|few|high|low|long|short)|(多|少な|高|低|長|短|大き|小さ|良|悪)[いく]"
+DIRECTION = f"(?<!at )(?:{EXTREME}|{VAGUE})"
+ASCENDING = "low|lowest|least|few|fewest|smallest|short|shortest|bottom|低|少な|小さ|短|下位"
+
+# Words that ask for some members only, and for how many. The kind is any dimension.
+SELECTING = "which|who|with|どの"
+HAVING = "have|has|had|with|ある"
+FROM_BOTTOM = "bottom|下位"
+RANKED = f"top|トップ|上位|{FROM_BOTTOM}"
+ROW_COUNT = (
+    rf"(?:{RANKED}) ?(\d+)[件台社名]?"
+    rf"|(?:which|the) (\d+)(?= (?:(?:{EXTREME}) )?(?:{{kind}}))"
+)
+NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 CLAUSE_BREAK = r"\b(?:and|but)\b|,(?!\d)|、|かつ"
 
 # Of these measures the best value is the lowest; of all others it is the highest.
@@ -128,28 +164,31 @@ HARMFUL = (
     "failed inspections",
     "defects",
 )
-BEST, WORST = r"\bbest\b|ベスト|良い", r"\bworst\b|ワースト|悪い"
+BEST, WORST = "best|ベスト|良[いく]", "worst|ワースト|悪[いく]"
+
+# What "many" and "low" mean where the site has settled it, by measure and whether low is meant.
+THRESHOLDS = {
+    ("error events", False): (">=", defaults.MANY_ERRORS),
+    ("pass rate (%)", True): ("<=", defaults.LOW_PASS_RATE),
+}
 
 # Phrases that put a bound on a measure, by comparison.
-_NUMBER = r"(\d[\d,]*(?:\.\d+)?)"
-_AMOUNT = rf"{_NUMBER}\s*[%件回分個台社]?"
+_NUMBER = r"(\d+(?:,\d{3})*(?:\.\d+)?)%?"
+_AMOUNT = rf"{_NUMBER}\s*[件回分個台社]?"
 BOUNDS = {
-    ">": rf"(?:more than|over|above) {_NUMBER}|{_AMOUNT}(?:超|を超)",
+    ">= <=": rf"between {_NUMBER} to {_NUMBER}",
+    ">": rf"(?:more than|over|above) {_NUMBER}|{_AMOUNT}(?:を超える|超)",
     ">=": rf"at least {_NUMBER}|{_AMOUNT}以上",
     "<": rf"(?:less than|fewer than|under|below) {_NUMBER}|{_AMOUNT}未満",
     "<=": rf"at most {_NUMBER}|{_AMOUNT}以下",
 }
 
-# What the summaries can't express. Ignoring these words would answer a different question.
-UNSUPPORTED = {
-    "periods of time": (
-        r"\b((19|20)\d\d|year|quarter|month|week|day|daily|today|yesterday|since)|[年月週]|[昨今]日"
-    ),
-    "averages or shares": (
-        r"\b(average|mean|median|share|percentage|ratio|(?<!pass )rate)s?\b|平均|割合|不(良|合格)率"
-    ),
-    "negation": r"\b(not|no|never|without|except|excluding)\b|n't|以外|(?<!少)ない",
-}
+# Words that only hold a question together.
+FILLER = (
+    f"{SELECTING}|{HAVING}|how( many| much)?|number of|what|is|are|was|were|do|does|did|there"
+    "|the|an?|of|in|for|from|by|per|each|every|all|total|show|list|me|our|buy|spent"
+    "|ですか|ください|教えて|いくら|どこ|どれ|ごと|件数|合計|[別のはがをでに]"
+)
 
 # Hiragana mark a Japanese sentence; other scripts also occur in names within an English one.
 JAPANESE_GRAMMAR = "[ぁ-ん]"

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.functions.names import catalog_of, schema_of
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.ranking import top_per_group
-from lakesteward.operators.skew import with_group_totals
-from lakesteward.plans.access.grants import grants_in_force
+from lakesteward.operators.skew import fan_out, with_group_totals
+from lakesteward.plans.access.grants import OBJECT_KEY, grants_in_force
+from lakesteward.plans.access.principals import join_held
 from lakesteward.plans.audit.events import user_reads
+from lakesteward.plans.catalog.assets import scope
 from lakesteward.sources.scratch import materialize
 
 VOTING_PASSES = 3
 GROUP = "suggested_group"
+GROUP_TABLE = [GROUP, "table_full_name"]
 
 
 def reading_ties(audit: DataFrame) -> DataFrame:
@@ -54,27 +58,34 @@ def group_proposals(
     """The steps that would move users from their own grants to group grants.
 
     ``ADD MEMBER`` puts a user in a group of two or more. ``GRANT SELECT`` gives the group a table
-    that at least two members and ``min_share`` of them read. ``REVOKE SELECT`` takes away a
-    member's own grant on such a table. ``closest_group`` is the existing group that overlaps most,
-    in case it can serve instead.
+    that at least two members and ``min_share`` of them read, if that replaces personal grants,
+    which ``REVOKE SELECT`` then takes away. ``gaining_members`` counts the members who hold no
+    SELECT on that table today. ``closest_group`` is the existing group that overlaps most, in case
+    it can serve instead.
     """
     ties = reading_ties(audit)
     sized = with_group_totals(reading_communities(ties), GROUP, F.count("*").alias("group_size"))
     membership = materialize(sized.where(F.col("group_size") > 1))
 
     share = F.col("reading_members") / F.col("group_size")
-    group_grants = materialize(
+    much_read = materialize(
         ties.join(membership, "email")
         .groupBy(GROUP, "group_size", "table_full_name")
         .agg(F.count("*").alias("reading_members"))
         .where((F.col("reading_members") > 1) & (share >= min_share))
     )
-    own_grants = grants_in_force(log.where(F.col("securable_type") == "TABLE"), ["SELECT"]).select(
+    selects = materialize(grants_in_force(log, ["SELECT"]))
+    own_grants = selects.where(F.col("securable_type") == "TABLE").select(
         F.col("principal").alias("email"), F.col("securable").alias("table_full_name")
     )
-    redundant = own_grants.join(membership.drop("group_size"), "email").join(
-        group_grants, [GROUP, "table_full_name"]
+    redundant = materialize(
+        own_grants.join(membership.drop("group_size"), "email").join(much_read, GROUP_TABLE)
     )
+    replacing = redundant.groupBy(much_read.columns).agg(F.count("*").alias("replaced_grants"))
+    gaining = F.col("group_size") - F.col("holding_members")
+    group_grants = replacing.join(
+        _holding_members(replacing, membership, members, selects), GROUP_TABLE
+    ).withColumn("gaining_members", gaining)
     steps = {"ADD MEMBER": membership, "GRANT SELECT": group_grants, "REVOKE SELECT": redundant}
     return (
         union_all(rows.withColumn("action", F.lit(action)) for action, rows in steps.items())
@@ -86,12 +97,26 @@ def group_proposals(
             "table_full_name",
             "group_size",
             "reading_members",
+            "replaced_grants",
+            "gaining_members",
             "closest_group",
             "overlap",
         )
     )
 
 
+def _holding_members(
+    proposed: DataFrame, membership: DataFrame, members: DataFrame, selects: DataFrame
+) -> DataFrame:
+    """Per proposed grant, the members who hold SELECT on the table already, in whatever way."""
+    table = F.col("table_full_name")
+    names = {"TABLE": table, "SCHEMA": schema_of(table), "CATALOG": catalog_of(table)}
+    scopes = F.array(*(scope(level, name) for level, name in names.items()))
+    asked = fan_out(proposed.select(GROUP_TABLE), membership.select(GROUP, "email"), [GROUP])
+    held = join_held(asked.select("*", F.inline(scopes)), members, selects, OBJECT_KEY)
+    return held.groupBy(GROUP_TABLE).agg(F.count_distinct("email").alias("holding_members"))
+
+
 def _closest_groups(membership: DataFrame, members: DataFrame) -> DataFrame:
     """Per suggested group, the existing one with the highest share of members in common."""
     members = members.distinct()

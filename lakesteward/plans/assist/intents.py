@@ -1,37 +1,41 @@
-"""Matching a question against the glossary to find the figures that it asks for."""
+"""Matching a question against the glossary to find the figures that it asks for.
+
+Every word and number has to be accounted for. A question with anything left over is declined,
+since passing over a word would answer a different question.
+"""
 
 import re
 import unicodedata
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from lakesteward.plans.assist import glossary
 from lakesteward.plans.assist.glossary import Dimension, Measure, Subject
 
-DEFAULT_ROW_COUNT = 10
-
 
 @dataclass(frozen=True)
 class Criterion:
-    """A measure asked for, whether its low values come first, and a bound such as ``(">", 3)``."""
+    """A measure asked for, whether its low values come first, and bounds such as ``(">", 3)``."""
 
     measure: Measure
     ascending: bool
-    bound: tuple[str, float] | None
+    bounds: tuple[tuple[str, float], ...]
 
     def __str__(self) -> str:
-        if self.bound:
-            return f"{self.measure.name} {self.bound[0]} {self.bound[1]:.15g}"
-        return f"{'low' if self.ascending else 'high'} {self.measure.name}"
+        name = self.measure.name
+        limits = " and ".join(f"{name} {sign} {number:.15g}" for sign, number in self.bounds)
+        return limits or f"{'low' if self.ascending else 'high'} {name}"
 
 
 @dataclass(frozen=True)
 class Intent:
-    """What a question asks for. Without a dimension that is a single total."""
+    """What a question asks for: a total, a dimension's members, or the one with ``member_key``."""
 
     subject: Subject
     dimension: Dimension | None
     criteria: tuple[Criterion, ...]
     limit: int | None
+    member_key: str | None
 
     @property
     def measures(self) -> list[Measure]:
@@ -39,62 +43,138 @@ class Intent:
         return list(dict.fromkeys(each.measure for each in self.criteria))
 
 
-@dataclass(frozen=True)
-class Refusal:
+class Refusal(Exception):
     """Why a question gets no figures."""
 
-    reason: str
-
-
-def interpret(question: str) -> Intent | Refusal:
-    """The reading that accounts for most of the question's terms, or why there is none."""
-    text = unicodedata.normalize("NFKC", question).lower()
-    plain = re.sub("|".join([glossary.ROW_COUNT, *glossary.BOUNDS.values()]), " ", text)
-    for feature, pattern in glossary.UNSUPPORTED.items():
-        if re.search(pattern, plain):
-            return Refusal(f"Questions with {feature} can't be answered from the summaries.")
-    return max(
-        filter(None, (_read_for(subject, text) for subject in glossary.SUBJECTS)),
-        key=lambda intent: (intent.dimension is not None, len(intent.criteria)),
-        default=Refusal("No known measure fits this question."),
-    )
-
-
-def _read_for(subject: Subject, text: str) -> Intent | None:
-    criteria = []
-    for clause in re.split(glossary.CLAUSE_BREAK, text):
-        named = [measure for measure in subject.measures if re.search(measure.pattern, clause)]
-        if len(named) > 1:
-            # One measure narrows the other down, as in "how many machines had errors".
-            return None
-        criteria += [_criterion(measure, clause) for measure in named]
-    dimension = _asked_dimension(subject, text)
+
+def subject_of(question: str) -> Subject | None:
+    """The summary with a measure that the question names, and if possible a dimension too."""
+
+    def fit(subject: Subject) -> tuple[bool, bool, int]:
+        text = _Unread(_normalized(question))
+        measures = sum(bool(text.take(each.pattern)) for each in subject.measures)
+        return measures > 0, any(text.take(each.pattern) for each in subject.dimensions), measures
+
+    best = max(glossary.SUBJECTS, key=fit)
+    return best if fit(best)[0] else None
+
+
+def interpret(question: str, members: Sequence[str] = ()) -> Intent | Refusal:
+    """The one reading that uses all of the question, given the member names that occur in it."""
+    try:
+        return _read(question, members)
+    except Refusal as refusal:
+        return refusal
+
+
+class _Unread:
+    """The part of a question that no term has claimed yet."""
+
+    def __init__(self, text: str):
+        self.rest = text
+
+    def find(self, pattern: str) -> list[re.Match]:
+        """The matches that don't begin or end inside a Latin word."""
+        edge = "(?:(?<![a-z])|(?![a-z]))"
+        return list(re.finditer(f"{edge}(?:{pattern}){edge}", self.rest))
+
+    def take(self, pattern: str) -> list[re.Match]:
+        """The same matches, which are then blanked out."""
+        found = self.find(pattern)
+        for each in found:
+            self.rest = self.rest[: each.start()] + " " * len(each[0]) + self.rest[each.end() :]
+        return found
+
+
+def _normalized(text: str) -> str:
+    numbers = {word: str(value) for value, word in enumerate(glossary.NUMBER_WORDS, start=1)}
+    lowered = unicodedata.normalize("NFKC", text).lower()
+    digits = re.sub("[a-z]+", lambda word: numbers.get(word[0], word[0]), lowered)
+    return re.sub(r"(between [\d,.%]+) and ", r"\1 to ", digits)
+
+
+def _read(question: str, members: Sequence[str]) -> Intent:
+    subject = subject_of(question)
+    if subject is None:
+        raise Refusal("No known measure fits this question.")
+    text = _Unread(_normalized(question))
+    kind = "|".join(each.pattern for each in subject.dimensions)
+    if members:
+        name = "|".join(re.escape(_normalized(each)) for each in sorted(members, key=len)[::-1])
+        broad = "|".join(each.pattern for each in subject.dimensions if not each.is_numbered)
+        text.take(f"(?:{name})(?: or (?:{name}))*(?: (?:{broad}))?")
+    selects = bool(text.find(glossary.SELECTING))
+    counts = text.take(glossary.ROW_COUNT.format(kind=kind))
+    text.take(f"'s (?:{subject.dimensions[0].pattern})")
+
+    clauses = [_Unread(clause) for clause in re.split(glossary.CLAUSE_BREAK, text.rest)]
+    asked = [(clause, measure) for clause in clauses for measure in _measure_in(clause, subject)]
+    orders = any(clause.find(glossary.DIRECTION) for clause, _ in asked)
+    criteria = tuple(_criterion(*each, selects, len(asked) > 1, bool(counts)) for each in asked)
+
+    rest = _Unread(" ".join(clause.rest for clause in clauses))
+    if rest.find(f"{glossary.COUNTED} +(?:{kind})"):
+        raise Refusal("Only buyers and machines can be counted.")
+    dimension, member_key = _dimension_in(rest, subject)
+    rest.take(glossary.FILLER)
+    if unknown := re.findall(r"[\w<>=%-]+", rest.rest):
+        raise Refusal(f"These words can't be answered from the summaries: {', '.join(unknown)}.")
+
     grain = dimension.name if dimension else None
-    adds_up = all(each.measure.only_per in (None, grain) for each in criteria)
-    is_bounded = any(each.bound for each in criteria)
-    if not criteria or not adds_up or (is_bounded and not dimension):
-        return None
-    if count := re.search(glossary.ROW_COUNT, text):
-        limit = int(count[1])
-    else:
-        limit = None if is_bounded or re.search(glossary.BREAKDOWN, text) else DEFAULT_ROW_COUNT
-    return Intent(subject, dimension, tuple(criteria), limit)
-
-
-def _asked_dimension(subject: Subject, text: str) -> Dimension | None:
-    # A word that names a measure, such as "suppliers", can't name the dimension as well.
-    rest = re.sub("|".join(measure.pattern for measure in subject.measures), " ", text)
-    mentions = {each: re.search(each.pattern, rest) for each in subject.dimensions}
-    positions = {each: found.start() for each, found in mentions.items() if found}
-    # Japanese puts what is asked about last.
-    pick = max if re.search(glossary.JAPANESE_GRAMMAR, text) else min
-    return pick(positions, key=positions.get, default=None)
-
-
-def _criterion(measure: Measure, clause: str) -> Criterion:
-    for comparison, pattern in glossary.BOUNDS.items():
-        if found := re.search(pattern, clause):
-            number = float(found[found.lastindex].replace(",", ""))
-            return Criterion(measure, comparison.startswith("<"), (comparison, number))
+    if not criteria or any(each.measure.only_per not in (None, grain) for each in criteria):
+        raise Refusal("The summaries don't have this measure at that level.")
+    if len(counts) > 1 or (counts and not orders and not re.search(glossary.RANKED, counts[0][0])):
+        raise Refusal("Say which rows to return: the top ones or the bottom ones.")
+    if not dimension and (counts or orders or selects or any(each.bounds for each in criteria)):
+        raise Refusal("Say what to rank or select, such as customers or machines.")
+    if counts and re.search(glossary.FROM_BOTTOM, counts[0][0]):
+        criteria = tuple(Criterion(each.measure, True, each.bounds) for each in criteria)
+    limit = int(counts[0][counts[0].lastindex]) if counts else None
+    return Intent(subject, dimension, criteria, limit, member_key)
+
+
+def _measure_in(clause: _Unread, subject: Subject) -> list[Measure]:
+    """The clause's measure, if any. A word that names one can't name the dimension as well."""
+    named = [measure for measure in subject.measures if clause.find(measure.pattern)]
+    if len(named) > 1:
+        raise Refusal(f"The summaries can't narrow {named[0].name} down by {named[1].name}.")
+    return named
+
+
+def _criterion(
+    clause: _Unread, measure: Measure, selects: bool, is_one_of_several: bool, is_counted: bool
+) -> Criterion:
+    is_ordered, is_had = bool(clause.find(glossary.DIRECTION)), bool(clause.find(glossary.HAVING))
     small_end = glossary.BEST if measure.name in glossary.HARMFUL else glossary.WORST
-    return Criterion(measure, bool(re.search(f"{glossary.ASCENDING}|{small_end}", clause)), None)
+    bounds = [
+        (sign, float(number.replace(",", "")))
+        for signs, pattern in glossary.BOUNDS.items()
+        for found in clause.take(pattern)
+        for sign, number in zip(signs.split(), filter(None, found.groups()))
+    ]
+    ascending = bool(clause.find(f"{glossary.ASCENDING}|{small_end}"))
+    clause.take(measure.pattern)
+    is_extreme, is_vague = clause.take(glossary.EXTREME), clause.take(glossary.VAGUE)
+    if not (bounds or is_extreme or (is_counted and not is_one_of_several)):
+        if is_vague and (measure.name, ascending) in glossary.THRESHOLDS:
+            bounds = [glossary.THRESHOLDS[measure.name, ascending]]
+        elif is_vague and is_one_of_several:
+            raise Refusal(f"Give a number for {measure.name}.")
+        elif selects and not is_ordered and not is_counted:
+            if not is_had:
+                raise Refusal(f"Say whether {measure.name} should be high or low.")
+            bounds = [(">", 0)]
+    only_upper = bool(bounds) and not is_extreme and all(sign[0] == "<" for sign, _ in bounds)
+    return Criterion(measure, ascending or only_upper, tuple(bounds))
+
+
+def _dimension_in(text: _Unread, subject: Subject) -> tuple[Dimension | None, str | None]:
+    """The first dimension named, and the key of its member if a number follows it."""
+    for dimension in subject.dimensions:
+        numbered = text.find(rf"(?:{dimension.pattern}) ?#?(\d+)")
+        if dimension.is_numbered and len(numbered) == 1:
+            text.take(re.escape(numbered[0][0]))
+            return dimension, numbered[0][numbered[0].lastindex]
+        if text.take(dimension.pattern):
+            return dimension, None
+    return None, None

@@ -9,16 +9,17 @@ from lakesteward.operators.combine import union_all
 from lakesteward.plans.assist import drafting, grouping, sensitivity
 from lakesteward.plans.assist.questions import answer_questions
 from lakesteward.sources.dataset import Dataset
+from lakesteward.sources.workspace import Workspace
 
 STANDING_QUESTIONS = (
     "What is the net revenue of each market segment?",
     "Who are the top 5 customers by net revenue?",
-    "Which parts are ordered most?",
-    "Which customers buy from the most suppliers?",
+    "Which 10 parts are ordered most?",
+    "Which 10 customers buy from the most suppliers?",
     "How many orders does the AUTOMOBILE segment have?",
     "Which 5 machines have the lowest pass rate?",
     "How many critical readings does each factory have?",
-    "Which machines spent the longest in maintenance?",
+    "Which 10 machines spent the longest in maintenance?",
     "Which machines have many errors and a low pass rate?",
 )
 
@@ -39,7 +40,7 @@ def suggest_access_groups(spark: SparkSession, data_dir: str, min_share: float =
     """Group users by the tables they read, and propose group grants in place of their own.
 
     One row per proposed step: adding a member, granting the group a table that ``min_share`` of its
-    members read, or revoking a personal grant that this makes needless.
+    members read and some hold in person, or revoking a personal grant that this replaces.
     """
     inputs = Dataset(spark, data_dir).tables("audit_log", "group_members", "grant_log")
     return grouping.group_proposals(*inputs, min_share)
@@ -61,10 +62,12 @@ def answer_data_questions(
     data_dir: str,
     questions: Sequence[str] = STANDING_QUESTIONS,
     schema: str = defaults.SALES_SCHEMA,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Answer questions in English or Japanese about orders and machines, with the figures.
 
-    One row per question, ranked member and measure, saying how the question was read. A question
-    that the summaries can't answer gets one row with the reason.
+    One row per question, ranked member and measure, saying how the question was read. Rows are
+    limited only where a question gives a number. A question with a word that the summaries can't
+    answer gets one row with the reason. Summaries stored in the workspace aren't computed again.
     """
-    return answer_questions(Dataset(spark, data_dir), questions, schema)
+    return answer_questions(Dataset(spark, data_dir), questions, schema, workspace)

@@ -18,12 +18,13 @@ from lakesteward.operators.combine import side_by_side, union_all
 from lakesteward.operators.ranking import ranked, top_ranked
 from lakesteward.plans.assist import glossary
 from lakesteward.plans.assist.glossary import Subject
-from lakesteward.plans.assist.intents import Intent, interpret
+from lakesteward.plans.assist.intents import Intent, Refusal, interpret, subject_of
 from lakesteward.plans.factory.health import machine_health
 from lakesteward.plans.orders.model import Sales
 from lakesteward.plans.orders.summary import line_totals, order_summary
 from lakesteward.sources.dataset import TableSource, literal_rows
 from lakesteward.sources.scratch import materialize
+from lakesteward.sources.workspace import Workspace
 
 ANSWER_SCHEMA = """
     question_id int, question string, read_as string, rank bigint, member string, measure string,
@@ -49,26 +50,34 @@ def subject_rows(source: TableSource, subject: Subject) -> DataFrame:
     return builders[subject]()
 
 
-def answer_questions(source: TableSource, questions: Sequence[str], schema: str) -> DataFrame:
+def answer_questions(
+    source: TableSource, questions: Sequence[str], schema: str, workspace: Workspace | None = None
+) -> DataFrame:
     """One row per question, ranked member and measure, or one row that declines the question.
 
-    Each summary that is needed is computed once. The catalog entries of ``schema`` tell who owns
-    an answer's source and whether it is certified.
+    Each summary that is needed is read from the workspace, or else computed once. The catalog
+    entries of ``schema`` tell who owns an answer's source and whether it is certified.
     """
     catalog = source.table("catalog_tables")
     spark = catalog.sparkSession
-    readings = {question: interpret(question) for question in questions}
-    subjects = list({each.subject for each in readings.values() if isinstance(each, Intent)})
-    built = side_by_side(spark, lambda each: materialize(subject_rows(source, each)), subjects)
-    summaries = dict(zip(subjects, built))
+
+    def summary_of(subject: Subject) -> DataFrame:
+        is_storable = workspace and subject in (glossary.CUSTOMERS, glossary.MACHINES)
+        stored = is_storable and workspace.find(subject.table)
+        return stored or materialize(subject_rows(source, subject))
+
+    subjects = list(set(map(subject_of, questions)) - {None})
+    summaries = dict(zip(subjects, side_by_side(spark, summary_of, subjects)))
 
     def answer(numbered: tuple[int, str]) -> DataFrame:
         number, question = numbered
-        reading = readings[question]
-        if isinstance(reading, Intent):
-            rows = _answer(question, reading, summaries[reading.subject])
+        subject = subject_of(question)
+        named = _named_members(question, subject, summaries[subject]) if subject else {}
+        reading = interpret(question, [name for names in named.values() for name in names])
+        if isinstance(reading, Refusal):
+            rows = literal_rows(spark, [(str(reading),)], "answer string")
         else:
-            rows = literal_rows(spark, [(reading.reason,)], "answer string")
+            rows = _answer(question, reading, named, summaries[subject])
         return rows.withColumns({"question_id": F.lit(number), "question": F.lit(question)})
 
     answers = side_by_side(spark, answer, enumerate(questions, start=1))
@@ -83,14 +92,17 @@ def answer_questions(source: TableSource, questions: Sequence[str], schema: str)
     )
 
 
-def _answer(question: str, intent: Intent, rows: DataFrame) -> DataFrame:
-    named = _named_members(question, intent.subject, rows)
+def _answer(question: str, intent: Intent, named: dict, rows: DataFrame) -> DataFrame:
     for column, values in named.items():
         rows = rows.where(F.col(column).isin(values))
+    if intent.member_key:
+        rows = rows.where(F.col(intent.dimension.key) == F.lit(intent.member_key).try_cast("long"))
     read_as = [
         " and ".join(map(str, intent.criteria)),
         f"per {intent.dimension.name}" if intent.dimension else "in total",
         *(f"for {' or '.join(values)}" for values in named.values()),
+        f"with number {intent.member_key}" if intent.member_key else None,
+        None if intent.limit is None else f"limited to the first {intent.limit}",
     ]
     is_japanese = re.search(glossary.JAPANESE_GRAMMAR, question)
 
@@ -108,7 +120,7 @@ def _answer(question: str, intent: Intent, rows: DataFrame) -> DataFrame:
         "rank",
         "member",
         F.inline(F.array(*map(stated, intent.measures))),
-        F.lit(" ".join(read_as)).alias("read_as"),
+        F.lit(" ".join(filter(None, read_as))).alias("read_as"),
         F.lit(intent.subject.table).alias("source_table"),
     )
 
@@ -131,7 +143,7 @@ def _named_members(question: str, subject: Subject, rows: DataFrame) -> dict[str
 
 
 def _ranked_figures(rows: DataFrame, intent: Intent) -> DataFrame:
-    """The members that meet the criteria, in order."""
+    """The members that meet the criteria, in order; one without a figure comes last."""
     dimension, criteria, limit = intent.dimension, intent.criteria, intent.limit
     totals = [F.expr(each.aggregate).cast("double").alias(each.name) for each in intent.measures]
     if dimension is None:
@@ -140,17 +152,10 @@ def _ranked_figures(rows: DataFrame, intent: Intent) -> DataFrame:
     member = F.coalesce(dimension.label, F.lit("(none)"))
     if dimension.key:
         member = F.format_string("%s [%s]", member, dimension.key)
-    figures = rows.groupBy(member.alias("member")).agg(*totals).dropna()
+    figures = rows.groupBy(member.alias("member")).agg(*totals)
     signed = [F.col(each.measure.name) * (-1 if each.ascending else 1) for each in criteria]
-
-    # In "many errors and a low pass rate", no single order will do: each is held against its mean.
-    vague = [value for value, each in zip(signed, criteria) if not each.bound]
-    if len(vague) > 1 and limit is not None:
-        for value, mean in zip(vague, figures.agg(*map(F.avg, vague)).first()):
-            figures = figures.where(value >= F.lit(mean))
     for each in criteria:
-        if each.bound:
-            comparison, number = each.bound
+        for comparison, number in each.bounds:
             figures = figures.where(COMPARISONS[comparison](F.col(each.measure.name), number))
 
     order = [*(value.desc() for value in signed), "member"]

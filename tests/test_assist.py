@@ -1,6 +1,6 @@
 """Suggestions are measured against what was held back, and answers against the exact jobs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -24,23 +24,43 @@ from tests.support import (
     tag,
 )
 
+
+def machines_where(condition: str) -> tuple[str, str]:
+    return f"FROM ({factory_sql.MACHINE_HEALTH_SUMMARY_SQL}) WHERE {condition}", "error_event_count"
+
+
 # Questions, each with the SQL of the job that answers it exactly and the column to compare.
 CHECKED_QUESTIONS = {
     "What is the revenue of each segment?": (orders_sql.SEGMENT_NET_REVENUE_SQL, "net_revenue"),
     "Top 5 customers by net revenue": (orders_sql.TOP_CUSTOMER_NAMES_SQL, "net_revenue"),
-    "Which parts are ordered most?": (orders_sql.MOST_ORDERED_PARTS_SQL, "total_quantity"),
-    "Which customers buy from the most suppliers?": (
+    "Which ten parts are ordered most?": (orders_sql.MOST_ORDERED_PARTS_SQL, "total_quantity"),
+    "Which 10 customers buy from the most suppliers?": (
         orders_sql.CUSTOMERS_BY_SUPPLIER_COUNT_SQL,
         "distinct_suppliers",
     ),
     "How many orders has automobile?": (orders_sql.SEGMENT_ORDER_COUNT_SQL, "order_count"),
     "合格率の低い機械を下位5台": (factory_sql.LOWEST_PASS_RATE_SQL, "quality_pass_rate_pct"),
     "工場ごとの critical の件数": (factory_sql.CRITICALS_BY_FACTORY_SQL, "criticals"),
-    "Which machines have at least 3 errors?": (
-        f"FROM ({factory_sql.MACHINE_HEALTH_SUMMARY_SQL}) WHERE error_event_count >= 3",
-        "error_event_count",
+    "Which machines have at least 3 errors?": machines_where("error_event_count >= 3"),
+    "Which machines have errors?": machines_where("error_event_count > 0"),
+    "Which machines have between 2 and 4 errors?": machines_where("error_event_count IN (2, 3, 4)"),
+    "How many errors does machine 167 have?": machines_where("machine_id = 167"),
+    "top five customers by revenue": (orders_sql.TOP_CUSTOMER_NAMES_SQL, "net_revenue"),
+    "Revenue by country": (
+        f"""SELECT round(sum(net_revenue), 2) AS revenue
+            FROM ({orders_sql.ORDER_ANALYSIS_SUMMARY_SQL}) GROUP BY nation""",
+        "revenue",
     ),
-    "Which machines had the longest downtime?": (
+    "Which machines have many errors and a low pass rate?": (
+        f"""SELECT unnest([error_event_count, quality_pass_rate_pct]) AS figure
+            FROM ({factory_sql.AT_RISK_MACHINES_SQL})""",
+        "figure",
+    ),
+    "What is the pass rate of each machine?": (
+        factory_sql.MACHINE_HEALTH_SUMMARY_SQL,
+        "quality_pass_rate_pct",
+    ),
+    "Which 10 machines had the longest downtime?": (
         factory_sql.LONGEST_MAINTENANCE_SQL,
         "total_maintenance_minutes",
     ),
@@ -96,7 +116,8 @@ def test_planted_teams_are_found_although_all_read_one_table(spark, tables):
     for step in steps["ADD MEMBER"]:
         groups[step.closest_group].add(step.email)
     assert groups == {"team_a": teams[0], None: teams[1]}
-    assert len(steps["GRANT SELECT"]) == 6
+    (grant,) = steps["GRANT SELECT"]
+    assert (grant.table_full_name, grant.replaced_grants, grant.gaining_members) == ("a.x", 1, 3)
     (revoke,) = steps["REVOKE SELECT"]
     assert (revoke.email, revoke.table_full_name) == ("a0", "a.x")
 
@@ -149,23 +170,31 @@ def test_drafts_recover_comments_that_were_hidden(spark):
 
 
 def test_answers_agree_with_the_exact_jobs(spark):
-    unanswerable = "Will it rain tomorrow?"
-    answers = jobs.answer_data_questions(spark, sample_dir(), [*CHECKED_QUESTIONS, unanswerable])
-    figures = defaultdict(list)
-    for question, _, value in rows_of(answers, "question", "rank", "value"):
-        figures[question].append(value)
-    assert figures.pop(unanswerable) == [None]
-    assert {question: sorted(values) for question, values in figures.items()} == {
-        question: sorted(run_sql(sql, sample_dir())[column].to_pylist())
-        for question, (sql, column) in CHECKED_QUESTIONS.items()
+    data_dir = sample_dir("sf0.01")
+    declined = {
+        "Will it rain tomorrow?": "No known measure",
+        "How many orders does AEROSPACE have?": "aerospace",
+        "How many open orders are there?": "open",
+        "What was the revenue in March?": "march",
     }
+    questions, answers = [*CHECKED_QUESTIONS, *declined], defaultdict(list)
+    for row in jobs.answer_data_questions(spark, data_dir, questions).collect():
+        answers[row.question].append(row)
+    for question, reason in declined.items():
+        (row,) = answers[question]
+        assert row.value is None and reason in row.answer
+    for question, (sql, column) in CHECKED_QUESTIONS.items():
+        expected = Counter(run_sql(sql, data_dir)[column].to_pylist())
+        assert expected and Counter(row.value for row in answers[question]) == expected, question
+    assert answers["top five customers by revenue"][0].read_as.endswith("the first 5")
 
 
 @pytest.mark.parametrize(
     ("question", "dimension", "criteria"),
     [
-        ("Machines with many errors but few defects", "machine", "high error events, low defects"),
-        ("エラーが多く、合格率が低い設備", "machine", "high error events, low pass rate (%)"),
+        ("Bottom 3 nations by orders", "nation", "low orders"),
+        ("How many machines has each factory?", "factory", "high machines"),
+        ("エラーが多く、合格率が低い設備", "machine", "error events >= 3, pass rate (%) <= 70"),
         ("Which factory's machines have the worst pass rate?", "factory", "low pass rate (%)"),
         ("Which line is worst for downtime?", "production line", "high maintenance minutes"),
         ("東工場で警告が５件以上の機械", "machine", "warning readings >= 5"),
@@ -173,7 +202,7 @@ def test_answers_agree_with_the_exact_jobs(spark):
     ],
 )
 def test_how_a_question_is_read(question, dimension, criteria):
-    intent = interpret(question)
+    intent = interpret(question, ["東工場"])
     assert (intent.dimension.name, ", ".join(map(str, intent.criteria))) == (dimension, criteria)
 
 
@@ -188,6 +217,11 @@ def test_how_a_question_is_read(question, dimension, criteria):
         "How many customers have more than 20 orders?",
         "How many machines are in maintenance?",
         "先月の売上",
+        "Machines with many errors but few defects",
+        "Which machines are in maintenance?",
+        "What is the highest revenue?",
+        "Revenue by segment and nation",
+        "How many parts were ordered?",
     ],
 )
 def test_a_question_is_declined_rather_than_answered_in_part(question):
