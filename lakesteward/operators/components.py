@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
+from lakesteward.operators.skew import SaltedTable, with_group_totals
 from lakesteward.operators.traversal import lowest_origin, reversed_edges, simple_edges
-from lakesteward.sources.scratch import materialize
+from lakesteward.sources.scratch import discard, materialize
 
 # Trimming stops once a pass leaves more than this share of the edges.
 TRIM_WORTH_SHARE = 0.75
@@ -41,6 +42,31 @@ def weak_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Nodes grouped by paths in both directions. Nodes on no cycle are absent or alone.
 
+    Nodes with one edge in and one out share their neighbours' fate, so each chain of them is first
+    contracted to a single node. A long chain or ring then costs the search a single step.
+    """
+    edges = _trimmed(edges)
+    links = materialize(_degrees(edges).where((F.col("inward") == 1) & (F.col("outward") == 1)))
+    chains = weak_components(simple_edges(_with_labels(edges, links, "inward")))
+    leaders = materialize(
+        _carry_back(chains, _degrees(edges).select("node", F.col("node").alias("component")))
+    )
+    ends = _with_labels(edges, leaders, "component").select("source_component", "target_component")
+    cycles = materialize(_searched_components(simple_edges(ends.toDF("source", "target"))))
+    sized = with_group_totals(cycles, "component", F.count("*").alias("size"))
+
+    # A chain is a ring if it has as many edges as nodes.
+    within = ends.where(F.col("source_component") == F.col("target_component"))
+    edge_counts = within.groupBy(F.col("source_component").alias("component")).count()
+    rings = leaders.groupBy("component").count().join(edge_counts, ["component", "count"])
+    cyclic = sized.where(F.col("size") > 1).select("node", "component")
+    cyclic = cyclic.union(rings.select("component", "component")).toDF("leader", "component")
+    return SaltedTable(leaders.toDF("node", "leader"), ["leader"]).join(cyclic).drop("leader")
+
+
+def _searched_components(edges: DataFrame) -> DataFrame:
+    """The strong components, by searches in both directions.
+
     Each node learns the first, in a pseudo-random order, of its ancestors and of its descendants.
     Where the two are the same node, it lies on a cycle with that node. Nodes that disagree on
     either can't share a cycle, so the edges between them are cut before the next pass.
@@ -87,9 +113,17 @@ def _no_components(edges: DataFrame) -> DataFrame:
 
 def _with_labels(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The edges whose ends are both labelled, with ``source_<label>`` and ``target_<label>``."""
+    labelled = edges
     for end in ("source", "target"):
-        edges = edges.join(labels.select("node", label).toDF(end, f"{end}_{label}"), end)
-    return edges
+        of_end = labels.select("node", label).toDF(end, f"{end}_{label}")
+        labelled = SaltedTable(edges, [end]).extended(labelled).join(of_end)
+    return labelled
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("is_target", "node"))
+    inward, outward = F.sum("is_target"), F.sum(1 - F.col("is_target"))
+    return ends.groupBy("node").agg(inward.alias("inward"), outward.alias("outward"))
 
 
 def _carry_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -104,10 +138,9 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop edges that start where none ends or end where none starts, while that pays off."""
     before, size = float("inf"), edges.count()
     while 0 < size < TRIM_WORTH_SHARE * before:
-        flipped = reversed_edges(edges)
-        for end in ("source", "target"):
-            edges = edges.join(flipped.select(end), end, "left_semi")
-        edges = materialize(edges.select("source", "target"))
+        passed = materialize(_degrees(edges).where((F.col("inward") > 0) & (F.col("outward") > 0)))
+        edges = materialize(_with_labels(edges, passed, "inward").select("source", "target"))
+        discard(passed)
         before, size = size, edges.count()
     return edges
 

@@ -1,5 +1,6 @@
 """Checks for constraints that are declared but that no store enforces."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
@@ -72,20 +73,18 @@ def link_census(tables: Mapping[str, DataFrame], links: Sequence[ForeignKey]) ->
 
     Rows without an orphan key count all other child rows, and the ``null_rows`` among them. Child
     and parent keys of all links meet in one aggregation instead of joins, so a key held by a third
-    of the rows is combined before it is shuffled. The keys need a common type.
+    of the rows is combined before it is shuffled. Each table is read once, and the keys need a
+    common type.
     """
-
-    def keys(number: int, table: str, column: str, is_parent: bool) -> DataFrame:
-        return tables[table].select(F.lit(number), column, F.lit(is_parent))
-
-    sides = (
-        keys(number, *side).toDF("link", "key", "is_parent")
-        for number, link in enumerate(links)
-        for side in (
+    roles = defaultdict(list)
+    for number, link in enumerate(links):
+        for table, column, is_parent in (
             (link.child_table, link.child_column, False),
             (link.parent_table, link.parent_column, True),
-        )
-    )
+        ):
+            fields = {"link": F.lit(number), "key": F.col(column), "is_parent": F.lit(is_parent)}
+            roles[table].append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    sides = (tables[table].select(F.inline(F.array(*keys))) for table, keys in roles.items())
     key, is_parent = F.col("key"), F.col("is_parent")
     counts = (
         union_all(sides)

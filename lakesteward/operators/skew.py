@@ -10,6 +10,7 @@ together, and the rows should be distinct. Finding the heavy keys reads the rows
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ class SaltedTable:
         loads = key_loads(rows, keys, partners)
         self._heavy = heavy_keys(loads.withColumn("_deal_left", F.lit(True)))
 
+    def extended(self, rows: DataFrame) -> "SaltedTable":
+        """The same table with further columns or fewer rows, whose heavy keys are thus known."""
+        twin = copy(self)
+        twin._rows = rows
+        return twin
+
     def join(self, other: DataFrame) -> DataFrame:
         """The inner join with a table that has fewer rows per key."""
         return _salted_join(self._rows, other, self._keys, self._heavy)

@@ -46,8 +46,6 @@ def downstream_impact(log: DataFrame, tables: DataFrame, audit: DataFrame, table
     owners = assets.named_tables(tables).select("table_full_name", "table_owner")
     readers = (
         user_reads(audit)
-        .select("table_full_name", "email")
-        .join(affected, "table_full_name", "left_semi")
         .groupBy("table_full_name")
         .agg(F.count_distinct("email").alias("reader_count"))
     )

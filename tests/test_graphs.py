@@ -124,3 +124,11 @@ def test_weak_components_of_a_very_long_chain(spark):
 def test_strong_components_leave_out_what_lies_between_cycles(edges):
     expected = {frozenset(range(30, 33)), frozenset(range(34, 40))}
     assert groups_of(components.strong_components(edges)) == expected
+
+
+def test_a_long_ring_is_told_from_a_long_chain_between_two_cycles(spark):
+    paths = [(*range(2000), 0), (3001, *range(3000, 5001), 4999), range(6000, 8000)]
+    steps = [edge for path in paths for edge in pairwise(path)]
+    flows = literal_rows(spark, steps, "source int, target int")
+    found = groups_of(components.strong_components(traversal.simple_edges(flows)))
+    assert found == {frozenset(each) for each in (range(2000), (3000, 3001), (4999, 5000))}
