@@ -21,8 +21,8 @@ class Outbox:
 
     Every run fills a new folder, which replaces the previous delivery the moment it is complete.
     The recipient's delivery is therefore never half written and never holds a table that is no
-    longer shared. Replaced folders aren't deleted; ``superseded`` lists them for whoever is in
-    charge of retention.
+    longer shared. Replaced folders are closed to all but their owner, which ends the recipient's
+    access. They aren't deleted; ``superseded`` lists them for whoever is in charge of retention.
     """
 
     def __init__(self, workspace: Workspace, recipient: str):
@@ -72,6 +72,8 @@ class Outbox:
         )
         manifest = _written(entries, delivery / MANIFEST)
         (delivery / COMPLETE_MARKER).write_text("")
+        for replaced in self.superseded():
+            replaced.make_private()
         return manifest
 
 

@@ -134,3 +134,4 @@ def test_a_delivery_holds_only_what_is_shared_and_unprotected(spark, tables, wor
     assert deliver(SUPPLIER) == [(SUPPLIER, "exported", 0)]
     assert outbox.current().names() == ["_COMPLETE", SUPPLIER, "manifest"]
     assert outbox.superseded() == [first]
+    assert str(first.file_system.getFileStatus(first.hadoop_path).getPermission()) == "rwx------"
