@@ -22,7 +22,7 @@ from lakesteward.sources.dataset import literal_rows
 # A rule gives a principal some read rights, or names it in a policy that binds a column.
 RULE_SCHEMA = (
     "principal string, policy_id bigint, policy_type string, column_name string, spared boolean, "
-    + ", ".join(f"{right} boolean" for right in READ_RIGHTS)
+    "function_name string, " + ", ".join(f"{right} boolean" for right in READ_RIGHTS)
 )
 
 
@@ -39,13 +39,15 @@ class Clearance:
     allowed: bool
     filtered_columns: Sequence[str]
     masked_columns: Sequence[str]
+    # Each policy type, column and function that applies; the function is None for the standard one.
+    bindings: Sequence[tuple[str, str, str | None]]
 
     def protect(self, rows: DataFrame) -> DataFrame:
         """Apply all row filters to the raw values, then the masks. Privileges aren't checked."""
-        for column in self.filtered_columns:
-            rows = filter_rows(rows, column, self.groups)
-        for column in self.masked_columns:
-            rows = mask_column(rows, column, self.groups)
+        for wanted, apply in ((FILTER, filter_rows), (MASK, mask_column)):
+            for policy_type, column, function in self.bindings:
+                if policy_type == wanted:
+                    rows = apply(rows, column, self.groups, function)
         return rows
 
     def read(self, rows: DataFrame) -> DataFrame:
@@ -61,14 +63,16 @@ def clearance_rows(
     """The fields of ``Clearance`` for each distinct row of ``users``.
 
     Users and rules may share further columns ``by``, to weigh several sets of rules in one plan.
-    The collected lists can't outgrow the table's columns.
+    The collected lists can't outgrow the table's columns and the functions named for them.
     """
     user_key = ["email", *by]
     all_rules = union_all([literal_rows(users.sparkSession, [], RULE_SCHEMA), *rules])
+    binding = F.struct("policy_type", "column_name", "function_name")
+    bindings = F.sort_array(F.collect_set(F.when(~F.col("spared"), binding)))
 
     def bound_by(policy_type: str) -> Column:
-        applies = (F.col("policy_type") == policy_type) & ~F.col("spared")
-        return F.sort_array(F.collect_set(F.when(applies, F.col("column_name"))))
+        of_type = F.filter("bindings", lambda each: each.policy_type == policy_type)
+        return F.array_distinct(of_type.column_name)
 
     return (
         with_principals(users, members)
@@ -76,15 +80,16 @@ def clearance_rows(
         .groupBy(*user_key, *BINDING_KEY)
         .agg(*pooled_rights(), F.bool_or("spared").alias("spared"))
         .groupBy(*user_key)
-        .agg(*pooled_rights(), bound_by(FILTER).alias("filtered"), bound_by(MASK).alias("masked"))
+        .agg(*pooled_rights(), bindings.alias("bindings"))
         .join(policy_groups(members), "email", "left")
         .select(
             *user_key,
             F.coalesce("groups", F.array()).alias("groups"),
             # Someone who is in no group at all has left, whatever grants still name them.
             (may_read() & F.col("groups").isNotNull()).eqNullSafe(True).alias("allowed"),
-            F.col("filtered").alias("filtered_columns"),
-            F.col("masked").alias("masked_columns"),
+            bound_by(FILTER).alias("filtered_columns"),
+            bound_by(MASK).alias("masked_columns"),
+            "bindings",
         )
     )
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import attach_rollups, union_all
 from lakesteward.operators.skew import fan_out
+from lakesteward.plans.access import privileges
+from lakesteward.plans.access.cohorts import Cohorts, find_cohorts
 from lakesteward.plans.access.governance import Governance
+from lakesteward.plans.access.grants import grants_in_force
 from lakesteward.plans.access.policies import MASK, POLICY_CONDITION, policy_targets
 from lakesteward.plans.access.principals import join_held
-from lakesteward.plans.access.privileges import effective_access
+from lakesteward.plans.access.privileges import PAIR, READ_PRIVILEGES
 from lakesteward.plans.access.protections import ADMIN_GROUPS
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import COLUMN_KEY
@@ -19,24 +22,36 @@ TABLE_CONDITION = ["table_full_name", *POLICY_CONDITION]
 
 def confidential_exposure(state: Governance) -> DataFrame:
     """Per listed confidential column: its readers, the administrators, and the unmasked others."""
-    members = state.group_members
     columns = materialize(
         assets.column_tags(state.asset_tags)
         .where(assets.is_confidential())
         .join(assets.listed_columns(state.catalog_tables), COLUMN_KEY, "left_semi")
         .select(*COLUMN_KEY)
     )
-    tables = assets.named_tables(state.catalog_tables).join(columns, "table_full_name", "left_semi")
+    tables = materialize(
+        assets.named_tables(state.catalog_tables)
+        .select("table_full_name", *assets.TABLE_NAME_PARTS, *assets.OWNER_COLUMNS.values())
+        .join(columns, "table_full_name", "left_semi")
+    )
+    grants = materialize(grants_in_force(state.grant_log, READ_PRIVILEGES))
+    masks = state.access_policies.where(F.col("policy_type") == MASK)
+    named = F.explode(F.concat("to_principals", F.coalesce("except_principals", F.array())))
+    addressed = masks.select(named.alias("principal"), F.col("scope_name").alias("securable"))
+    cohorts = find_cohorts(state.group_members, tables, union_all([grants, addressed]))
+    members = state.group_members.unionByName(cohorts.members)
+
     admins = members.where(F.col("group_name").isin(*ADMIN_GROUPS)).select("email").distinct()
     readers = materialize(
-        effective_access(members, state.grant_log, tables)
-        .drop("is_owner")
-        .join(admins.withColumn("is_admin", F.lit(True)), "email", "left")
+        _weighted_readers(state, cohorts, grants, tables).join(
+            admins.withColumn("is_admin", F.lit(True)), "email", "left"
+        )
     )
     per_table = readers.groupBy("table_full_name").agg(
-        F.count("*").alias("reader_count"), F.count("is_admin").alias("admin_count")
+        F.sum("users").alias("reader_count"),
+        F.sum(F.when(F.col("is_admin"), F.col("users"))).alias("admin_count"),
     )
-    shielded = _shielded_counts(state, columns, readers.where(F.col("is_admin").isNull()))
+    others = readers.where(F.col("is_admin").isNull())
+    shielded = _shielded_counts(state.asset_tags, masks, members, columns, others)
     exposed = F.col("reader_count") - F.col("admin_count") - F.zeroifnull("shielded_count")
     return (
         attach_rollups(columns, [per_table], "table_full_name")
@@ -45,20 +60,44 @@ def confidential_exposure(state: Governance) -> DataFrame:
     )
 
 
-def _shielded_counts(state: Governance, columns: DataFrame, readers: DataFrame) -> DataFrame:
+def _weighted_readers(
+    state: Governance, cohorts: Cohorts, grants: DataFrame, tables: DataFrame
+) -> DataFrame:
+    """Each table's reading cohorts and persons, with the number of ``users`` they stand for."""
+    sizes = cohorts.users.groupBy(F.col("cohort").alias("email")).agg(F.count("*").alias("size"))
+    apart = cohorts.personal.groupBy(F.col("cohort").alias("email"), "table_full_name").count()
+    together = (
+        privileges.effective_access(cohorts.members, state.grant_log, tables)
+        .join(apart, PAIR, "left")
+        .join(materialize(sizes), "email")
+        .select(*PAIR, (F.col("size") - F.zeroifnull("count")).alias("users"))
+    )
+    singly = (
+        privileges.sources_of_rights(cohorts.personal, state.group_members, grants, tables)
+        .groupBy(PAIR)
+        .agg(*privileges.pooled_rights())
+        .where(privileges.may_read())
+    )
+    return together.union(singly.select(*PAIR, F.lit(1)))
+
+
+def _shielded_counts(
+    tags: DataFrame, masks: DataFrame, members: DataFrame, columns: DataFrame, readers: DataFrame
+) -> DataFrame:
     """Per column, the number of readers to whom at least one of its masks applies."""
-    masks = state.access_policies.where(F.col("policy_type") == MASK)
     bound = materialize(
-        policy_targets(state.asset_tags)
+        policy_targets(tags)
         .join(columns, COLUMN_KEY, "left_semi")
         .join(masks.select(*POLICY_CONDITION).distinct(), POLICY_CONDITION, "left_semi")
     )
     questions = fan_out(readers, bound.select(*TABLE_CONDITION).distinct(), ["table_full_name"])
-    shielded = materialize(_where_a_mask_applies(questions, state.group_members, masks))
+    shielded = materialize(_where_a_mask_applies(questions, members, masks))
     return (
         fan_out(shielded, bound, TABLE_CONDITION)
+        .select(*COLUMN_KEY, "email", "users")
+        .distinct()
         .groupBy(*COLUMN_KEY)
-        .agg(F.count_distinct("email").alias("shielded_count"))
+        .agg(F.sum("users").alias("shielded_count"))
     )
 
 
@@ -79,8 +118,8 @@ def _where_a_mask_applies(questions: DataFrame, members: DataFrame, masks: DataF
     mentions = union_all([counts.withColumn("principal", F.col("named")), exceptions])
     return (
         join_held(questions, members, materialize(mentions), POLICY_CONDITION)
-        .groupBy("email", *TABLE_CONDITION, "named")
+        .groupBy("email", "users", *TABLE_CONDITION, "named")
         .agg((F.max("naming_masks") > F.count_distinct("sparing_mask")).alias("applies"))
         .where("applies")
-        .select("email", *TABLE_CONDITION)
+        .select("email", "users", *TABLE_CONDITION)
     )

@@ -1,21 +1,24 @@
 """The governance tables as one value, and the changes that an administrator makes to them."""
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesteward.functions.names import dotted
+from lakesteward.functions.times import moment
 from lakesteward.operators.combine import side_by_side
+from lakesteward.operators.ranking import ranked
 from lakesteward.plans.access.clearances import Clearance, look_up_clearances
-from lakesteward.plans.access.grants import GRANT, REVOKE, REVOKE_ALL
+from lakesteward.plans.access.grants import GRANT, GRANT_KEY, REVOKE, REVOKE_ALL, grants_in_force
 from lakesteward.plans.access.policies import FILTER, MASK, rules_on_table
 from lakesteward.plans.access.privileges import READ_PRIVILEGES, rights_on_table
-from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS, scopes_of
-from lakesteward.plans.catalog.tagging import GOVERNED_TAGS
+from lakesteward.plans.catalog.assets import TABLE_NAME_PARTS, matching, scopes_of
+from lakesteward.plans.catalog.tagging import GOVERNED_TAGS, TAG_DESCRIPTIONS
 from lakesteward.sources.dataset import TableSource, literal_rows
 from lakesteward.sources.schemas import DECLARED_SCHEMAS
 from lakesteward.sources.scratch import materialize
@@ -24,15 +27,30 @@ from lakesteward.sources.workspace import Workspace
 NOBODY = "(no owner)"
 
 _TABLES = ("group_members", "catalog_tables", "grant_log", "asset_tags", "access_policies")
+_DEFINITIONS_TABLE = "governed_tags"
 
 
 class TagValueNotAllowed(ValueError):
     """A governed tag key was given a value outside its list."""
 
 
+class TagDefinition(NamedTuple):
+    """What a governed tag key is for, and the values that it allows."""
+
+    description: str
+    values: Sequence[str]
+
+
+def _standard_definitions() -> dict[str, TagDefinition]:
+    return {key: TagDefinition(TAG_DESCRIPTIONS[key], each) for key, each in GOVERNED_TAGS.items()}
+
+
 @dataclass(frozen=True)
 class Policy:
-    """A mask or row filter for all columns with one tag under a catalog, schema or table."""
+    """A mask or row filter for all columns with one tag under a catalog, schema or table.
+
+    Without the name of a ``function``, a mask gives null and a filter goes by market segment.
+    """
 
     name: str
     scope: str
@@ -41,12 +59,11 @@ class Policy:
     tag_value: str
     to_principals: Sequence[str]
     except_principals: Sequence[str] = ()
+    function: str | None = None
 
     def __post_init__(self):
         if self.policy_type not in (MASK, FILTER):
             raise ValueError(f"A policy is a {MASK} or a {FILTER}, not {self.policy_type!r}")
-        if self.tag_value not in GOVERNED_TAGS.get(self.tag_name, ()):
-            raise TagValueNotAllowed("Only an allowed value of a governed key can drive a policy")
 
 
 @dataclass(frozen=True)
@@ -61,11 +78,16 @@ class Governance:
     grant_log: DataFrame
     asset_tags: DataFrame
     access_policies: DataFrame
+    tag_definitions: Mapping[str, TagDefinition] = field(default_factory=_standard_definitions)
 
     @classmethod
     def read(cls, source: TableSource) -> "Governance":
-        """The tables of these names in a dataset or workspace."""
-        return cls(**{name: source.table(name) for name in _TABLES})
+        """The tables of these names in a dataset or workspace, with the tag definitions there."""
+        state = cls(**{name: source.table(name) for name in _TABLES})
+        if stored := isinstance(source, Workspace) and source.find(_DEFINITIONS_TABLE):
+            found = {key: TagDefinition(*rest) for key, *rest in stored.collect()}
+            return state.with_tag_definitions(found)
+        return state
 
     @classmethod
     def empty(cls, members: DataFrame) -> "Governance":
@@ -78,6 +100,7 @@ class Governance:
         """Replace the workspace's governance tables, which may be the ones that were read."""
         spark = workspace.spark
         staged = side_by_side(spark, lambda name: (name, materialize(getattr(self, name))), _TABLES)
+        staged.append((_DEFINITIONS_TABLE, self.definition_rows()))
         side_by_side(spark, lambda table: workspace.save(*table), staged)
         return Governance.read(workspace)
 
@@ -150,10 +173,44 @@ class Governance:
         """End all of a principal's grants on one object."""
         return self._logged([(at, REVOKE_ALL, principal, None, securable_type, securable)])
 
+    def with_tag_definitions(self, definitions: Mapping[str, TagDefinition]) -> "Governance":
+        """Govern exactly these tag keys."""
+        return replace(self, tag_definitions=definitions)
+
+    def definition_rows(self) -> DataFrame:
+        """The tag definitions as a table."""
+        rows = [(key, *definition) for key, definition in self.tag_definitions.items()]
+        schema = "tag_name string, description string, allowed_values array<string>"
+        return literal_rows(self.asset_tags.sparkSession, rows, schema)
+
+    def define_tag(self, key: str, values: Sequence[str], description: str = "") -> "Governance":
+        """Start governing a key. If it is governed already, nothing changes."""
+        added = {key: TagDefinition(description, tuple(values))}
+        return self.with_tag_definitions({**added, **self.tag_definitions})
+
+    def alter_tag(self, key: str, values: Sequence[str]) -> "Governance":
+        """Replace the values that a governed key allows. Tags that have other values stay."""
+        altered = self.tag_definitions[key]._replace(values=tuple(values))
+        return self.with_tag_definitions({**self.tag_definitions, key: altered})
+
+    def drop_tag(self, key: str, at: datetime) -> "Governance":
+        """Stop governing a key and revoke the right to assign it. Its uses become ordinary tags."""
+        if key not in self.tag_definitions:
+            return self
+        on_key = matching(self.grant_log, securable_type="TAG", securable=key)
+        revokes = ranked(grants_in_force(on_key, ["ASSIGN"]), ["principal"]).select(
+            (F.col("rank") + (_next_number(self.grant_log, "seq") - 1)).alias("seq"),
+            moment(at).alias("event_time"),
+            F.lit(REVOKE).alias("operation"),
+            *GRANT_KEY,
+        )
+        others = {name: each for name, each in self.tag_definitions.items() if name != key}
+        return replace(self, grant_log=self.grant_log.unionByName(revokes), tag_definitions=others)
+
     def set_tag(self, table: str, column: str | None, key: str, value: str | None) -> "Governance":
         """Tag a column, or with None the table, replacing that key's earlier value."""
-        if key in GOVERNED_TAGS and value not in GOVERNED_TAGS[key]:
-            raise TagValueNotAllowed(f"{key} takes {', '.join(GOVERNED_TAGS[key])}; not {value!r}")
+        if key in self.tag_definitions:
+            self._require_allowed(key, value)
         tag = (*table.split("."), column, key, value)
         return self.unset_tag(table, column, key)._with_rows("asset_tags", [tag])
 
@@ -167,7 +224,8 @@ class Governance:
         return self._without("asset_tags", is_removed)
 
     def create_policy(self, policy: Policy) -> "Governance":
-        """Add a policy, replacing one of the same name and scope."""
+        """Add a policy on a governed tag, replacing one of the same name and scope."""
+        self._require_allowed(policy.tag_name, policy.tag_value)
         row = (_next_number(self.access_policies, "policy_id"), *astuple(policy))
         return self.drop_policy(policy.name, policy.scope)._with_rows("access_policies", [row])
 
@@ -188,6 +246,10 @@ class Governance:
         """Take all tables out of a share."""
         return self._with_entries("share_names", F.array_remove("share_names", share))
 
+    def _require_allowed(self, key: str, value: str | None) -> None:
+        if key not in self.tag_definitions or value not in self.tag_definitions[key].values:
+            raise TagValueNotAllowed(f"No governed tag allows {key} to be {value!r}")
+
     def _logged(self, events: Sequence[tuple]) -> "Governance":
         numbered = enumerate(events, _next_number(self.grant_log, "seq"))
         return self._with_rows("grant_log", [(seq, *event) for seq, event in numbered])

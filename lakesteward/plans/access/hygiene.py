@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from lakesteward.functions.names import catalog_of, schema_of
 from lakesteward.functions.times import moment
-from lakesteward.operators.combine import attach_rollups, side_by_side
+from lakesteward.operators.combine import attach_rollups, union_all
 from lakesteward.operators.ranking import top_per_group
-from lakesteward.plans.access.grants import HOLDING_KEY, OBJECT_KEY, grants_in_force
+from lakesteward.operators.skew import fan_out
+from lakesteward.plans.access import privileges
+from lakesteward.plans.access.grants import GRANT_KEY, HOLDING_KEY, OBJECT_KEY, grants_in_force
 from lakesteward.plans.access.principals import join_held, user_principals
-from lakesteward.plans.access.privileges import effective_access
+from lakesteward.plans.access.privileges import PAIR, READ_PRIVILEGES
+from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import OWNER_COLUMNS, scope
 from lakesteward.sources.scratch import materialize
 
@@ -69,20 +72,34 @@ def redundant_grants(log: DataFrame, members: DataFrame) -> DataFrame:
 def access_changes(members: DataFrame, log: DataFrame, tables: DataFrame, since: date) -> DataFrame:
     """The tables that each user has ``gained`` or ``lost`` by the grants and revokes since a date.
 
-    Memberships and owners have no history, so today's count for both moments.
+    Memberships and owners have no history, so today's count for both moments. The grants are
+    compared first, and only the users and tables that a changed one touches are looked at.
     """
+    logs = {"before": log.where(F.col("event_time") < moment(since)), "now": log}
+    held = (grants_in_force(logs[at], READ_PRIVILEGES).withColumn("at", F.lit(at)) for at in logs)
+    grants = materialize(union_all(held).groupBy(GRANT_KEY).agg(F.collect_set("at").alias("held")))
+    changed = grants.where(F.size("held") == 1).select(GRANT_KEY)
+    touched = materialize(fan_out(user_principals(members), changed, ["principal"]))
 
-    def readable(events: DataFrame) -> DataFrame:
-        return effective_access(members, events, tables).drop("is_owner")
-
-    earlier_log = log.where(F.col("event_time") < moment(since))
-    before, now = side_by_side(log.sparkSession, readable, [earlier_log, log])
+    # The use of a catalog or schema matters only for the tables that its user may select from.
+    is_select = F.col("privilege") == "SELECT"
+    scoped = assets.with_scopes(assets.named_tables(tables)).select("table_full_name", *OBJECT_KEY)
+    reopened = scoped.join(touched.where(~is_select).select(OBJECT_KEY).distinct(), OBJECT_KEY)
+    by_use = privileges.user_rights(
+        members.join(touched.where(~is_select), "email", "left_semi"),
+        log,
+        assets.named_tables(tables).join(reopened, "table_full_name", "left_semi"),
+    )
+    by_select = fan_out(touched.where(is_select), scoped, OBJECT_KEY)
+    pairs = union_all([by_select, by_use]).select(PAIR).distinct()
     return (
-        before.withColumn("balance", F.lit(-1))
-        .unionByName(now.withColumn("balance", F.lit(1)))
-        .groupBy(*now.columns)
-        .agg(F.sum("balance").alias("balance"))
-        .where(F.col("balance") != 0)
-        .withColumn("change", F.when(F.col("balance") > 0, "gained").otherwise("lost"))
-        .drop("balance")
+        privileges.sources_of_rights(pairs, members, grants, tables)
+        .withColumn("at", F.explode(F.coalesce("held", F.lit(list(logs)))))
+        .groupBy(*PAIR, "at")
+        .agg(*privileges.pooled_rights())
+        .where(privileges.may_read())
+        .groupBy(PAIR)
+        .agg(F.count("*").alias("moments"), F.max("at").alias("at"))
+        .where(F.col("moments") == 1)
+        .select(*PAIR, F.when(F.col("at") == "now", "gained").otherwise("lost").alias("change"))
     )

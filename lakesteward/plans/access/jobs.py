@@ -4,26 +4,31 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesteward import defaults
 from lakesteward.functions.numbers import decimals_as_doubles
+from lakesteward.operators.combine import side_by_side, union_all
 from lakesteward.plans.access import (
     exposure,
     grants,
     hygiene,
     policies,
+    policy_sets,
     principals,
     privileges,
     protections,
     reading,
+    removals,
     reviews,
     rollout,
 )
 from lakesteward.plans.access.clearances import Clearance, look_up_clearances
 from lakesteward.plans.access.governance import Governance
 from lakesteward.plans.catalog.assets import matching
-from lakesteward.plans.orders.model import Sales
+from lakesteward.plans.orders.model import ORDER_TABLES, Sales
 from lakesteward.sources.dataset import Dataset
+from lakesteward.sources.warehouse import Warehouse
 from lakesteward.sources.workspace import Workspace
 
 
@@ -145,6 +150,18 @@ def table_access_changes(
     return hygiene.access_changes(*inputs, since)
 
 
+def group_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every membership how many tables the user would lose without it, and had used.
+
+    A table is lost if the group alone gives one of the three privileges that a read needs. Each
+    membership is judged by itself, so disbanding a group costs each member what their row says.
+    """
+    inputs = Dataset(spark, data_dir).tables(
+        "group_members", "grant_log", "catalog_tables", "audit_log"
+    )
+    return removals.group_removal_impact(*inputs)
+
+
 def policy_coverage(spark: SparkSession, data_dir: str, scope: str | None = None) -> DataFrame:
     """List the policies with the columns they bind, exposing those that protect nothing.
 
@@ -212,7 +229,7 @@ def mask_supplier_by_tag(
     One row per reader and supplier. A policy applies to the readers that it names and doesn't
     spare, administrators excepted. Privileges and row filters aren't looked at.
     """
-    return _read_under(policies.MASK, Dataset(spark, data_dir), "supplier", table, readers)
+    return _read_under(policies.MASK, Dataset(spark, data_dir), table, readers)
 
 
 def filter_customers_by_tag(
@@ -225,7 +242,7 @@ def filter_customers_by_tag(
 
     One row per reader and visible customer. Privileges and masks aren't looked at.
     """
-    return _read_under(policies.FILTER, Dataset(spark, data_dir), "customer", table, readers)
+    return _read_under(policies.FILTER, Dataset(spark, data_dir), table, readers)
 
 
 def governed_customer_read(
@@ -239,8 +256,72 @@ def governed_customer_read(
     One row per reader and visible customer. A denied reader is logged and gets no rows;
     ``customer_access_report`` tells them apart from a reader whose filters hide everything.
     """
-    customer, clearances = _customer_clearances(Dataset(spark, data_dir), table, readers)
-    return reading.stacked_by_reader(reading.governed_views(customer, clearances))
+    return governed_table_read(spark, data_dir, table, readers)
+
+
+def governed_table_read(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = defaults.SUPPLIER_TABLE,
+    readers: Sequence[str] = defaults.CUSTOMER_READERS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Read any table by its full name as each reader would, under its own grants and policies.
+
+    The rows come from the table of that last name in the warehouse or the folder. A denied reader
+    is logged and gets no rows.
+    """
+    rows, clearances = _opened(Dataset(spark, data_dir), table, readers, warehouse)
+    return reading.stacked_by_reader(reading.governed_views(rows, clearances))
+
+
+def governed_schema_read(
+    spark: SparkSession,
+    data_dir: str,
+    schema: str = defaults.SALES_SCHEMA,
+    tables: Sequence[str] = ORDER_TABLES,
+    readers: Sequence[str] = defaults.CUSTOMER_READERS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Read a schema's tables as each reader, and report what they see of every column.
+
+    The counts are measured on the governed rows. A denied reader has ``allowed`` false and no
+    counts, unlike one whose filters hide every row.
+    """
+
+    def report(name: str) -> DataFrame:
+        opened = _opened(Dataset(spark, data_dir), f"{schema}.{name}", readers, warehouse)
+        seen = reading.column_visibility(*opened)
+        return seen.select("email", F.lit(name).alias("table_name"), *seen.columns[1:])
+
+    return union_all(side_by_side(spark, report, tables))
+
+
+def apply_policy_functions(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = defaults.INSPECTIONS_TABLE,
+    readers: Sequence[str] = (defaults.ANALYST, defaults.SERVICE_USER, defaults.STEWARD),
+    tags: Mapping[str, Mapping] = policy_sets.INSPECTION_TAGS,
+    masks: Mapping[str, str] = policy_sets.INSPECTION_MASKS,
+    filters: Mapping[str, str] = policy_sets.INSPECTION_FILTERS,
+    policy_set: Mapping[str, Mapping] = policy_sets.INSPECTION_POLICIES,
+    warehouse: Warehouse | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Protect a table by policies that each name their own mask or filter, and read it as users.
+
+    The functions, tags and policies are added to those in the workspace. One row per reader and
+    visible row. Grants aren't looked at, and the table itself is left as it is.
+    """
+    data, workspace = Dataset(spark, data_dir), workspace or Workspace.scratch(spark)
+    rows = (warehouse or data).table(table.rpartition(".")[2])
+    is_new = workspace.find("access_policies") is None
+    state = Governance.empty(data.table("group_members")) if is_new else Governance.read(workspace)
+    state = policy_sets.protect_table(state, table, tags, masks, filters, policy_set, workspace)
+    rules = policies.rules_on_table(state.access_policies, state.asset_tags, table, rows.columns)
+    clearances = look_up_clearances(readers, data.table("group_members"), [rules])
+    return reading.stacked_by_reader({reader.email: reader.protect(rows) for reader in clearances})
 
 
 def customer_access_report(
@@ -250,7 +331,7 @@ def customer_access_report(
     table: str = defaults.CUSTOMER_TABLE,
 ) -> DataFrame:
     """Tell each reader's outcome on the customer table: denied, or allowed and seeing how much."""
-    customer, clearances = _customer_clearances(Dataset(spark, data_dir), table, readers)
+    customer, clearances = _opened(Dataset(spark, data_dir), table, readers)
     return reading.access_report(customer, "c_acctbal", clearances)
 
 
@@ -324,19 +405,18 @@ def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.unused_grants(*inputs)
 
 
-def _customer_clearances(
-    data: Dataset, table: str, readers: Sequence[str]
+def _opened(
+    data: Dataset, table: str, readers: Sequence[str], warehouse: Warehouse | None = None
 ) -> tuple[DataFrame, list[Clearance]]:
-    customer = data.table("customer")
-    return customer, Governance.read(data).clearances(table, customer.columns, readers)
+    """The raw rows of a table, and each reader's clearance for it."""
+    rows = (warehouse or data).table(table.rpartition(".")[2])
+    return rows, Governance.read(data).clearances(table, rows.columns, readers)
 
 
-def _read_under(
-    policy_type: str, data: Dataset, name: str, table: str, readers: Sequence[str]
-) -> DataFrame:
+def _read_under(policy_type: str, data: Dataset, table: str, readers: Sequence[str]) -> DataFrame:
     """Each reader's rows under one type of policy alone, whatever their privileges."""
     rows, members, tags, all_policies = data.tables(
-        name, "group_members", "asset_tags", "access_policies"
+        table.rpartition(".")[2], "group_members", "asset_tags", "access_policies"
     )
     chosen = matching(all_policies, policy_type=policy_type)
     rules = policies.rules_on_table(chosen, tags, table, rows.columns)

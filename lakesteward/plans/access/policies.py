@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.operators.combine import union_all
 from lakesteward.operators.skew import fan_out
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import COLUMN_KEY
+from lakesteward.sources.scratch import materialize
 
 MASK, FILTER = "MASK", "FILTER"
 
 POLICY_CONDITION = ["scope_name", "tag_name", "tag_value"]
-BINDING_KEY = ["policy_id", "policy_type", "column_name"]
+BINDING_KEY = ["policy_id", "policy_type", "column_name", "function_name"]
 
 
 def policy_targets(tags: DataFrame) -> DataFrame:
@@ -30,13 +32,14 @@ def bound_columns(policies: DataFrame, tags: DataFrame) -> DataFrame:
 
 def policy_coverage(policies: DataFrame, tags: DataFrame, tables: DataFrame) -> DataFrame:
     """Each policy with the existing columns that it binds, or once with nulls if there are none."""
-    covered = (
-        bound_columns(policies, tags)
-        .join(assets.listed_columns(tables), COLUMN_KEY, "left_semi")
-        .select("policy_id", *COLUMN_KEY)
+    listed = assets.listed_columns(tables).select(COLUMN_KEY)
+    targets = materialize(policy_targets(tags).join(listed, COLUMN_KEY, "left_semi"))
+    described = policies.select("policy_id", "policy_name", "policy_type", *POLICY_CONDITION)
+    met = targets.select(POLICY_CONDITION).distinct()
+    unbound = described.join(met, POLICY_CONDITION, "left_anti")
+    return union_all([fan_out(targets, described, POLICY_CONDITION), unbound]).select(
+        "policy_id", "policy_name", "policy_type", "scope_name", *COLUMN_KEY
     )
-    described = policies.select("policy_id", "policy_name", "policy_type", "scope_name")
-    return described.join(covered, "policy_id", "left")
 
 
 def policy_overlaps(policies: DataFrame, tags: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ READ_RIGHTS = {
 }
 READ_PRIVILEGES = [privilege for privilege, _ in READ_RIGHTS.values()]
 
+PAIR = ["email", "table_full_name"]
+
 
 def granted_rights() -> list[Column]:
     """The rights that a grant confers on whatever lies in its object."""
@@ -32,11 +34,12 @@ def granted_rights() -> list[Column]:
     ]
 
 
-def owner_rights(tables: DataFrame) -> DataFrame:
+def owner_rights(tables: DataFrame, *kept: str) -> DataFrame:
     """Each table's three owners, who hold every privilege on their level but none above it."""
     level = F.col("securable_type")
     return assets.with_scopes(tables).select(
         *TABLE_NAME_PARTS,
+        *kept,
         assets.scope_owner().alias("principal"),
         *(level.isin(*levels).alias(right) for right, (_, levels) in READ_RIGHTS.items()),
     )
@@ -84,6 +87,23 @@ def blocked_access(members: DataFrame, log: DataFrame, tables: DataFrame) -> Dat
     )
 
 
+def sources_of_rights(
+    pairs: DataFrame, members: DataFrame, grants: DataFrame, tables: DataFrame
+) -> DataFrame:
+    """For given pairs of user and listed table, each grant or ownership that gives them a right.
+
+    A row has the pair, the ``principal``, the rights, and the grant's other columns if it is one.
+    """
+    entries = assets.named_tables(tables).select(
+        "table_full_name", *TABLE_NAME_PARTS, *assets.OWNER_COLUMNS.values()
+    )
+    listed = materialize(pairs.join(entries, "table_full_name"))
+    scoped = assets.with_scopes(listed)
+    granted = join_held(scoped.select(*PAIR, *OBJECT_KEY), members, grants, OBJECT_KEY)
+    owned = owner_rights(listed, *PAIR).join(user_principals(members), ["email", "principal"])
+    return union_all([granted.select("*", *granted_rights()), owned.drop(*TABLE_NAME_PARTS)])
+
+
 def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     """The rights of each principal on one table; none if the catalog doesn't list it."""
     entry = assets.matching(tables, **dict(zip(TABLE_NAME_PARTS, table.split("."), strict=True)))

@@ -1,7 +1,8 @@
 """The column mask and the row filter, which decide by the groups that a reader belongs to.
 
 Each exists as a DataFrame transformation and as a named function for SQL users. Owning a table
-exempts nobody from either.
+exempts nobody from either. A policy may name a SQL function of its own instead, which gets the
+value as text and the reader's groups.
 """
 
 from collections.abc import Collection
@@ -43,14 +44,37 @@ def sees_segment(segment: Column, groups: Column) -> Column:
     return visible
 
 
-def mask_column(rows: DataFrame, column: str, groups: Collection[str]) -> DataFrame:
-    """Turn the column into nulls of its type, unless the reader is an administrator."""
-    return rows.withColumn(column, F.when(is_admin(group_list(groups)), F.col(sql_name(column))))
+def mask_column(
+    rows: DataFrame, column: str, groups: Collection[str], function: str | None = None
+) -> DataFrame:
+    """Pass the column through the function, or make it null, for all but administrators.
 
+    The column keeps its type; what the function returns that doesn't fit it becomes null.
+    """
+    value = F.col(sql_name(column))
+    masked = _called(function, value, groups) if function else F.lit(None)
+    shown = F.when(is_admin(group_list(groups)), value)
+    return rows.withColumn(column, shown.otherwise(masked.try_cast(rows.schema[column].dataType)))
 
-def filter_rows(rows: DataFrame, column: str, groups: Collection[str]) -> DataFrame:
-    """Keep the rows whose value in the column is a segment that the reader may see."""
-    return rows.where(sees_segment(F.col(sql_name(column)).cast("string"), group_list(groups)))
+
+def filter_rows(
+    rows: DataFrame, column: str, groups: Collection[str], function: str | None = None
+) -> DataFrame:
+    """Keep the rows whose value the function accepts, or else is a segment the reader may see."""
+    value = F.col(sql_name(column))
+    if function:
+        return rows.where(is_admin(group_list(groups)) | _called(function, value, groups))
+    return rows.where(sees_segment(value.cast("string"), group_list(groups)))
+
+
+def create_policy_function(
+    spark: SparkSession, name: str, body: str, is_filter: bool, workspace: Workspace | None = None
+) -> str:
+    """Define a mask or row filter as SQL over ``value`` and ``reader_groups``; return its name."""
+    result, for_admins = ("BOOLEAN", "true") if is_filter else ("STRING", "value")
+    signature = f"(value STRING, reader_groups ARRAY<STRING>) RETURNS {result}"
+    exempting = f"if({_in_any(ADMIN_GROUPS)}, {for_admins}, {body})"
+    return _create_function(spark, workspace, name, signature, exempting)
 
 
 def create_mask_function(spark: SparkSession, workspace: Workspace | None = None) -> str:
@@ -79,6 +103,10 @@ def create_filter_function(spark: SparkSession, workspace: Workspace | None = No
     )
 
 
+def _called(function: str, value: Column, groups: Collection[str]) -> Column:
+    return F.call_function(function, value.cast("string"), group_list(groups))
+
+
 def _in_any(groups: Collection[str]) -> str:
     return f"arrays_overlap(reader_groups, array({', '.join(map(sql_text, groups))}))"
 

@@ -2,18 +2,20 @@
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesteward.functions.names import sql_name
 from lakesteward.functions.numbers import as_money
 from lakesteward.operators.combine import side_by_side, union_all
 from lakesteward.operators.skew import SaltedTable
 from lakesteward.operators.subset import subset_children
 from lakesteward.plans.access.clearances import AccessDenied, Clearance
-from lakesteward.plans.access.protections import POLICY_GROUPS, group_list
+from lakesteward.plans.access.protections import ADMIN_GROUPS, POLICY_GROUPS, group_list
 from lakesteward.plans.orders.model import Sales
 from lakesteward.plans.orders.reports import table_totals
 from lakesteward.plans.orders.summary import customer_measures, customer_profiles
@@ -56,6 +58,42 @@ def access_report(rows: DataFrame, column: str, clearances: Sequence[Clearance])
     return stacked_by_reader({clearance.email: report(clearance) for clearance in clearances})
 
 
+def column_visibility(rows: DataFrame, clearances: Sequence[Clearance]) -> DataFrame:
+    """Per reader and column: allowed, masked, and the rows that show and that have a value.
+
+    Readers who are shown the same share one pass over the table.
+    """
+
+    def hidden_from(reader: Clearance) -> Sequence[tuple]:
+        return () if set(reader.groups) & set(ADMIN_GROUPS) else reader.bindings
+
+    def measured(readers: list[Clearance]) -> DataFrame:
+        reader = readers[0]
+
+        def about(column: str) -> Column:
+            facts = {
+                "masked": F.lit(bool(hidden_from(reader)) and column in reader.masked_columns),
+                "visible_rows": F.count("*"),
+                "filled_rows": F.count(sql_name(column)),
+            }
+            allowed = F.lit(reader.allowed)
+            known = (F.when(allowed, fact).alias(name) for name, fact in facts.items())
+            return F.struct(F.lit(column).alias("column_name"), allowed.alias("allowed"), *known)
+
+        seen = reader.read(rows) if reader.allowed else rows.limit(0)
+        return (
+            seen.agg(F.array(*map(about, rows.columns)).alias("facts"))
+            .withColumn("email", F.explode(F.lit([each.email for each in readers])))
+            .select("email", F.inline("facts"))
+        )
+
+    alike = defaultdict(list)
+    for each in clearances:
+        view = (*each.groups, *each.bindings) if each.allowed and hidden_from(each) else ()
+        alike[each.allowed, view].append(each)
+    return union_all(map(measured, alike.values()))
+
+
 def masked_balances(customer: DataFrame, groups: Sequence[str], mask_function: str) -> DataFrame:
     """The customers with their balance passed through the named SQL mask."""
     balance = F.call_function(mask_function, as_money("c_acctbal"), group_list(groups))

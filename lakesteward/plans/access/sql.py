@@ -295,3 +295,46 @@ UNUSED_GRANTS_SQL = f"""
         WHERE r.principal = g.principal AND r.event_time >= g.granted_at
           AND if(securable_type = 'TABLE', table_full_name = securable,
                  starts_with(table_full_name, securable || '.')))"""
+
+_SUPPLIER_COLUMNS = ("s_suppkey", "s_name", "s_nationkey", "s_acctbal")
+
+GOVERNED_TABLE_READ_SQL = _protected(
+    "supplier",
+    _SUPPLIER_COLUMNS,
+    f"""{_readers(_CUSTOMER_READERS)} INTERSECT SELECT email FROM ({EFFECTIVE_TABLE_ACCESS_SQL})
+        WHERE table_full_name = 'main.sales_hub.supplier'""",
+    ["MASK", "FILTER"],
+)
+
+APPLY_POLICY_FUNCTIONS_SQL = f"""
+    SELECT email, inspection_id, machine_id,
+           if(bound, left(inspector_name, 1) || '***', inspector_name) AS inspector_name,
+           inspection_time, result, if(bound, NULL, defect_count) AS defect_count,
+           if(bound, NULL, notes) AS notes
+    FROM quality_inspections,
+         (SELECT email, email NOT IN ({_ADMINS}) AND email IN (
+                     SELECT email FROM group_members WHERE group_name = 'account users') AS bound
+          FROM ({_readers(["analyst.one", "etl.bot", "steward"])}))
+    WHERE NOT bound OR email = 'etl.bot@corp.example' OR result = 'pass'"""
+
+GROUP_REMOVAL_IMPACT_SQL = f"""
+    WITH memberships AS (
+        SELECT DISTINCT email, group_name, email || chr(1) || group_name AS leaver
+        FROM group_members),
+    kept AS (
+        WITH group_members AS (
+            SELECT leaver AS email, principal AS group_name
+            FROM memberships
+            JOIN (SELECT email, unnest([email, group_name]) AS principal FROM main.group_members)
+                USING (email)
+            WHERE principal <> group_name OR principal = email)
+        FROM ({EFFECTIVE_TABLE_ACCESS_SQL})),
+    used AS (SELECT DISTINCT email, table_full_name, true AS was_used FROM ({USER_READS}))
+    SELECT m.email, group_name, count(a.table_full_name) AS readable_tables,
+           count(a.table_full_name) FILTER (kept.email IS NULL) AS lost_tables,
+           count(was_used) FILTER (kept.email IS NULL) AS lost_used_tables
+    FROM memberships m
+    LEFT JOIN ({EFFECTIVE_TABLE_ACCESS_SQL}) a USING (email)
+    LEFT JOIN used USING (email, table_full_name)
+    LEFT JOIN kept ON kept.email = leaver AND kept.table_full_name = a.table_full_name
+    GROUP BY m.email, group_name"""

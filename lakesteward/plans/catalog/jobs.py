@@ -1,15 +1,16 @@
 """Catalog jobs over a folder of tables. Filters that are left as None match everything."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesteward import defaults
 from lakesteward.plans.access.governance import Governance
 from lakesteward.plans.access.grants import grants_in_force
-from lakesteward.plans.catalog import discovery, housekeeping, tagging, teardown
+from lakesteward.plans.catalog import definitions, discovery, housekeeping, tagging, teardown
 from lakesteward.plans.catalog.assets import matching
+from lakesteward.plans.catalog.tagging import GOVERNED_TAGS
 from lakesteward.sources.dataset import Dataset
 from lakesteward.sources.workspace import Workspace
 
@@ -114,37 +115,63 @@ def locate_source_schemas(
     return discovery.locate_source_schemas(_tables(spark, data_dir), lake_suffix, warehouse_table)
 
 
-def tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_usage(
+    spark: SparkSession, data_dir: str, governed: Mapping[str, Sequence[str]] = GOVERNED_TAGS
+) -> DataFrame:
     """Count where each governed tag key is used, before its definition is changed or dropped.
 
     One row per governed key, used or not, with the number of uses whose value it doesn't allow.
     """
-    return tagging.tag_usage(_tags(spark, data_dir))
+    return tagging.tag_usage(_tags(spark, data_dir), governed)
 
 
-def validate_tag_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_tag_requests(
+    spark: SparkSession, data_dir: str, governed: Mapping[str, Sequence[str]] = GOVERNED_TAGS
+) -> DataFrame:
     """Judge every requested tag change against the values that its key allows.
 
     One row per distinct request, with the verdict ``accepted``, ``malformed`` or
     ``value_not_allowed``. Neither the target nor the requester's privileges are checked.
     """
-    return tagging.judged_requests(Dataset(spark, data_dir).table("audit_log")).drop("event_time")
+    audit = Dataset(spark, data_dir).table("audit_log")
+    return tagging.judged_requests(audit, governed).drop("event_time")
 
 
 def merge_tag_changes(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    governed: Mapping[str, Sequence[str]] = GOVERNED_TAGS,
 ) -> DataFrame:
     """Bring the stored tags up to date by applying the valid set and unset requests.
 
     The latest valid request for a tag wins, whenever it arrived. Refused requests are stored with
     their reason. Returns the tags that are present afterwards.
     """
-    store = tagging.TagStore(workspace or Workspace.scratch(spark))
+    store = tagging.TagStore(workspace or Workspace.scratch(spark), governed)
     store.start_from(_tags(spark, data_dir))
     store.apply_requests(Dataset(spark, data_dir).table("audit_log"))
     return store.current()
 
 
+def governed_tag_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    changes: Mapping[str, Mapping] = definitions.STANDARD_CHANGES,
+    as_of: date = defaults.REPORT_DATE,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Define, alter and drop governed tags, showing each stage's effect on what uses them.
+
+    One row per stage and key, with its uses, the uses and requests that its definition refuses, the
+    policies that it can drive and the principals who may assign it. No input table is changed.
+    """
+    data, at = Dataset(spark, data_dir), datetime.combine(as_of, time.min)
+    workspace = workspace or Workspace.scratch(spark)
+    audit = data.table("audit_log")
+    return definitions.tag_lifecycle(Governance.read(data), audit, changes, at, workspace)
+
+
 def schema_inventory(
     spark: SparkSession,
     data_dir: str,

@@ -189,3 +189,25 @@ TEARDOWN_PLAN_SQL = f"""
         SELECT 5, 'drop schema', scopes[2], NULL, NULL FROM ({TABLES}))
     SELECT 'main.' || split_part(object_name, '.', 2) AS schema_full_name, *
     FROM steps WHERE starts_with(object_name, 'main.ws_')"""
+
+GOVERNED_TAG_LIFECYCLE_SQL = f"""
+    WITH definitions AS (
+        SELECT stage, tag_name,
+               CASE WHEN tag_name = 'domain' AND stage = 'dropped' THEN NULL
+                    WHEN tag_name = 'sensitivity' AND stage <> 'defined'
+                    THEN ['confidential', 'public', 'secret'] ELSE allowed END AS allowed
+        FROM {_ALLOWED} FULL JOIN (SELECT DISTINCT tag_name FROM asset_tags) USING (tag_name),
+             (SELECT unnest(['defined', 'altered', 'dropped']) AS stage))
+    SELECT stage, tag_name, allowed IS NOT NULL AS governed,
+           (SELECT count(*) FROM asset_tags t WHERE t.tag_name = d.tag_name) AS uses,
+           (SELECT count(*) FROM asset_tags t WHERE t.tag_name = d.tag_name AND {_IS_FORBIDDEN})
+               AS invalid_uses,
+           (SELECT count(*) FROM ({_JUDGED_REQUESTS}) r
+            WHERE r.tag_name = d.tag_name AND operation = 'SET' AND verdict <> 'malformed'
+              AND {_IS_FORBIDDEN}) AS refused_requests,
+           (SELECT count(*) FROM access_policies p
+            WHERE p.tag_name = d.tag_name AND list_contains(allowed, tag_value)) AS usable_policies,
+           (SELECT count(*) FROM ({GRANTS_IN_FORCE})
+            WHERE securable = d.tag_name AND securable_type = 'TAG' AND privilege = 'ASSIGN'
+              AND allowed IS NOT NULL) AS assigners
+    FROM definitions d"""

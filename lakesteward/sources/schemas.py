@@ -31,7 +31,7 @@ DECLARED_SCHEMAS = {
     "access_policies": """
         policy_id bigint, policy_name string, scope_name string, policy_type string,
         tag_name string, tag_value string, to_principals array<string>,
-        except_principals array<string>""",
+        except_principals array<string>, function_name string""",
     "grant_log": """
         seq bigint, event_time timestamp_ntz, operation string, principal string,
         privilege string, securable_type string, securable string""",

@@ -96,7 +96,17 @@ def test_governed_keys_take_only_their_own_values(registered):
     with pytest.raises(TagValueNotAllowed):
         registered.set_tag(TABLE, None, "sensitivity", "Confidential")
     with pytest.raises(TagValueNotAllowed):
-        Policy("free", SCHEMA, MASK, "note", "anything", ["staff"])
+        registered.create_policy(Policy("free", SCHEMA, MASK, "note", "anything", ["staff"]))
+
+
+def test_tag_definitions_can_be_changed_and_stored(registered, workspace):
+    changed = registered.define_tag("note", ["a"], "Mine").define_tag("note", ["b"])
+    stored = changed.drop_tag("layer", NOW).drop_tag("unknown", NOW).store(workspace)
+    assert stored.tag_definitions["note"] == ("Mine", ["a"])
+    stored.set_tag(TABLE, None, "layer", "anything")
+    stored.create_policy(Policy("own", SCHEMA, MASK, "note", "a", ["staff"]))
+    with pytest.raises(TagValueNotAllowed):
+        stored.alter_tag("note", ["b"]).set_tag(TABLE, None, "note", "a")
 
 
 def test_changes_can_be_stored_over_the_tables_that_they_came_from(registered, workspace):
