@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakesteward.llm.tasks import map_groups, map_partitions, stored
 from lakesteward.llm.token_ids import ID_TYPE, worker_encoder
 
-PARTITIONS_PER_MERGE = 32
+PARTITIONS_PER_MERGE = 4
 
 _SERIAL_BITS = 36
 _WINDOWS_PER_BATCH = 128
@@ -57,7 +57,7 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 4096,
     end_id: int = 2,
-    open_windows: int = 128,
+    open_windows: int = 64,
 ) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence.
 

@@ -1,6 +1,9 @@
 """Token ids of whole texts, as bytes that hold little-endian unsigned 32-bit integers."""
 
 import os
+import re
+import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,9 +19,13 @@ ID_TYPE = np.dtype("<u4")
 # At about 35 bytes each. Words that come after these are encoded anew in every slice.
 REMEMBERED_WORDS = 3_000_000
 
-_SLICE_BYTES = 1 << 22
-_WORDS_PER_CALL = 512
-_PROBE = "It's  one\n\ntwo,\t3 4 . . three \r\n"
+_SLICE_BYTES = 1 << 23
+
+# Most words are Latin-1 letters, perhaps followed by punctuation other than an apostrophe.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PUNCTUATION = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_PUNCTUATION)}]*)")
+_PROBE = f"It's  One\n\ntwo,\t3 4 . . the end... \r\n{_LETTERS}{_PUNCTUATION}"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,14 +43,17 @@ class Encoder:
     """Encodes without special tokens, truncation or padding.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word is then encoded once and looked up afterwards, which is several times faster.
+    word is then encoded once and looked up afterwards, and a plain word goes straight to the
+    tokenizer's model. That is several times faster, and is done only if it reproduces a probe text.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._model = self._tokenizer.model
+        self._spelling = {ord(each): self._spelled(each) for each in _LETTERS + _PUNCTUATION}
+        self._by_word = self._whole(_PROBE) == b"".join(map(self._word, _PROBE.split()))
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_binary())
 
@@ -57,6 +67,21 @@ class Encoder:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
 
+    def _spelled(self, character: str) -> str:
+        """A character as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(character) if normalizer is not None else character
+        if splitter is None:
+            return text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+    def _word(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._whole(word)
+        parts = (part.translate(self._spelling) for part in plain.groups() if part)
+        ids = [token.id for part in parts for token in self._model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _looked_up(self, texts: pa.Array) -> Texts:
         split = pc.ascii_split_whitespace(texts)
         words = pc.dictionary_encode(split.flatten())
@@ -70,16 +95,7 @@ class Encoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._each, calls)])
+        ids = pa.concat_arrays([self._ids, pa.array(map(self._word, new.tolist()), self._ids.type)])
         if len(self._words) < REMEMBERED_WORDS:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
-
-    def _each(self, words: pa.Array) -> pa.Array:
-        found = self._tokenizer.encode(
-            words.tolist(), is_pretokenized=True, add_special_tokens=False
-        )
-        offsets = ID_TYPE.itemsize * np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(found.ids, ID_TYPE))]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)

@@ -40,8 +40,9 @@ def sequence_lengths(pieces):
 def test_encoder_equals_the_tokenizer(monkeypatch, vocabulary, remembered):
     monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", remembered)
     random = Random(0)
-    parts = [*" \t\n\x0b\x1c\x85 ́\0aeΣİ語1.'😀", "'s", "<|endoftext|>"]
+    parts = [*" \t\n\x0b\x1c\x85 ́\0aeÉßªΣİ語1.$\\_'😀", "'s", "<|endoftext|>"]
     texts = [None, "", *("".join(random.choices(parts, k=25)) for _ in range(300))]
+    texts += [" ".join(chr(point) + part for part in parts) for point in range(32, 256)]
     encoder = Encoder(tokenizer_file(vocabulary))
     batches = (pa.array(some, pa.string()) for some in (texts[:2], texts[2:90], texts[90:]))
     found = [np.frombuffer(ids, "<u4").tolist() for some in batches for ids in encoder.encode(some)]
