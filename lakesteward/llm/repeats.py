@@ -52,8 +52,8 @@ class RepeatSearch:
     judge: Callable[[pa.Table, Tokens, int], np.ndarray]
 
     def __post_init__(self):
-        if not 0 < self.anchor <= self.window:
-            raise ValueError("A window must be at least one token long")
+        if not 0 < self.anchor < self.window:
+            raise ValueError("A window must be at least two tokens long")
 
     def with_spans(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``: the maximal byte ranges that repeated windows cover, in order."""
@@ -97,15 +97,23 @@ class RepeatSearch:
         return routes
 
     def _second_meeting(self, undecided: DataFrame) -> DataFrame:
-        """The repeats among the windows of spread anchors that no single shard could settle."""
+        """The repeats among the windows of spread anchors that no single shard could settle.
+
+        Of a document's equal windows only two take part: the first, and the second for all later.
+        """
         schema = f"{_KEY_SCHEMA}, start int, content binary, digest long"
         singles = map_partitions(undecided, self._single_windows, schema)
+        first_and_later = F.array(F.slice("starts", 1, 1), F.slice("starts", 2, F.size("starts")))
         windows = stored(
-            singles.groupBy(*DOCUMENT_KEY, "content", "digest").agg(
-                F.min("start").alias("start"), F.collect_set("start").alias("starts")
-            )
+            singles.groupBy(*DOCUMENT_KEY, "content", "digest")
+            .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+            .withColumn("starts", F.explode(first_and_later))
+            .withColumn("start", F.get("starts", 0))
+            .where(F.col("start").isNotNull())
         )
-        shard = F.pmod(F.xxhash64("digest"), F.lit(_shards_for(windows.count())))
+        # A window on its own has all its tokens, where one in a stretch accounts for about four.
+        shards = _shards_for(windows.count() * ceil(self.window / 4))
+        shard = F.pmod(F.xxhash64("digest"), F.lit(shards))
         repeats = self._judged(
             windows.drop("starts").withColumns({"shard": shard, "spread": F.lit(False)})
         )

@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     original, own, long = prose(random, 200), prose(random, 200), prose(random, 30_000)
     texts = [original, toxic, original.replace(" ", "\n"), f"{own}#{original[:400]}"]
     texts += [None, "", long]
-    rows = [(at, text, None, "web", text and len(text)) for at, text in enumerate(texts)]
+    rows = [(at, text, None, "web", len(text or "")) for at, text in enumerate(texts)]
     rows += [rows[0], (None, "no id", "en", None, None)]
     docs = corpora.with_clashing_columns(documents(spark, rows, SCHEMA))
     docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in ("score", "spans", "copies")))

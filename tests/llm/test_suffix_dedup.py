@@ -2,6 +2,7 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 from os.path import commonprefix
+from random import Random
 
 import numpy as np
 import pytest
@@ -69,6 +70,14 @@ def test_a_split_character_leaves_valid_text_and_a_shared_id_keeps_one_copy(spar
     assert result[5][2] == "xyuvwxy"
 
 
+def test_a_document_that_repeats_itself_over_many_shards_keeps_one_period(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "WINDOWS_PER_SHARD", 2000)
+    period = corpora.prose(Random(0), 40)
+    docs = documents(spark, [(1, period * 500), (2, "z" * 50_000)])
+    result = find_repeated_bytes(docs).select(kept_characters()).orderBy("doc_id").collect()
+    assert [text for (text,) in result] == [period, "z"]
+
+
 def test_no_documents(spark):
     assert find_repeated_bytes(documents(spark, [])).count() == 0
 
