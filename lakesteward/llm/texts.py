@@ -28,7 +28,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a column between rows into slices of about ``size`` bytes."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    firsts = np.flatnonzero(opens_run(np.cumsum(lengths) // size))
+    firsts = np.flatnonzero(opens_run((np.cumsum(lengths) - lengths) // size))
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 
@@ -141,7 +141,7 @@ class Tokens:
 
     def first_uses(self) -> "Tokens":
         """Only the tokens that haven't come earlier in their text."""
-        keys = self.hashes + self.owners.view(np.uint64)
+        keys = self.hashes + GOLDEN * self.owners.view(np.uint64)
         order = np.argsort(keys)
         firsts = np.sort(np.minimum.reduceat(order, np.flatnonzero(opens_run(keys[order]))))
         bounds = np.searchsorted(firsts, self.bounds)
