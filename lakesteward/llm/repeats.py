@@ -61,7 +61,7 @@ class RepeatSearch:
         texts = keyed.drop("row")
         routes = self._routes(texts)
         stretches = map_partitions(
-            texts.join(routes, DOCUMENT_KEY),
+            texts.join(_unbounded(routes), DOCUMENT_KEY),
             _cut_out,
             f"{_KEY_SCHEMA}, start int, shard int, spread boolean, content binary",
         )
@@ -70,7 +70,7 @@ class RepeatSearch:
         undecided = verdicts.where(F.col("content").isNotNull())
         spans = stored(_merged(repeats.unionByName(self._second_meeting(undecided))))
         discard(routes, verdicts)
-        joined = keyed.drop("text").join(spans, DOCUMENT_KEY, "left")
+        joined = keyed.drop("text").join(_unbounded(spans), DOCUMENT_KEY, "left")
         return unboxed(joined, spans=F.coalesce("spans", F.array()))
 
     def _routes(self, texts: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ class RepeatSearch:
         shard = F.pmod(F.xxhash64("anchor", salt), F.lit(shards)).cast("int")
         route = F.struct("start", "size", shard.alias("shard"), (salts > 1).alias("spread"))
         routes = stored(
-            stretches.join(recurring, "anchor")
+            stretches.join(_unbounded(recurring), "anchor")
             .groupBy(*DOCUMENT_KEY)
             .agg(F.collect_set(route).alias("routes"))
         )
@@ -118,7 +118,7 @@ class RepeatSearch:
             windows.drop("starts").withColumns({"shard": shard, "spread": F.lit(False)})
         )
         return (
-            repeats.join(windows.drop("content"), [*DOCUMENT_KEY, "start"])
+            repeats.join(_unbounded(windows.drop("content")), [*DOCUMENT_KEY, "start"])
             .withColumn("size", F.col("end") - F.col("start"))
             .withColumn("start", F.explode("starts"))
             .select(*DOCUMENT_KEY, "start", (F.col("start") + F.col("size")).alias("end"))
@@ -207,6 +207,11 @@ def outside_spans(texts: Texts, spans: pa.Array) -> Iterator[list[bytes]]:
         yield [text[start:end] for start, end in zip(starts, ends)]
 
 
+def _unbounded(table: DataFrame) -> DataFrame:
+    """Rule out a broadcast: the table grows with the corpus and is far larger than its files."""
+    return table.hint("merge")
+
+
 def _shards_for(windows: int) -> int:
     return max(1, ceil(windows / WINDOWS_PER_SHARD))
 
