@@ -39,15 +39,17 @@ class Clearance:
     allowed: bool
     filtered_columns: Sequence[str]
     masked_columns: Sequence[str]
-    # Each policy type, column and function that applies; the function is None for the standard one.
-    bindings: Sequence[tuple[str, str, str | None]]
+    # The policy type, column and function of each binding. Without one, the standard one applies.
+    bindings: Sequence[tuple[str, str, str | None]] = ()
 
     def protect(self, rows: DataFrame) -> DataFrame:
         """Apply all row filters to the raw values, then the masks. Privileges aren't checked."""
-        for wanted, apply in ((FILTER, filter_rows), (MASK, mask_column)):
-            for policy_type, column, function in self.bindings:
-                if policy_type == wanted:
-                    rows = apply(rows, column, self.groups, function)
+        for column in self.filtered_columns:
+            for function in self._functions(FILTER, column):
+                rows = filter_rows(rows, column, self.groups, function)
+        for column in self.masked_columns:
+            for function in self._functions(MASK, column):
+                rows = mask_column(rows, column, self.groups, function)
         return rows
 
     def read(self, rows: DataFrame) -> DataFrame:
@@ -56,6 +58,11 @@ class Clearance:
             raise AccessDenied(f"{self.email} may not read this table")
         return self.protect(rows)
 
+    def _functions(self, policy_type: str, column: str) -> list[str | None]:
+        """The standard function comes last, so that no other mask can fill in its null."""
+        named = [each[2] for each in self.bindings if each[:2] == (policy_type, column)]
+        return sorted(named, key=lambda name: (name is None, name)) or [None]
+
 
 def clearance_rows(
     users: DataFrame, members: DataFrame, rules: Sequence[DataFrame], by: Sequence[str] = ()

@@ -1,7 +1,8 @@
 """Counting access per kind of user, so that reviews needn't pair all users with all tables.
 
-Users in the same groups have the same access, except where they are named in person. So a *cohort*
-of such users is reviewed once, as if it were a user, and only the exceptions are looked at singly.
+What makes those pairs many is the few broad groups, such as the one that everyone is in. Users in
+the same broad groups form a *cohort*, which is reviewed once, as if it were a user. A user is
+looked at singly only on the tables where a small group or their own name makes a difference.
 """
 
 from typing import NamedTuple
@@ -11,49 +12,90 @@ from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.skew import fan_out
-from lakesteward.plans.access.privileges import owner_rights
+from lakesteward.plans.access import privileges
+from lakesteward.plans.access.grants import OBJECT_KEY
+from lakesteward.plans.access.principals import user_principals
+from lakesteward.plans.access.privileges import PAIR, READ_RIGHTS, sole_giver
 from lakesteward.plans.access.protections import ADMIN_GROUPS
 from lakesteward.plans.catalog import assets
 from lakesteward.sources.scratch import materialize
 
+# The administrators' groups and this many of the largest others are broad.
+LARGEST_GROUPS = 8
+
+_MENTION = "MENTION"
+
 
 class Cohorts(NamedTuple):
-    """``users`` holds ``email`` and ``cohort``, and ``members`` each cohort's groups, with the
-    cohort in place of an email. ``personal`` adds to a user each table on which they may differ.
-    """
+    """Users sorted into cohorts, and the pairs with tables that have to be reviewed."""
 
+    # Each ``email`` with its ``cohort``.
     users: DataFrame
+    # The memberships of users and of cohorts, whose names stand in for emails.
     members: DataFrame
+    # Each cohort, as ``email``, with the tables that it owns or may select from.
+    shared: DataFrame
+    # Each user and their ``cohort`` with the tables on which the two may differ.
     personal: DataFrame
 
 
-def find_cohorts(members: DataFrame, tables: DataFrame, mentions: DataFrame) -> Cohorts:
-    """Group users by those of their groups that own a table, administer, or are mentioned.
+def find_cohorts(
+    members: DataFrame,
+    grants: DataFrame,
+    tables: DataFrame,
+    mentions: DataFrame | None = None,
+    groups_may_go: bool = False,
+) -> Cohorts:
+    """The cohorts under the read grants in force.
 
-    ``mentions`` are the ``principal`` and ``securable`` of the grants and policies under review.
+    ``mentions`` are further pairs of ``principal`` and ``securable`` that set users apart. If
+    ``groups_may_go``, a second source for a right that the cohort has already does so too.
     """
-    scopes = assets.with_scopes(assets.named_tables(tables)).select("securable", "table_full_name")
-    mentions = materialize(
-        mentions.select("principal", "securable")
-        .distinct()
-        .join(scopes.select("securable").distinct(), "securable", "left_semi")
-    )
-    owners = assets.named_tables(owner_rights(tables)).select("principal", "table_full_name")
-    group = F.col("group_name")
-    telling = union_all([mentions, owners]).select(F.col("principal").alias("group_name"))
-    telling = telling.union(members.where(group.isin(*ADMIN_GROUPS)).select(group)).distinct()
-    memberships = materialize(members.distinct().join(materialize(telling), "group_name"))
-
-    # Two 64-bit checksums name a set of groups, however many a user is in.
-    checksums = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), group))) for seed in (1, 2))
-    everyone = union_all([memberships, members.select("email").distinct()])
-    users = materialize(
-        everyone.groupBy("email").agg(F.concat_ws(" ", F.lit("cohort"), *checksums).alias("cohort"))
+    sizes = members.groupBy("group_name").count().orderBy(F.desc("count"), "group_name")
+    broad = [*ADMIN_GROUPS, *(row.group_name for row in sizes.take(LARGEST_GROUPS))]
+    is_broad = F.col("principal").isin(broad)
+    places = F.collect_set(F.when(is_broad, F.array_position(F.lit(broad), F.col("principal"))))
+    name = F.concat(F.lit("cohort "), F.sort_array(places).cast("string")).alias("cohort")
+    users = materialize(user_principals(members).groupBy("email").agg(name))
+    acting = materialize(user_principals(members).join(users, "email"))
+    singly = acting.where(~is_broad)
+    together = acting.where(is_broad).select(F.col("cohort").alias("email"), "principal").distinct()
+    cohort_members = materialize(together.toDF("email", "group_name"))
+
+    scopes = assets.with_scopes(assets.named_tables(tables)).select("table_full_name", *OBJECT_KEY)
+    is_select = F.col("privilege") == "SELECT"
+    owners = assets.named_tables(privileges.owner_rights(tables))
+    holders = union_all([fan_out(scopes, grants.where(is_select), OBJECT_KEY), owners])
+    holders = materialize(holders.select("principal", "table_full_name").distinct())
+    held = materialize(
+        fan_out(union_all([singly, together]), holders, ["principal"]).drop("principal").distinct()
     )
-    in_person = users.withColumnRenamed("email", "principal")
-    named = fan_out(mentions.join(in_person, "principal"), scopes, ["securable"])
-    personal = union_all([named, owners.join(in_person, "principal")]).select(
-        F.col("principal").alias("email"), "cohort", "table_full_name"
+    shared = held.where(F.col("cohort").isNull()).drop("cohort")
+
+    sources = privileges.sources_of_rights(shared, cohort_members, grants, tables)
+    needs = materialize(_open_needs(sources, groups_may_go).join(scopes, "table_full_name"))
+    offers = [grants.where(~is_select)]
+    if mentions is not None:
+        offers.append(mentions.withColumn("privilege", F.lit(_MENTION)))
+    wanted = ["privilege", "securable"]
+    useful = union_all(offers).join(needs.select(wanted).distinct(), wanted, "left_semi")
+    offered = fan_out(singly, materialize(useful.select("principal", *wanted)), ["principal"])
+    helped = fan_out(offered.drop("principal").distinct(), needs, ["cohort", *wanted])
+    personal = union_all([held.where(F.col("cohort").isNotNull()), helped]).select(*PAIR, "cohort")
+    everyone = members.unionByName(cohort_members)
+    return Cohorts(users, everyone, shared, materialize(personal.distinct()))
+
+
+def _open_needs(sources: DataFrame, groups_may_go: bool) -> DataFrame:
+    """Per cohort and table, each ``privilege`` by which one of its users could fare differently."""
+    needs = [F.lit(_MENTION)]
+    for right in ("uses_catalog", "uses_schema"):
+        giver = sole_giver(right)
+        is_fragile = giver.isNotNull() & ~giver.eqNullSafe(sole_giver("selects"))
+        is_open = ~F.bool_or(right) | (is_fragile & groups_may_go)
+        needs.append(F.when(is_open, READ_RIGHTS[right][0]))
+    return (
+        sources.groupBy(F.col("email").alias("cohort"), "table_full_name")
+        .agg(F.array_compact(F.array(*needs)).alias("needs"))
+        .select("cohort", "table_full_name", F.explode("needs").alias("privilege"))
     )
-    groups = memberships.join(users, "email").select(F.col("cohort").alias("email"), group)
-    return Cohorts(users, materialize(groups.distinct()), materialize(personal.distinct()))

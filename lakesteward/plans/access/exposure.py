@@ -37,12 +37,12 @@ def confidential_exposure(state: Governance) -> DataFrame:
     masks = state.access_policies.where(F.col("policy_type") == MASK)
     named = F.explode(F.concat("to_principals", F.coalesce("except_principals", F.array())))
     addressed = masks.select(named.alias("principal"), F.col("scope_name").alias("securable"))
-    cohorts = find_cohorts(state.group_members, tables, union_all([grants, addressed]))
-    members = state.group_members.unionByName(cohorts.members)
+    cohorts = find_cohorts(state.group_members, grants, tables, addressed)
+    members = cohorts.members
 
     admins = members.where(F.col("group_name").isin(*ADMIN_GROUPS)).select("email").distinct()
     readers = materialize(
-        _weighted_readers(state, cohorts, grants, tables).join(
+        _weighted_readers(cohorts, grants, tables).join(
             admins.withColumn("is_admin", F.lit(True)), "email", "left"
         )
     )
@@ -60,25 +60,21 @@ def confidential_exposure(state: Governance) -> DataFrame:
     )
 
 
-def _weighted_readers(
-    state: Governance, cohorts: Cohorts, grants: DataFrame, tables: DataFrame
-) -> DataFrame:
+def _weighted_readers(cohorts: Cohorts, grants: DataFrame, tables: DataFrame) -> DataFrame:
     """Each table's reading cohorts and persons, with the number of ``users`` they stand for."""
     sizes = cohorts.users.groupBy(F.col("cohort").alias("email")).agg(F.count("*").alias("size"))
     apart = cohorts.personal.groupBy(F.col("cohort").alias("email"), "table_full_name").count()
-    together = (
-        privileges.effective_access(cohorts.members, state.grant_log, tables)
-        .join(apart, PAIR, "left")
-        .join(materialize(sizes), "email")
-        .select(*PAIR, (F.col("size") - F.zeroifnull("count")).alias("users"))
-    )
-    singly = (
-        privileges.sources_of_rights(cohorts.personal, state.group_members, grants, tables)
+    pairs = cohorts.shared.unionByName(cohorts.personal.drop("cohort"))
+    return (
+        privileges.sources_of_rights(pairs, cohorts.members, grants, tables)
         .groupBy(PAIR)
         .agg(*privileges.pooled_rights())
         .where(privileges.may_read())
+        .join(apart, PAIR, "left")
+        # There can't be more cohorts than sets of the few broad groups.
+        .join(F.broadcast(sizes), "email", "left")
+        .select(*PAIR, F.coalesce(F.col("size") - F.zeroifnull("count"), F.lit(1)).alias("users"))
     )
-    return together.union(singly.select(*PAIR, F.lit(1)))
 
 
 def _shielded_counts(

@@ -50,6 +50,12 @@ def pooled_rights() -> list[Column]:
     return [F.bool_or(right).alias(right) for right in READ_RIGHTS]
 
 
+def sole_giver(right: str) -> Column:
+    """An aggregate: the principal through which a right is held, if there is exactly one."""
+    giver = F.when(F.col(right), F.col("principal"))
+    return F.when(F.min(giver) == F.max(giver), F.min(giver))
+
+
 def may_read() -> Column:
     """Whether all three rights are there."""
     return reduce(and_, map(F.col, READ_RIGHTS))

@@ -11,9 +11,9 @@ from lakesteward.plans.access.privileges import (
     PAIR,
     READ_PRIVILEGES,
     READ_RIGHTS,
-    effective_access,
     may_read,
     pooled_rights,
+    sole_giver,
     sources_of_rights,
 )
 from lakesteward.plans.audit.events import user_reads
@@ -25,16 +25,13 @@ def group_removal_impact(
 ) -> DataFrame:
     """Per membership: the user's readable tables, those that need the group, and the used ones.
 
-    A user's counts are their cohort's, corrected for the tables on which they are named in person.
+    A user's counts are their cohort's, corrected for the tables on which they may differ from it.
     """
     grants = materialize(grants_in_force(log, READ_PRIVILEGES))
-    cohorts = find_cohorts(members, tables, grants)
+    cohorts = find_cohorts(members, grants, tables, groups_may_go=True)
     used = materialize(user_reads(audit).select(PAIR).distinct())
-    asked = union_all([effective_access(cohorts.members, log, tables), cohorts.personal, used])
-    everyone = members.unionByName(cohorts.members)
-    needs = materialize(
-        _needed_groups(sources_of_rights(asked.select(PAIR).distinct(), everyone, grants, tables))
-    )
+    asked = union_all([cohorts.shared, cohorts.personal, used]).select(PAIR).distinct()
+    needs = materialize(_needed_groups(sources_of_rights(asked, cohorts.members, grants, tables)))
 
     of_cohorts = needs.withColumnRenamed("email", "cohort")
     shared = materialize(of_cohorts.groupBy("cohort", "group_name").agg(F.count("*").alias("n")))
@@ -58,12 +55,7 @@ def group_removal_impact(
 
 def _needed_groups(sources: DataFrame) -> DataFrame:
     """Each readable pair without a group, and again with each group that alone gives it a right."""
-
-    def sole_group(right: str):
-        giver = F.when(F.col(right), F.col("principal"))
-        is_sole = (F.min(giver) == F.max(giver)) & (F.min(giver) != F.col("email"))
-        return F.when(is_sole, F.min(giver))
-
-    groups = F.array_distinct(F.array(F.lit(None), *map(sole_group, READ_RIGHTS)))
+    needed = (F.nullif(sole_giver(right), F.col("email")) for right in READ_RIGHTS)
+    groups = F.array_distinct(F.array(F.lit(None), *needed))
     pairs = sources.groupBy(PAIR).agg(groups.alias("groups"), *pooled_rights())
     return pairs.where(may_read()).select(*PAIR, F.explode("groups").alias("group_name"))

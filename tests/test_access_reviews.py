@@ -5,9 +5,18 @@ from datetime import date
 import pytest
 
 from lakesteward import defaults
-from lakesteward.plans.access import jobs, policy_sets
+from lakesteward.plans.access import cohorts, jobs, policy_sets, sql
 from lakesteward.plans.catalog import jobs as catalog
-from tests.support import audit_event, catalog_entry, grant_log, march, rows_of, tag
+from tests.support import (
+    assert_same_rows,
+    audit_event,
+    catalog_entry,
+    grant_log,
+    march,
+    rows_of,
+    run_sql,
+    tag,
+)
 
 HUB = "main.sales_hub"
 CUSTOMER, SUPPLIER = f"{HUB}.customer", f"{HUB}.supplier"
@@ -110,6 +119,13 @@ def test_group_removal_impact(spark, data_dir):
     ]
 
 
+@pytest.mark.parametrize("name", ["confidential_exposure", "group_removal_impact"])
+def test_reviews_are_the_same_however_few_groups_are_broad(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(cohorts, "LARGEST_GROUPS", 2)
+    expected = run_sql(getattr(sql, f"{name.upper()}_SQL"), awkward_dir)
+    assert_same_rows(getattr(jobs, name)(spark, awkward_dir), expected)
+
+
 def test_access_control_rollout(spark, data_dir):
     stages = ("granted", "tagged", "masked", "filtered", "dropped", "revoked")
     rows = rows_of(jobs.access_control_rollout(spark, data_dir, "staff"))
