@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.skew import SaltedTable, with_group_totals
 from lakesteward.operators.traversal import lowest_origin, reversed_edges, simple_edges
-from lakesteward.sources.scratch import discard, materialize
+from lakesteward.sources.scratch import discard, materialize, row_count
 
 # Trimming stops once a pass leaves more than this share of the edges.
 TRIM_WORTH_SHARE = 0.75
@@ -27,15 +27,18 @@ def weak_components(edges: DataFrame) -> DataFrame:
     constant factor each time, so the number of passes is logarithmic however long the chains are.
     """
     mergers = []
-    while not edges.isEmpty():
+    while row_count(edges):
         leaders = _leaders(edges, seed=len(mergers))
         mergers.append(leaders)
         ends = ("source_component", "target_component")
-        edges = simple_edges(
+        contracted = simple_edges(
             _with_labels(edges, leaders, "component").select(
                 F.least(*ends).alias("source"), F.greatest(*ends).alias("target")
             )
         )
+        if len(mergers) > 1:
+            discard(edges)
+        edges = contracted
     return reduce(_carry_back, reversed(mergers), _no_components(edges))
 
 
@@ -74,7 +77,7 @@ def _searched_components(edges: DataFrame) -> DataFrame:
     found = [_no_components(edges)]
     for seed in count():
         edges = _trimmed(edges)
-        if edges.isEmpty():
+        if not row_count(edges):
             return union_all(found)
         firsts = materialize(_first_relatives(edges, seed))
         is_settled = F.col("firsts.ancestor") == F.col("firsts.descendant")
@@ -102,9 +105,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy(F.col("source").alias("node"))
         .agg(F.min(_shuffled("target", seed)).node.alias("pick"))
     )
-    twice = picks.join(picks.toDF("pick", "next_pick"), "pick")
+    twice = SaltedTable(picks, ["pick"]).join(picks.toDF("pick", "next_pick"))
     earlier = F.least(_shuffled("pick", seed), _shuffled("next_pick", seed))
-    return materialize(twice.select("node", earlier.node.alias("component")))
+    leaders = materialize(twice.select("node", earlier.node.alias("component")))
+    discard(picks)
+    return leaders
 
 
 def _no_components(edges: DataFrame) -> DataFrame:
@@ -136,12 +141,12 @@ def _carry_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Drop edges that start where none ends or end where none starts, while that pays off."""
-    before, size = float("inf"), edges.count()
+    before, size = float("inf"), row_count(edges)
     while 0 < size < TRIM_WORTH_SHARE * before:
         passed = materialize(_degrees(edges).where((F.col("inward") > 0) & (F.col("outward") > 0)))
         edges = materialize(_with_labels(edges, passed, "inward").select("source", "target"))
         discard(passed)
-        before, size = size, edges.count()
+        before, size = size, row_count(edges)
     return edges
 
 

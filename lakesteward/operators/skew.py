@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
 from lakesteward.sources.dataset import literal_rows
+from lakesteward.sources.scratch import known_row_count
 
 HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 10_000
@@ -24,7 +25,7 @@ MAX_HEAVY_KEYS = 10_000
 # The number of partners assumed for a row that will meet many that can't be counted yet.
 MANY_PARTNERS = 200
 
-# A few salts per task already even out the load; more would only repeat the other side.
+# Salts fall on tasks at random. A few per task even that out; more only repeat the other side.
 SALTS_PER_TASK = 4
 
 
@@ -69,8 +70,11 @@ class SaltedTable:
     def __init__(self, rows: DataFrame, keys: Sequence[str], partners: int = 1):
         self._rows = rows
         self._keys = list(keys)
-        loads = key_loads(rows, keys, partners)
-        self._heavy = heavy_keys(loads.withColumn("_deal_left", F.lit(True)))
+        self._heavy = None
+        size = known_row_count(rows)
+        if size is None or size * partners > HEAVY_KEY_ROWS:
+            loads = key_loads(rows, keys, partners)
+            self._heavy = heavy_keys(loads.withColumn("_deal_left", F.lit(True)))
 
     def extended(self, rows: DataFrame) -> "SaltedTable":
         """The same table with further columns or fewer rows, whose heavy keys are thus known."""
@@ -94,7 +98,7 @@ def _salted_join(
     if heavy is None:
         return left.join(right, keys)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.ceil(F.coalesce("_load", F.lit(1)) / HEAVY_KEY_ROWS)
+    wanted = F.coalesce(F.ceil(F.col("_load") * SALTS_PER_TASK / HEAVY_KEY_ROWS), F.lit(1))
     salts = F.least(wanted, F.lit(SALTS_PER_TASK * tasks))
 
     def salted(side: DataFrame, is_dealt: Column) -> DataFrame:

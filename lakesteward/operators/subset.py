@@ -11,10 +11,11 @@ from lakesteward.operators.ranking import SINGLE_TASK_ROWS, ranked
 def subset_parents(
     parents: DataFrame, key: str, size: int, single_task_rows: int = SINGLE_TASK_ROWS
 ) -> DataFrame:
-    """The ``size`` rows with the lowest values of a unique key.
+    """The ``size`` rows with the lowest values of a unique key; a null key is none.
 
     A limit gathers its rows in one task, so a large subset is cut at a key bound instead.
     """
+    parents = parents.where(F.col(key).isNotNull())
     if size <= single_task_rows:
         return parents.orderBy(key).limit(size)
     keys = ranked(parents.select(key), [key], single_task_rows)

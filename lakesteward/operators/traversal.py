@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.ranking import top_per_group
 from lakesteward.operators.skew import MANY_PARTNERS, SaltedTable
-from lakesteward.sources.scratch import materialize
+from lakesteward.sources.scratch import materialize, row_count
 
 HOPS_PER_PASS = 4
 PLAIN_PASSES = 9
@@ -44,7 +44,7 @@ def reach_of_each(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``origin`` with each other ``node`` that it leads to, at the least ``depth``."""
     seeds = _at_depth_zero(origins.withColumn("node", F.col("origin")))
     # Every origin is followed on its own, so many of them may pass through one node at once.
-    search = _Search(["origin", "node"], ["depth"], min(seeds.count(), MANY_PARTNERS))
+    search = _Search(["origin", "node"], ["depth"], min(row_count(seeds), MANY_PARTNERS))
     return search.run(edges, seeds).where(F.col("depth") > 0)
 
 

@@ -1,5 +1,6 @@
 """Listings, marker files and plain reads on whichever file system holds the tables."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +54,13 @@ class Location:
         """The rows stored here; none if nothing has been written yet."""
         return self.spark.read.schema(schema).parquet(*([self.uri] if self.exists() else []))
 
+    def parquet_row_count(self) -> int:
+        """The number of rows in one Parquet file."""
+        parquet, settings = self.spark._jvm.org.apache.parquet.hadoop, self.file_system.getConf()
+        source = parquet.util.HadoopInputFile.fromPath(self.hadoop_path, settings)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRecordCount()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self.hadoop_path)

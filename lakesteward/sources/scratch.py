@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from urllib.parse import unquote
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_NAME = f"scratch_{uuid4().hex}"
 
 _FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_MOST_FOOTERS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def known_row_count(rows: DataFrame) -> int | None:
+    """The size of a materialized table of a few files, from their footers; else None."""
+    files = rows.inputFiles() if rows in _FOLDER_OF_TABLE else None
+    if files is None or len(files) > _MOST_FOOTERS:
+        return None
+    return sum(Location(rows.sparkSession, unquote(name)).parquet_row_count() for name in files)
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of rows, without starting a Spark job if the footers tell it."""
+    known = known_row_count(rows)
+    return rows.count() if known is None else known
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned and that nothing will read again."""
     for table in tables:

@@ -52,7 +52,8 @@ def test_top_per_group_cuts_groups_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("size", [0, 3, 7, 50])
 def test_subset_has_the_lowest_keys(spark, size):
-    subset = subset_parents(spark.range(30, 0, -3), "id", size, single_task_rows=5)
+    keys = spark.range(30, 0, -3).union(literal_rows(spark, [(None,)], "id long"))
+    subset = subset_parents(keys, "id", size, single_task_rows=5)
     assert rows_of(subset) == [(key,) for key in range(3, 31, 3)][:size]
 
 

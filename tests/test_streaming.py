@@ -18,6 +18,7 @@ from tests.support import (
     march,
     rows_of,
     run_sql,
+    tag,
     write_table,
     write_tables,
 )
@@ -129,10 +130,15 @@ def test_a_closed_hour_never_changes_and_late_events_correct_it(spark, tmp_path,
 
 @pytest.mark.parametrize("batches", [1, 40])
 def test_hourly_totals_equal_the_daily_ones_however_batched(spark, tmp_path, batches):
-    rows = awkward_tables(seed=3)
+    actions = ("getTable", "createShare", "login")
+    log = [
+        audit_event(n, march(9, n * 17 % 47), "ann", actions[n % 3], full_name_arg=f"a.b.t{n % 2}")
+        for n in range(240)
+    ]
     for number in range(batches):
-        arrive(tmp_path, "audit_log", rows["audit_log"][number::batches])
-    data_dir = write_tables(tmp_path, {"asset_tags": rows["asset_tags"]})
+        arrive(tmp_path, "audit_log", log[number::batches])
+    tags = [tag("a.b.t0", None, "sensitivity", "confidential")]
+    data_dir = write_tables(tmp_path, {"asset_tags": tags})
     hours = jobs.hourly_signals_stream(spark, data_dir, pace=Pace(files_per_batch=1))
     days = hours.groupBy(hours.hour_start.cast("date"), "signal").sum("event_count")
     expected = audit_signals(spark, data_dir)
