@@ -28,6 +28,7 @@ _ALSO_CLOSES = {
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
 
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,8 +48,10 @@ class Node:
 def parse_page(html: str | None) -> list[Node]:
     """The nodes in page order, starting with the root. Any string parses, however malformed."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    # As in a browser, a tag or comment that never ends is dropped. Rereading it can be quadratic.
+    if not builder.rawdata.startswith("<"):
+        builder.close()
     builder.end_block()
     return builder.nodes
 

@@ -75,6 +75,9 @@ def test_message_passing_equals_enumeration():
         ("<div>a<p>b</p>c</span></p>d<hr>e", ["a", "b", "c", "d", "e"]),
         ("<p>a <span hidden><span>x</span>y</span>b<div style='display: none'>z</div>", ["a b"]),
         ("<![bad <p>a<p hidden>x<p>b", ["a", "b"]),
+        ("<p>fish &amp", ["fish &"]),
+        pytest.param("<p>cut off" + "<a " * 100_000, ["cut off"], id="endless tag"),
+        pytest.param(f"a&#{'9' * 5000};", ["a\ufffd"], id="endless number"),
     ],
 )
 def test_blocks_of_broken_markup(page, blocks):
