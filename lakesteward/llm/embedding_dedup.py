@@ -24,7 +24,7 @@ from lakesteward.llm.clusters import local_roots, with_cluster_first
 from lakesteward.llm.rows import boxed, unboxed
 from lakesteward.llm.tasks import map_groups, map_partitions, stored
 
-VECTORS_PER_TILE = 4096
+VECTORS_PER_TILE = 1024
 
 _ROWS_PER_PRODUCT = 128
 
