@@ -23,7 +23,7 @@ from lakesteward.llm.texts import Texts
 from lakesteward.llm.tree_model import TREE_SCHEMA, Forest, TreeModel
 from lakesteward.sources.dataset import literal_rows
 
-# Together these bound what the driver holds while it fits. Extraction takes pages of any size.
+# Together these bound what is collected for fitting. Extraction takes pages of any size.
 MAX_TRAINING_PAGES = 1000
 MAX_TRAINING_PAGE_BYTES = 100_000
 

@@ -23,7 +23,7 @@ from lakesteward.llm.rows import boxed, unboxed
 from lakesteward.sources.dataset import literal_rows
 from lakesteward.sources.scratch import materialize
 
-# However large the input, the driver sees this many samples for each range that it makes.
+# However large the input, about this many samples are collected for each new range.
 SAMPLES_PER_RANGE = 16
 LEAST_PARTS = 16
 RANGES_PER_SHARD = 8
