@@ -20,6 +20,10 @@ from lakesteward.sources.files import Location
 from lakesteward.sources.scratch import materialize, shared_folder
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A batch is held several times over, outside the heap of the JVM and again in its Python worker.
+BATCH_SIZE = "8m"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -40,12 +44,13 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields batches as sequences of columns."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from pa.table(list(columns), schema=layout).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -54,7 +59,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Iterable], schema: str
 ) -> DataFrame:
     """Run ``work`` on each group, whose size the caller must bound. It returns the columns."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return rows.groupBy(*keys).applyInArrow(
         lambda group: pa.table(list(work(group)), schema=layout), schema
@@ -63,7 +68,7 @@ def map_groups(
 
 def per_text(work: Callable[..., Iterable], result: str, text: str, *others: str) -> Column:
     """A column that ``work`` computes from a few ``Texts`` at a time and from other columns."""
-    _ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -102,6 +107,13 @@ def count_buckets(
 
 
 @cache
+def _prepare(spark: SparkSession) -> None:
+    """Once per session, ship the code and, unless the user has chosen one, set the batch size."""
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, BATCH_SIZE)
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Let present and future executors import this package, whether or not it is installed."""
     package = Path(__file__).parents[1]
