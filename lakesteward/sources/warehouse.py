@@ -147,17 +147,9 @@ class JdbcWarehouse:
 
     def table(self, name: str) -> DataFrame:
         """The remote table, read in parallel ranges of its first column if that is an integer."""
-        rows = self.spark.table(self._qualified(name))
-        key = rows.schema[0]
-        if self.connections > 1 and isinstance(key.dataType, IntegralType):
-            lowest, highest = rows.agg(F.min(key.name), F.max(key.name)).first()
-            if lowest is not None:
-                rows = self.spark.read.options(
-                    partitionColumn=key.name,
-                    lowerBound=lowest,
-                    upperBound=highest,
-                    numPartitions=self.connections,
-                ).table(self._qualified(name))
+        first_column = self.spark.table(self._qualified(name)).columns[0]
+        reader = self.spark.read.options(**self._ranges(name, first_column))
+        rows = reader.table(self._qualified(name))
         if self.exact_text:
             return rows
         # No dialect translates this no-op, so whatever looks at the text has to run in Spark.
@@ -167,7 +159,7 @@ class JdbcWarehouse:
     def tally(
         self, name: str, keys: Sequence[str], sums: Sequence[str] = (), **equal_to: str
     ) -> DataFrame:
-        """One row per group, filtered and added up by the database."""
+        """One row per group, added up by the database, in parallel ranges of an integer key."""
         types = dict(self.spark.table(self._qualified(name)).dtypes)
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         quoted = dialect.quoteIdentifier
@@ -178,13 +170,7 @@ class JdbcWarehouse:
         outputs = {key: (quoted(key), types[key]) for key in keys}
         outputs[TALLIED_ROWS] = ("COUNT(*)", "bigint")
         for column in sums:
-            if types[column].startswith("decimal"):
-                kind = f"decimal(31,{types[column].partition(',')[2]}"
-                outputs[column] = (f"SUM(CAST({quoted(column)} AS {kind}))", kind)
-            elif types[column].endswith("int"):
-                outputs[column] = (f"SUM(CAST({quoted(column)} AS decimal(31,0)))", "bigint")
-            else:
-                outputs[column] = (f"SUM({quoted(column)})", "double")
+            outputs[column] = _sum_of(quoted(column), types[column])
             outputs[f"{column}_values"] = (f"COUNT({quoted(column)})", "bigint")
         selected = ", ".join(f"{sql} AS {quoted(alias)}" for alias, (sql, _) in outputs.items())
         tests = " AND ".join(f"{quoted(key)} = {_literal(text)}" for key, text in equal_to.items())
@@ -192,9 +178,8 @@ class JdbcWarehouse:
             f"SELECT {selected} FROM {quoted(self.schema)}.{quoted(name)} "
             f"WHERE {tests or '1 = 1'} GROUP BY {', '.join(groups)}"
         )
-        rows = self.spark.read.load(
-            format="jdbc", url=self.url, query=query, pushDownPredicate=False, **self.properties
-        )
+        options = {**self.properties, **self._ranges(name, keys[0]), "pushDownPredicate": "false"}
+        rows = self.spark.read.jdbc(self.url, f"({query}) tally", properties=options)
         typed = rows.select(*(F.col(alias).cast(kind) for alias, (_, kind) in outputs.items()))
         return _with_texts(typed, equal_to)
 
@@ -257,6 +242,16 @@ class JdbcWarehouse:
             if self.spark.catalog.tableExists(self._qualified(staging_name)):
                 self._execute(f"DROP TABLE {staging}")
 
+    def _ranges(self, name: str, key: str) -> dict[str, str]:
+        """The options that split a read over the connections, if the key is an integer."""
+        rows = self.spark.table(self._qualified(name))
+        if self.connections < 2 or not isinstance(rows.schema[key].dataType, IntegralType):
+            return {}
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        bounds = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        options = {"partitionColumn": key, **{each: str(value) for each, value in bounds.items()}}
+        return {} if lowest is None else options
+
     def _qualified(self, name: str) -> str:
         return sql_name(self.catalog, self.schema, name)
 
@@ -275,6 +270,16 @@ class JdbcWarehouse:
                 connection.rollback()
 
 
+def _sum_of(column: str, data_type: str) -> tuple[str, str]:
+    """SQL for a sum that doesn't overflow the column's type, and the Spark type of its result."""
+    if data_type.startswith("decimal"):
+        wide = f"decimal(31,{data_type.partition(',')[2]}"
+        return f"SUM(CAST({column} AS {wide}))", wide
+    if data_type.endswith("int"):
+        return f"SUM(CAST({column} AS decimal(31,0)))", "bigint"
+    return f"SUM({column})", "double"
+
+
 def _with_texts(rows: DataFrame, equal_to: Mapping[str, str]) -> DataFrame:
     for column, text in equal_to.items():
         rows = rows.where(F.col(column) == text)

@@ -13,7 +13,6 @@ from lakesteward.plans.audit import signals
 from lakesteward.plans.audit.events import flat_events, is_read, user_email
 from lakesteward.sources.files import Location
 from lakesteward.sources.merge_table import MergeTable
-from lakesteward.sources.scratch import materialize
 from lakesteward.streaming.runner import Pace, merge_batches, run
 
 LANDED_SCHEMA = """
@@ -111,7 +110,7 @@ def emit_hourly_signals(
 
     def settle(stored: DataFrame, counts: DataFrame) -> DataFrame:
         emitted = stored.where(~is_open)
-        pending = materialize(signals.per_hour(union_all([counts, stored.where(is_open)])))
+        pending = signals.per_hour(union_all([counts, stored.where(is_open)]))
         (latest,) = pending.agg(F.max("last_event_time")).first()
         if latest is None:
             return stored
