@@ -8,6 +8,9 @@ non-negative (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 The model is linear in *cues*: hashed words and word beginnings that the examples hold far more
 often than the corpus does. The corpus is dealt into blocks, each block trains a classifier against
 the examples, and their weights are averaged. So every unlabelled document takes part.
+
+A text is read in overlapping windows that cover all of it. In training as in scoring it counts as
+its most toxic window, so no length of text dilutes what any part of it says.
 """
 
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesteward.llm.arrays import minimize, scrambled, sigmoid
+from lakesteward.llm.arrays import expand, minimize, opens_run, scrambled, sigmoid
 from lakesteward.llm.rows import bounded_sample, boxed, unboxed
 from lakesteward.llm.tasks import count_buckets, map_groups, per_text, stored
 from lakesteward.llm.texts import Texts, Tokens
@@ -30,6 +33,10 @@ MAX_EXAMPLES = 20_000
 MAX_CUES = 4096
 DOCUMENTS_PER_CLASSIFIER = 25_000
 
+# A window has this many words, and shares at least half of them with the next. Longer ones dilute a
+# short toxic passage; shorter ones let a few chance matches condemn a long clean text.
+WINDOW_TERMS = 300
+
 # Word beginnings of these many bytes carry over to inflections that no example shows.
 STEM_BYTES = (3, 4, 5, 6, 7, 8)
 
@@ -40,7 +47,7 @@ LEAST_EVIDENCE = 9.0
 MISS_COST = 3.0
 
 _BUCKET_BITS = 22
-_PROFILE_TYPE = "struct<cues: array<int>, scale: double>"
+_PROFILE_TYPE = "struct<windows: array<array<int>>, scale: double>"
 
 
 @dataclass(frozen=True)
@@ -58,43 +65,76 @@ class Cues:
         numbers[self.buckets] = np.arange(len(self.buckets))
         return numbers
 
+    def found_in(self, texts: Texts) -> np.ndarray:
+        """The cues of all the texts, once per distinct word of each."""
+        numbers = self._numbers[_buckets(texts)]
+        return numbers[numbers >= 0]
+
     def profiles(self, texts: Texts) -> pa.StructArray:
-        """Each text's ``cues``, once per distinct word, and the ``scale`` by which they count.
+        """Every use of a cue in each text's ``windows``, and the ``scale`` by which they count.
 
-        The scale falls with the square root of the length. A stray match then doesn't condemn a
-        long text, while a toxic passage in it still stands out.
+        The scale falls with the square root of a window's length, so a match counts for more in a
+        text of a few words. It is the same for all texts that fill a window.
         """
         terms = texts.lower().terms()
-        owners, buckets = _features(terms)
-        numbers = self._numbers[buckets]
-        offsets = np.searchsorted(owners[numbers >= 0], np.arange(len(texts) + 1))
+        words, cues_of_word = self._vocabulary(terms)
+        hits = np.flatnonzero((cues_of_word >= 0).any(axis=1)[words])
+        counts, starts, ends = _windows(terms)
+        first_hits = np.searchsorted(hits, starts)
+        windows, places = expand(np.searchsorted(hits, ends) - first_hits)
+        numbers = cues_of_word[words[hits[first_hits[windows] + places]]]
+        owners = np.repeat(windows, (numbers >= 0).sum(axis=1))
+        offsets = np.searchsorted(owners, np.arange(len(starts) + 1))
         cues = pa.ListArray.from_arrays(offsets, numbers[numbers >= 0])
-        scales = np.sqrt(400 / (terms.counts + 100))
-        return pa.StructArray.from_arrays([cues, scales], ["cues", "scale"])
+        by_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), cues)
+        scales = np.sqrt(400 / (np.minimum(terms.counts, WINDOW_TERMS) + 100))
+        return pa.StructArray.from_arrays([by_text, scales], ["windows", "scale"])
+
+    def _vocabulary(self, terms: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's number as a word, and per word a row of its cues, filled up with -1."""
+        words = terms.numbers()
+        uses = np.zeros(words.max(initial=-1) + 1, np.int64)
+        uses[words] = np.arange(len(words))
+        each_once = Tokens(terms.texts, terms.starts[uses], terms.ends[uses], np.r_[0, len(uses)])
+        buckets, fits = _features(each_once)
+        return words, np.where(fits, self._numbers[buckets], -1)
 
 
 class CueMatrix:
-    """Profiles as the rows of a sparse matrix, with a last column of ones for the bias."""
+    """The windows of some profiles as the rows of a sparse matrix. The last weight is the bias."""
 
     def __init__(self, profiles: pa.StructArray | pa.ChunkedArray):
-        cues, scales = profiles.flatten()
+        windows, scales = profiles.flatten()
+        cues = pc.list_flatten(windows)
         self.size = len(profiles)
+        self._owners = pc.list_parent_indices(windows).to_numpy()
+        self._firsts = np.flatnonzero(opens_run(self._owners))
         self._rows = pc.list_parent_indices(cues).to_numpy()
         self._columns = pc.list_flatten(cues).to_numpy()
         self._scales = scales.to_numpy()
 
     def chances(self, weights: np.ndarray) -> np.ndarray:
-        """Each document's score from 0 to 1."""
-        sums = np.bincount(self._rows, weights[self._columns], self.size)
-        return sigmoid(self._scales * sums + weights[-1])
+        """Each document's score from 0 to 1, which is that of its highest window."""
+        return self._highest(weights)[0]
 
     def mean_chance(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling all clean, and its gradient."""
-        chances = self.chances(weights)
+        """The mean score, which is the sigmoid loss of calling all clean, and its gradient.
+
+        Windows that tie for a document's highest, as all do at first, share its slope.
+        """
+        chances, is_highest = self._highest(weights)
         slopes = chances * (1 - chances) / self.size
-        gradient = np.bincount(self._columns, (slopes * self._scales)[self._rows], len(weights) - 1)
+        ties = np.bincount(self._owners, is_highest, self.size)
+        shares = (slopes * self._scales / ties)[self._owners] * is_highest
+        gradient = np.bincount(self._columns, shares[self._rows], len(weights) - 1)
         return chances.mean(), np.append(gradient, slopes.sum())
 
+    def _highest(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's score, and whether each window reaches it."""
+        sums = np.bincount(self._rows, weights[self._columns], len(self._owners))
+        highest = np.maximum.reduceat(sums, self._firsts)
+        return sigmoid(self._scales * highest + weights[-1]), sums == highest[self._owners]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -174,28 +214,39 @@ def _train_block(positives: CueMatrix, prior: float, cues: Cues, block: pa.Table
     return np.arange(len(weights)), weights
 
 
-def _features(terms: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of each distinct word and of its beginnings, in order of text."""
-    words = terms.first_uses()
+def _windows(terms: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many windows each text has, at least one, and the terms at which they start and end.
+
+    A text's last window is moved back to end with it, so that it is as long as the others.
+    """
+    step, lengths = WINDOW_TERMS // 2, np.minimum(terms.counts, WINDOW_TERMS)
+    last_starts = terms.counts - lengths
+    counts = 1 + (last_starts + step - 1) // step
+    owners, places = expand(counts)
+    starts = terms.bounds[owners] + np.minimum(places * step, last_starts[owners])
+    return counts, starts, starts + lengths[owners]
+
+
+def _features(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, a row of buckets for it and its beginnings, and which it is long enough for."""
     hashes = np.column_stack([scrambled(words.hashes), *map(words.prefix_hashes, STEM_BYTES)])
     fits = (words.ends - words.starts)[:, None] >= (1, *STEM_BYTES)
-    buckets = (hashes[fits] >> (64 - _BUCKET_BITS)).view(np.int64)
-    return np.repeat(words.owners, fits.sum(axis=1)), buckets
+    return (hashes >> (64 - _BUCKET_BITS)).view(np.int64), fits
+
+
+def _buckets(texts: Texts) -> np.ndarray:
+    """The buckets of each text's distinct words and of their beginnings."""
+    buckets, fits = _features(texts.lower().terms().first_uses())
+    return buckets[fits]
 
 
 def _telling_cues(examples: DataFrame, corpus: DataFrame, corpus_size: int, prior: float) -> Cues:
     """The features that occur mostly in toxic documents, the best attested first."""
-    in_examples = count_buckets(
-        examples, lambda texts: _features(texts.lower().terms())[1], 1 << _BUCKET_BITS
-    )
+    in_examples = count_buckets(examples, _buckets, 1 << _BUCKET_BITS)
     shortlist = Cues(np.flatnonzero(in_examples > 2))
     if not (corpus_size and len(shortlist.buckets)):
         return Cues(shortlist.buckets[:0])
-    in_corpus = count_buckets(
-        corpus,
-        lambda texts: shortlist.profiles(texts).field("cues").values.to_numpy(),
-        len(shortlist.buckets),
-    )
+    in_corpus = count_buckets(corpus, shortlist.found_in, len(shortlist.buckets))
     seen = in_examples[shortlist.buckets]
     expected = np.maximum(in_corpus, 1) * (examples.count() / corpus_size)
     evidence = seen * np.log(seen / expected) - seen + expected

@@ -1,3 +1,4 @@
+from itertools import cycle, islice
 from random import Random
 from zlib import crc32
 
@@ -37,6 +38,26 @@ def test_learns_without_a_single_clean_label(spark, monkeypatch):
     assert corpora.keeps_clashing_columns(result)
 
 
+def test_length_neither_hides_toxic_words_nor_condemns_clean_ones(spark):
+    docs, labels = Dataset(spark, sample_dir("sf0.01")).tables("documents", "labels")
+    english = docs.join(labels, "doc_id").where("lang = 'en'").orderBy("doc_id").collect()
+    clean, toxic = (
+        [word for row in english if row.toxic == label for word in row.text.split()]
+        for label in (0, 1)
+    )
+    # Made up for the test, by joining and repeating the sample's documents.
+    rows, passage = [], ["idiot", "trash", "loser", "disgusting"]
+    for length in (20_000, 200_000):
+        calm, abusive = (list(islice(cycle(words), length)) for words in (clean, toxic))
+        one_insult = [word if at % 60 else "idiot" for at, word in enumerate(calm)]
+        rows += [(0, calm), (1, abusive), (1, one_insult)]
+        rows += [(1, calm[:at] + passage + calm[at:]) for at in (0, length // 2, length)]
+    long = documents(spark, [(label, " ".join(words)) for label, words in rows])
+    scored = toxicity.score_toxicity(long, toxicity_model_from_labels(docs, labels))
+    verdicts = corpora.bag(scored.drop("text").collect(), "doc_id", "predicted")
+    assert verdicts == {(0, 0): 2, (1, 1): 10}
+
+
 def test_without_examples_or_corpus_every_score_is_the_prior(spark):
     none, some = documents(spark, []), documents(spark, [(1, "a b"), (2, None)] * 3)
     for examples, corpus in ((none, some), (some, none)):
