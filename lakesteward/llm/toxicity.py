@@ -30,7 +30,6 @@ from lakesteward.llm.texts import Texts, Tokens
 from lakesteward.sources.scratch import discard
 
 MAX_EXAMPLES = 20_000
-MAX_CUES = 4096
 DOCUMENTS_PER_CLASSIFIER = 25_000
 
 # A window has this many words, and shares at least half of them with the next. Longer ones dilute a
@@ -241,7 +240,7 @@ def _buckets(texts: Texts) -> np.ndarray:
 
 
 def _telling_cues(examples: DataFrame, corpus: DataFrame, corpus_size: int, prior: float) -> Cues:
-    """The features that occur mostly in toxic documents, the best attested first."""
+    """All the features that occur mostly in toxic documents; the number of buckets bounds them."""
     in_examples = count_buckets(examples, _buckets, 1 << _BUCKET_BITS)
     shortlist = Cues(np.flatnonzero(in_examples > 2))
     if not (corpus_size and len(shortlist.buckets)):
@@ -251,5 +250,4 @@ def _telling_cues(examples: DataFrame, corpus: DataFrame, corpus_size: int, prio
     expected = np.maximum(in_corpus, 1) * (examples.count() / corpus_size)
     evidence = seen * np.log(seen / expected) - seen + expected
     is_telling = (seen / expected > max(1, 0.5 / prior)) & (evidence >= LEAST_EVIDENCE)
-    best = np.argsort(-evidence[is_telling], kind="stable")[:MAX_CUES]
-    return Cues(shortlist.buckets[is_telling][best])
+    return Cues(shortlist.buckets[is_telling])

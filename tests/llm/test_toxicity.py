@@ -1,5 +1,6 @@
 from itertools import cycle, islice
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -58,6 +59,20 @@ def test_length_neither_hides_toxic_words_nor_condemns_clean_ones(spark):
     assert verdicts == {(0, 0): 2, (1, 1): 10}
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count_too(spark):
+    random = Random(0)
+    # Made up for the test: 1,000 insults in sets of ten, of which the last 20 are used less often.
+    sets = [
+        " ".join("".join(random.choices(ascii_lowercase, k=9)) for _ in range(10))
+        for _ in range(100)
+    ]
+    rows = [(1, f"{prose(random, 20)} {words}") for words in sets * 12 + sets[:80] * 4]
+    rows += [(0, prose(random, 30)) for _ in range(7 * len(rows))]
+    corpus = documents(spark, rows)
+    model = toxicity.fit_toxicity(corpus.where("doc_id = 1"), corpus, prior=1 / 8)
+    assert toxicity.score_toxicity(corpus, model).where("predicted != doc_id").count() == 0
+
+
 def test_without_examples_or_corpus_every_score_is_the_prior(spark):
     none, some = documents(spark, []), documents(spark, [(1, "a b"), (2, None)] * 3)
     for examples, corpus in ((none, some), (some, none)):
