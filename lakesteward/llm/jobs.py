@@ -39,15 +39,17 @@ def repeated_phrases(spark: SparkSession, data_dir: str, min_words: int = 50) ->
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Place every document in one of some shards of near equal bytes, equal texts side by side."""
     text = utf8("text")
-    records = _texts(spark, data_dir).select(
+    size = F.length(text).cast("long") + RECORD_OVERHEAD_BYTES
+    key = _hex_digits(F.xxhash64(text))
+    return sharding.assign_shards(_texts(spark, data_dir), shards, key, size).select(
         "doc_id",
-        (F.length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        size.alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        _hex_digits(F.xxhash64(text)).alias("key"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = sharding.assign_shards(records, shards, F.col("key"), F.col("size"))
-    return placed.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:

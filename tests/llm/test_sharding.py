@@ -56,6 +56,23 @@ def test_no_records(spark):
     assert sharded(documents(spark, [], SCHEMA), 3) == []
 
 
+def test_job_takes_its_digests_from_the_texts_in_the_shards(spark, tmp_path, monkeypatch):
+    def assign_and_mark(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(jobs.sharding, "assign_shards", assign_and_mark)
+    docs = documents(spark, [(1, "語 ka"), (2, ""), (3, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    result = jobs.balanced_shards(spark, str(tmp_path), shards=2)
+    arrived = {1: "語 ka!".encode(), 2: b"!", 3: b""}
+    assert bag(result.collect(), "doc_id", "size", "text_crc32") == Counter(
+        (key, len(text) + 16, crc32(text)) for key, text in arrived.items()
+    )
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    after_shuffle, before_shuffle = plan.split("Window ", 1)
+    assert "crc32" in after_shuffle and "crc32" not in before_shuffle
+
+
 def test_job_is_native_and_its_files_follow_the_slots(spark, tmp_path):
     folder = sample_dir("sf0.01")
     result = jobs.balanced_shards(spark, folder)
