@@ -37,10 +37,15 @@ def column_tags(tags: DataFrame) -> DataFrame:
 
 
 def listed_columns(tables: DataFrame) -> DataFrame:
-    """One row per column that the catalog lists, with the column's own type and comment."""
-    return named_tables(tables).select(
+    """One row per column that the catalog lists, with the column's own type and comment.
+
+    Joins with it are never broadcast. Spark takes it for as small as the compressed list of tables,
+    while in memory it is some fifty times larger.
+    """
+    columns = named_tables(tables).select(
         *TABLE_NAME_PARTS, "table_full_name", F.inline("table_columns")
     )
+    return columns.hint("merge")
 
 
 def scope(level: str, name: Column) -> Column:

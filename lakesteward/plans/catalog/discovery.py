@@ -85,7 +85,7 @@ def column_tag_inventory(tags: DataFrame, tables: DataFrame) -> DataFrame:
     types = assets.listed_columns(tables).select(*COLUMN_KEY, "data_type")
     return (
         assets.column_tags(tags)
-        .join(owners, "table_full_name", "left")
+        .join(owners.hint("merge"), "table_full_name", "left")
         .join(types, COLUMN_KEY, "left")
         .withColumn("confidential", assets.is_confidential())
         .select(*COLUMN_KEY, "tag_name", "tag_value", "confidential", "table_owner", "data_type")

@@ -102,7 +102,7 @@ def dangling_metadata(
         union_all(rows.withColumn("problem", F.lit(problem)) for problem, rows in mentions.items())
         .groupBy("problem", "kind", "name")
         .agg(F.count("*").alias("reference_count"))
-        .join(union_all(known).distinct(), ["kind", "name"], "left_anti")
+        .join(union_all(known).distinct().hint("merge"), ["kind", "name"], "left_anti")
         .select("problem", F.col("name").alias("missing_name"), "reference_count")
     )
 

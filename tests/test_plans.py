@@ -6,7 +6,7 @@ from lakesteward import defaults
 from lakesteward.plans.access.clearances import Clearance
 from lakesteward.registry import JOBS
 from lakesteward.sources.dataset import Dataset
-from tests.support import plan_of, sample_dir
+from tests.support import catalog_entry, plan_of, rows_of, sample_dir, tag
 
 
 def lines_of(plan: str, label: str) -> str:
@@ -60,3 +60,13 @@ def test_policies_become_part_of_the_scan(spark):
     assert "EqualTo(c_mktsegment,BUILDING)" in lines_of(plan, "PushedFilters")
     assert "c_acctbal" not in lines_of(plan, "ReadSchema")
     assert "Scan parquet" not in plan_for()
+
+
+def test_the_tag_inventory_does_not_broadcast_the_catalog(spark, tables):
+    data_dir = tables(
+        catalog_tables=[catalog_entry("a.b.c", "id", "unused")],
+        asset_tags=[tag("a.b.c", column, "domain", "sales") for column in ("id", "gone")],
+    )
+    inventory = JOBS["column_tag_inventory"](spark, data_dir)
+    assert "Broadcast" not in plan_of(inventory)
+    assert rows_of(inventory, "column_name", "data_type") == [("gone", None), ("id", "int")]
