@@ -50,6 +50,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     """The inner join of two tables that may both have many rows per key.
 
     A key weighs as much as the rows that it puts out, and its larger side is the one dealt out.
+    Salting shuffles both sides, so they are then joined where they lie and neither is broadcast.
     """
     is_left = F.col("_is_left")
     lefts, rights = F.count_if(is_left), F.count_if(~is_left)
@@ -61,7 +62,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
         .groupBy(*keys)
         .agg((lefts.cast("double") * rights).alias("_load"), (lefts >= rights).alias("_deal_left"))
     )
-    return _salted_join(left, right, list(keys), heavy_keys(loads))
+    return _salted_join(left, right, list(keys), heavy_keys(loads), in_place=True)
 
 
 class SaltedTable:
@@ -93,7 +94,11 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: list[str], heavy: DataFrame | None
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    heavy: DataFrame | None,
+    in_place: bool = False,
 ) -> DataFrame:
     if heavy is None:
         return left.join(right, keys)
@@ -110,4 +115,5 @@ def _salted_join(
         return with_salt.repartition(tasks, *keys, "_salt")
 
     deal_left = F.col("_deal_left")
-    return salted(left, deal_left).join(salted(right, ~deal_left), [*keys, "_salt"]).drop("_salt")
+    left, right = salted(left, deal_left), salted(right, ~deal_left)
+    return left.join(right.hint("merge") if in_place else right, [*keys, "_salt"]).drop("_salt")

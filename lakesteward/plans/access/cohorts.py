@@ -63,6 +63,8 @@ def find_cohorts(
     cohort_members = materialize(together.toDF("email", "group_name"))
 
     scopes = assets.with_scopes(assets.named_tables(tables)).select("table_full_name", *OBJECT_KEY)
+    # Spark overlooks that each table is repeated, and would broadcast them all.
+    scopes = scopes.hint("merge")
     is_select = F.col("privilege") == "SELECT"
     owners = assets.named_tables(privileges.owner_rights(tables))
     holders = union_all([fan_out(scopes, grants.where(is_select), OBJECT_KEY), owners])

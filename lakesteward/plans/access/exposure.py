@@ -22,12 +22,13 @@ TABLE_CONDITION = ["table_full_name", *POLICY_CONDITION]
 
 def confidential_exposure(state: Governance) -> DataFrame:
     """Per listed confidential column: its readers, the administrators, and the unmasked others."""
+    # Names compress so well that even a small file of them can be too large to broadcast.
     columns = materialize(
         assets.column_tags(state.asset_tags)
         .where(assets.is_confidential())
         .join(assets.listed_columns(state.catalog_tables), COLUMN_KEY, "left_semi")
         .select(*COLUMN_KEY)
-    )
+    ).hint("merge")
     tables = materialize(
         assets.named_tables(state.catalog_tables)
         .select("table_full_name", *assets.TABLE_NAME_PARTS, *assets.OWNER_COLUMNS.values())

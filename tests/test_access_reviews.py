@@ -1,11 +1,12 @@
 """Access jobs against rows worked out by hand. All users are made up for the tests."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from lakesteward import defaults
-from lakesteward.plans.access import cohorts, jobs, policy_sets, sql
+from lakesteward.plans.access import cohorts, exposure, jobs, policy_sets, sql
 from lakesteward.plans.catalog import jobs as catalog
 from tests.support import (
     assert_same_rows,
@@ -13,6 +14,7 @@ from tests.support import (
     catalog_entry,
     grant_log,
     march,
+    plan_of,
     rows_of,
     run_sql,
     tag,
@@ -105,6 +107,14 @@ def test_confidential_exposure(spark, data_dir):
     ]
 
 
+def test_exposure_broadcasts_neither_columns_nor_tables(spark, data_dir, monkeypatch):
+    write = Mock(wraps=exposure.materialize)
+    monkeypatch.setattr(exposure, "materialize", write)
+    jobs.confidential_exposure(spark, data_dir)
+    columns, tables = (call.args[0] for call in write.call_args_list[:2])
+    assert "Broadcast" not in plan_of(columns) + plan_of(tables)
+
+
 def test_group_removal_impact(spark, data_dir):
     assert rows_of(jobs.group_removal_impact(spark, data_dir)) == [
         ("ann", "sales_building", 2, 0, 0),
