@@ -35,6 +35,8 @@ def policy_coverage(policies: DataFrame, tags: DataFrame, tables: DataFrame) ->
     listed = assets.listed_columns(tables).select(COLUMN_KEY)
     targets = materialize(policy_targets(tags).join(listed, COLUMN_KEY, "left_semi"))
     described = policies.select("policy_id", "policy_name", "policy_type", *POLICY_CONDITION)
+    # Tags and scopes repeat so much that even a small file of them is too large to broadcast.
+    targets = targets.hint("merge")
     met = targets.select(POLICY_CONDITION).distinct()
     unbound = described.join(met, POLICY_CONDITION, "left_anti")
     return union_all([fan_out(targets, described, POLICY_CONDITION), unbound]).select(

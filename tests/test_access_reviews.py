@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from lakesteward import defaults
-from lakesteward.plans.access import cohorts, exposure, jobs, policy_sets, sql
+from lakesteward.plans.access import cohorts, exposure, jobs, policies, policy_sets, sql
 from lakesteward.plans.catalog import jobs as catalog
 from tests.support import (
     assert_same_rows,
@@ -100,6 +100,13 @@ def test_policy_coverage(spark, data_dir):
     ]
 
 
+def test_coverage_broadcasts_neither_columns_nor_policies(spark, data_dir, monkeypatch):
+    write = Mock(wraps=policies.materialize)
+    monkeypatch.setattr(policies, "materialize", write)
+    coverage = jobs.policy_coverage(spark, data_dir)
+    assert "Broadcast" not in plan_of(write.call_args.args[0]) + plan_of(coverage)
+
+
 def test_confidential_exposure(spark, data_dir):
     assert rows_of(jobs.confidential_exposure(spark, data_dir)) == [
         (CUSTOMER, "c_acctbal", 5, 1, 1),
