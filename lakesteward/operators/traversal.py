@@ -4,6 +4,9 @@ Edges are rows of ``source`` and ``target``; a node is any value that can be sor
 struct. Each pass takes several hops and is then written to the shared folder, which keeps plans
 short and lets the search survive the loss of executors.
 
+After its first pass a search keeps only the edges that a walk of that length leads into, and only
+those of its findings that they could improve. Later passes and shortcuts move nothing else.
+
 Most searches end within ``PLAIN_PASSES``. One that doesn't is given shortcuts of doubling length,
 at most one per node and length, so that a long chain takes a logarithmic number of further passes.
 Shortcuts stand for real walks and the search goes on until nothing improves, so it stays exact.
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from lakesteward.operators.combine import union_all
 from lakesteward.operators.ranking import top_per_group
 from lakesteward.operators.skew import MANY_PARTNERS, SaltedTable
-from lakesteward.sources.scratch import materialize, row_count
+from lakesteward.sources.scratch import discard, materialize, row_count
 
 HOPS_PER_PASS = 4
 PLAIN_PASSES = 9
@@ -28,6 +31,9 @@ PLAIN_PASSES = 9
 # Shortcuts grow fourfold in each of this many passes, up to some millions of edges.
 DOUBLING_PASSES = 11
 
+# Edges or rows count as dwindling while each step leaves at most this share of them.
+DWINDLING_SHARE = 0.75
+
 
 def simple_edges(flows: DataFrame) -> DataFrame:
     """The distinct edges between different nodes, stored so that they are cheap to reread."""
@@ -98,13 +104,20 @@ class _Search:
         """The seeds and their improvements. If depth is preferred first, one row per key."""
         outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
         frontier = known = seeds
+        settled = []
         for passes in range(1, PLAIN_PASSES + 1):
             improved = self._improvements(outgoing, frontier, known)
             known = known.unionByName(improved)
             frontier = improved.where(F.col("depth") == passes * HOPS_PER_PASS)
             if frontier.isEmpty():
-                return known
-        return self.finish_with_shortcuts(edges, frontier, known)
+                return union_all([*settled, known])
+            if passes == 1:
+                far = _far_edge_hashes(edges)
+                edges = materialize(_by_hash(edges, "source", far.select("source"), "left_semi"))
+                outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
+                settled.append(_by_hash(known, "node", far.select("target"), "left_anti"))
+                known = materialize(_by_hash(known, "node", far.select("target"), "left_semi"))
+        return union_all([*settled, self.finish_with_shortcuts(edges, frontier, known)])
 
     def finish_with_shortcuts(
         self, edges: DataFrame, frontier: DataFrame, known: DataFrame
@@ -157,6 +170,29 @@ def _steps(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
 
 
+def _hashed(node: str) -> Column:
+    # As text, since equal numbers of different widths hash differently.
+    return F.xxhash64(F.col(node).cast("string"))
+
+
+def _by_hash(rows: DataFrame, node: str, hashes: DataFrame, how: str) -> DataFrame:
+    return rows.join(hashes.toDF("_hash"), _hashed(node) == F.col("_hash"), how)
+
+
+def _far_edge_hashes(edges: DataFrame) -> DataFrame:
+    """The hashed ends of at least those edges that can follow a walk of ``HOPS_PER_PASS`` others.
+
+    Each step drops the edges that none leads into. Colliding hashes only keep more than is needed.
+    """
+    far = materialize(edges.select(*(_hashed(end).alias(end) for end in ("source", "target"))))
+    for _ in range(HOPS_PER_PASS):
+        entered = far.select(F.col("target").alias("source")).hint("merge")
+        farther = materialize(far.join(entered, "source", "left_semi"))
+        discard(far)
+        far = farther
+    return far
+
+
 def _steps_with_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """The steps for each further pass: the edges and all shortcuts found so far.
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakesteward.operators import components, traversal
 from lakesteward.sources.dataset import literal_rows
@@ -86,6 +87,34 @@ def test_a_long_ring_takes_few_passes_and_outlives_the_executors(spark, monkeypa
     assert write.call_count < 35
 
 
+def graph_of(spark, *paths):
+    steps = [edge for path in paths for edge in pairwise(path)]
+    return traversal.simple_edges(literal_rows(spark, steps, "source int, target int"))
+
+
+@pytest.fixture(scope="module")
+def broom(spark):
+    """A chain of ten edges from node 0, which also has a hundred leaves."""
+    return graph_of(spark, range(11), *((0, leaf) for leaf in range(100, 200)))
+
+
+def test_later_passes_leave_out_the_shallow_edges(spark, broom, monkeypatch):
+    steps = Mock(wraps=traversal._steps)
+    monkeypatch.setattr(traversal, "_steps", steps)
+    found = traversal.reach_of_each(broom, origins(spark, 0))
+    assert rows_of(found, "node", "depth") == [
+        *((node, node) for node in range(1, 11)),
+        *((leaf, 1) for leaf in range(100, 200)),
+    ]
+    assert rows_of(steps.call_args.args[0]) == list(pairwise(range(4, 11)))
+
+
+def test_colliding_hashes_change_no_depth(spark, edges, monkeypatch):
+    monkeypatch.setattr(traversal, "_hashed", lambda node: F.col(node) % 7)
+    found = traversal.reach_of_each(edges, origins(spark, 30))
+    assert rows_of(found, "node", "depth") == sorted(depths_from(30).items())[1:]
+
+
 def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges, any_depth):
     starts = (20, 8, 2, 31)
     nearest = {
