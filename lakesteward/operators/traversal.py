@@ -10,11 +10,12 @@ those of its findings that they could improve. Later passes and shortcuts move n
 Most searches end within ``PLAIN_PASSES``. One that doesn't is given shortcuts of doubling length,
 at most one per node and length, so that a long chain takes a logarithmic number of further passes.
 Shortcuts stand for real walks and the search goes on until nothing improves, so it stays exact.
+A pass in which the search dwindles isn't counted, as one that keeps dwindling soon ends unaided.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, count, repeat
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -104,12 +105,13 @@ class _Search:
         """The seeds and their improvements. If depth is preferred first, one row per key."""
         outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
         frontier = known = seeds
-        settled = []
-        for passes in range(1, PLAIN_PASSES + 1):
+        settled, widths = [], []
+        for passes in count(1):
             improved = self._improvements(outgoing, frontier, known)
             known = known.unionByName(improved)
             frontier = improved.where(F.col("depth") == passes * HOPS_PER_PASS)
-            if frontier.isEmpty():
+            widths.append(frontier.count())
+            if not widths[-1]:
                 return union_all([*settled, known])
             if passes == 1:
                 far = _far_edge_hashes(edges)
@@ -117,7 +119,8 @@ class _Search:
                 outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
                 settled.append(_by_hash(known, "node", far.select("target"), "left_anti"))
                 known = materialize(_by_hash(known, "node", far.select("target"), "left_semi"))
-        return union_all([*settled, self.finish_with_shortcuts(edges, frontier, known)])
+            if _needs_shortcuts(widths):
+                return union_all([*settled, self.finish_with_shortcuts(edges, frontier, known)])
 
     def finish_with_shortcuts(
         self, edges: DataFrame, frontier: DataFrame, known: DataFrame
@@ -162,6 +165,13 @@ class _Search:
         return F.struct(*self.preference) if others else F.col(first)
 
 
+def _needs_shortcuts(widths: Sequence[int]) -> bool:
+    """Whether the plain passes are used up, given the rows at the last depth of each so far."""
+    narrowest = accumulate(widths, min)
+    dwindling = sum(width <= DWINDLING_SHARE * least for least, width in zip(narrowest, widths[1:]))
+    return len(widths) - dwindling >= PLAIN_PASSES
+
+
 def _at_depth_zero(seeds: DataFrame) -> DataFrame:
     return materialize(seeds.withColumn("depth", F.lit(0)))
 

@@ -115,6 +115,25 @@ def test_colliding_hashes_change_no_depth(spark, edges, monkeypatch):
     assert rows_of(found, "node", "depth") == sorted(depths_from(30).items())[1:]
 
 
+@pytest.fixture(scope="module")
+def tapering(spark):
+    """Chains from node 0, the fewer the longer. A node's last two digits are its depth."""
+    lengths = enumerate((5, 5, 5, 5, 9, 9, 13))
+    return graph_of(spark, *((0, *range(100 * n + 1, 100 * n + 1 + size)) for n, size in lengths))
+
+
+@pytest.fixture
+def no_shortcuts(monkeypatch) -> None:
+    """Allows two passes that don't dwindle, and fails the test if shortcuts are built."""
+    monkeypatch.setattr(traversal, "PLAIN_PASSES", 2)
+    monkeypatch.setattr(traversal, "_steps_with_shortcuts", Mock(side_effect=AssertionError))
+
+
+def test_a_dwindling_search_builds_no_shortcuts(spark, tapering, no_shortcuts):
+    found = rows_of(traversal.reach_of_each(tapering, origins(spark, 0)), "node", "depth")
+    assert found == [(node, node % 100) for (node,) in rows_of(tapering, "target")]
+
+
 def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges, any_depth):
     starts = (20, 8, 2, 31)
     nearest = {
