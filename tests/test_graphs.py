@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import cache
 from itertools import pairwise
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +148,16 @@ def test_nearest_origin_breaks_ties_by_the_lowest(spark, edges, any_depth):
     )
 
 
+def test_nearest_origin_sets_aside_what_cannot_improve(spark, broom, monkeypatch):
+    original = traversal._Search._improvements
+    improvements = create_autospec(original, side_effect=original)
+    monkeypatch.setattr(traversal._Search, "_improvements", improvements)
+    found = traversal.nearest_origin(broom, origins(spark, 0))
+    assert rows_of(found, "node") == rows_of(broom, "target")
+    known = improvements.call_args.args[-1]
+    assert rows_of(known, "node") == [(5,), (6,), (7,), (8,)]
+
+
 def test_longest_depths_are_null_on_and_after_a_cycle(edges, any_depth):
     def longest(node: int) -> int:
         return max((longest(source) + 1 for source, target in EDGES if target == node), default=0)
