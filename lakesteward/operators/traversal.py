@@ -72,19 +72,27 @@ def longest_depths(edges: DataFrame) -> DataFrame:
 
     The depth is null on a cycle and after one. The nodes at the end of a walk of k edges are a
     subset of those for k - 1; a node's depth is the last k to hold it, and once the set stops
-    shrinking, only such endless nodes are left.
+    shrinking, only such endless nodes are left. No edge leads out of the set, so as it shrinks, the
+    edges that start outside it are dropped.
     """
     walk, outgoing = _Search(["node"], ["depth"]), SaltedTable(_steps(edges), ["node"])
     frontier = edges.select(F.col("target").alias("node"), F.lit(1).alias("depth")).distinct()
-    settled, horizon = [], 1
-    for _ in range(PLAIN_PASSES):
+    settled, widths, horizon, kept_nodes = [], [], 1, float("inf")
+    while not _needs_shortcuts(widths):
         horizon += HOPS_PER_PASS
         walked = frontier.unionByName(walk.hops(outgoing, frontier))
         deepest = materialize(walked.groupBy("node").agg(F.max("depth").alias("depth")))
         settled.append(deepest.where(F.col("depth") < horizon))
         frontier = deepest.where(F.col("depth") == horizon)
-        if deepest.where(F.col("depth") == horizon - 1).isEmpty():
+        last_depths = (F.count_if(F.col("depth") == depth) for depth in (horizon - 1, horizon))
+        width, open_nodes = deepest.agg(*last_depths).first()
+        if not width:
             return union_all([*settled, frontier.drop("depth")])
+        widths.append(width)
+        if open_nodes <= DWINDLING_SHARE * kept_nodes:
+            sources = frontier.select(F.col("node").alias("source")).hint("merge")
+            edges, kept_nodes = materialize(edges.join(sources, "source", "left_semi")), open_nodes
+            outgoing = SaltedTable(_steps(edges), ["node"])
     return union_all([*settled, _depths_beyond(edges, frontier, horizon)])
 
 

@@ -168,6 +168,14 @@ def test_longest_depths_are_null_on_and_after_a_cycle(edges, any_depth):
     ]
 
 
+def test_longest_depths_drop_the_edges_of_settled_nodes(tapering, no_shortcuts, monkeypatch):
+    steps = Mock(wraps=traversal._steps)
+    monkeypatch.setattr(traversal, "_steps", steps)
+    found = rows_of(traversal.longest_depths(tapering), "node", "depth")
+    assert found == [(node, node % 100) for (node,) in rows_of(tapering, "target")]
+    assert [call.args[0].count() for call in steps.call_args_list[:4]] == [51, 16, 4, 0]
+
+
 def test_weak_components_ignore_direction(edges):
     both_ways = EDGES | {(target, source) for source, target in EDGES}
     expected = {frozenset(depths_from(node, both_ways)) for node in NODES}
