@@ -1,6 +1,6 @@
 """Running numpy code in Spark tasks over Arrow batches, and storing what a step has made."""
 
-import io
+import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -16,8 +16,7 @@ from pyspark.sql.types import DataType, StructType
 
 from lakesteward.llm.rows import utf8
 from lakesteward.llm.texts import Texts, slice_bounds
-from lakesteward.sources.files import Location
-from lakesteward.sources.scratch import materialize, shared_folder
+from lakesteward.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -119,10 +118,10 @@ def _ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
-    archive = io.BytesIO()
+    # Spark hands a local file to the executors itself, so nothing is left in the shared folder.
+    folder = Path(tempfile.mkdtemp(prefix="lakesteward-")).resolve()
+    archive = folder / f"{package.name}_{uuid4().hex}.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, shared_folder(spark)) / f"{package.name}_{uuid4().hex}.zip"
-    target.write_bytes(archive.getvalue())
-    spark.sparkContext.addPyFile(target.absolute().uri)
+    spark.sparkContext.addPyFile(str(archive))
