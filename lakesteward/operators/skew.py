@@ -11,13 +11,14 @@ together, and the rows should be distinct. Finding the heavy keys reads the rows
 
 from collections.abc import Sequence
 from copy import copy
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import union_all
 from lakesteward.sources.dataset import literal_rows
-from lakesteward.sources.scratch import known_row_count
+from lakesteward.sources.scratch import known_row_count, row_count
 
 HEAVY_KEY_ROWS = 20_000
 MAX_HEAVY_KEYS = 10_000
@@ -28,6 +29,17 @@ MANY_PARTNERS = 200
 # Salts fall on tasks at random. A few per task even that out; more only repeat the other side.
 SALTS_PER_TASK = 4
 
+ROWS_PER_TASK = 150_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """Enough partitions to give each about ``ROWS_PER_TASK`` of the stored rows at most.
+
+    Adaptive execution never adds partitions, and merges them by their compressed size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(row_count(rows) / ROWS_PER_TASK))
+
 
 def heavy_keys(loads: DataFrame) -> DataFrame | None:
     """Of rows with a key and its ``_load``, the heavy ones as a broadcast table; None if none is.

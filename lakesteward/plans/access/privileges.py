@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesteward.functions.names import catalog_of, schema_of
 from lakesteward.operators.combine import union_all
-from lakesteward.operators.skew import fan_out
+from lakesteward.operators.skew import fan_out, task_count
 from lakesteward.plans.access.grants import HOLDING_KEY, OBJECT_KEY, grants_in_force
 from lakesteward.plans.access.principals import join_held, user_principals
 from lakesteward.plans.catalog import assets
@@ -36,13 +36,7 @@ def granted_rights() -> list[Column]:
 
 def owner_rights(tables: DataFrame, *kept: str) -> DataFrame:
     """Each table's three owners, who hold every privilege on their level but none above it."""
-    level = F.col("securable_type")
-    return assets.with_scopes(tables).select(
-        *TABLE_NAME_PARTS,
-        *kept,
-        assets.scope_owner().alias("principal"),
-        *(level.isin(*levels).alias(right) for right, (_, levels) in READ_RIGHTS.items()),
-    )
+    return assets.with_scopes(tables).select(*TABLE_NAME_PARTS, *kept, *_ownership())
 
 
 def pooled_rights() -> list[Column]:
@@ -99,15 +93,16 @@ def sources_of_rights(
     """For given pairs of user and listed table, each grant or ownership that gives them a right.
 
     A row has the pair, the ``principal``, the rights, and the grant's other columns if it is one.
+    What comes from a catalog or schema is looked up once per user and schema, so a pair is repeated
+    for its user's principals only if the table has grants of its own.
     """
     entries = assets.named_tables(tables).select(
         "table_full_name", *TABLE_NAME_PARTS, *assets.OWNER_COLUMNS.values()
     )
-    listed = materialize(pairs.join(entries, "table_full_name"))
-    scoped = assets.with_scopes(listed)
-    granted = join_held(scoped.select(*PAIR, *OBJECT_KEY), members, grants, OBJECT_KEY)
-    owned = owner_rights(listed, *PAIR).join(user_principals(members), ["email", "principal"])
-    return union_all([granted.select("*", *granted_rights()), owned.drop(*TABLE_NAME_PARTS)])
+    listed = materialize(pairs.join(entries.hint("merge"), "table_full_name"))
+    members, tasks = members.hint("merge"), task_count(listed)
+    inherited = _inherited_sources(listed, members, grants, tasks)
+    return inherited.unionByName(_direct_sources(listed, members, grants, tasks))
 
 
 def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
@@ -120,6 +115,52 @@ def rights_on_table(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     return granted.select("principal", *granted_rights()).unionByName(owned)
 
 
+def _ownership() -> list[Column]:
+    """The ``principal`` that owns a scope, and the rights that this confers."""
+    level = F.col("securable_type")
+    rights = (level.isin(*levels).alias(right) for right, (_, levels) in READ_RIGHTS.items())
+    return [assets.scope_owner().alias("principal"), *rights]
+
+
+def _inherited_sources(
+    listed: DataFrame, members: DataFrame, grants: DataFrame, tasks: int
+) -> DataFrame:
+    """The sources of rights on the catalog and the schema of each pair."""
+    seat = ["email", "schema"]
+    schema = F.struct("table_catalog", "table_schema", "catalog_owner", "schema_owner")
+    pairs = listed.select(*PAIR, schema.alias("schema"))
+    seats = materialize(pairs.select(seat).distinct())
+    scoped = assets.with_scopes(seats.select(*seat, "schema.*", F.lit(None).alias("table_owner")))
+    above = grants.where(F.col("securable_type") != "TABLE").hint("merge")
+    visit = ["email", *OBJECT_KEY]
+    held = join_held(scoped.select(visit).distinct(), members, above, OBJECT_KEY)
+    visits = scoped.select(*visit, "schema").repartition(tasks, *visit)
+    granted = visits.join(held.repartition(tasks, *visit).hint("merge"), visit)
+    owned = _owned(scoped, seat, members, tasks)
+    sources = union_all([granted.select("*", *granted_rights()), owned]).repartition(tasks, *seat)
+    return pairs.repartition(tasks, *seat).join(sources.hint("merge"), seat).drop("schema")
+
+
+def _direct_sources(
+    listed: DataFrame, members: DataFrame, grants: DataFrame, tasks: int
+) -> DataFrame:
+    """The sources of rights on the table of each pair."""
+    scoped = listed.withColumns(
+        {"securable_type": F.lit("TABLE"), "securable": F.col("table_full_name")}
+    )
+    direct = grants.where(F.col("securable_type") == "TABLE").hint("merge")
+    asked = scoped.select(*PAIR, *OBJECT_KEY).join(direct, "securable", "left_semi")
+    granted = join_held(asked, members, direct, OBJECT_KEY)
+    return union_all([granted.select("*", *granted_rights()), _owned(scoped, PAIR, members, tasks)])
+
+
+def _owned(scoped: DataFrame, kept: list[str], members: DataFrame, tasks: int) -> DataFrame:
+    """The ownership of those scopes that belong to one of their user's principals."""
+    acting = ["email", "principal"]
+    owners = scoped.select(*kept, *_ownership()).repartition(tasks, *acting)
+    return owners.join(user_principals(members).repartition(tasks, *acting), acting)
+
+
 def _pooled_with_usage(rows: DataFrame, *keys: str) -> DataFrame:
     """Per key, the rights and ownership of all its rows, with those in their ``usage`` added."""
     added = {right: F.col(right) | F.col("usage")[right].eqNullSafe(True) for right in READ_RIGHTS}

@@ -1,10 +1,10 @@
 """What each user would lose on leaving each of their groups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import attach_rollups, union_all
-from lakesteward.operators.skew import fan_out
+from lakesteward.operators.skew import fan_out, task_count
 from lakesteward.plans.access.cohorts import find_cohorts
 from lakesteward.plans.access.grants import grants_in_force
 from lakesteward.plans.access.privileges import (
@@ -19,6 +19,8 @@ from lakesteward.plans.access.privileges import (
 from lakesteward.plans.audit.events import user_reads
 from lakesteward.sources.scratch import materialize
 
+_MARKS = ("is_shared", "is_personal", "is_used")
+
 
 def group_removal_impact(
     members: DataFrame, log: DataFrame, tables: DataFrame, audit: DataFrame
@@ -30,16 +32,20 @@ def group_removal_impact(
     grants = materialize(grants_in_force(log, READ_PRIVILEGES))
     cohorts = find_cohorts(members, grants, tables, groups_may_go=True)
     used = materialize(user_reads(audit).select(PAIR).distinct())
-    asked = union_all([cohorts.shared, cohorts.personal, used]).select(PAIR).distinct()
-    needs = materialize(_needed_groups(sources_of_rights(asked, cohorts.members, grants, tables)))
+    asked = _marked_pairs(cohorts.shared, cohorts.personal, used)
+    sources = sources_of_rights(asked.select(PAIR), cohorts.members, grants, tables)
+    needs = materialize(_needed_groups(asked, sources))
 
-    of_cohorts = needs.withColumnRenamed("email", "cohort")
+    of_cohorts = needs.where("is_shared").select(
+        F.col("email").alias("cohort"), "table_full_name", "group_name"
+    )
+    replaced = cohorts.personal.join(of_cohorts.hint("merge"), ["cohort", "table_full_name"])
     shared = materialize(of_cohorts.groupBy("cohort", "group_name").agg(F.count("*").alias("n")))
     terms = [
         fan_out(cohorts.users, shared, ["cohort"]),
-        cohorts.personal.join(of_cohorts, ["cohort", "table_full_name"]).withColumn("n", F.lit(-1)),
-        cohorts.personal.join(needs, PAIR).withColumn("n", F.lit(1)),
-        used.join(needs, PAIR).withColumn("used", F.lit(1)),
+        replaced.withColumn("n", F.lit(-1)),
+        needs.where("is_personal").withColumn("n", F.lit(1)),
+        needs.where("is_used").withColumn("used", F.lit(1)),
     ]
     totals = materialize(
         union_all(terms)
@@ -53,9 +59,24 @@ def group_removal_impact(
     return memberships.join(totals, ["email", "group_name"], "left").fillna(0)
 
 
-def _needed_groups(sources: DataFrame) -> DataFrame:
+def _marked_pairs(shared: DataFrame, personal: DataFrame, used: DataFrame) -> DataFrame:
+    """Each pair once, with ``_MARKS`` that tell in which of the three tables it is."""
+    marked = union_all(
+        pairs.select(*PAIR, F.lit(True).alias(mark))
+        for mark, pairs in zip(_MARKS, (shared, personal, used))
+    )
+    pairs = marked.repartition(task_count(marked), *PAIR).groupBy(PAIR)
+    return materialize(pairs.agg(*_pooled_marks()))
+
+
+def _pooled_marks() -> list[Column]:
+    return [F.bool_or(mark).alias(mark) for mark in _MARKS]
+
+
+def _needed_groups(asked: DataFrame, sources: DataFrame) -> DataFrame:
     """Each readable pair without a group, and again with each group that alone gives it a right."""
     needed = (F.nullif(sole_giver(right), F.col("email")) for right in READ_RIGHTS)
     groups = F.array_distinct(F.array(F.lit(None), *needed))
-    pairs = sources.groupBy(PAIR).agg(groups.alias("groups"), *pooled_rights())
-    return pairs.where(may_read()).select(*PAIR, F.explode("groups").alias("group_name"))
+    rows = union_all([asked, sources]).repartition(task_count(asked), *PAIR)
+    pairs = rows.groupBy(PAIR).agg(groups.alias("groups"), *pooled_rights(), *_pooled_marks())
+    return pairs.where(may_read()).select(*PAIR, *_MARKS, F.explode("groups").alias("group_name"))

@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from lakesteward import defaults
-from lakesteward.plans.access import cohorts, exposure, jobs, policies, policy_sets, sql
+from lakesteward.operators import skew
+from lakesteward.plans.access import cohorts, exposure, jobs, policies, policy_sets, privileges, sql
 from lakesteward.plans.catalog import jobs as catalog
 from tests.support import (
     assert_same_rows,
@@ -136,6 +137,22 @@ def test_group_removal_impact(spark, data_dir):
     ]
 
 
+def test_removals_look_up_rights_per_schema_in_bounded_tasks(spark, tables, monkeypatch):
+    data_dir = tables(
+        group_members=[("ann", "staff")],
+        catalog_tables=[catalog_entry(f"{HUB}.t{number}") for number in range(40)],
+        grant_log=grant_log(
+            *(("GRANT", "staff", each, "CATALOG", "main") for each in privileges.READ_PRIVILEGES)
+        ),
+    )
+    look_up = Mock(wraps=privileges.join_held)
+    monkeypatch.setattr(privileges, "join_held", look_up)
+    assert rows_of(jobs.group_removal_impact(spark, data_dir)) == [("ann", "staff", 40, 40, 0)]
+    assert max(call.args[0].count() for call in look_up.call_args_list) == 2
+    tasks = spark.sparkContext.defaultParallelism + 3
+    assert skew.task_count(spark.range(tasks * skew.ROWS_PER_TASK)) == tasks
+
+
 @pytest.mark.parametrize("name", ["confidential_exposure", "group_removal_impact"])
 def test_reviews_are_the_same_however_few_groups_are_broad(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(cohorts, "LARGEST_GROUPS", 2)
