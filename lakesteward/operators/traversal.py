@@ -42,6 +42,17 @@ def simple_edges(flows: DataFrame) -> DataFrame:
     return materialize(between_nodes.select("source", "target").distinct())
 
 
+def edges_within_reach(flows: DataFrame, origins: DataFrame) -> DataFrame:
+    """The ``simple_edges`` out of at least those nodes that are an ``origin`` or come after one.
+
+    Searches from the origins find in them all that they would in the whole graph. They are picked
+    by hashes, so the other flows are shuffled in full only once, and never stored or searched.
+    """
+    starts = materialize(origins.select(_hashed("origin").alias("source")))
+    sources = _far_edge_hashes(flows, starts).select("source").hint("merge")
+    return simple_edges(_by_hash(flows, "source", sources, "left_semi"))
+
+
 def reversed_edges(edges: DataFrame) -> DataFrame:
     """The same edges, pointing the other way."""
     return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
@@ -111,7 +122,8 @@ class _Search:
 
     def run(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """The seeds and their improvements. If depth is preferred first, one row per key."""
-        outgoing = SaltedTable(_steps(edges), ["node"], self.rows_per_node)
+        # Stored names take far more room in memory, so neither edges nor seeds are broadcast here.
+        outgoing = SaltedTable(_steps(edges).hint("merge"), ["node"], self.rows_per_node)
         frontier = known = seeds
         settled, widths = [], []
         for passes in count(1):
@@ -185,7 +197,9 @@ def _at_depth_zero(seeds: DataFrame) -> DataFrame:
 
 
 def _steps(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
+    # Spark infers this filter for all hops but the last. With it stated, they share one shuffle.
+    complete = edges.where(F.col("target").isNotNull())
+    return complete.select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
 
 
 def _hashed(node: str) -> Column:
@@ -197,16 +211,18 @@ def _by_hash(rows: DataFrame, node: str, hashes: DataFrame, how: str) -> DataFra
     return rows.join(hashes.toDF("_hash"), _hashed(node) == F.col("_hash"), how)
 
 
-def _far_edge_hashes(edges: DataFrame) -> DataFrame:
+def _far_edge_hashes(edges: DataFrame, *starts: DataFrame) -> DataFrame:
     """The hashed ends of at least those edges that can follow a walk of ``HOPS_PER_PASS`` others.
 
-    Each step drops the edges that none leads into. Colliding hashes only keep more than is needed.
+    Each step drops the edges that none leads into, unless their hashed ``source`` is in ``starts``.
+    So all that follows a start stays too. Colliding hashes only keep more than is needed.
     """
-    far = materialize(edges.select(*(_hashed(end).alias(end) for end in ("source", "target"))))
-    for _ in range(HOPS_PER_PASS):
-        entered = far.select(F.col("target").alias("source")).hint("merge")
-        farther = materialize(far.join(entered, "source", "left_semi"))
-        discard(far)
+    far = edges.select(*(_hashed(end).alias(end) for end in ("source", "target")))
+    for step in range(HOPS_PER_PASS):
+        entered = union_all([far.select(F.col("target").alias("source")), *starts]).hint("merge")
+        farther = materialize(far.join(entered, "source", "left_semi").distinct())
+        if step:
+            discard(far)
         far = farther
     return far
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakesteward.functions.names import catalog_of
 from lakesteward.functions.numbers import one_if
 from lakesteward.operators.ranking import top_ranked
-from lakesteward.operators.traversal import simple_edges
+from lakesteward.operators.traversal import edges_within_reach, simple_edges
 from lakesteward.plans.catalog.assets import named_tables
 
 SOURCE_TABLE, TARGET_TABLE = "source_table_full_name", "target_table_full_name"
@@ -28,17 +28,24 @@ def column_node(table: str = "table_full_name", column: str = "column_name") ->
     return F.struct(F.col(table).alias("table_full_name"), F.col(column).alias("column_name"))
 
 
-def column_edges(log: DataFrame) -> DataFrame:
-    """The distinct flows between two different columns."""
+def column_flows(log: DataFrame) -> DataFrame:
+    """Every row that names two columns, as ``source`` and ``target`` column."""
     complete = log.dropna(subset=[SOURCE_TABLE, SOURCE_COLUMN, TARGET_TABLE, TARGET_COLUMN])
-    return simple_edges(
-        complete.select(
-            column_node(SOURCE_TABLE, SOURCE_COLUMN).alias("source"),
-            column_node(TARGET_TABLE, TARGET_COLUMN).alias("target"),
-        )
+    return complete.select(
+        column_node(SOURCE_TABLE, SOURCE_COLUMN).alias("source"),
+        column_node(TARGET_TABLE, TARGET_COLUMN).alias("target"),
     )
 
 
+def column_edges(log: DataFrame, origins: DataFrame | None = None) -> DataFrame:
+    """The distinct flows between two different columns.
+
+    Given ``origins``, flows that none of them leads to may be left out.
+    """
+    flows = column_flows(log)
+    return simple_edges(flows) if origins is None else edges_within_reach(flows, origins)
+
+
 def direct_upstreams(log: DataFrame, target: str, limit: int) -> DataFrame:
     """The newest table-level flows into one table, with repeats and loads from outside."""
     is_table_level = F.col(SOURCE_COLUMN).isNull() & F.col(TARGET_COLUMN).isNull()

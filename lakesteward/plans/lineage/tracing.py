@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesteward.operators.combine import attach_rollups
-from lakesteward.operators.traversal import nearest_origin, reach_of_each, reversed_edges
+from lakesteward.operators.traversal import (
+    edges_within_reach,
+    nearest_origin,
+    reach_of_each,
+    reversed_edges,
+)
 from lakesteward.plans.audit.events import user_reads
 from lakesteward.plans.catalog import assets
 from lakesteward.plans.catalog.assets import COLUMN_KEY
-from lakesteward.plans.lineage.flows import column_edges, column_node, table_edges
+from lakesteward.plans.lineage.flows import column_edges, column_flows, column_node, table_edges
 from lakesteward.sources.dataset import literal_rows
 from lakesteward.sources.scratch import materialize
 
@@ -28,10 +33,12 @@ def upstream_tables(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 def column_sources(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Each derived column of the starting tables with every other column that it comes from."""
-    edges = column_edges(log)
-    derived = edges.select("target.*").distinct().join(starts, "table_full_name", "left_semi")
+    flows = column_flows(log)
+    derived = flows.select("target.*").join(starts.hint("merge"), "table_full_name", "left_semi")
+    origins = materialize(derived.distinct().select(column_node().alias("origin")))
+    edges = reversed_edges(edges_within_reach(reversed_edges(flows), origins))
     return (
-        _upstream(edges, derived.select(column_node().alias("origin")))
+        _upstream(edges, origins)
         .select("origin.*", "node.*", "depth", "is_origin")
         .toDF(*COLUMN_KEY, "source_table", "source_column", "depth", "is_origin")
     )
@@ -55,12 +62,11 @@ def downstream_impact(log: DataFrame, tables: DataFrame, audit: DataFrame, table
 
 def column_impact(log: DataFrame, tables: DataFrame, table: str) -> DataFrame:
     """Each column of one table with every other column derived from it, and that one's owner."""
-    edges = column_edges(log)
-    origins = edges.select(F.col("source").alias("origin"))
+    origins = column_flows(log).select(F.col("source").alias("origin"))
     origins = origins.where(F.col("origin.table_full_name") == table).distinct()
     owners = assets.named_tables(tables).select("table_full_name", "table_owner")
     return (
-        reach_of_each(edges, origins)
+        reach_of_each(column_edges(log, origins), origins)
         .select(F.col("origin.column_name").alias("changed_column"), "node.*", "depth")
         .join(owners, "table_full_name", "left")
         .select("changed_column", *COLUMN_KEY, "depth", "table_owner")
@@ -71,14 +77,16 @@ def untagged_derivatives(log: DataFrame, tags: DataFrame, tables: DataFrame) ->
     """The columns derived from confidential ones that lack the tag, with the nearest such one."""
     sensitivity = assets.column_tags(tags).where(F.col("tag_name") == assets.SENSITIVITY)
     confidential = sensitivity.where(assets.is_confidential()).select(column_node().alias("origin"))
+    other_ratings = sensitivity.where(~assets.is_confidential())
     sharing = assets.named_tables(tables).select(
         "table_full_name", assets.is_shared().alias("is_shared")
     )
+    # Tags and tables grow with the catalog, but compress so well that Spark would broadcast them.
     return (
-        nearest_origin(column_edges(log), confidential)
+        nearest_origin(column_edges(log, confidential), confidential)
         .select("node.*", "depth", "origin")
-        .join(sensitivity, COLUMN_KEY, "left")
-        .join(sharing, "table_full_name", "left")
+        .join(other_ratings.hint("merge"), COLUMN_KEY, "left")
+        .join(sharing.hint("merge"), "table_full_name", "left")
         .select(
             *COLUMN_KEY,
             "depth",

@@ -2,8 +2,12 @@
 
 from datetime import date
 from itertools import product
+from unittest.mock import Mock
+
+import pytest
 
 from lakesteward import defaults
+from lakesteward.operators import traversal
 from lakesteward.plans.audit import jobs as audit
 from lakesteward.plans.lineage import jobs as lineage
 from tests.support import (
@@ -98,3 +102,46 @@ def test_confidentiality_is_traced_through_columns_only(spark, tables):
         ("b.b.b", "sum", 1, "a.a.a", "pay", "public", False),
         ("c.c.c", "mean", 2, "a.a.a", "pay", None, True),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "expected"),
+    [
+        (
+            lineage.propagate_confidential_tags,
+            [],
+            [
+                ("b.b.b", "sum", 1, "a.a.a", "pay", None, False),
+                ("c.c.c", "mean", 2, "a.a.a", "pay", None, False),
+            ],
+        ),
+        (
+            lineage.trace_column_impact,
+            ["a.a.a"],
+            [("pay", "b.b.b", "sum", 1, None), ("pay", "c.c.c", "mean", 2, "nobody")],
+        ),
+        (
+            lineage.trace_column_sources,
+            [],
+            [
+                ("c.c.c", "mean", "a.a.a", "pay", 2, True),
+                ("c.c.c", "mean", "b.b.b", "sum", 1, False),
+            ],
+        ),
+    ],
+    ids=["confidential", "impact", "sources"],
+)
+def test_column_searches_leave_out_unrelated_flows(
+    spark, tables, monkeypatch, job, arguments, expected
+):
+    flows = [("a.a.a", "pay", "b.b.b", "sum"), ("b.b.b", "sum", "c.c.c", "mean")] * 2
+    flows += [(f"d.d.t{n}", name, f"d.d.t{n + 1}", name) for n, name in product(range(3), "xyz")]
+    data_dir = tables(
+        lineage_log=[(start, end, march(1), column, to) for start, column, end, to in flows],
+        asset_tags=[tag("a.a.a", "pay", "sensitivity", "confidential")],
+        catalog_tables=[catalog_entry("c.c.c", certified=True)],
+    )
+    steps = Mock(wraps=traversal._steps)
+    monkeypatch.setattr(traversal, "_steps", steps)
+    assert rows_of(job(spark, data_dir, *arguments)) == expected
+    assert [call.args[0].count() for call in steps.call_args_list] == [2]

@@ -115,6 +115,19 @@ def test_colliding_hashes_change_no_depth(spark, edges, monkeypatch):
     assert rows_of(found, "node", "depth") == sorted(depths_from(30).items())[1:]
 
 
+def test_edges_within_reach_keep_all_that_follows_an_origin(spark, edges):
+    kept = set(rows_of(traversal.edges_within_reach(edges, origins(spark, 2, 34))))
+    assert kept >= {edge for edge in EDGES if edge[0] in depths_from(2) | depths_from(34)}
+    assert kept <= {edge for edge in EDGES if edge[0] not in (0, 1, 50)}
+
+
+def test_colliding_hashes_bring_no_further_node_within_reach(spark, edges, monkeypatch):
+    monkeypatch.setattr(traversal, "_hashed", lambda node: F.col(node) % 13)
+    start = origins(spark, 11)
+    found = traversal.nearest_origin(traversal.edges_within_reach(edges, start), start)
+    assert rows_of(found, "node", "depth") == [(12, 1), (13, 2)]
+
+
 @pytest.fixture(scope="module")
 def tapering(spark):
     """Chains from node 0, the fewer the longer. A node's last two digits are its depth."""
